@@ -1,7 +1,5 @@
 """Numbering categories by falling frequency, and encoding rows with those numbers."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,46 +14,43 @@ from lendlens.schema import CATEGORY_COLUMNS
 MAX_INLINE_CATEGORIES = 1000
 
 
-def index_categories(rows: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """Number each column's texts from 0 by falling count; ties go in code point order."""
-    texts = stack(rows, {name: category(F.col(name)) for name in columns}, "column_name", "category")
-    counts = count_by(texts, "column_name", "category")
+def count_categories(rows: DataFrame) -> DataFrame:
+    """The rows ``n`` per ``column_name`` and exact ``category``, from one pass."""
+    texts = {name: category(F.col(name)) for name in CATEGORY_COLUMNS}
+    return count_by(stack(rows, texts, "column_name", "category"), "column_name", "category")
+
+
+def number_categories(counts: DataFrame) -> DataFrame:
+    """Number each column's categories from 0 by falling count; ties go in code point order."""
     ranked = with_position(counts, ["column_name"], [F.desc("n"), "category"])
-    index = (F.col("position") - 1).cast("int").alias("category_index")
-    return ranked.select("column_name", "category", "n", index)
+    return ranked.select(*counts.columns, (F.col("position") - 1).cast("int").alias("category_index"))
 
 
 class CategoryDictionary:
-    """The category numbers of some columns, fitted on one table and applied to any other.
+    """The numbers of the categories, fitted on one table and applied to any other.
 
     A small dictionary is written into the query plan, so encoding needs no join. One with more
     than ``max_inline`` entries stays a table and is joined.
     """
 
-    def __init__(
-        self,
-        entries: DataFrame,
-        columns: Sequence[str] = CATEGORY_COLUMNS,
-        max_inline: int = MAX_INLINE_CATEGORIES,
-    ):
-        rows = collect_if_small(entries, max_inline)
+    def __init__(self, counts: DataFrame, max_inline: int = MAX_INLINE_CATEGORIES):
+        few = collect_if_small(counts, max_inline)
         self._inline: dict[str, list[str]] | None = None
-        if rows is None:
-            self._entries = checkpoint(entries)
+        if few is None:
+            self._entries = checkpoint(number_categories(counts))
             counted = dict(count_by(self._entries, "column_name").collect())
-            self.sizes = {name: counted.get(name, 0) for name in columns}
+            self.sizes = {name: counted[name] for name in CATEGORY_COLUMNS}
         else:
-            self._entries = small_table(entries.sparkSession, rows, entries.schema)
-            rows.sort(key=lambda row: row.category_index)
-            self._inline = {
-                name: [row.category for row in rows if row.column_name == name] for name in columns
-            }
+            self._entries = small_table(counts.sparkSession, few, counts.schema)
+            self._inline = {name: [] for name in CATEGORY_COLUMNS}
+            for entry in sorted(few, key=lambda entry: (-entry.n, entry.category)):
+                self._inline[entry.column_name].append(entry.category)
             self.sizes = {name: len(texts) for name, texts in self._inline.items()}
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "CategoryDictionary":
         """Count and number the categories of the given loans."""
-        return cls(index_categories(rows))
+        return cls(count_categories(rows))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CategoryDictionary":
@@ -63,8 +58,8 @@ class CategoryDictionary:
         return cls(spark.read.parquet(path))
 
     def save(self, path: str) -> None:
-        """Store the dictionary as a Parquet table."""
-        self._entries.write.parquet(path)
+        """Store the counts, from which the numbers follow, as a Parquet table."""
+        self._entries.drop("category_index").write.parquet(path)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_index`` for every column. An unseen text gets the column's size."""

@@ -1,5 +1,7 @@
 """Cleaned and encoded loans, as named columns or as one vector per loan."""
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,23 +10,25 @@ from lendlens.functions.dates import issue_period
 from lendlens.functions.lending import filled_tenure
 from lendlens.functions.numbers import filled
 from lendlens.functions.vectors import one_hot
+from lendlens.functions.wide import unfused
 from lendlens.operators.rows import fill_missing
 from lendlens.schema import CATEGORY_COLUMNS, INPUT_COLUMNS, MISSING_NUMBER, ONE_HOT_COLUMNS
 from lendlens.sources.tables import write_table
 
 
+def _one_hot(name: str, dictionary: CategoryDictionary, slot_for_unseen: bool = False) -> Column:
+    return one_hot(F.col(f"{name}_index"), dictionary.sizes[name] + int(slot_for_unseen))
+
+
 def with_one_hots(
     rows: DataFrame, dictionary: CategoryDictionary, slot_for_unseen: bool = False
 ) -> DataFrame:
     """Add the ``_index`` of every category column and the ``_onehot`` of the unordered ones."""
-    return dictionary.encode(rows).withColumns(
-        {
-            f"{name}_onehot": one_hot(
-                F.col(f"{name}_index"), dictionary.sizes[name] + int(slot_for_unseen)
-            )
-            for name in ONE_HOT_COLUMNS
-        }
-    )
+    vectors = {
+        f"{name}_onehot": unfused(_one_hot(name, dictionary, slot_for_unseen))
+        for name in ONE_HOT_COLUMNS
+    }
+    return dictionary.encode(rows).withColumns(vectors)
 
 
 def prepare(loans: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def _single_slot(name: str) -> Column:
         return filled_tenure(F.col(name))
     if name == "issue_date":
         return F.coalesce(issue_period(F.col(name)), F.lit(MISSING_NUMBER))
-    return filled(F.col(name))
+    return filled(name)
 
 
 def with_features(loans: DataFrame, dictionary: CategoryDictionary) -> DataFrame:
@@ -66,13 +70,14 @@ def with_features(loans: DataFrame, dictionary: CategoryDictionary) -> DataFrame
 
     Every value is finite. An unseen category sets none of its one-hot slots.
     """
-    parts = [
-        one_hot(F.col(f"{name}_index"), dictionary.sizes[name])
-        if name in ONE_HOT_COLUMNS
-        else F.array(_single_slot(name).cast("double"))
-        for name in INPUT_COLUMNS
-    ]
-    return dictionary.encode(loans).select(*loans.columns, F.concat(*parts).alias("features"))
+    parts = []
+    for is_one_hot, names in groupby(INPUT_COLUMNS, key=lambda name: name in ONE_HOT_COLUMNS):
+        if is_one_hot:
+            parts += [_one_hot(name, dictionary) for name in names]
+        else:
+            parts.append(F.array(*map(_single_slot, names)))
+    encoded = dictionary.encode(loans).withColumn("features", unfused(F.concat(*parts)))
+    return encoded.drop(*[f"{name}_index" for name in CATEGORY_COLUMNS])
 
 
 def slot_sources(dictionary: CategoryDictionary) -> list[str]:

@@ -21,7 +21,7 @@ from lendlens.schema import LABEL, NUMERIC_INPUTS
 
 def numeric_vectors(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The label of each labelled loan, and the filled columns as the vector ``features``."""
-    values = F.array(*[filled(F.col(name)) for name in columns]).alias(FEATURES)
+    values = F.array(*[filled(name) for name in columns]).alias(FEATURES)
     return as_vectors(loans.where(is_labelled()).select(LABEL, values))
 
 
@@ -63,7 +63,7 @@ def best_splits(
     weights: ClassWeights = DEFAULT_WEIGHTS,
 ) -> DataFrame:
     """Per column, the cut with the largest Gini gain among all its values; ties go lowest."""
-    values = {name: filled(F.col(name)) for name in columns}
+    values = {name: filled(name) for name in columns}
     levels = (
         stack(loans.where(is_labelled()), values, "column_name", "threshold", keep=[LABEL])
         .groupBy("column_name", "threshold")

@@ -27,9 +27,10 @@ def finite(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
-def filled(number: Column) -> Column:
-    """The number as a double if it is finite, otherwise the missing marker."""
-    return finite(number).otherwise(float(MISSING_NUMBER))
+def filled(column: str) -> Column:
+    """The named column as a double if it is finite, otherwise the missing marker."""
+    number = f"double(`{column}`)"
+    return F.expr(f"if(abs({number}) < double('inf'), {number}, {MISSING_NUMBER})")
 
 
 def parse_integer(text: Column, integer_type: str = "int") -> Column:

@@ -24,17 +24,19 @@ from lendlens.sources.folders import publishing
 
 # Fewer rows than this aren't worth a task in every pass; more may not fit an executor's cache.
 _MIN_ROWS_PER_PARTITION = 20_000
-_MAX_ROWS_PER_PARTITION = 250_000
+_MAX_ROWS_PER_PARTITION = 500_000
 
 # Tells Spark ML that there are two classes even if the training rows show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def balance(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Spread rows evenly before the many passes of a fit, each of which waits for its slowest task."""
+def _balanced(rows: DataFrame, n_rows: int, largest_partition: int) -> DataFrame:
+    """Repartition rows whose partitions are far from the size that suits the passes of a fit."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_rows / _MIN_ROWS_PER_PARTITION))
-    return rows.repartition(max(1, worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_PARTITION)))
+    suitable = min(max(n_rows / cores, _MIN_ROWS_PER_PARTITION), _MAX_ROWS_PER_PARTITION)
+    if suitable / 2 <= largest_partition <= suitable * 2:
+        return rows
+    return rows.repartition(max(1, math.ceil(n_rows / suitable)))
 
 
 def fit_weighted(
@@ -109,9 +111,13 @@ class TrainingSet:
     """
 
     def __init__(self, loans: DataFrame):
-        self._rows = loans.where(is_labelled()).select(LABEL, *INPUT_COLUMNS)
-        counts = self._rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1))
-        self.n_rows, self.n_defaults = counts.first()
+        self._as_stored = loans.where(is_labelled()).select(LABEL, *INPUT_COLUMNS)
+        per_partition = self._as_stored.groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("n"), F.sum(LABEL).alias("defaults")
+        )
+        counts = per_partition.agg(F.sum("n"), F.sum("defaults"), F.max("n")).fillna(0).first()
+        self.n_rows, self.n_defaults, largest_partition = counts
+        self.rows = _balanced(self._as_stored, self.n_rows, largest_partition)
 
     @property
     def has_both_outcomes(self) -> bool:
@@ -121,14 +127,14 @@ class TrainingSet:
     @cached_property
     def dictionary(self) -> CategoryDictionary:
         """The category numbers of these rows."""
-        return CategoryDictionary.fit(self._rows)
+        return CategoryDictionary.fit(self._as_stored)
 
     @cached_property
     def vectors(self) -> DataFrame:
         """The label and the unscaled ``features`` of every row."""
         if not self.n_rows:
             raise ValueError("there are no loans with a known outcome to train on")
-        encoded = with_features(balance(self._rows, self.n_rows), self.dictionary)
+        encoded = with_features(self.rows, self.dictionary)
         return checkpoint(as_vectors(encoded.select(LABEL, FEATURES)))
 
     @cached_property

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lendlens.session import shared_folder
+from lendlens.session import scratch_path, shared_folder
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -18,6 +18,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored_by(frame: DataFrame, column: str) -> DataFrame:
+    """Like `checkpoint`, but with a folder per value, so that a filter on it skips the others."""
+    path = scratch_path(frame.sparkSession, f"by-{column}")
+    frame.write.partitionBy(column).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for a block of code. Lineage stays, so lost parts are computed again."""

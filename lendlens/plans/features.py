@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.features import encoding, screening
-from lendlens.features.dictionary import CategoryDictionary, index_categories
+from lendlens.features.dictionary import CategoryDictionary, count_categories, number_categories
 from lendlens.features.scaling import FEATURES, standardize
 from lendlens.features.split import assign_subsets
 from lendlens.schema import LABEL
@@ -12,7 +12,7 @@ from lendlens.sources.tables import read_table
 
 def category_indexes(spark: SparkSession, tables: str) -> DataFrame:
     """The dictionary that numbers each column's categories by falling frequency."""
-    return index_categories(read_table(spark, tables, "loans"))
+    return number_categories(count_categories(read_table(spark, tables, "loans")))
 
 
 def prepared_loans(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,12 +18,12 @@ from lendlens.similarity.profiles import (
 from lendlens.similarity.tasks import VECTOR
 
 
-def _settled(centres: DataFrame, max_inline: int) -> DataFrame:
-    """The centres without their lineage, which would otherwise grow with every iteration."""
-    few = collect_if_small(centres, max_inline)
+def _settled(per_centre: DataFrame, max_inline: int) -> DataFrame:
+    """The rows computed now, without a lineage that would grow with every iteration."""
+    few = collect_if_small(per_centre, max_inline)
     if few is None:
-        return checkpoint(centres)
-    return small_table(centres.sparkSession, few, centres.schema)
+        return checkpoint(per_centre)
+    return small_table(per_centre.sparkSession, few, per_centre.schema)
 
 
 def _moved(centres: DataFrame, assigned: DataFrame) -> DataFrame:
@@ -57,5 +57,5 @@ def refine_profiles(
         )
     )
     coordinates = [F.col(VECTOR)[axis].alias(f"c{axis}") for axis in range(DIMENSIONS)]
-    described = centres.select("profile_id", *coordinates).join(clusters, "profile_id", "left")
-    return described.fillna(0, "n")
+    final = centres.select("profile_id", *coordinates)
+    return final.join(_settled(clusters, max_inline), "profile_id", "left").fillna(0, "n")

@@ -1,6 +1,7 @@
 """Comparing loans with hand-kept behaviour profiles, by unscaled Euclidean distance."""
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -122,13 +123,20 @@ def closest_loans(
     few = collect_if_small(centres, max_inline)
     if few is None:
         return nearest_neighbours(centres, ["profile_id"], points, "loan_id", k).select(*columns)
-    per_profile = F.explode(F.map_from_arrays(*_ids_and_distances(few))).alias("profile_id", "distance")
-
-    def nearest(pairs: DataFrame) -> DataFrame:
-        once = pairs.groupBy("profile_id", "loan_id").agg(F.min("distance").alias("distance"))
-        return top_per_group(once, ["profile_id"], ["distance", "loan_id"], k).select(*columns)
+    ids, distances = _ids_and_distances(few)
 
-    pilot = nearest(points.sample(_PILOT_SHARE, seed=0).select("loan_id", per_profile))
-    radii = pilot.where(F.col("position") == k).select("profile_id", F.col("distance").alias("radius"))
-    candidates = points.select("loan_id", per_profile).join(F.broadcast(radii), "profile_id", "left")
-    return nearest(candidates.where(F.col("radius").isNull() | (F.col("distance") <= F.col("radius"))))
+    def nearest(among: DataFrame, radii: dict[int, float]) -> DataFrame:
+        limits = F.lit([radii.get(slot, math.inf) for slot in range(len(few))])
+        once = (
+            among.select("loan_id", distances.alias("distances"))
+            .select("loan_id", F.posexplode_outer("distances").alias("slot", "distance"))
+            .where(F.col("distance") <= F.get(limits, "slot"))
+            .groupBy("slot", "loan_id")
+            .agg(F.min("distance").alias("distance"))
+        )
+        return top_per_group(once, ["slot"], ["distance", "loan_id"], k)
+
+    pilot = nearest(points.sample(_PILOT_SHARE, seed=0), radii={})
+    one_per_profile = pilot.where(F.col("position") == k).select("slot", "distance").collect()
+    found = nearest(points, dict(one_per_profile))
+    return found.withColumn("profile_id", F.get(ids, "slot")).select(*columns)

@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 
 from lendlens.functions.numbers import parse_as
 from lendlens.functions.text import csv_fields, has_sound_quoting, is_header
+from lendlens.functions.wide import unfused
 from lendlens.operators.rows import compute_once
 from lendlens.schema import LOAN_COLUMNS, LOAN_TYPES, STRING
 from lendlens.sources.folders import publishing
@@ -36,12 +37,11 @@ def _typed(text: Column, data_type: DataType) -> Column:
 
 def parse_loans(lines: DataFrame, types: Mapping[str, DataType] = LOAN_TYPES) -> DataFrame:
     """One typed row per record. Absent, empty and unreadable fields are null; extras are ignored."""
-    return csv_records(lines).select(
-        *[
-            _typed(F.get("fields", position), data_type).alias(name)
-            for position, (name, data_type) in enumerate(types.items())
-        ]
+    *leading, last = (
+        _typed(F.get("fields", position), data_type)
+        for position, data_type in enumerate(types.values())
     )
+    return csv_records(lines).select(*leading, unfused(last)).toDF(*types)
 
 
 def wrongly_quoted(lines: DataFrame) -> DataFrame:

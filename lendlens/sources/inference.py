@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendlens.functions.dates import parse_date
 from lendlens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from lendlens.functions.text import matches
+from lendlens.functions.wide import unfused
 from lendlens.operators.materialize import small_table
 from lendlens.schema import LOAN_COLUMNS
 from lendlens.sources.headered import csv_records
@@ -55,9 +56,8 @@ def infer_types(lines: DataFrame, names: Sequence[str] = LOAN_COLUMNS) -> DataFr
 def parse_inferred(lines: DataFrame, names: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
     """One row per record, under the types that `infer_types` finds instead of declared ones."""
     one_row_per_column = sorted(infer_types(lines, names).collect())
-    return csv_records(lines).select(
-        *[
-            F.nullif(F.get("fields", position), F.lit("")).cast(type_name).alias(name)
-            for position, name, type_name, _ in one_row_per_column
-        ]
+    *leading, last = (
+        F.nullif(F.get("fields", column.position), F.lit("")).cast(column.inferred_type)
+        for column in one_row_per_column
     )
+    return csv_records(lines).select(*leading, unfused(last)).toDF(*names)
