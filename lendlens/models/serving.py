@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lendlens.features.split import DEFAULT_WEIGHTS, ClassWeights
 from lendlens.models.classifiers import classifier
-from lendlens.models.training import DefaultModel, TrainingSet
+from lendlens.models.scoring import DefaultModel
+from lendlens.models.training import TrainingSet
 from lendlens.sources.tables import write_table
 
 

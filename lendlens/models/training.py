@@ -1,14 +1,13 @@
-"""Training a default model on loans, and using it on loans it has never seen."""
+"""Encoding the training rows once, and fitting any number of classifiers on them."""
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScalerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.features.dictionary import CategoryDictionary
@@ -16,108 +15,61 @@ from lendlens.features.encoding import with_features
 from lendlens.features.scaling import FEATURES, SCALED, as_vectors, fit_scaler
 from lendlens.features.split import DEFAULT_WEIGHTS, ClassWeights
 from lendlens.functions.lending import is_labelled
-from lendlens.models.classifiers import classifier
+from lendlens.models.scoring import DefaultModel, unscored, with_verdict
 from lendlens.operators.materialize import checkpoint
 from lendlens.schema import INPUT_COLUMNS, LABEL
 from lendlens.session import in_parallel
-from lendlens.sources.folders import publishing
+
+Candidate = tuple[Estimator, ClassWeights]
 
 # Fewer rows than this aren't worth a task in every pass; more may not fit an executor's cache.
 _MIN_ROWS_PER_PARTITION = 20_000
 _MAX_ROWS_PER_PARTITION = 500_000
 
-# Tells Spark ML that there are two classes even if the training rows show only one.
+# Declares two classes even if the rows show only one. Logistic regression copes with one class by
+# itself, and would take that class for a default if it were told of two.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def _balanced(rows: DataFrame, n_rows: int, largest_partition: int) -> DataFrame:
-    """Repartition rows whose partitions are far from the size that suits the passes of a fit."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    suitable = min(max(n_rows / cores, _MIN_ROWS_PER_PARTITION), _MAX_ROWS_PER_PARTITION)
-    if suitable / 2 <= largest_partition <= suitable * 2:
-        return rows
-    return rows.repartition(max(1, math.ceil(n_rows / suitable)))
-
-
 def fit_weighted(
     estimator: Estimator, vectors: DataFrame, inputs: str, weights: ClassWeights
 ) -> Model:
     """Fit a classifier on the vector column ``inputs``, with each row weighted by its class."""
+    classes = {} if isinstance(estimator, LogisticRegression) else _TWO_CLASSES
     rows = vectors.select(
         inputs,
-        F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES),
+        F.col(LABEL).cast("double").alias("label", metadata=classes),
         weights.whole().column().alias("weight"),
     )
-    columns = {estimator.featuresCol: inputs, estimator.labelCol: LABEL, estimator.weightCol: "weight"}
-    return estimator.fit(rows, columns)
-
-
-def _gives_probability(fitted: Model) -> bool:
-    return fitted.hasParam("probabilityCol")
+    return estimator.fit(rows, {estimator.featuresCol: inputs, estimator.weightCol: "weight"})
 
 
-def _with_verdict(scaled: DataFrame, fitted: Model, name: str) -> DataFrame:
-    """Add a struct of ``score`` and ``prediction``: a probability, or else a margin, and its flag."""
-    output, cutoff = ("probability", 0.5) if _gives_probability(fitted) else ("rawPrediction", 0)
-    score = vector_to_array(F.col(output))[1]
-    verdict = F.struct(score.alias("score"), (score > cutoff).cast("int").alias("prediction"))
-    return fitted.transform(scaled).select(*scaled.columns, verdict.alias(name))
-
-
-def unscored(loans: DataFrame) -> DataFrame:
-    """The loans with a null ``score`` and ``prediction``, for when no model could be trained."""
-    return loans.withColumns(
-        {"score": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")}
-    )
-
-
-@dataclass(frozen=True)
-class DefaultModel:
-    """All that scoring a raw loan takes: the category numbers, the scaling and the classifier."""
-
-    dictionary: CategoryDictionary
-    scaler: StandardScalerModel
-    fitted: Model
-
-    @property
-    def score_name(self) -> str:
-        """What this model's ``score`` is."""
-        return "probability" if _gives_probability(self.fitted) else "margin"
-
-    def score(self, loans: DataFrame) -> DataFrame:
-        """Add ``score`` and ``prediction`` to every row, whatever is missing or unseen in it."""
-        scaled = self.scaler.transform(as_vectors(with_features(loans, self.dictionary)))
-        return _with_verdict(scaled, self.fitted, "verdict").select(*loans.columns, "verdict.*")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the model as one new folder."""
-        with publishing(spark, path) as staging:
-            self.dictionary.save(f"{staging}/categories")
-            PipelineModel([self.scaler, self.fitted]).save(f"{staging}/pipeline")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "DefaultModel":
-        """Read a saved model."""
-        dictionary = CategoryDictionary.load(spark, f"{path}/categories")
-        return cls(dictionary, *PipelineModel.load(f"{path}/pipeline").stages)
+def _balanced(rows: DataFrame, n_rows: int, largest_partition: int) -> DataFrame:
+    """Repartition rows whose partitions are far from the size that suits the passes of a fit."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    suitable = min(max(n_rows / cores, _MIN_ROWS_PER_PARTITION), _MAX_ROWS_PER_PARTITION)
+    if suitable / 2 <= largest_partition <= suitable * 2:
+        return rows
+    return rows.repartition(max(1, math.ceil(n_rows / suitable)))
 
 
 class TrainingSet:
-    """The labelled rows of some loans, encoded once for any number of fits.
+    """The labelled rows of some loans, encoded when they are first needed.
 
-    Category numbers and scaling come from these rows alone, so nothing leaks from held-out loans.
-    The vectors are checkpointed: a fit passes over them many times, and losing an executor then
-    costs a read instead of encoding again.
+    Scaling, and the category numbers unless a ``dictionary`` is given, come from these rows alone,
+    so nothing leaks from held-out loans. The vectors are checkpointed: a fit passes over them many
+    times, and losing an executor then costs a read instead of encoding them again.
     """
 
-    def __init__(self, loans: DataFrame):
-        self._as_stored = loans.where(is_labelled()).select(LABEL, *INPUT_COLUMNS)
-        per_partition = self._as_stored.groupBy(F.spark_partition_id()).agg(
+    def __init__(self, loans: DataFrame, dictionary: CategoryDictionary | None = None):
+        self._labelled = loans.where(is_labelled()).select(LABEL, *INPUT_COLUMNS)
+        self._given_dictionary = dictionary
+        per_partition = self._labelled.groupBy(F.spark_partition_id()).agg(
             F.count("*").alias("n"), F.sum(LABEL).alias("defaults")
         )
         counts = per_partition.agg(F.sum("n"), F.sum("defaults"), F.max("n")).fillna(0).first()
         self.n_rows, self.n_defaults, largest_partition = counts
-        self.rows = _balanced(self._as_stored, self.n_rows, largest_partition)
+        self.rows = _balanced(self._labelled, self.n_rows, largest_partition)
 
     @property
     def has_both_outcomes(self) -> bool:
@@ -126,8 +78,8 @@ class TrainingSet:
 
     @cached_property
     def dictionary(self) -> CategoryDictionary:
-        """The category numbers of these rows."""
-        return CategoryDictionary.fit(self._as_stored)
+        """The category numbers."""
+        return self._given_dictionary or CategoryDictionary.fit(self._labelled)
 
     @cached_property
     def vectors(self) -> DataFrame:
@@ -147,22 +99,19 @@ class TrainingSet:
         fitted = fit_weighted(estimator, self.scaler.transform(self.vectors), SCALED, weights)
         return DefaultModel(self.dictionary, self.scaler, fitted)
 
-    def try_candidates(
-        self, candidates: Mapping[str, tuple[Estimator, ClassWeights]], held_out: DataFrame
-    ) -> DataFrame:
+    def try_candidates(self, candidates: Mapping[str, Candidate], held_out: DataFrame) -> DataFrame:
         """Train all candidates side by side and score the held-out loans, encoding them once.
 
         Returns ``candidate``, the label, ``score`` and ``prediction`` per candidate and loan.
         """
+        names = F.lit(list(candidates))
         if not self.n_rows:
-            names = F.explode(F.lit(list(candidates))).alias("candidate")
-            return unscored(held_out.select(names, LABEL))
-        scaled = self.scaler.transform(as_vectors(with_features(held_out, self.dictionary)))
-        scored = scaled.select(LABEL, SCALED)
-        models = in_parallel(held_out.sparkSession, lambda pair: self.fit(*pair), candidates.values())
-        for number, model in enumerate(models):
-            scored = _with_verdict(scored, model.fitted, f"verdict_{number}")
-        verdicts = F.map_from_arrays(F.lit(list(candidates)), F.array(*scored.columns[2:]))
-        return scored.select(LABEL, F.explode(verdicts).alias("candidate", "verdict")).select(
-            "candidate", LABEL, "verdict.*"
-        )
+            return unscored(held_out.select(F.explode(names).alias("candidate"), LABEL))
+        scored = self.scaler.transform(as_vectors(with_features(held_out, self.dictionary)))
+        spark, columns = held_out.sparkSession, [f"verdict_{i}" for i in range(len(candidates))]
+        models = in_parallel(spark, lambda candidate: self.fit(*candidate), candidates.values())
+        for column, model in zip(columns, models, strict=True):
+            scored = with_verdict(scored, model.fitted, column)
+        verdicts = F.explode(F.map_from_arrays(names, F.array(columns)))
+        stacked = scored.select(LABEL, verdicts.alias("candidate", "verdict"))
+        return stacked.select("candidate", LABEL, "verdict.*")

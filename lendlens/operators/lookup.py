@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.session import shuffle_partitions
+
 _SALT = "_salt"
 _MAX_SALTS = 512
 
 
 def _salts(frame: DataFrame) -> int:
-    return min(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    return min(shuffle_partitions(frame.sparkSession), _MAX_SALTS)
 
 
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:

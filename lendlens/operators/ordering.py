@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.operators.materialize import checkpoint
+from lendlens.session import shuffle_partitions
 
 Ordering = Sequence[Column | str]
 
@@ -39,7 +40,8 @@ def running_totals(
         total = F.sum(name).over(whole) + F.zeroifnull(f"_outside_{name}")
         sums += [running.alias(f"running_{name}"), total.alias(f"total_{name}")]
     carried = F.broadcast(_sums_of_other_slices(sliced, columns))
-    return sliced.join(carried, [_SLICE, _GROUP], "left").select(*frame.columns, *sums)
+    one_slice_per_task = sliced.repartitionById(shuffle_partitions(frame.sparkSession), _SLICE)
+    return one_slice_per_task.join(carried, [_SLICE, _GROUP], "left").select(*frame.columns, *sums)
 
 
 def _sums_of_other_slices(sliced: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -47,6 +47,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def holds_only_output(self) -> bool:
+        """Whether this is a folder with nothing but Spark's part and marker files."""
+        is_folder = self._files.getFileStatus(self._path).isDirectory()
+        return is_folder and all(name.startswith(_OUTPUT_FILE_PREFIXES) for name in self.names())
+
     def is_finished(self) -> bool:
         """Whether a writer has marked the folder as complete."""
         return self.child(_FINISHED_MARKER).exists()
@@ -74,8 +79,8 @@ def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterato
     target = Folder(spark, path)
     if target.exists() and not replace:
         raise FileExistsError(f"output {path} already exists")
-    if not all(name.startswith(_OUTPUT_FILE_PREFIXES) for name in target.names()):
-        raise FileExistsError(f"{path} holds files that are not an earlier output")
+    if target.exists() and not target.holds_only_output():
+        raise FileExistsError(f"{path} is not an earlier output, so it is not replaced")
     staging = target.hidden_sibling("staging")
     yield staging.path
     staging.mark_finished()

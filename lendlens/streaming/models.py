@@ -9,10 +9,12 @@ from lendlens.evaluation.curves import exact_auc
 from lendlens.features.split import DEFAULT_SPLIT, Split
 from lendlens.functions.lending import is_labelled
 from lendlens.models.classifiers import classifier
+from lendlens.models.scoring import DefaultModel
 from lendlens.models.serving import default_risk, train_and_save
-from lendlens.models.training import DefaultModel, TrainingSet
-from lendlens.operators.materialize import cached, small_table
+from lendlens.models.training import TrainingSet
+from lendlens.operators.materialize import cached, checkpoint, small_table
 from lendlens.operators.rows import union_all
+from lendlens.schema import INPUT_COLUMNS, LABEL
 from lendlens.sources.folders import Folder
 from lendlens.sources.versions import Versions
 from lendlens.streaming.runtime import StreamJob
@@ -57,7 +59,7 @@ class ModelRefresh:
         split: Split = DEFAULT_SPLIT,
     ):
         self._spark = spark
-        self._book = StoredBook(spark, book_path, f"{root}/book")
+        self._book = StoredBook(spark, book_path, f"{root}/book", ["loan_id", LABEL, *INPUT_COLUMNS])
         self._versions = Versions(spark, root)
         self._min_new_outcomes = min_new_outcomes
         self._split = split
@@ -84,7 +86,7 @@ class ModelRefresh:
 
     def _try_new_model(self, path: str) -> tuple[int, float | None, float | None, bool]:
         """Train a candidate and save it if it wins; returns rows trained on, both AUCs, the verdict."""
-        train_rows, test_rows = self._split.apply(self._book.read())
+        train_rows, test_rows = self._split.apply(checkpoint(self._book.read()))
         training = TrainingSet(train_rows)
         if not training.has_both_outcomes:
             return training.n_rows, None, None, False

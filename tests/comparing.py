@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from lendlens.schema import TABLE_SCHEMAS
@@ -62,3 +63,10 @@ def assert_matches_sql(actual: DataFrame, sql: str, tables: str) -> None:
     wanted_columns = list(zip(expected.columns, map(str, expected.types), strict=True))
     assert found_columns == wanted_columns, f"{found_columns} is not {wanted_columns}"
     assert_rows(actual, expected.fetchall())
+
+
+def pairwise_auc(scores_and_labels: Iterable[Sequence]) -> float:
+    """The AUC by its definition, from every pair of one default and one repaid loan."""
+    scores, labels = np.array(list(scores_and_labels)).T
+    differences = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return float(np.sign(differences).mean() + 1) / 2

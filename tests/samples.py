@@ -39,6 +39,8 @@ _PLAIN_LOAN = {
     "work_year": "3 years",
     "issue_date": "2016-07-01",
     "earlies_credit_mon": "Mar-1999",
+    "title": None,
+    "policy_code": 0.1,
     "is_default": 0,
 }
 
@@ -66,8 +68,6 @@ _ODD_VALUES = {
     ],
     "earlies_credit_mon": ["Mar-1999", "DEC-2020", "jan-1970", "Mar-99", "Mrz-1999", "x" * 9000, None],
     "recircle_u": [0.1, 0.2, 55.5, *_NOT_FINITE],
-    "title": [None],
-    "policy_code": [0.1],
     **{name: [*map(float, range(3))] * 20 + _NOT_FINITE for name in BEHAVIOUR_COLUMNS},
     "is_default": [0, 0, 0, 1, 1, -1, None],
 }
