@@ -1,15 +1,20 @@
-"""Expressions over ``array<double>`` columns."""
+"""Distances and one-hot vectors."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendlens.functions.wide import unfused
+
+# With more squared differences than this, a projection counts as wide.
+_MAX_FUSED_TERMS = 72
+
 
 def euclidean_distance(left: Column, right: Column, dimensions: int) -> Column:
-    """The distance between two vectors; null if either is null or holds a null.
+    """The distance between two arrays; null if either is null or holds a null.
 
-    A vector of another length is an error. Padding it would give a plausible, wrong distance.
+    An array of another length is an error. Padding it would give a plausible, wrong distance.
     """
     squares = [F.pow(F.get(left, i) - F.get(right, i), 2) for i in range(dimensions)]
     wrong_length = (F.array_size(left) != dimensions) | (F.array_size(right) != dimensions)
@@ -17,17 +22,18 @@ def euclidean_distance(left: Column, right: Column, dimensions: int) -> Column:
     return F.when(wrong_length, error).otherwise(F.sqrt(sum(squares[1:], squares[0])))
 
 
-def distances_to(column: str, targets: Sequence[Sequence[float]]) -> Column:
-    """The array of distances from a vector column to each of a few constant, equally long vectors.
+def distances_to(axes: Sequence[str], targets: Sequence[Sequence[float]]) -> Column:
+    """The array of distances from the point in the ``axes`` columns to a few constant points.
 
     It is built as one SQL text: hundreds of separate `Column` calls take longer than the query.
     """
 
     def distance(target: Sequence[float]) -> str:
-        squares = (f"pow(`{column}`[{i}] - {float(value)!r}D, 2)" for i, value in enumerate(target))
-        return f"sqrt({' + '.join(squares)})"
+        pairs = zip(axes, target, strict=True)
+        return f"sqrt({' + '.join(f'pow(`{axis}` - {float(x)!r}D, 2)' for axis, x in pairs)})"
 
-    return F.expr(f"array({', '.join(map(distance, targets))})").cast("array<double>")
+    distances = F.expr(f"array({', '.join(map(distance, targets))})").cast("array<double>")
+    return distances if len(axes) * len(targets) <= _MAX_FUSED_TERMS else unfused(distances)
 
 
 def one_hot(index: Column, slots: int) -> Column:

@@ -48,8 +48,11 @@ def _sums_of_other_slices(sliced: DataFrame, columns: Sequence[str]) -> DataFram
     """For groups that span slices, the sums before and outside each slice.
 
     Only a slice's first and last group can span, so there are at most two rows per slice
-    whatever the data. That bound is what allows broadcasting them.
+    whatever the data. That bound is what allows broadcasting them. With a single slice there are
+    none, and saying so lets Spark drop this branch of the plan.
     """
+    if sliced.rdd.getNumPartitions() == 1:
+        sliced = sliced.where(F.lit(False))
     group = Window.partitionBy(_GROUP)
     earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return (

@@ -21,7 +21,12 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the call site of every Column operation triples the time to build a wide plan.
+    # Streaming state grows with the borrowers and ids seen, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the call site of every Column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.functions.lending import outcome
+from lendlens.operators.counting import over_domain
 from lendlens.operators.materialize import checkpoint, collect_if_small, small_table
+from lendlens.schema import BEHAVIOUR_COLUMNS as AXES
 from lendlens.similarity.profiles import (
-    DIMENSIONS,
     MAX_INLINE_PROFILES,
     assign_nearest,
-    behaviour_points,
+    complete_behaviour,
     usable_profiles,
 )
-from lendlens.similarity.tasks import VECTOR
+
+# A centre's coordinates under names of their own, for when they stand beside a loan's.
+_CENTRE_AXES = {axis: f"c{position}" for position, axis in enumerate(AXES)}
 
 
 def _settled(per_centre: DataFrame, max_inline: int) -> DataFrame:
@@ -26,27 +29,25 @@ def _settled(per_centre: DataFrame, max_inline: int) -> DataFrame:
     return small_table(per_centre.sparkSession, few, per_centre.schema)
 
 
-def _moved(centres: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Each centre at the mean of its points, or where it was if it has none."""
-    mean = F.array(*[F.avg(F.col(VECTOR)[axis]) for axis in range(DIMENSIONS)])
-    position = F.when(F.count(VECTOR) > 0, mean).otherwise(
-        F.array(*[F.max(F.col("centre")[axis]) for axis in range(DIMENSIONS)])
-    )
-    both = assigned.unionByName(centres.withColumnRenamed(VECTOR, "centre"), allowMissingColumns=True)
-    return both.groupBy("profile_id").agg(position.alias(VECTOR))
-
-
 def refine_profiles(
     loans: DataFrame,
     profiles: DataFrame,
     iterations: int = 10,
     max_inline: int = MAX_INLINE_PROFILES,
 ) -> DataFrame:
-    """Move each usable profile to the middle of its loans; give its size, spread and default rate."""
-    points = checkpoint(behaviour_points(loans, outcome().alias("outcome")))
+    """Move each usable profile to the middle of its loans; give its size, spread and default rate.
+
+    A centre that attracts no loan stays where it is.
+    """
+    points = checkpoint(complete_behaviour(loans, outcome().alias("outcome")))
     centres = _settled(usable_profiles(profiles), max_inline)
+    moved = [F.coalesce(F.avg(axis), F.max(old)).alias(axis) for axis, old in _CENTRE_AXES.items()]
     for _ in range(iterations):
-        centres = _settled(_moved(centres, assign_nearest(points, centres, max_inline)), max_inline)
+        with_old_centres = assign_nearest(points, centres, max_inline).unionByName(
+            centres.withColumnsRenamed(_CENTRE_AXES), allowMissingColumns=True
+        )
+        means = with_old_centres.groupBy("profile_id").agg(*moved)
+        centres = _settled(means, max_inline).dropna(subset="profile_id")
     clusters = (
         assign_nearest(points, centres, max_inline)
         .groupBy("profile_id")
@@ -56,6 +57,4 @@ def refine_profiles(
             F.avg("outcome").alias("default_rate"),
         )
     )
-    coordinates = [F.col(VECTOR)[axis].alias(f"c{axis}") for axis in range(DIMENSIONS)]
-    final = centres.select("profile_id", *coordinates)
-    return final.join(_settled(clusters, max_inline), "profile_id", "left").fillna(0, "n")
+    return over_domain(_settled(clusters, max_inline), centres.withColumnsRenamed(_CENTRE_AXES))

@@ -6,7 +6,7 @@ k points. In the second it visits the few cells that this ball touches. Nothing
 be among the k nearest, so the answer is exact although almost no pair is ever compared.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,14 +14,15 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from lendlens import similarity
 from lendlens.operators.materialize import checkpoint, small_table
 from lendlens.operators.ordering import top_per_group
 from lendlens.schema import BIGINT, DOUBLE
+from lendlens.session import shuffle_partitions
 from lendlens.similarity.cells import Cells
-from lendlens.similarity.tasks import VECTOR, BlockSearch, as_matrix, route
+from lendlens.similarity.tasks import Search
 
 # Tasks get their helpers along with the work, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(similarity)
@@ -34,7 +35,7 @@ _SAMPLED_PER_CELL = 64
 class Sizing:
     """How the work is cut up. None of these values changes the result."""
 
-    smallest_cell: int = 2_000
+    smallest_cell: int = 5_000
     usual_cell: int = 100_000
     max_cells: int = 16_384
     points_per_task: int = 2_000_000
@@ -45,51 +46,48 @@ DEFAULT_SIZING = Sizing()
 
 
 def nearest_neighbours(
-    queries: DataFrame,
-    query_key: Sequence[str],
-    points: DataFrame,
-    point_id: str,
-    k: int,
-    sizing: Sizing = DEFAULT_SIZING,
+    queries: DataFrame, points: DataFrame, search: Search, sizing: Sizing = DEFAULT_SIZING
 ) -> DataFrame:
-    """For each query, its ``k`` nearest distinct point ids; ties go to the smaller id.
+    """For each query, its k nearest distinct point ids; ties go to the smaller id.
 
-    Both tables need a ``vector`` of finite numbers, and ``query_key`` must be unique. An id with
+    Both tables need finite numbers on all axes, and the query key must be unique. An id with
     several points is as far away as the nearest of them. The result has the query key, the points'
     other columns (which must depend on the id alone), ``distance`` and ``position``.
     """
-    search = BlockSearch(tuple(query_key), point_id, k)
-    pair = StructType([*queries.select(*query_key).schema, *points.drop(VECTOR).schema])
-    found_schema = StructType([*pair]).add("distance", DOUBLE)
+    pair = StructType([*queries.select(*search.query_key).schema, *points.drop(*search.axes).schema])
+    found_schema = _extended(pair, "distance", DOUBLE)
     # Of the points at one spot, only those with the k smallest ids can ever be chosen.
-    points = checkpoint(top_per_group(points.distinct(), [VECTOR], [point_id], k).drop("position"))
+    eligible = top_per_group(points.distinct(), search.axes, [search.point_id], search.k)
+    points = checkpoint(eligible.drop("position"))
     n_points = points.count()
     if n_points:
-        cells = _draw_cells(points, n_points, k, sizing)
-        placed = _in_cells(points, cells)
-        with_radius = StructType([*queries.schema]).add("radius", DOUBLE)
-        at_home = _blocks(_in_cells(queries, cells), placed, sizing, every_point=False)
-        balls = _run(search.add_radius, *at_home, with_radius)
-        in_reach = _blocks(_in_cells(balls, cells), placed, sizing, every_point=True)
+        route = partial(search.route, _draw_cells(points, n_points, search, sizing))
+        placed = _in_cells(points, route)
+        at_home = _blocks(_in_cells(queries, route), placed, sizing, every_point=False)
+        balls = _run(search.add_radius, *at_home, _extended(queries.schema, "radius", DOUBLE))
+        in_reach = _blocks(_in_cells(balls, route), placed, sizing, every_point=True)
         found = _run(search.find, *in_reach, found_schema)
     else:
         found = small_table(queries.sparkSession, [], found_schema)
     nearest = found.groupBy(pair.names).agg(F.min("distance").alias("distance"))
-    return top_per_group(nearest, query_key, ["distance", point_id], k)
+    return top_per_group(nearest, search.query_key, ["distance", search.point_id], search.k)
+
+
+def _extended(schema: StructType, name: str, data_type: DataType) -> StructType:
+    return StructType([*schema]).add(name, data_type)
 
 
-def _draw_cells(points: DataFrame, n_points: int, k: int, sizing: Sizing) -> Cells:
+def _draw_cells(points: DataFrame, n_points: int, search: Search, sizing: Sizing) -> Cells:
     """Choose the cell bounds from a sample of bounded size. They only affect the balance."""
     cores = points.sparkSession.sparkContext.defaultParallelism
-    per_cell = min(max(n_points / (2 * cores), sizing.smallest_cell), sizing.usual_cell)
+    per_cell = min(max(n_points / (4 * cores), sizing.smallest_cell), sizing.usual_cell)
     n_sampled = int(min(n_points / per_cell + 1, sizing.max_cells) * _SAMPLED_PER_CELL)
-    sample = points.select(VECTOR).sample(min(1.0, n_sampled / n_points), seed=0)
-    return Cells(as_matrix(sample.limit(2 * n_sampled).toArrow()), _SAMPLED_PER_CELL, k)
+    sample = points.select(*search.axes).sample(min(1.0, n_sampled / n_points), seed=0)
+    return Cells(search.matrix(sample.limit(2 * n_sampled).toArrow()), _SAMPLED_PER_CELL, search.k)
 
 
-def _in_cells(rows: DataFrame, cells: Cells) -> DataFrame:
-    schema = StructType([*rows.schema]).add("cell", BIGINT)
-    return checkpoint(rows.mapInArrow(partial(route, cells), schema))
+def _in_cells(rows: DataFrame, route: Callable) -> DataFrame:
+    return checkpoint(rows.mapInArrow(route, _extended(rows.schema, "cell", BIGINT)))
 
 
 def _blocks(
@@ -113,6 +111,8 @@ def _blocks(
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             .where(F.lit(every_point) | (F.col("point_part") == 0))
+            # Blocks are small in bytes but heavy in work, so Spark must not merge partitions.
+            .repartition(shuffle_partitions(rows.sparkSession), *_BLOCK)
         )
 
     return spread(queries, "query_part", "point_part"), spread(points, "point_part", "query_part")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from lendlens.functions.lending import is_labelled
 from lendlens.operators.ordering import first_per_group
+from lendlens.schema import BEHAVIOUR_COLUMNS as AXES
 from lendlens.schema import LABEL
 from lendlens.similarity.neighbours import nearest_neighbours
-from lendlens.similarity.profiles import behaviour_points
-from lendlens.similarity.tasks import VECTOR
+from lendlens.similarity.profiles import complete_behaviour
+from lendlens.similarity.tasks import Search
 
 
 def find_precedents(new_loans: DataFrame, loans: DataFrame, k: int = 5) -> DataFrame:
@@ -15,10 +16,9 @@ def find_precedents(new_loans: DataFrame, loans: DataFrame, k: int = 5) -> DataF
 
     Loans with incomplete behaviour are left out. Of a repeated loan, the least row counts.
     """
-    new = first_per_group(behaviour_points(new_loans, "loan_id"), ["loan_id"], [VECTOR])
-    labelled = behaviour_points(loans.where(is_labelled()), "loan_id", LABEL)
-    past = first_per_group(labelled, ["loan_id"], [VECTOR, LABEL])
-    found = nearest_neighbours(
-        new, ["loan_id"], past.withColumnRenamed("loan_id", "past_loan_id"), "past_loan_id", k
-    )
+    new = first_per_group(complete_behaviour(new_loans, "loan_id"), ["loan_id"], AXES)
+    labelled = complete_behaviour(loans.where(is_labelled()), "loan_id", LABEL)
+    past = first_per_group(labelled, ["loan_id"], [*AXES, LABEL])
+    search = Search(AXES, query_key=("loan_id",), point_id="past_loan_id", k=k)
+    found = nearest_neighbours(new, past.withColumnRenamed("loan_id", "past_loan_id"), search)
     return found.select("loan_id", "position", "past_loan_id", LABEL, "distance")

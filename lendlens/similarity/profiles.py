@@ -1,4 +1,7 @@
-"""Comparing loans with hand-kept behaviour profiles, by unscaled Euclidean distance."""
+"""Comparing loans with hand-kept behaviour profiles, by unscaled Euclidean distance.
+
+Loans and usable profiles are both points whose coordinates are the columns ``f0`` to ``f5``.
+"""
 
 import logging
 import math
@@ -6,107 +9,106 @@ import math
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lendlens.functions.numbers import is_finite
+from lendlens.functions.numbers import finite, is_finite
 from lendlens.functions.vectors import distances_to, euclidean_distance
 from lendlens.operators.lookup import lookup
 from lendlens.operators.materialize import collect_if_small
 from lendlens.operators.ordering import top_per_group
-from lendlens.schema import BEHAVIOUR_COLUMNS
+from lendlens.schema import BEHAVIOUR_COLUMNS as AXES
 from lendlens.similarity.neighbours import nearest_neighbours
-from lendlens.similarity.tasks import VECTOR
+from lendlens.similarity.tasks import Search
 
 logger = logging.getLogger(__name__)
 
-DIMENSIONS = len(BEHAVIOUR_COLUMNS)
-
 # Up to this many profiles are written into the query plan. More go through the neighbour join.
-MAX_INLINE_PROFILES = 48
+MAX_INLINE_PROFILES = 100
 
 # The share of the loans from which `closest_loans` takes its provisional distances.
 _PILOT_SHARE = 0.01
+_DEFECTS_IN_WARNING = 20
 
 
-def with_behaviour(loans: DataFrame) -> DataFrame:
-    """Add the ``vector`` of ``f0`` to ``f5``; null unless all six are finite."""
-    complete = F.least(*[is_finite(F.col(name)).eqNullSafe(True) for name in BEHAVIOUR_COLUMNS])
-    return loans.withColumn(VECTOR, F.when(complete, F.array(*BEHAVIOUR_COLUMNS)))
+def behaviour(loans: DataFrame) -> DataFrame:
+    """The id and coordinates of every loan, with null for each value that isn't finite."""
+    return loans.select("loan_id", *[finite(F.col(axis)).alias(axis) for axis in AXES])
 
 
-def behaviour_points(loans: DataFrame, *keep: Column | str) -> DataFrame:
-    """The kept columns and the ``vector`` of the loans that have one."""
-    for name in BEHAVIOUR_COLUMNS:
-        loans = loans.where(is_finite(F.col(name)))
-    return loans.select(*keep, F.array(*BEHAVIOUR_COLUMNS).alias(VECTOR))
+def complete_behaviour(loans: DataFrame, *keep: Column | str) -> DataFrame:
+    """The kept columns and the coordinates of the loans whose six values are all finite."""
+    for axis in AXES:
+        loans = loans.where(is_finite(F.col(axis)))
+    return loans.select(*keep, *AXES)
 
 
 def _defect() -> Column:
     traits = F.col("traits")
     return (
         F.when(traits.isNull(), "no_traits")
-        .when(F.size(traits) != DIMENSIONS, "wrong_length")
-        .when(F.exists(traits, lambda value: value.isNull() | ~is_finite(value)), "missing_value")
+        .when(F.size(traits) != len(AXES), "wrong_length")
+        .when(F.exists(traits, lambda value: finite(value).isNull()), "missing_value")
     )
 
 
 def usable_profiles(profiles: DataFrame) -> DataFrame:
-    """``(profile_id, vector)`` of the profiles with exactly six finite traits."""
-    return profiles.where(_defect().isNull()).select("profile_id", F.col("traits").alias(VECTOR))
+    """The id and coordinates of the profiles with exactly six finite traits."""
+    coordinates = [F.get("traits", position).alias(axis) for position, axis in enumerate(AXES)]
+    return profiles.where(_defect().isNull()).select("profile_id", *coordinates)
 
 
 def profile_defects(profiles: DataFrame) -> DataFrame:
     """The profiles that cannot be compared with a loan, and the ``reason``."""
-    judged = profiles.select("profile_id", "profile_name", _defect().alias("reason"))
-    return judged.dropna(subset="reason")
+    checked = profiles.select("profile_id", "profile_name", _defect().alias("reason"))
+    return checked.dropna(subset="reason")
 
 
 def distances_to_first_profile(loans: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each loan's distance to the usable profile with the smallest id; no rows without one."""
-    first = usable_profiles(profiles).orderBy("profile_id").first()
-    profile_id, traits = first or (None, None)
-    target = F.lit(traits).cast("array<double>")
-    return with_behaviour(loans.where(F.lit(first is not None))).select(
+    profile_id, *traits = usable_profiles(profiles).orderBy("profile_id").first() or [None]
+    target = F.lit(traits or None).cast("array<double>")
+    distances = behaviour(loans).select(
         "loan_id",
         F.lit(profile_id).cast("bigint").alias("profile_id"),
-        euclidean_distance(F.col(VECTOR), target, DIMENSIONS).alias("distance"),
+        euclidean_distance(F.array(*AXES), target, len(AXES)).alias("distance"),
     )
+    return distances.dropna(subset="profile_id")
 
 
 def _ids_and_distances(centres: list[Row]) -> tuple[Column, Column]:
     """The ids of a few centres, rising, and a row's distances to them in the same order."""
-    centres = sorted(centres, key=lambda centre: centre.profile_id)
-    ids = F.lit([centre.profile_id for centre in centres]).cast("array<bigint>")
-    return ids, distances_to(VECTOR, [centre[VECTOR] for centre in centres])
+    by_id = sorted(centres, key=lambda centre: centre.profile_id)
+    ids = F.lit([centre.profile_id for centre in by_id]).cast("array<bigint>")
+    return ids, distances_to(AXES, [[centre[axis] for axis in AXES] for centre in by_id])
 
 
 def assign_nearest(
-    rows: DataFrame, centres: DataFrame, max_inline: int = MAX_INLINE_PROFILES
+    points: DataFrame, centres: DataFrame, max_inline: int = MAX_INLINE_PROFILES
 ) -> DataFrame:
     """Add the ``profile_id`` of the nearest centre, ties to the smallest, and the ``distance``.
 
-    Both are null where the row's ``vector`` is null or there is no centre.
+    Both are null where a coordinate is null or there is no centre.
     """
     few = collect_if_small(centres, max_inline)
     if few is None:
-        spots = rows.select(VECTOR).dropna().distinct()
-        nearest = nearest_neighbours(spots, [VECTOR], centres, "profile_id", k=1)
-        return lookup(rows, nearest.drop("position"), [VECTOR])
+        spots = points.select(*AXES).dropna().distinct()
+        nearest = nearest_neighbours(spots, centres, Search(AXES, AXES, "profile_id", k=1))
+        return lookup(points, nearest.drop("position"), AXES)
     ids, distances = _ids_and_distances(few)
     least = F.array_min("_distances")
-    return rows.withColumn("_distances", distances).select(
-        *rows.columns,
-        F.get(ids, (F.array_position("_distances", least) - 1).cast("int")).alias("profile_id"),
-        least.alias("distance"),
+    slot = (F.array_position("_distances", least) - 1).cast("int")
+    return (
+        points.withColumn("_distances", distances)
+        .withColumns({"profile_id": F.get(ids, slot), "distance": least})
+        .drop("_distances")
     )
 
 
 def assign_profiles(loans: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each loan's closest usable profile. Unusable ones are named in a warning."""
-    examples = profile_defects(profiles).orderBy("profile_id").take(MAX_INLINE_PROFILES)
+    """Each loan's closest usable profile. A warning names unusable ones; see `profile_defects`."""
+    examples = profile_defects(profiles).orderBy("profile_id").take(_DEFECTS_IN_WARNING)
     if examples:
         named = ", ".join(f"{row.profile_id} ({row.reason})" for row in examples)
         logger.warning("skipping unusable profiles, among them %s", named)
-    points = with_behaviour(loans).select("loan_id", VECTOR)
-    return assign_nearest(points, usable_profiles(profiles)).drop(VECTOR)
+    return assign_nearest(behaviour(loans), usable_profiles(profiles)).drop(*AXES)
 
 
 def closest_loans(
@@ -119,17 +121,17 @@ def closest_loans(
     whole book shuffles only the loans inside it.
     """
     columns = ("profile_id", "position", "loan_id", "distance")
-    points, centres = behaviour_points(loans, "loan_id"), usable_profiles(profiles)
+    points, centres = complete_behaviour(loans, "loan_id"), usable_profiles(profiles)
     few = collect_if_small(centres, max_inline)
     if few is None:
-        return nearest_neighbours(centres, ["profile_id"], points, "loan_id", k).select(*columns)
+        search = Search(AXES, ("profile_id",), "loan_id", k)
+        return nearest_neighbours(centres, points, search).select(*columns)
     ids, distances = _ids_and_distances(few)
 
     def nearest(among: DataFrame, radii: dict[int, float]) -> DataFrame:
         limits = F.lit([radii.get(slot, math.inf) for slot in range(len(few))])
         once = (
-            among.select("loan_id", distances.alias("distances"))
-            .select("loan_id", F.posexplode_outer("distances").alias("slot", "distance"))
+            among.select("loan_id", F.posexplode(distances).alias("slot", "distance"))
             .where(F.col("distance") <= F.get(limits, "slot"))
             .groupBy("slot", "loan_id")
             .agg(F.min("distance").alias("distance"))

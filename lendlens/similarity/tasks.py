@@ -6,27 +6,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from lendlens.similarity.cells import Cells, lengths
 
-VECTOR = "vector"
-_LEAF_POINTS = 192
-
-
-def as_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The vectors of one or more rows."""
-    return pc.list_flatten(rows[VECTOR]).to_numpy().reshape(len(rows), -1)
-
-
-def route(cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each row's own ``cell``; a row with a ``radius`` is repeated for every cell in reach."""
-    for batch in filter(len, batches):
-        if "radius" not in batch.column_names:
-            yield batch.append_column("cell", pa.array(cells.containing(as_matrix(batch))))
-            continue
-        for rows, reached in cells.touched(as_matrix(batch), batch["radius"].to_numpy()):
-            yield batch.take(rows).append_column("cell", pa.array(reached))
+_LEAF_POINTS = 320
 
 
 def _by_leaf(rows: np.ndarray, leaves: np.ndarray) -> dict[int, np.ndarray]:
@@ -38,65 +21,86 @@ def _by_leaf(rows: np.ndarray, leaves: np.ndarray) -> dict[int, np.ndarray]:
 class _Block:
     """A task's points, in leaves small enough to compare with many queries at once."""
 
-    def __init__(self, points: pa.Table, point_id: str, k: int):
-        self._vectors, self.ids, self._k = as_matrix(points), points[point_id].to_numpy(), k
-        self.cells = Cells(self._vectors, max(_LEAF_POINTS, 4 * k), min_points=k)
-        by_id = np.argsort(self.ids)
-        self.members = _by_leaf(by_id, self.cells.containing(self._vectors[by_id]))
+    def __init__(self, points: np.ndarray, ids: np.ndarray, k: int):
+        self._points, self._ids, self._k = points, ids, k
+        self._leaves = Cells(points, max(_LEAF_POINTS, 4 * k), min_points=k)
+        by_id = np.argsort(ids)
+        self._members = _by_leaf(by_id, self._leaves.containing(points[by_id]))
 
-    def compare(self, queries: np.ndarray, leaf: int) -> tuple[np.ndarray, np.ndarray]:
+    def _compare(self, queries: np.ndarray, leaf: int) -> tuple[np.ndarray, np.ndarray]:
         """The queries' distances to a leaf's points, and to the k-th nearest of its ids."""
-        members = self.members[leaf]
-        distances = lengths(map(np.subtract.outer, queries.T, self._vectors[members].T))
-        starts = np.unique(self.ids[members], return_index=True)[1]
+        members = self._members[leaf]
+        distances = lengths(map(np.subtract.outer, queries.T, self._points[members].T.copy()))
+        starts = np.unique(self._ids[members], return_index=True)[1]
         if len(starts) < self._k:
             return distances, np.full(len(queries), np.inf)
         shares_ids = len(starts) < len(members)
         per_id = np.minimum.reduceat(distances, starts, axis=1) if shares_ids else distances
         return distances, np.partition(per_id, self._k - 1, axis=1)[:, self._k - 1]
 
+    def radii(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, a distance within which k ids lie, going by its own leaf alone."""
+        radii = np.empty(len(queries))
+        own_leaves = self._leaves.containing(queries)
+        for leaf, rows in _by_leaf(np.arange(len(queries)), own_leaves).items():
+            radii[rows] = self._compare(queries[rows], leaf)[1]
+        return radii
+
+    def nearest(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[pd.DataFrame]:
+        """The row numbers and distances of each query's k nearest ids within its radius."""
+        for pairs in self._leaves.touched(queries, radii):
+            parts = []
+            for leaf, rows in _by_leaf(*pairs).items():
+                distances, kth = self._compare(queries[rows], leaf)
+                query, point = np.nonzero(distances <= np.minimum(kth, radii[rows])[:, None])
+                parts.append((rows[query], self._members[leaf][point], distances[query, point]))
+            query, point, distance = map(np.concatenate, zip(*parts, strict=True))
+            near = pd.DataFrame(
+                {"query": query, "point": point, "distance": distance, "id": self._ids[point]}
+            ).sort_values(["distance", "id"])
+            yield near.drop_duplicates(["query", "id"]).groupby("query").head(self._k)
+
 
 @dataclass(frozen=True)
-class BlockSearch:
-    """The two passes over one block of queries and one block of points."""
+class Search:
+    """What is looked for: for each ``query_key``, the ``k`` nearest values of ``point_id``."""
 
+    axes: tuple[str, ...]
     query_key: tuple[str, ...]
     point_id: str
     k: int
 
+    def matrix(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """The coordinates of the rows."""
+        return np.column_stack([rows[axis].to_numpy() for axis in self.axes])
+
+    def _block(self, points: pa.Table) -> _Block:
+        return _Block(self.matrix(points), points[self.point_id].to_numpy(), self.k)
+
+    def route(self, cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add each row's own ``cell``; a row with a ``radius`` is repeated for each cell in reach."""
+        for batch in batches:
+            if "radius" not in batch.column_names:
+                yield batch.append_column("cell", pa.array(cells.containing(self.matrix(batch))))
+                continue
+            for rows, reached in cells.touched(self.matrix(batch), batch["radius"].to_numpy()):
+                yield batch.take(rows).append_column("cell", pa.array(reached))
+
     def add_radius(self, queries: pa.Table, points: pa.Table) -> pa.Table:
-        """Add a ``radius`` within which at least k ids lie, judged from the query's own leaf."""
+        """The first pass: add a ``radius`` within which at least k ids lie."""
         radii = np.full(len(queries), np.inf)
         if len(queries) and len(points):
-            block, vectors = _Block(points, self.point_id, self.k), as_matrix(queries)
-            own_leaves = block.cells.containing(vectors)
-            for leaf, rows in _by_leaf(np.arange(len(vectors)), own_leaves).items():
-                radii[rows] = block.compare(vectors[rows], leaf)[1]
+            radii = self._block(points).radii(self.matrix(queries))
         return queries.append_column("radius", pa.array(radii))
 
     def find(self, queries: pa.Table, points: pa.Table) -> pa.Table:
-        """Each query's key beside its k nearest ids within its radius, and their ``distance``."""
-        best = [pd.DataFrame({"query": [], "point": [], "distance": []})]
+        """The second pass: each query's key beside its nearest points, and their ``distance``."""
+        query, point, distance = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         if len(queries) and len(points):
-            best = list(self._nearest(queries, _Block(points, self.point_id, self.k)))
-        found = pd.concat(best).astype({"query": "int64", "point": "int64"})
-        left = queries.select(self.query_key).take(found["query"].to_numpy())
-        right = points.drop_columns(VECTOR).take(found["point"].to_numpy())
-        return pa.table(
-            [*left.columns, *right.columns, found["distance"].to_numpy()],
-            names=[*left.column_names, *right.column_names, "distance"],
-        )
-
-    def _nearest(self, queries: pa.Table, block: _Block) -> Iterator[pd.DataFrame]:
-        vectors, radii = as_matrix(queries), queries["radius"].to_numpy()
-        for pairs in block.cells.touched(vectors, radii):
-            parts = []
-            for leaf, rows in _by_leaf(*pairs).items():
-                distances, kth = block.compare(vectors[rows], leaf)
-                query, point = np.nonzero(distances <= np.minimum(kth, radii[rows])[:, None])
-                parts.append((rows[query], block.members[leaf][point], distances[query, point]))
-            query, point, distance = map(np.concatenate, zip(*parts, strict=True))
-            near = pd.DataFrame(
-                {"query": query, "point": point, "distance": distance, "id": block.ids[point]}
-            ).sort_values(["distance", "id"])
-            yield near.drop_duplicates(["query", "id"]).groupby("query").head(self.k)
+            radii = queries["radius"].to_numpy()
+            found = pd.concat(self._block(points).nearest(self.matrix(queries), radii))
+            query, point, distance = (found[name].values for name in ("query", "point", "distance"))
+        left = queries.select(self.query_key).take(query)
+        right = points.drop_columns(self.axes).take(point)
+        names = [*left.column_names, *right.column_names, "distance"]
+        return pa.table([*left.columns, *right.columns, distance], names=names)

@@ -9,6 +9,7 @@ from lendlens.operators.materialize import small_table
 from lendlens.plans import similarity_sql
 from lendlens.similarity import clusters, profiles
 from lendlens.similarity.neighbours import Sizing, nearest_neighbours
+from lendlens.similarity.tasks import Search
 from lendlens.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -36,9 +37,12 @@ def brute_force(queries, points, k):
 
 
 def assert_exact(spark, queries, points, k, sizing):
-    query_table = small_table(spark, queries, "query bigint, vector array<double>")
-    point_table = small_table(spark, points, "point bigint, vector array<double>")
-    found = nearest_neighbours(query_table, ["query"], point_table, "point", k, sizing)
+    def table(name, rows):
+        flat = [(key, *point) for key, point in rows]
+        return small_table(spark, flat, f"{name} bigint, x double, y double, z double")
+
+    search = Search(("x", "y", "z"), ("query",), "point", k)
+    found = nearest_neighbours(table("query", queries), table("point", points), search, sizing)
     assert_rows(found, brute_force(queries, points, k), tolerance=0)
 
 
@@ -52,12 +56,12 @@ def test_the_neighbour_join_is_exact(spark, shape, sizing):
 
 
 def test_all_ids_are_returned_if_there_are_fewer_than_asked_for(spark):
-    points = [(i % 3, [float(i), 0.0]) for i in range(600)]
-    assert_exact(spark, [(0, [300.2, 1.0]), (1, [-5.0, 0.0])], points, 5, MANY_CELLS)
+    points = [(i % 3, [float(i), 0.0, 0.0]) for i in range(600)]
+    assert_exact(spark, [(0, [300.2, 1.0, 0.0]), (1, [-5.0] * 3)], points, 5, MANY_CELLS)
 
 
 def test_no_queries_give_no_neighbours(spark):
-    assert_exact(spark, [], [(1, [0.0])], 5, MANY_CELLS)
+    assert_exact(spark, [], [(1, [0.0] * 3)], 5, MANY_CELLS)
 
 
 @pytest.fixture
@@ -71,7 +75,7 @@ def kept_profiles(spark, odd_tables):
 
 
 def test_too_many_profiles_to_inline_are_assigned_by_the_join(loans, kept_profiles, odd_tables):
-    points, centres = profiles.with_behaviour(loans), profiles.usable_profiles(kept_profiles)
+    points, centres = profiles.behaviour(loans), profiles.usable_profiles(kept_profiles)
     assigned = profiles.assign_nearest(points, centres, max_inline=1)
     found = assigned.select("loan_id", "profile_id", "distance")
     assert_matches_sql(found, similarity_sql.NEAREST_PROFILES, odd_tables)
@@ -93,6 +97,15 @@ def test_the_pilot_radius_loses_no_neighbour(spark, medium_tables):
     assert_matches_sql(found, similarity_sql.PROFILE_NEIGHBOURS, medium_tables)
 
 
+def test_without_a_usable_profile_loans_stay_unassigned(loans, kept_profiles):
+    unusable = kept_profiles.where("profile_id < 2")
+    unassigned = [(row.loan_id, None, None) for row in loans.collect()]
+    assert_rows(profiles.assign_profiles(loans, unusable), unassigned)
+    assert_rows(profiles.distances_to_first_profile(loans, unusable), [])
+    assert_rows(profiles.closest_loans(loans, unusable), [])
+    assert_rows(clusters.refine_profiles(loans, unusable, iterations=2), [])
+
+
 def test_unusable_profiles_are_reported(loans, kept_profiles, caplog):
     expected = [(0, "no_traits"), (1, "wrong_length"), *[(i, "missing_value") for i in range(7, 11)]]
     assert_rows(profiles.profile_defects(kept_profiles).drop("profile_name"), expected)
