@@ -4,14 +4,14 @@ For each loan the change made last wins, whenever it arrives. That one rule make
 independent of the order of deliveries and harmless to repeat.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlens.operators.lookup import lookup
+from lendlens.functions.lending import grade
+from lendlens.operators.counting import count_by
+from lendlens.operators.lookup import filter_by_id
 from lendlens.operators.ordering import first_per_group
-
-LOAN_KEY = ("loan_id",)
-CHANGE_COLUMNS = ("change_id", "change_type", "changed_at")
+from lendlens.portfolio.segments import grade_per_loan
 
 
 def newest_change_first() -> list[Column]:
@@ -21,7 +21,7 @@ def newest_change_first() -> list[Column]:
 
 def winning_changes(changes: DataFrame) -> DataFrame:
     """The one change per loan that counts."""
-    return first_per_group(changes, LOAN_KEY, newest_change_first())
+    return first_per_group(changes, ["loan_id"], newest_change_first())
 
 
 def uncancelled(winners: DataFrame) -> DataFrame:
@@ -30,7 +30,21 @@ def uncancelled(winners: DataFrame) -> DataFrame:
 
 
 def apply_changes(book: DataFrame, winners: DataFrame) -> DataFrame:
-    """Replace all rows of each changed loan by its winning record, which brings its ``change_id``."""
-    untouched = lookup(book, winners.select(*LOAN_KEY), LOAN_KEY, "left_anti")
+    """Replace all rows of each changed loan by its winning record and that ``change_id``."""
+    untouched = filter_by_id(book, winners.select("loan_id"), keep=False)
     changed = uncancelled(winners).select(*book.columns, "change_id")
     return untouched.unionByName(changed, allowMissingColumns=True)
+
+
+def grade_moves(book: DataFrame, changes: DataFrame) -> DataFrame:
+    """How many changed loans went from each grade to each other, and their share of that grade's.
+
+    A loan that the book lacks or doesn't grade comes from ``none``. It can also go there, or to
+    ``cancelled``.
+    """
+    kept_grade = F.coalesce(grade(F.col("class")), F.lit("none"))
+    to_grade = F.when(F.col("change_type") == "cancel", "cancelled").otherwise(kept_grade)
+    after = winning_changes(changes).select("loan_id", to_grade.alias("to_grade"))
+    from_grade = F.coalesce("grade", F.lit("none")).alias("from_grade")
+    moves = count_by(after.join(grade_per_loan(book), "loan_id", "left"), from_grade, "to_grade")
+    return moves.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("from_grade")))

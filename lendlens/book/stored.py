@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.book import changes
-from lendlens.book.changes import CHANGE_COLUMNS, LOAN_KEY
-from lendlens.operators.lookup import lookup
+from lendlens.operators.lookup import filter_by_id
 from lendlens.operators.materialize import checkpoint
 from lendlens.schema import LOAN_COLUMNS
 from lendlens.sources.versions import UpsertTable, Versions
 
+_CHANGE_COLUMNS = ("change_id", "change_type", "changed_at")
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -28,8 +29,8 @@ class Merge:
 
     def movements(self) -> DataFrame:
         """The rows that enter the book (``direction`` 1) and those that leave it (-1)."""
-        first_changes = self.winners.join(self.superseded, list(LOAN_KEY), "left_anti")
-        opening_rows = lookup(self.opening, first_changes.select(*LOAN_KEY), LOAN_KEY, "left_semi")
+        first_changes = self.winners.join(self.superseded, "loan_id", "left_anti")
+        opening_rows = filter_by_id(self.opening, first_changes.select("loan_id"), keep=True)
         earlier, later = (
             changes.uncancelled(records).select(self.opening.columns)
             for records in (self.superseded, self.winners)
@@ -55,7 +56,9 @@ class StoredBook:
     ):
         self.opening = spark.read.parquet(opening_path).select(*columns)
         self.versions = Versions(spark, root)
-        self._winners = UpsertTable(self.versions, "loans", LOAN_KEY, changes.newest_change_first())
+        self._winners = UpsertTable(
+            self.versions, "loans", ["loan_id"], changes.newest_change_first()
+        )
 
     def read(self) -> DataFrame:
         """The book after all finished merges; ``change_id`` is null on unchanged rows."""
@@ -66,7 +69,7 @@ class StoredBook:
 
     def plan(self, delivery: DataFrame) -> Merge:
         """Work out what a delivery would change, without storing anything."""
-        offered = changes.winning_changes(delivery.select(*CHANGE_COLUMNS, *self.opening.columns))
+        offered = changes.winning_changes(delivery.select(*_CHANGE_COLUMNS, *self.opening.columns))
         stored = self._winners.read(only=offered)
         if stored is None:
             winners = checkpoint(offered)
@@ -74,7 +77,7 @@ class StoredBook:
         stored = checkpoint(stored)
         best = changes.winning_changes(offered.unionByName(stored))
         winners = checkpoint(best.join(stored, "change_id", "left_anti"))
-        return Merge(self.opening, winners, stored.join(winners, list(LOAN_KEY), "left_semi"))
+        return Merge(self.opening, winners, stored.join(winners, "loan_id", "left_semi"))
 
     def commit(self, merge: Merge, **derived: DataFrame) -> None:
         """Store a merge and the tables derived from it as one version, all or nothing."""

@@ -11,7 +11,7 @@ from lendlens.book.stored import StoredBook
 from lendlens.functions.lending import grade
 from lendlens.functions.numbers import finite
 from lendlens.functions.text import fold_case
-from lendlens.operators.counting import count_by, over_domain, with_percentage
+from lendlens.operators.counting import count_by, over_domain, sum_by, with_percentage
 from lendlens.operators.materialize import small_table
 from lendlens.schema import GRADES
 from lendlens.sources.versions import Versions
@@ -75,28 +75,28 @@ class GradeTotals:
 
     def __init__(self, spark: SparkSession, opening_path: str, root: str):
         self._book = StoredBook(spark, opening_path, root, ["loan_id", "class", "total_loan"])
+
+    def open(self) -> None:
+        """Publish the opening book's totals, unless there are totals already."""
         if not self._book.versions.holds("grades"):
             with self._book.versions.adding() as folder:
                 opening = _grade_contributions(self._book.opening, F.lit(1))
-                self._summed(opening).write.parquet(f"{folder}/grades")
-
-    @staticmethod
-    def _summed(parts: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("n", "ordinary", "outsize")]
-        return parts.groupBy("grade").agg(*sums)
+                sum_by(opening, ["grade"]).write.parquet(f"{folder}/grades")
 
     def refresh(self, delivery: DataFrame) -> None:
         """Apply a delivery and publish the new totals."""
+        self.open()
         merge = self._book.plan(delivery)
         if not merge.changes_nothing():
             moved = _grade_contributions(merge.movements(), F.col("direction"))
             before = self._book.versions.latest("grades")
-            self._book.commit(merge, grades=self._summed(before.unionByName(moved)))
+            self._book.commit(merge, grades=sum_by(before.unionByName(moved), ["grade"]))
 
 
 def read_grade_mix(spark: SparkSession, root: str) -> DataFrame:
     """What `GradeTotals` last published: loans, principal and percentage for each grade."""
     principal = F.zeroifnull("ordinary").cast("double") + F.zeroifnull("outsize")
-    totals = Versions(spark, root).latest("grades").select("grade", "n", principal.alias("principal"))
+    stored = Versions(spark, root).latest("grades")
+    totals = stored.select("grade", "n", principal.alias("principal"))
     grades = small_table(spark, zip(GRADES), "grade string")
     return with_percentage(over_domain(totals, grades, zeros=["n", "principal"]))

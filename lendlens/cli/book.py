@@ -7,7 +7,14 @@ from pyspark.sql import SparkSession
 from lendlens.book.export import export_book
 from lendlens.book.stored import StoredBook
 from lendlens.book.totals import IndustryCounts
-from lendlens.cli.common import Commands, add_command, add_optional_output, store_or_show
+from lendlens.cli.common import (
+    LOAN_TABLE,
+    NEW_FOLDER,
+    Commands,
+    add_command,
+    add_optional_output,
+    store_or_show,
+)
 from lendlens.sources.tables import write_table
 
 
@@ -40,4 +47,4 @@ def register(commands: Commands) -> None:
     merge = add_command(commands, "merge-changes", _merge_changes, **paths)
     merge.add_argument("--snapshot", help="also store the merged book here as one Parquet table")
     add_optional_output(add_command(commands, "refresh-counts", _refresh_counts, **paths))
-    add_command(commands, "export", _export, input="Parquet table of loans", output="folder to write")
+    add_command(commands, "export", _export, input=LOAN_TABLE, output=NEW_FOLDER)

@@ -10,6 +10,9 @@ from lendlens.sources.tables import write_table
 Commands = argparse._SubParsersAction
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
+LOAN_TABLE = "Parquet table of loans"
+NEW_FOLDER = "folder to write"
+
 _SHOWN_ROWS = 50
 
 

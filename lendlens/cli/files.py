@@ -4,7 +4,13 @@ from argparse import ArgumentTypeError, Namespace
 
 from pyspark.sql import SparkSession
 
-from lendlens.cli.common import Commands, add_command, add_optional_output, store_or_show
+from lendlens.cli.common import (
+    NEW_FOLDER,
+    Commands,
+    add_command,
+    add_optional_output,
+    store_or_show,
+)
 from lendlens.quality.lines import defects_per_file
 from lendlens.reports.batch import REPORT_WRITERS, run_reports
 from lendlens.reports.profile import write_profile
@@ -64,8 +70,8 @@ def _field(text: str) -> tuple[int, positional.Field]:
 
 def register(commands: Commands) -> None:
     """Add this group's commands."""
-    from_text = {"input": _TEXT_FILES, "output": "folder to write"}
-    from_csv = {"input": _CSV_FILES, "output": "folder to write"}
+    from_text = {"input": _TEXT_FILES, "output": NEW_FOLDER}
+    from_csv = {"input": _CSV_FILES, "output": NEW_FOLDER}
     for name, write in REPORT_WRITERS.items():
         report = add_command(commands, name.replace("_", "-"), _report, write.__doc__, **from_text)
         report.set_defaults(write=write)

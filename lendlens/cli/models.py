@@ -5,7 +5,14 @@ from dataclasses import astuple
 
 from pyspark.sql import SparkSession
 
-from lendlens.cli.common import Commands, add_command, add_optional_output, store_or_show
+from lendlens.cli.common import (
+    LOAN_TABLE,
+    NEW_FOLDER,
+    Commands,
+    add_command,
+    add_optional_output,
+    store_or_show,
+)
 from lendlens.features.encoding import write_prepared
 from lendlens.features.split import DEFAULT_SPLIT, DEFAULT_WEIGHTS, ClassWeights, Split
 from lendlens.models.classifiers import KINDS
@@ -13,8 +20,6 @@ from lendlens.models.experiments import compare_on_csv
 from lendlens.models.serving import train_and_save, write_scores
 from lendlens.sources.text_files import read_lines
 
-_LOANS = "Parquet table of loans"
-
 
 def _prepare_loans(spark: SparkSession, args: Namespace) -> None:
     """Clean and encode loans for modelling, and store them."""
@@ -51,7 +56,7 @@ def _add_weights(parser: ArgumentParser) -> None:
 
 def register(commands: Commands) -> None:
     """Add this group's commands."""
-    add_command(commands, "prepare-loans", _prepare_loans, input=_LOANS, output="folder to write")
+    add_command(commands, "prepare-loans", _prepare_loans, input=LOAN_TABLE, output=NEW_FOLDER)
 
     compare = add_command(commands, "compare-models", _compare_models, input="CSV with a header")
     compare.add_argument("--seed", type=int, default=DEFAULT_SPLIT.seed, help="seed of the split")
@@ -59,8 +64,8 @@ def register(commands: Commands) -> None:
     _add_weights(compare)
     add_optional_output(compare)
 
-    train = add_command(commands, "train", _train, input=_LOANS, model="folder to write")
+    train = add_command(commands, "train", _train, input=LOAN_TABLE, model=NEW_FOLDER)
     train.add_argument("--kind", choices=KINDS, default="logistic")
     _add_weights(train)
 
-    add_command(commands, "score", _score, input=_LOANS, model="saved model", output="folder to write")
+    add_command(commands, "score", _score, input=LOAN_TABLE, model="saved model", output=NEW_FOLDER)

@@ -4,7 +4,14 @@ from argparse import Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import SparkSession
 
-from lendlens.cli.common import Commands, add_command, add_optional_output, store_or_show
+from lendlens.cli.common import (
+    LOAN_TABLE,
+    NEW_FOLDER,
+    Commands,
+    add_command,
+    add_optional_output,
+    store_or_show,
+)
 from lendlens.plans.catalog import QUERIES
 from lendlens.reports.sql_view import DEFAULT_VIEW, save_answer
 
@@ -32,8 +39,8 @@ def register(commands: Commands) -> None:
         commands,
         "sql",
         _sql,
-        input="Parquet table of loans",
+        input=LOAN_TABLE,
         statement="Spark SQL over the view",
-        output="folder to write",
+        output=NEW_FOLDER,
     )
     sql.add_argument("--view", default=DEFAULT_VIEW, help="the table's name (default: %(default)s)")

@@ -13,7 +13,7 @@ from lendlens.cli.common import Commands, add_command, add_optional_output, stor
 from lendlens.schema import CHANGE_SCHEMA, LINE_SCHEMA, NEW_LOAN_SCHEMA, SCORE_SCHEMA
 from lendlens.streaming import feed_reports as feed
 from lendlens.streaming import line_reports as lines
-from lendlens.streaming import models, scorecards
+from lendlens.streaming import retraining, scorecards, scoring
 from lendlens.streaming.runtime import StreamJob, stream_lines, stream_parquet
 
 
@@ -38,9 +38,11 @@ _STREAMS = {
     "scorecard-metrics": _Stream(
         scorecards.start_monthly_metrics, scorecards.read_monthly_metrics, SCORE_SCHEMA
     ),
-    "scoring": _Stream(models.start_scoring, models.read_scores, NEW_LOAN_SCHEMA, needs_book=True),
+    "scoring": _Stream(
+        scoring.start_scoring, scoring.read_scores, NEW_LOAN_SCHEMA, needs_book=True
+    ),
     "model-refresh": _Stream(
-        models.start_model_refresh, models.read_decisions, CHANGE_SCHEMA, needs_book=True
+        retraining.start_model_refresh, retraining.read_decisions, CHANGE_SCHEMA, needs_book=True
     ),
 }
 

@@ -8,7 +8,8 @@ from lendlens.functions.lending import is_labelled
 from lendlens.operators.counting import count_by
 from lendlens.operators.lookup import lookup
 from lendlens.operators.ordering import first_per_group
-from lendlens.schema import GRADES, LABEL
+from lendlens.portfolio.segments import grade_per_loan
+from lendlens.schema import LABEL
 
 SCORECARD = ("scorecard",)
 CUTOFF = 0.5
@@ -27,11 +28,9 @@ def distinct_estimates(log: DataFrame, *keep: str) -> DataFrame:
 
 
 def quality_by_grade(log: DataFrame, loans: DataFrame) -> DataFrame:
-    """Precision, recall and AUC per scorecard and grade; a loan with several takes its best."""
-    graded = loans.where(F.col("class").isin(*GRADES))
-    grades = graded.groupBy("loan_id").agg(F.char(F.min(F.ascii("class"))).alias("grade"))
-    estimates = distinct_estimates(lookup(usable_entries(log), grades, ["loan_id"]), "grade")
-    return assess(estimates, ["scorecard", "grade"]).select(
+    """Precision, recall and AUC per scorecard and grade. Loans without a grade form a group."""
+    graded = lookup(usable_entries(log), grade_per_loan(loans), ["loan_id"])
+    return assess(distinct_estimates(graded, "grade"), ["scorecard", "grade"]).select(
         "scorecard",
         "grade",
         (F.col("positives") + F.col("negatives")).alias("n"),
@@ -61,7 +60,12 @@ def disagreement(log: DataFrame) -> DataFrame:
         "a", F.explode(later_scorecards).alias("b"), "n"
     )
     a, b = F.col("a.is_right"), F.col("b.is_right")
-    cases = {"both_right": a & b, "only_a_right": a & ~b, "only_b_right": ~a & b, "both_wrong": ~a & ~b}
+    cases = {
+        "both_right": a & b,
+        "only_a_right": a & ~b,
+        "only_b_right": ~a & b,
+        "both_wrong": ~a & ~b,
+    }
     return pairs.groupBy(
         F.col("a.scorecard").alias("scorecard_a"), F.col("b.scorecard").alias("scorecard_b")
     ).agg(

@@ -23,7 +23,8 @@ def count_categories(rows: DataFrame) -> DataFrame:
 def number_categories(counts: DataFrame) -> DataFrame:
     """Number each column's categories from 0 by falling count; ties go in code point order."""
     ranked = with_position(counts, ["column_name"], [F.desc("n"), "category"])
-    return ranked.select(*counts.columns, (F.col("position") - 1).cast("int").alias("category_index"))
+    index = (F.col("position") - 1).cast("int")
+    return ranked.select(*counts.columns, index.alias("category_index"))
 
 
 class CategoryDictionary:

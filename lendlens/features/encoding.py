@@ -51,8 +51,9 @@ def encode_unseen(new_loans: DataFrame, dictionary: CategoryDictionary) -> DataF
     """Encode loans that the dictionary wasn't fitted on, and count each one's unseen texts."""
     encoded = with_one_hots(new_loans, dictionary, slot_for_unseen=True)
     added = [name for name in encoded.columns if name not in new_loans.columns]
-    unseen = [(F.col(f"{name}_index") == size).cast("int") for name, size in dictionary.sizes.items()]
-    return encoded.select("loan_id", *added, sum(unseen).alias("n_unseen"))
+    is_unseen = [F.col(f"{name}_index") == size for name, size in dictionary.sizes.items()]
+    n_unseen = sum(flag.cast("int") for flag in is_unseen)
+    return encoded.select("loan_id", *added, n_unseen.alias("n_unseen"))
 
 
 def _single_slot(name: str) -> Column:

@@ -1,4 +1,4 @@
-"""Judging the numeric inputs before any model is trained: redundancy and separating power."""
+"""Screening the numeric inputs before any model is trained: redundancy and separating power."""
 
 import math
 from collections.abc import Sequence

@@ -52,10 +52,14 @@ class DefaultModel:
         """What this model's ``score`` is."""
         return "probability" if _gives_probability(self.fitted) else "margin"
 
+    def with_inputs(self, loans: DataFrame) -> DataFrame:
+        """Add the standardized vector that the classifier takes."""
+        return self.scaler.transform(as_vectors(with_features(loans, self.dictionary)))
+
     def score(self, loans: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction`` to every row, whatever is missing or unseen in it."""
-        scaled = self.scaler.transform(as_vectors(with_features(loans, self.dictionary)))
-        return with_verdict(scaled, self.fitted, "verdict").select(*loans.columns, "verdict.*")
+        scored = with_verdict(self.with_inputs(loans), self.fitted, "verdict")
+        return scored.select(*loans.columns, "verdict.*")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model as one new folder."""

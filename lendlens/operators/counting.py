@@ -14,6 +14,12 @@ def count_by(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.groupBy(*keys).agg(F.count("*").alias("n"))
 
 
+def sum_by(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums of all other columns per key, under their own names."""
+    sums = [F.sum(name).alias(name) for name in frame.columns if name not in keys]
+    return frame.groupBy(*keys).agg(*sums)
+
+
 def count_values(frame: DataFrame, column: str) -> DataFrame:
     """One row: the number of rows, and of non-null values in the column."""
     return frame.agg(F.count("*").alias("n_rows"), F.count(column).alias("n_values"))

@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.operators.materialize import checkpoint
 from lendlens.session import shuffle_partitions
 
 _SALT = "_salt"
 _MAX_SALTS = 512
 
+# About 100 MB as a hash table of 64-bit ids.
+_MAX_BROADCAST_IDS = 2_000_000
+
 
 def _salts(frame: DataFrame) -> int:
     return min(shuffle_partitions(frame.sparkSession), _MAX_SALTS)
@@ -49,3 +53,17 @@ def lookup(
     joined = salted.join(repeated, [*keys, _SALT], how)
     added = [name for name in joined.columns if name not in salted.columns]
     return joined.select(*rows.columns, *added)
+
+
+def filter_by_id(
+    rows: DataFrame, ids: DataFrame, keep: bool, max_broadcast: int = _MAX_BROADCAST_IDS
+) -> DataFrame:
+    """Keep, or else drop, the rows whose id is in a one-column table of distinct ids.
+
+    Spark can only guess the size of a computed table, and a wrong guess shuffles every column of
+    ``rows``. So the ids are counted: few are broadcast, and more go through `lookup`.
+    """
+    ids, how = checkpoint(ids), "left_semi" if keep else "left_anti"
+    if ids.count() <= max_broadcast:
+        return rows.join(F.broadcast(ids), ids.columns, how).select(rows.columns)
+    return lookup(rows, ids, ids.columns, how)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.operators.materialize import checkpoint
-from lendlens.session import shuffle_partitions
 
 Ordering = Sequence[Column | str]
 
@@ -34,39 +33,33 @@ def running_totals(
     in_slice = Window.partitionBy(_SLICE, _GROUP).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = []
+    sums = {}
     for name in columns:
-        running = F.sum(name).over(so_far) + F.zeroifnull(f"_before_{name}")
-        total = F.sum(name).over(whole) + F.zeroifnull(f"_outside_{name}")
-        sums += [running.alias(f"running_{name}"), total.alias(f"total_{name}")]
-    carried = F.broadcast(_sums_of_other_slices(sliced, columns))
-    one_slice_per_task = sliced.repartitionById(shuffle_partitions(frame.sparkSession), _SLICE)
-    return one_slice_per_task.join(carried, [_SLICE, _GROUP], "left").select(*frame.columns, *sums)
+        sums[f"running_{name}"] = F.sum(name).over(so_far)
+        sums[f"total_{name}"] = F.sum(name).over(whole)
 
+    n_slices = sliced.rdd.getNumPartitions()
+    if n_slices > 1:
+        carried = F.broadcast(_carried_sums(sliced, columns))
+        sliced = sliced.repartitionById(n_slices, _SLICE).join(carried, [_SLICE, _GROUP], "left")
+        sums = {name: own + F.zeroifnull(f"_carried_{name}") for name, own in sums.items()}
+    return sliced.withColumns(sums).select(*frame.columns, *sums)
 
-def _sums_of_other_slices(sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For groups that span slices, the sums before and outside each slice.
 
-    Only a slice's first and last group can span, so there are at most two rows per slice
-    whatever the data. That bound is what allows broadcasting them. With a single slice there are
-    none, and saying so lets Spark drop this branch of the plan.
+def _carried_sums(sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What a group's other slices add to the running sums and to the totals of each slice.
+
+    Only a slice's first and last group can reach into another slice, so there are at most two rows
+    per slice whatever the data. That bound is what allows broadcasting them.
     """
-    if sliced.rdd.getNumPartitions() == 1:
-        sliced = sliced.where(F.lit(False))
     group = Window.partitionBy(_GROUP)
     earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        sliced.groupBy(_SLICE, _GROUP)
-        .agg(*[F.sum(name).alias(name) for name in columns])
-        .select(
-            _SLICE,
-            _GROUP,
-            (F.count("*").over(group) > 1).alias("_spans"),
-            *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in columns],
-            *[(F.sum(name).over(group) - F.col(name)).alias(f"_outside_{name}") for name in columns],
-        )
-        .where("_spans")
-    )
+    carried = {"_spans": F.count("*").over(group) > 1}
+    for name in columns:
+        carried[f"_carried_running_{name}"] = F.sum(name).over(earlier)
+        carried[f"_carried_total_{name}"] = F.sum(name).over(group) - F.col(name)
+    own_sums = sliced.groupBy(_SLICE, _GROUP).agg(*[F.sum(name).alias(name) for name in columns])
+    return own_sums.withColumns(carried).where("_spans").drop(*columns)
 
 
 def with_position(frame: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:

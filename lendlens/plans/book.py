@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlens.book.changes import grade_moves
 from lendlens.book.export import export_book, read_export
 from lendlens.book.stored import StoredBook
 from lendlens.book.totals import IndustryCounts
@@ -22,6 +23,12 @@ def refresh_industry_counts(spark: SparkSession, tables: str) -> DataFrame:
     return counts.refresh(read_table(spark, tables, "loan_changes"))
 
 
+def grade_migration(spark: SparkSession, tables: str) -> DataFrame:
+    """How the feed moves loans between grades, into the book and out of it."""
+    changes = read_table(spark, tables, "loan_changes")
+    return grade_moves(read_table(spark, tables, "loans"), changes)
+
+
 def export_loan_files(spark: SparkSession, tables: str) -> DataFrame:
     """The book exported as CSV with and without a header, as it reads back."""
     output = scratch_path(spark, "export")

@@ -1,5 +1,7 @@
 """DuckDB SQL for the queries in `lendlens.plans.book`."""
 
+from lendlens.plans.shared_sql import GRADE_LIST
+
 _WINNERS = """(
     SELECT * FROM loan_changes
     QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY changed_at DESC, change_id DESC) = 1
@@ -27,4 +29,17 @@ FROM (
 GROUP BY 1
 """
 
+GRADE_MOVES = f"""
+SELECT *, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY from_grade) AS share
+FROM (
+    SELECT coalesce((SELECT min(class) FROM loans
+                     WHERE loan_id = winner.loan_id AND class IN {GRADE_LIST}), 'none')
+               AS from_grade,
+           CASE WHEN change_type = 'cancel' THEN 'cancelled'
+                WHEN class IN {GRADE_LIST} THEN class ELSE 'none' END AS to_grade
+    FROM {_WINNERS} AS winner
+)
+GROUP BY from_grade, to_grade
+"""
+
 UNCHANGED_BOOK = "SELECT * FROM loans"

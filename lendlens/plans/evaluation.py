@@ -36,6 +36,11 @@ def roc_curve(spark: SparkSession, tables: str) -> DataFrame:
     return curves.curve_points(_estimates(spark, tables), SCORECARD)
 
 
+def scorecard_separation(spark: SparkSession, tables: str) -> DataFrame:
+    """The threshold at which each scorecard best tells defaults from repaid loans."""
+    return curves.widest_separation(_estimates(spark, tables), SCORECARD)
+
+
 def cost_optimal_threshold(spark: SparkSession, tables: str) -> DataFrame:
     """Each scorecard's cheapest cut-off when a miss costs one, two or four false alarms."""
     return curves.cheapest_cutoffs(_estimates(spark, tables), SCORECARD, miss_costs=(1, 2, 4))

@@ -36,7 +36,9 @@ def _ranked_areas(rows: str, keys: str) -> str:
         GROUP BY {keys}"""
 
 
-ROC_AUC = f"SELECT scorecard, positives, negatives, auc FROM ({_ranked_areas(ESTIMATES, 'scorecard')})"
+ROC_AUC = f"""
+SELECT scorecard, positives, negatives, auc FROM ({_ranked_areas(ESTIMATES, "scorecard")})
+"""
 
 ROC_CURVE = f"""
 SELECT scorecard, threshold, tp, fp,
@@ -51,6 +53,14 @@ FROM (
 )
 """
 
+WIDEST_SEPARATION = f"""
+SELECT scorecard, threshold, recall, false_positive_rate,
+       recall - false_positive_rate AS separation
+FROM ({ROC_CURVE})
+WHERE separation IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY scorecard ORDER BY separation DESC, threshold DESC) = 1
+"""
+
 CHEAPEST_CUTOFFS = f"""
 WITH candidates AS (
     SELECT scorecard, score AS threshold, sum(is_default) OVER upward AS fn,

@@ -16,7 +16,9 @@ from lendlens.sources.positional import REPORT_LAYOUT
 
 REPORT_FIELDS = ", ".join(f"{typed_field(name)} AS {name}" for name, _ in REPORT_LAYOUT.values())
 
-LOADED_LINES = f"SELECT {REPORT_FIELDS} FROM {SPLIT_LINES} WHERE len(f) = 42 AND loan_id IS NOT NULL"
+LOADED_LINES = f"""
+SELECT {REPORT_FIELDS} FROM {SPLIT_LINES} WHERE len(f) = 42 AND loan_id IS NOT NULL
+"""
 
 QUARANTINED_LINES = f"""
 SELECT line_id, file_name, line_no, line,

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.models import experiments, explain, holdout, serving
+from lendlens.models import experiments, explain, holdout, reasons, serving
+from lendlens.models.classifiers import classifier
+from lendlens.models.training import TrainingSet
 from lendlens.schema import LABEL
 from lendlens.session import scratch_path
 from lendlens.sources.tables import read_table
@@ -69,6 +71,12 @@ def score_new_loans(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(scores)
 
 
+def default_risk_reasons(spark: SparkSession, tables: str) -> DataFrame:
+    """For each new loan, the three inputs that raise its chance of default most."""
+    model = TrainingSet(read_table(spark, tables, "loans")).fit(classifier("logistic"))
+    return reasons.risk_reasons(model, read_table(spark, tables, "new_loans"), n_reasons=3)
+
+
 def forest_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     """The 38 inputs ranked by how much the random forest relies on them."""
     return explain.forest_importances(read_table(spark, tables, "loans"))

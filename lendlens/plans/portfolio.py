@@ -21,10 +21,15 @@ def segment_extract(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def default_rate_by_category(spark: SparkSession, tables: str) -> DataFrame:
-    """Size, default rate and lift of every grade, occupation, employer type, industry and tenure."""
+    """Size and default rate of every grade, occupation, employer type, industry and tenure."""
     return segments.default_rates(read_table(spark, tables, "loans"))
 
 
+def weight_of_evidence(spark: SparkSession, tables: str) -> DataFrame:
+    """How strongly each category speaks for repayment, and how telling each factor is."""
+    return segments.evidence_weights(read_table(spark, tables, "loans"))
+
+
 def grade_amount_grid(spark: SparkSession, tables: str) -> DataFrame:
     """Size and default rate of every combination of grade and amount band."""
     return segments.grade_by_amount(read_table(spark, tables, "loans"))

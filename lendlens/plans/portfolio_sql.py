@@ -12,11 +12,11 @@ from lendlens.plans.shared_sql import (
     tenure,
 )
 
-_PREVIEWED = ("loan_id", "work_type", "employer_type", "industry", "issue_date", "class", "sub_class")
-_PREVIEW_ORDER = ", ".join(f"{name} NULLS FIRST" for name in _PREVIEWED)
+_PREVIEWED = "loan_id, work_type, employer_type, industry, issue_date, class, sub_class"
+_PREVIEW_ORDER = ",".join(f"{name} NULLS FIRST" for name in _PREVIEWED.split(","))
 
 FIRST_ROWS = f"""
-SELECT (row_number() OVER (ORDER BY {_PREVIEW_ORDER}))::INT AS position, {", ".join(_PREVIEWED)}
+SELECT (row_number() OVER (ORDER BY {_PREVIEW_ORDER}))::INT AS position, {_PREVIEWED}
 FROM loans
 QUALIFY position <= 10
 """
@@ -26,7 +26,7 @@ SELECT * FROM loans
 WHERE class = 'C' AND is_default = 1 AND total_loan >= 10000 AND total_loan < 20000
 """
 
-FACTORS = f"""(
+_FACTORS = f"""(
     SELECT column_name AS factor, category, is_default FROM ({categories("loans")})
     UNION ALL
     SELECT 'tenure', coalesce({tenure("work_year")}, -1)::VARCHAR, is_default FROM loans
@@ -36,10 +36,24 @@ DEFAULT_RATES = f"""
 SELECT factor, category, count(*) AS n, count(*) / (SELECT count(*) FROM loans) AS share,
        {DEFAULT_RATE} AS default_rate,
        {DEFAULT_RATE} / (SELECT nullif({DEFAULT_RATE}, 0) FROM loans) AS lift
-FROM {FACTORS}
+FROM {_FACTORS}
 GROUP BY factor, category
 """
 
+EVIDENCE_WEIGHTS = f"""
+WITH shares AS (
+    SELECT factor, category, count(*) FILTER (is_default = 0) AS repaid,
+           count(*) FILTER (is_default = 1) AS defaults,
+           (repaid + 0.5) / nullif(sum(repaid) OVER (PARTITION BY factor), 0) AS good,
+           (defaults + 0.5) / nullif(sum(defaults) OVER (PARTITION BY factor), 0) AS bad
+    FROM {_FACTORS}
+    GROUP BY factor, category
+)
+SELECT factor, category, repaid, defaults, ln(good / bad) AS weight,
+       sum((good - bad) * ln(good / bad)) OVER (PARTITION BY factor) AS information_value
+FROM shares
+"""
+
 GRADE_AMOUNT_GRID = f"""
 SELECT grade, lo, hi, count(loan_id) AS n,
        count(loan_id) / nullif(sum(count(loan_id)) OVER (PARTITION BY grade), 0) AS grade_share,

@@ -1,6 +1,6 @@
 """The standing reports over raw files, and SQL questions over the book.
 
-`lendlens.reports.batch` and the command line run the same reports from text files to output folders.
+`lendlens.reports.batch` and the command line run the same reports from files to files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,9 @@ from lendlens.sources.csv_files import read_csv
 from lendlens.sources.headered import parse_loans
 from lendlens.sources.tables import read_table
 
-LOANS_PER_EMPLOYER_TYPE = "SELECT employer_type, count(loan_id) AS n FROM loan GROUP BY employer_type"
+LOANS_PER_EMPLOYER_TYPE = """
+    SELECT employer_type, count(loan_id) AS n FROM loan GROUP BY employer_type
+"""
 DEFAULTS_PER_PURPOSE_AND_TERM = """
     SELECT use AS purpose, year_of_loan, count(*) AS n,
            avg(is_default) FILTER (WHERE is_default IN (0, 1)) AS default_rate

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlens.book.totals import read_grade_mix
 from lendlens.session import scratch_path
 from lendlens.sources.tables import table_path
-from lendlens.streaming import feed_reports, line_reports, models, scorecards
+from lendlens.streaming import feed_reports, line_reports, retraining, scorecards, scoring
 from lendlens.streaming.runtime import StreamJob, stream_table
 
 
@@ -65,12 +65,12 @@ def stream_scorecard_metrics(spark: SparkSession, tables: str) -> DataFrame:
 def stream_score_new_loans(spark: SparkSession, tables: str) -> DataFrame:
     """New loans scored as they arrive, by a model trained beforehand on the book."""
     new_loans, job = stream_table(spark, tables, "new_loans"), _fresh_job(spark)
-    models.start_scoring(new_loans, job, table_path(tables, "loans")).awaitTermination()
-    return models.read_scores(spark, job.root)
+    scoring.start_scoring(new_loans, job, table_path(tables, "loans")).awaitTermination()
+    return scoring.read_scores(spark, job.root)
 
 
 def stream_model_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """The log of retraining as outcomes arrive: each candidate's test, and whether it took over."""
     changes, job = stream_table(spark, tables, "loan_changes"), _fresh_job(spark)
-    models.start_model_refresh(changes, job, table_path(tables, "loans")).awaitTermination()
-    return models.read_decisions(spark, job.root)
+    retraining.start_model_refresh(changes, job, table_path(tables, "loans")).awaitTermination()
+    return retraining.read_decisions(spark, job.root)

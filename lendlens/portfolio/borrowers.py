@@ -40,8 +40,9 @@ def top_payers(loans: DataFrame, k: int = 10) -> DataFrame:
     Interest is summed in whole cents, so the ranking doesn't depend on the order of additions.
     """
     cents = F.rint(total_interest() * 100).cast("bigint")
+    is_plausible = F.abs(total_interest()) < _IMPLAUSIBLE_INTEREST
     totals = (
-        loans.where(F.col("user_id").isNotNull() & (F.abs(total_interest()) < _IMPLAUSIBLE_INTEREST))
+        loans.where(F.col("user_id").isNotNull() & is_plausible)
         .groupBy(fold_case(F.col("industry")).alias("industry"), "user_id")
         .agg(F.count("*").alias("n"), F.sum(cents).alias("interest_cents"))
     )

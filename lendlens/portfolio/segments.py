@@ -22,7 +22,16 @@ def extract_segment(
     return where_in_range(where_equal(loans, equalities), "total_loan", lo, hi)
 
 
-def outcomes_by_category(loans: DataFrame) -> DataFrame:
+def grade_per_loan(loans: DataFrame) -> DataFrame:
+    """One ``grade`` for each loan id that has any; the best if its rows disagree.
+
+    The minimum is taken of the character code, which Spark can aggregate without sorting.
+    """
+    graded = loans.where(F.col("class").isin(*GRADES))
+    return graded.groupBy("loan_id").agg(F.char(F.min(F.ascii("class"))).alias("grade"))
+
+
+def _outcomes_by_category(loans: DataFrame) -> DataFrame:
     """Rows, labelled rows and defaults per ``factor`` and ``category``, from one pass."""
     factors = {name: category(F.col(name)) for name in CATEGORY_COLUMNS}
     factors["tenure"] = filled_tenure(F.col("work_year")).cast("string")
@@ -39,7 +48,7 @@ def outcomes_by_category(loans: DataFrame) -> DataFrame:
 
 def default_rates(loans: DataFrame) -> DataFrame:
     """Each category's share of the book, its default rate, and that rate over the book's."""
-    counts = checkpoint(outcomes_by_category(loans))
+    counts = checkpoint(_outcomes_by_category(loans))
     whole_book = counts.where(F.col("factor") == "tenure")
     book_rate = whole_book.agg(F.try_divide(F.sum("defaults"), F.sum("labelled"))).scalar()
     rate = F.try_divide("defaults", "labelled")
@@ -53,14 +62,34 @@ def default_rates(loans: DataFrame) -> DataFrame:
     )
 
 
+def evidence_weights(loans: DataFrame) -> DataFrame:
+    """Each category's weight of evidence, and each factor's information value.
+
+    The weight is the logarithm of the category's share of repaid loans over its share of defaults,
+    so it is negative for risky categories. Half a loan is added to each count to keep it finite.
+    """
+    counts = checkpoint(_outcomes_by_category(loans)).select(
+        "factor", "category", (F.col("labelled") - F.col("defaults")).alias("repaid"), "defaults"
+    )
+    whole_book = counts.where(F.col("factor") == "tenure")
+    good, bad = (
+        F.try_divide(F.col(name) + 0.5, grand_total(whole_book, name))
+        for name in ("repaid", "defaults")
+    )
+    weighed = counts.withColumns({"weight": F.ln(good / bad), "gap": good - bad})
+    information = F.sum(F.col("gap") * F.col("weight")).alias("information_value")
+    one_row_per_factor = weighed.groupBy("factor").agg(information)
+    return weighed.drop("gap").join(F.broadcast(one_row_per_factor), "factor")
+
+
 def grade_by_amount(loans: DataFrame, bands: Bands = AMOUNT_BANDS) -> DataFrame:
     """Every cell of grade and amount band, with its size, share of the grade and default rate."""
     cells = loans.groupBy(
         grade(F.col("class")).alias("grade"), bands.start_of(F.col("total_loan")).alias("lo")
     ).agg(F.count("*").alias("n"), F.avg(outcome()).alias("default_rate"))
     every_cell = [(letter, lo) for letter in GRADES for lo in bands.starts]
-    grid = over_domain(cells, small_table(loans.sparkSession, every_cell, "grade string, lo bigint"))
-    return grid.select(
+    grid = small_table(loans.sparkSession, every_cell, "grade string, lo bigint")
+    return over_domain(cells, grid).select(
         "grade",
         "lo",
         (F.col("lo") + bands.width).alias("hi"),

@@ -56,7 +56,8 @@ def heavy_accounts(loans: DataFrame, min_share: float = 0.0035) -> DataFrame:
     candidate = F.when(F.col("user_id").isin(candidates), F.col("user_id")).alias("user_id")
     counts = count_by(users, candidate)
     return (
-        counts.select("user_id", F.col("n").alias("n_estimate"), grand_total(counts).alias("n_total"))
+        counts.withColumnRenamed("n", "n_estimate")
+        .withColumn("n_total", grand_total(counts))
         .where(F.col("user_id").isNotNull())
         .where(F.col("n_estimate") >= min_share * F.col("n_total"))
     )

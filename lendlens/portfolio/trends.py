@@ -79,5 +79,5 @@ def drift(book: DataFrame, new_loans: DataFrame) -> DataFrame:
     shares = [F.try_divide(name, grand_total(one_series, name)) for name in ("n_book", "n_new")]
     p, q = (F.when(share < _SMALLEST_SHARE, _SMALLEST_SHARE).otherwise(share) for share in shares)
     per_label = counts.withColumn("drift", (q - p) * F.ln(q / p))
-    per_series = per_label.groupBy("series").agg(F.sum("drift").alias("series_drift"))
-    return per_label.join(F.broadcast(per_series), "series")
+    one_row_per_series = per_label.groupBy("series").agg(F.sum("drift").alias("series_drift"))
+    return per_label.join(F.broadcast(one_row_per_series), "series")

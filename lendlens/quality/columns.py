@@ -60,14 +60,15 @@ def numeric_summary(table: DataFrame, columns: Sequence[str] = NUMERIC_INPUTS) -
     median included, works on those counts.
     """
     values = {name: finite(F.col(name).cast("double")) for name in columns}
-    counts = checkpoint(count_by(stack(table, values, "column_name", "value"), "column_name", "value"))
+    cells = stack(table, values, "column_name", "value")
+    counts = checkpoint(count_by(cells, "column_name", "value"))
     value = F.col("value")
     filled = F.coalesce(value, F.lit(MISSING_NUMBER))
-    means_per_column = counts.groupBy("column_name").agg(
+    one_row_per_column = counts.groupBy("column_name").agg(
         _mean(value).alias("mean"), _mean(filled).alias("filled_mean")
     )
     spread = (
-        counts.join(F.broadcast(means_per_column), "column_name")
+        counts.join(F.broadcast(one_row_per_column), "column_name")
         .groupBy("column_name", "mean", "filled_mean")
         .agg(
             F.sum(F.when(value.isNotNull(), F.col("n"))).alias("n"),

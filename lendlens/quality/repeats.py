@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.operators.counting import count_by
-from lendlens.operators.lookup import lookup
+from lendlens.operators.lookup import filter_by_id
 
 
 def _varies(name: str) -> Column:
@@ -19,7 +19,7 @@ def audit_repeats(table: DataFrame, key: str = "loan_id") -> DataFrame:
     Exact copies collapse inside each task before that comparison is shuffled.
     """
     repeated_keys = count_by(table, key).where(F.col("n") > 1).select(key)
-    versions = count_by(lookup(table, repeated_keys, [key], "left_semi"), *table.columns)
+    versions = count_by(filter_by_id(table, repeated_keys, keep=True), *table.columns)
     differing = [F.when(_varies(name), name) for name in table.columns if name != key]
     return versions.groupBy(key).agg(
         F.sum("n").alias("n_rows"),

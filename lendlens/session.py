@@ -67,7 +67,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run independent chains of Spark jobs side by side, so that one's pauses don't idle the cluster.
+    """Run independent chains of Spark jobs side by side, to keep the cluster busy.
 
     The threads inherit the caller's job group, so cancelling the caller cancels them too.
     """

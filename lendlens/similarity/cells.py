@@ -28,14 +28,19 @@ def _find_cut(points: np.ndarray, min_points: int) -> tuple[int, float] | None:
 
 
 class Cells:
-    """Boxes that cover all of space, each holding at most about ``max_points`` of some points."""
+    """Boxes that cover all of space, each holding at most about ``max_points`` of some points.
 
-    def __init__(self, points: np.ndarray, max_points: int, min_points: int):
+    If these points are all there are, ``complete`` lets a ball ignore the empty part of a box.
+    """
+
+    def __init__(self, points: np.ndarray, max_points: int, min_points: int, complete: bool):
         everywhere = np.full(points.shape[1], np.inf)
         waiting, nodes = deque([(points, -everywhere, everywhere)]), []
         while waiting:
             left_child = len(nodes) + len(waiting)
             inside, lo, hi = waiting.popleft()
+            if complete:
+                lo, hi = inside.min(axis=0), inside.max(axis=0)
             found = _find_cut(inside, min_points) if len(inside) > max_points else None
             axis, cut = found or (-1, np.nan)
             nodes.append((axis, cut, left_child, lo, hi))

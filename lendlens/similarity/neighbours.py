@@ -54,7 +54,8 @@ def nearest_neighbours(
     several points is as far away as the nearest of them. The result has the query key, the points'
     other columns (which must depend on the id alone), ``distance`` and ``position``.
     """
-    pair = StructType([*queries.select(*search.query_key).schema, *points.drop(*search.axes).schema])
+    query_fields = queries.select(*search.query_key).schema.fields
+    pair = StructType(query_fields + points.drop(*search.axes).schema.fields)
     found_schema = _extended(pair, "distance", DOUBLE)
     # Of the points at one spot, only those with the k smallest ids can ever be chosen.
     eligible = top_per_group(points.distinct(), search.axes, [search.point_id], search.k)
@@ -83,7 +84,8 @@ def _draw_cells(points: DataFrame, n_points: int, search: Search, sizing: Sizing
     per_cell = min(max(n_points / (4 * cores), sizing.smallest_cell), sizing.usual_cell)
     n_sampled = int(min(n_points / per_cell + 1, sizing.max_cells) * _SAMPLED_PER_CELL)
     sample = points.select(*search.axes).sample(min(1.0, n_sampled / n_points), seed=0)
-    return Cells(search.matrix(sample.limit(2 * n_sampled).toArrow()), _SAMPLED_PER_CELL, search.k)
+    coordinates = search.matrix(sample.limit(2 * n_sampled).toArrow())
+    return Cells(coordinates, _SAMPLED_PER_CELL, min_points=search.k, complete=False)
 
 
 def _in_cells(rows: DataFrame, route: Callable) -> DataFrame:

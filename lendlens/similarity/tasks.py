@@ -10,6 +10,7 @@ import pyarrow as pa
 from lendlens.similarity.cells import Cells, lengths
 
 _LEAF_POINTS = 320
+_NO_MATCHES = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
 
 def _by_leaf(rows: np.ndarray, leaves: np.ndarray) -> dict[int, np.ndarray]:
@@ -23,7 +24,7 @@ class _Block:
 
     def __init__(self, points: np.ndarray, ids: np.ndarray, k: int):
         self._points, self._ids, self._k = points, ids, k
-        self._leaves = Cells(points, max(_LEAF_POINTS, 4 * k), min_points=k)
+        self._leaves = Cells(points, max(_LEAF_POINTS, 4 * k), min_points=k, complete=True)
         by_id = np.argsort(ids)
         self._members = _by_leaf(by_id, self._leaves.containing(points[by_id]))
 
@@ -49,7 +50,7 @@ class _Block:
     def nearest(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[pd.DataFrame]:
         """The row numbers and distances of each query's k nearest ids within its radius."""
         for pairs in self._leaves.touched(queries, radii):
-            parts = []
+            parts = [_NO_MATCHES]
             for leaf, rows in _by_leaf(*pairs).items():
                 distances, kth = self._compare(queries[rows], leaf)
                 query, point = np.nonzero(distances <= np.minimum(kth, radii[rows])[:, None])
@@ -78,7 +79,7 @@ class Search:
         return _Block(self.matrix(points), points[self.point_id].to_numpy(), self.k)
 
     def route(self, cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each row's own ``cell``; a row with a ``radius`` is repeated for each cell in reach."""
+        """Add each row's own ``cell``, or with a ``radius`` one row per cell in reach."""
         for batch in batches:
             if "radius" not in batch.column_names:
                 yield batch.append_column("cell", pa.array(cells.containing(self.matrix(batch))))
@@ -95,7 +96,7 @@ class Search:
 
     def find(self, queries: pa.Table, points: pa.Table) -> pa.Table:
         """The second pass: each query's key beside its nearest points, and their ``distance``."""
-        query, point, distance = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        query, point, distance = _NO_MATCHES
         if len(queries) and len(points):
             radii = queries["radius"].to_numpy()
             found = pd.concat(self._block(points).nearest(self.matrix(queries), radii))

@@ -36,7 +36,7 @@ def _typed(text: Column, data_type: DataType) -> Column:
 
 
 def parse_loans(lines: DataFrame, types: Mapping[str, DataType] = LOAN_TYPES) -> DataFrame:
-    """One typed row per record. Absent, empty and unreadable fields are null; extras are ignored."""
+    """A typed row per record. Absent, empty and unreadable fields are null; extras are ignored."""
     *leading, last = (
         _typed(F.get("fields", position), data_type)
         for position, data_type in enumerate(types.values())

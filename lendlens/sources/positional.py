@@ -77,8 +77,8 @@ def loaded_rows(
 
 def rejected_lines(lines: DataFrame, n_fields: int = FIELDS_PER_LINE) -> DataFrame:
     """The lines that `loaded_rows` leaves out, unchanged, with the ``reason``."""
-    judged = split_lines(lines).withColumn("reason", _rejection(n_fields))
-    return judged.where(F.col("reason").isNotNull()).drop("fields")
+    checked = split_lines(lines).withColumn("reason", _rejection(n_fields))
+    return checked.where(F.col("reason").isNotNull()).drop("fields")
 
 
 def load_lines(

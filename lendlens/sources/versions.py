@@ -44,18 +44,17 @@ class Versions:
         """The folders of the published versions."""
         return map(self._folder, reversed(self.numbers()))
 
-    def paths(self, name: str) -> Iterator[str]:
-        """Where each version that has the named table keeps it, newest first."""
+    def _paths(self, name: str) -> Iterator[str]:
         tables = (version.child(name) for version in self.newest_first())
         return (table.path for table in tables if table.exists())
 
     def holds(self, name: str) -> bool:
         """Whether any version has the named table."""
-        return any(self.paths(name))
+        return any(self._paths(name))
 
     def latest_path(self, name: str) -> str:
         """Where the newest copy of the named table lies."""
-        path = next(self.paths(name), None)
+        path = next(self._paths(name), None)
         if path is None:
             raise FileNotFoundError(f"no version under {self._root.path} holds {name}")
         return path
@@ -64,6 +63,11 @@ class Versions:
         """The newest copy of the named table."""
         return self.spark.read.parquet(self.latest_path(name))
 
+    def appended(self, name: str) -> DataFrame:
+        """The rows of the named table in all versions together."""
+        reader = self.spark.read.schema(self.latest(name).schema)
+        return reader.parquet(f"{self._root.path}/{_PREFIX}*/{name}")
+
 
 class UpsertTable:
     """A keyed table in which a version stores only the rows that changed.

@@ -48,7 +48,7 @@ def read_daily_issues(spark: SparkSession, root: str) -> DataFrame:
 
 def read_late_issues(spark: SparkSession, root: str) -> DataFrame:
     """Every late issue so far, once."""
-    return spark.read.parquet(*Versions(spark, root).paths("late"))
+    return Versions(spark, root).appended("late")
 
 
 def start_grade_mix(changes: DataFrame, job: StreamJob, book_path: str) -> StreamingQuery:
@@ -57,4 +57,5 @@ def start_grade_mix(changes: DataFrame, job: StreamJob, book_path: str) -> Strea
     Applying a delivery twice changes nothing, so replayed batches need no further care.
     """
     totals = GradeTotals(changes.sparkSession, book_path, job.root)
+    totals.open()
     return job.start(changes.writeStream.foreachBatch(lambda batch, _: totals.refresh(batch)))

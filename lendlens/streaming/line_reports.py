@@ -54,7 +54,8 @@ def start_borrower_totals(lines: DataFrame, job: StreamJob) -> StreamingQuery:
         .groupBy("user_id")
         .agg(F.count("*").alias("n"), F.sum("total_money").alias("total_money"))
     )
-    return job.publish(totals, "update", _running_counts(lines.sparkSession, job.root, "user_id").write)
+    stored = _running_counts(lines.sparkSession, job.root, "user_id")
+    return job.publish(totals, "update", stored.write)
 
 
 def read_borrower_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -72,5 +73,5 @@ def start_tenured_borrowers(lines: DataFrame, job: StreamJob) -> StreamingQuery:
 
 def read_tenured_borrowers(spark: SparkSession, root: str) -> DataFrame:
     """The appended rows. Spark reads only the files that a finished batch has listed."""
-    schema = StructType.fromDDL("line_id bigint, user_id string, censor_status string, work_year int")
-    return read_csv(spark, f"{root}/tenured", schema)
+    columns = "line_id bigint, user_id string, censor_status string, work_year int"
+    return read_csv(spark, f"{root}/tenured", StructType.fromDDL(columns))

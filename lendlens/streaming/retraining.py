@@ -1,4 +1,6 @@
-"""Default models on streams: scoring loans as they arrive, and retraining as outcomes arrive."""
+"""Retraining the default model as outcomes arrive, and promoting it when it tests better."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,63 +8,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendlens.book.stored import StoredBook
 from lendlens.evaluation.curves import exact_auc
-from lendlens.features.split import DEFAULT_SPLIT, Split
+from lendlens.features.split import DEFAULT_SPLIT
 from lendlens.functions.lending import is_labelled
 from lendlens.models.classifiers import classifier
 from lendlens.models.scoring import DefaultModel
-from lendlens.models.serving import default_risk, train_and_save
 from lendlens.models.training import TrainingSet
-from lendlens.operators.materialize import cached, checkpoint, small_table
+from lendlens.operators.materialize import checkpoint, small_table
 from lendlens.operators.rows import union_all
 from lendlens.schema import INPUT_COLUMNS, LABEL
-from lendlens.sources.folders import Folder
 from lendlens.sources.versions import Versions
 from lendlens.streaming.runtime import StreamJob
 
+_TRAINING_COLUMNS = ("loan_id", LABEL, *INPUT_COLUMNS)
 _DECISION_SCHEMA = (
     "version bigint, n_new_outcomes bigint, n_train bigint, serving_auc double, "
     "candidate_auc double, promoted boolean"
 )
 
 
-def start_scoring(new_loans: DataFrame, job: StreamJob, book_path: str) -> StreamingQuery:
-    """Score arriving loans, each exactly once, with a model that the first start trains and saves."""
-    spark, model_path = new_loans.sparkSession, f"{job.root}/model"
-    if not Folder(spark, model_path).is_finished():
-        train_and_save(spark.read.parquet(book_path), model_path)
-    model = DefaultModel.load(spark, model_path)
-
-    def write(batch: DataFrame, folder: str) -> None:
-        default_risk(model, batch).write.parquet(f"{folder}/scores")
-
-    return job.publish(new_loans, "append", write)
+class _Trial(NamedTuple):
+    """How a candidate fared. The defaults say that none was trained."""
 
-
-def read_scores(spark: SparkSession, root: str) -> DataFrame:
-    """All scores so far."""
-    return spark.read.parquet(*Versions(spark, root).paths("scores"))
+    n_train: int | None = None
+    serving_auc: float | None = None
+    candidate_auc: float | None = None
+    promoted: bool = False
 
 
 class ModelRefresh:
     """Retrains on the merged book, and lets the new model serve only if it tests better.
 
     Both models are tested on the same held-out loans. The split goes by loan id, so no model has
-    ever trained on them. Version 0 is the opening book's model and version n + 1 follows batch n.
+    ever trained on them. Version 0 is the opening book's model, and version n + 1 follows batch n.
+    A version holds the decision and, if it was a promotion, the model.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        book_path: str,
-        root: str,
-        min_new_outcomes: int = 1,
-        split: Split = DEFAULT_SPLIT,
-    ):
-        self._spark = spark
-        self._book = StoredBook(spark, book_path, f"{root}/book", ["loan_id", LABEL, *INPUT_COLUMNS])
+    def __init__(self, spark: SparkSession, book_path: str, root: str, min_new_outcomes: int):
+        self._spark, self._root, self._min_new_outcomes = spark, root, min_new_outcomes
+        self._book = StoredBook(spark, book_path, f"{root}/book", _TRAINING_COLUMNS)
         self._versions = Versions(spark, root)
-        self._min_new_outcomes = min_new_outcomes
-        self._split = split
+
+    def open(self) -> None:
+        """Train the first model, unless an earlier run has done so."""
         if not self._versions.has(0):
             self._decide(0, n_new_outcomes=0, retrain=True)
 
@@ -70,9 +57,8 @@ class ModelRefresh:
         """Merge a batch into the book, and retrain if enough outcomes have come since last time."""
         if self._versions.has(batch_number + 1):
             return
-        with cached(delivery):
-            self._book.merge(delivery)
-            n_new_outcomes = delivery.where(is_labelled()).select("loan_id").distinct().count()
+        self._book.merge(delivery)
+        n_new_outcomes = delivery.where(is_labelled()).select("loan_id").distinct().count()
         previous = self._versions.latest("decision").first()
         if previous.n_train is None:
             n_new_outcomes += previous.n_new_outcomes
@@ -80,27 +66,27 @@ class ModelRefresh:
 
     def _decide(self, version: int, n_new_outcomes: int, retrain: bool) -> None:
         with self._versions.adding(version) as folder:
-            trial = self._try_new_model(f"{folder}/model") if retrain else (None, None, None, False)
-            decision = small_table(self._spark, [(version, n_new_outcomes, *trial)], _DECISION_SCHEMA)
-            decision.write.parquet(f"{folder}/decision")
+            trial = self._try_new_model(f"{folder}/model") if retrain else _Trial()
+            decision = [(version, n_new_outcomes, *trial)]
+            small_table(self._spark, decision, _DECISION_SCHEMA).write.parquet(f"{folder}/decision")
 
-    def _try_new_model(self, path: str) -> tuple[int, float | None, float | None, bool]:
-        """Train a candidate and save it if it wins; returns rows trained on, both AUCs, the verdict."""
-        train_rows, test_rows = self._split.apply(checkpoint(self._book.read()))
+    def _try_new_model(self, path: str) -> _Trial:
+        """Train a candidate, and save it if there is no serving model or it beats that one."""
+        train_rows, test_rows = DEFAULT_SPLIT.apply(checkpoint(self._book.read()))
         training = TrainingSet(train_rows)
         if not training.has_both_outcomes:
-            return training.n_rows, None, None, False
+            return _Trial(training.n_rows)
         models = {"candidate": training.fit(classifier("logistic"))}
         if self._versions.holds("model"):
-            models["serving"] = DefaultModel.load(self._spark, self._versions.latest_path("model"))
+            models["serving"] = serving_model(self._spark, self._root)
         scored = union_all(
             model.score(test_rows).withColumn("role", F.lit(role)) for role, model in models.items()
         )
-        auc = dict(exact_auc(scored, ["role"]).select("role", "auc").collect())
-        promoted = "serving" not in models or (auc.get("candidate") or 0) > (auc.get("serving") or 0)
+        auc = dict(exact_auc(scored, ["role"]).select("role", "auc").dropna().collect())
+        promoted = "serving" not in models or auc.get("candidate", 0) > auc.get("serving", 0)
         if promoted:
             models["candidate"].save(self._spark, path)
-        return training.n_rows, auc.get("serving"), auc.get("candidate"), promoted
+        return _Trial(training.n_rows, auc.get("serving"), auc.get("candidate"), promoted)
 
 
 def start_model_refresh(
@@ -108,12 +94,13 @@ def start_model_refresh(
 ) -> StreamingQuery:
     """Keep retraining the default model from the change feed; see `ModelRefresh`."""
     refresh = ModelRefresh(changes.sparkSession, book_path, job.root, min_new_outcomes)
+    refresh.open()
     return job.start(changes.writeStream.foreachBatch(refresh.take_in))
 
 
 def read_decisions(spark: SparkSession, root: str) -> DataFrame:
     """One row per version: what was trained, how both models tested, and which one now serves."""
-    return spark.read.parquet(*Versions(spark, root).paths("decision"))
+    return Versions(spark, root).appended("decision")
 
 
 def serving_model(spark: SparkSession, root: str) -> DefaultModel:

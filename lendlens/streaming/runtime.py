@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from lendlens.operators.counting import sum_by
 from lendlens.operators.materialize import cached
 from lendlens.schema import TABLE_SCHEMAS
 from lendlens.sources.tables import table_path
@@ -80,12 +81,12 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     """
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(stream.columns).agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+    seen = stamped.groupBy(stream.columns).agg(is_new.alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
 
 
 def add_to_stored(counts: DataFrame, keys: list[str], versions: Versions, name: str) -> DataFrame:
     """A batch's counts added to the latest stored table of the same shape."""
     if not versions.holds(name):
         return counts
-    sums = [F.sum(column).alias(column) for column in counts.columns if column not in keys]
-    return counts.unionByName(versions.latest(name)).groupBy(keys).agg(*sums)
+    return sum_by(counts.unionByName(versions.latest(name)), keys)

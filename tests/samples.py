@@ -1,6 +1,8 @@
 """Loan data for tests. Every row here is made up, and much of it is damaged on purpose."""
 
+import csv
 import datetime
+import io
 import math
 import random
 from collections.abc import Iterable, Mapping
@@ -48,7 +50,7 @@ _NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 # The last two sort differently by code point than by UTF-16 unit.
 _ODD_TEXTS = ["Öl", "öl", "ÖL", " Öl", "", None, "-1", "a,b", 'a "b"', "金融", "Ａ", "\U0001f600"]
 _ODD_VALUES = {
-    "user_id": [7, 7, 7, 7, None, *range(8, 14)],
+    "user_id": [7, 7, 7, 7, None, 2**60 + 1, *range(8, 14)],
     "total_loan": [0.0, -0.5, -1.0, 999.5, 1999.5, 1e4, 19999.5, 2e4, 4e4, 1e15, *_NOT_FINITE],
     "year_of_loan": [3, 3, 5, 0, -1, None],
     "monthly_payment": [0.0, 100.125, 350.5, 700.25, 1200.75, None, math.nan],
@@ -66,7 +68,10 @@ _ODD_VALUES = {
         *("2016-07-01", "2016-7-1", "2017-06-26", "2017-06-27", "2018-12-01", "2007-06-30"),
         *("2016/7/1", "2015-02-30", "0000-00-00", " 2016-07-01", "2016-07-01T00", "-1", "", None),
     ],
-    "earlies_credit_mon": ["Mar-1999", "DEC-2020", "jan-1970", "Mar-99", "Mrz-1999", "x" * 9000, None],
+    "earlies_credit_mon": [
+        *("Mar-1999", "DEC-2020", "jan-1970"),
+        *("Mar-99", "Mrz-1999", "x" * 9000, None),
+    ],
     "recircle_u": [0.1, 0.2, 55.5, *_NOT_FINITE],
     **{name: [*map(float, range(3))] * 20 + _NOT_FINITE for name in BEHAVIOUR_COLUMNS},
     "is_default": [0, 0, 0, 1, 1, -1, None],
@@ -136,9 +141,9 @@ def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
 
 
 def _as_line(record: dict) -> str:
-    texts = ["" if record[name] is None else str(record[name]) for name in LOAN_COLUMNS]
-    quoted = ['"' + text.replace('"', '""') + '"' if set(text) & set('",') else text for text in texts]
-    return ",".join(quoted)
+    written = io.StringIO()
+    csv.DictWriter(written, LOAN_COLUMNS, lineterminator="").writerow(record)
+    return written.getvalue()
 
 
 def _odd_values(rng: random.Random) -> dict:

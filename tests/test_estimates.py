@@ -72,8 +72,8 @@ def test_distinct_borrowers_are_within_five_percent(spark):
 
 
 def test_heavy_accounts_are_found_among_many_light_ones(spark):
-    user = "CASE WHEN id % 3 = 1 THEN -1 WHEN id % 249 = 0 THEN -2 WHEN id % 399 = 2 THEN -3 ELSE id END"
-    loans = spark.range(99_600).selectExpr(f"{user} AS user_id")
+    repeated = "WHEN id % 3 = 1 THEN -1 WHEN id % 249 = 0 THEN -2 WHEN id % 399 = 2 THEN -3"
+    loans = spark.range(99_600).selectExpr(f"CASE {repeated} ELSE id END AS user_id")
     assert_rows(sketches.heavy_accounts(loans), [(-1, 33_200, 99_600), (-2, 400, 99_600)])
 
 
@@ -81,7 +81,7 @@ def test_the_estimated_auc_holds_its_error_even_when_scores_crowd_into_one_bin(s
     rng = random.Random(0)
     risks = [(risk := rng.random(), int(rng.random() < risk)) for _ in range(3000)]
     spreads = {"wide": 1, "crowded": 1e-6}
-    rows = [(name, risk * spread, label) for name, spread in spreads.items() for risk, label in risks]
+    rows = [(name, risk * spreads[name], label) for name in spreads for risk, label in risks]
     scored = small_table(spark, rows, "name string, score double, is_default int")
     found = estimated_auc(scored, ["name"], max_error=0.001).select("name", "auc")
     assert_rows(found, [(name, pairwise_auc(risks)) for name in spreads], tolerance=0.001)

@@ -24,7 +24,8 @@ def test_grades_are_numbered_by_frequency_and_null_merges_with_the_marker(spark)
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_dictionary_too_large_to_inline_is_joined_and_can_be_saved(spark, odd_tables, tmp_path):
-    joined = CategoryDictionary(count_categories(read_table(spark, odd_tables, "loans")), max_inline=3)
+    counts = count_categories(read_table(spark, odd_tables, "loans"))
+    joined = CategoryDictionary(counts, max_inline=3)
     joined.save(str(tmp_path / "saved"))
     for dictionary in (joined, CategoryDictionary.load(spark, str(tmp_path / "saved"))):
         encoded = encoding.encode_unseen(read_table(spark, odd_tables, "new_loans"), dictionary)

@@ -66,8 +66,8 @@ def test_tenure_is_decided_by_the_first_word(check):
 def test_issue_periods_are_thirty_days_and_not_calendar_months(check):
     first_period = dict.fromkeys([None, "-1", "2007-07-01", "2007-07-30"], 0)
     later = {"2007-07-31": 1, "2007-06-30": -1, "2008-7-1": 12, "2018-12-01": 139}
-    unreadable = dict.fromkeys(["2016/7/1", "2015-02-30", "0000-01-01", " 2016-07-01", "2016-07", ""])
-    check(dates.issue_period, first_period | later | unreadable)
+    unreadable = ["2016/7/1", "2015-02-30", "0000-01-01", " 2016-07-01", "2016-07", ""]
+    check(dates.issue_period, first_period | later | dict.fromkeys(unreadable))
 
 
 def test_issue_periods_accept_dates_too(check):
@@ -76,7 +76,8 @@ def test_issue_periods_accept_dates_too(check):
 
 def test_credit_months_need_an_english_name_and_four_digits(check):
     cases = {"Mar-1999": 1999 * 12 + 3, "dEC-2000": 2000 * 12 + 12}
-    check(dates.parse_month_number, cases | dict.fromkeys(["Mar-99", "Mrz-1999", "Mar-1999 ", None]))
+    unreadable = dict.fromkeys(["Mar-99", "Mrz-1999", "Mar-1999 ", None])
+    check(dates.parse_month_number, cases | unreadable)
 
 
 def test_buckets_take_halves_to_even_and_then_go_down(check):

@@ -1,15 +1,17 @@
 """The default models: accuracy on held-out loans, and recounts of what they report."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lendlens.cli import main
+from lendlens.features.encoding import slot_sources
 from lendlens.features.split import Split
 from lendlens.models import experiments, holdout
 from lendlens.models.classifiers import KINDS, classifier
+from lendlens.models.reasons import risk_reasons
 from lendlens.models.scoring import DefaultModel
 from lendlens.models.training import TrainingSet
 from lendlens.plans import features_sql, loading_sql, models
@@ -22,12 +24,16 @@ from tests.samples import frame, loan, write_text
 LABELLED = "(SELECT * FROM loans WHERE is_default IN (0, 1))"
 
 
+def fetch(tables, sql):
+    return duckdb_over(tables).sql(sql).fetchall()
+
+
 def split_sizes(tables, loans="loans"):
     sql = f"""
         SELECT count(*) FILTER ({IS_TRAIN}), count(*) FILTER (NOT {IS_TRAIN}),
                count(*) FILTER (NOT {IS_TRAIN} AND is_default = 1)
         FROM {loans} WHERE is_default IN (0, 1)"""
-    return duckdb_over(tables).sql(sql).fetchall()[0]
+    return fetch(tables, sql)[0]
 
 
 @pytest.mark.parametrize(
@@ -42,7 +48,7 @@ def split_sizes(tables, loans="loans"):
 def test_held_out_loans_are_ranked_well(spark, medium_tables, query, cutoff, min_auc, min_recall):
     rows = query(spark, medium_tables).collect()
     held_out = f"SELECT loan_id, is_default FROM {LABELLED} WHERE NOT {IS_TRAIN}"
-    assert sorted(row[:2] for row in rows) == sorted(duckdb_over(medium_tables).sql(held_out).fetchall())
+    assert sorted(row[:2] for row in rows) == sorted(fetch(medium_tables, held_out))
     assert all(prediction == (score > cutoff) for _, _, score, prediction in rows)
     assert pairwise_auc((score, label) for _, label, score, _ in rows) > min_auc
     assert np.mean([row.prediction for row in rows if row.is_default]) > min_recall
@@ -51,10 +57,8 @@ def test_held_out_loans_are_ranked_well(spark, medium_tables, query, cutoff, min
 def test_held_out_labels_never_reach_the_model(spark, small_tables):
     loans, label = read_table(spark, small_tables, "loans"), F.col("is_default")
     flipped = loans.withColumn("is_default", F.when(Split().is_train(), label).otherwise(1 - label))
-    before, after = (
-        holdout.score_held_out(table, "forest").select("loan_id", "score") for table in (loans, flipped)
-    )
-    assert_rows(after, before.collect())
+    before, after = (holdout.score_held_out(table, "forest") for table in (loans, flipped))
+    assert_rows(after.select("loan_id", "score"), before.select("loan_id", "score").collect())
 
 
 def test_heavier_defaults_raise_the_recall_of_every_model(spark, medium_tables):
@@ -64,12 +68,12 @@ def test_heavier_defaults_raise_the_recall_of_every_model(spark, medium_tables):
     assert all(recall[kind, "0.8/0.2"] > recall[kind, "none"] for kind in KINDS)
     for row in rows:
         assert (row.n_train, row.n_test, row.test_defaults) == split_sizes(medium_tables)
-        assert (row.tp + row.fn, row.tn + row.fp) == (row.test_defaults, row.n_test - row.test_defaults)
+        assert row.tp + row.fn == row.test_defaults == row.n_test - row.tn - row.fp
         assert row.auc > 0.8
 
 
 def test_four_models_are_compared_from_csv_files(spark, medium_tables, tmp_path):
-    lines = duckdb_over(medium_tables).sql("SELECT line FROM loan_csv_lines").fetchall()
+    lines = fetch(medium_tables, "SELECT line FROM loan_csv_lines")
     source = write_text(tmp_path / "loans.csv", (line for (line,) in lines))
     assert main(["compare-models", source, "--seed", "42", "--output", f"{tmp_path}/out"]) == 0
     rows = spark.read.parquet(f"{tmp_path}/out").collect()
@@ -84,7 +88,7 @@ def test_models_trained_on_one_outcome_predict_that_outcome(spark):
     assert [(row.accuracy, row.recall, row.auc) for row in rows] == [(1.0, None, None)] * 4
 
 
-def test_a_saved_model_scores_odd_loans_like_the_fresh_one(spark, small_tables, odd_tables, tmp_path):
+def test_a_saved_model_scores_like_the_fresh_one(spark, small_tables, odd_tables, tmp_path):
     book, new_loans = table_path(small_tables, "loans"), table_path(odd_tables, "new_loans")
     assert main(["train", book, f"{tmp_path}/model", "--kind", "tree"]) == 0
     assert main(["score", new_loans, f"{tmp_path}/model", f"{tmp_path}/scores"]) == 0
@@ -97,15 +101,15 @@ def test_a_saved_model_scores_odd_loans_like_the_fresh_one(spark, small_tables,
 
 def test_each_grade_is_scored_by_its_own_model(spark):
     # High f0 means default in grade A and the opposite in grade B. Grade C has no defaults.
-    outcomes = {"A": lambda i: i % 2, "B": lambda i: 1 - i % 2, "C": lambda i: 0, "a": lambda i: i % 2}
+    outcomes = {"A": (0, 1), "B": (1, 0), "C": (0, 0), "a": (0, 1)}
     loans = [
-        loan(i, grade=grade, f0=i % 2 * 5.0, is_default=outcome(i))
+        loan(i, grade=grade, f0=i % 2 * 5.0, is_default=outcome[i % 2])
         for grade, outcome in outcomes.items()
         for i in range(60)
     ]
-    scored = holdout.score_per_grade(frame(spark, loans)).select("class", "is_default", "prediction")
+    scored = holdout.score_per_grade(frame(spark, loans))
     expected = [("A", 0, 0), ("A", 1, 1), ("B", 0, 0), ("B", 1, 1), ("C", 0, None)]
-    assert_rows(scored.distinct(), expected)
+    assert_rows(scored.select("class", "is_default", "prediction").distinct(), expected)
 
 
 def test_the_penalty_search_tests_only_its_winner(spark, medium_tables):
@@ -124,7 +128,7 @@ def test_without_any_auc_the_strongest_penalty_wins(spark, empty_tables):
 
 def test_the_backtest_trains_on_earlier_years_only(spark, medium_tables):
     per_year = f"SELECT year({ISSUE_DAY}) AS y, count(*) FROM {LABELLED} WHERE y > 0 GROUP BY y"
-    sizes = dict(duckdb_over(medium_tables).sql(per_year).fetchall())
+    sizes = dict(fetch(medium_tables, per_year))
     rows = sorted(models.out_of_time_backtest(spark, medium_tables).collect())
     assert [row.test_year for row in rows] == sorted(sizes)[-3:]
     for row in rows:
@@ -133,7 +137,8 @@ def test_the_backtest_trains_on_earlier_years_only(spark, medium_tables):
 
 
 def test_a_year_without_both_outcomes_before_it_has_no_measures(spark):
-    loans = [loan(1, issue_date="2015-1-1"), loan(2), loan(3, is_default=1), loan(4, issue_date="?")]
+    undated = loan(4, issue_date="?")
+    loans = [loan(1, issue_date="2015-1-1"), loan(2), loan(3, is_default=1), undated]
     expected = [(2015, 0, 1, 0, None, None, None), (2016, 1, 2, 1, None, None, None)]
     assert_rows(experiments.backtest(frame(spark, loans)), expected)
 
@@ -144,7 +149,20 @@ def test_importances_sum_to_one_and_favour_the_best_single_cut(spark, medium_tab
     assert list(importance) == sorted(INPUT_COLUMNS, key=lambda name: (-importance[name], name))
     assert sum(importance.values()) == pytest.approx(1) and importance["policy_code"] == 0
     best_cut = f"SELECT arg_max(column_name, gain) FROM ({features_sql.BEST_SPLITS})"
-    assert duckdb_over(medium_tables).sql(best_cut).fetchall()[0][0] in list(importance)[:5]
+    assert fetch(medium_tables, best_cut)[0][0] in list(importance)[:5]
+
+
+def test_reasons_are_the_inputs_that_raise_the_log_odds_most(spark, small_tables, odd_tables):
+    model = TrainingSet(read_table(spark, small_tables, "loans")).fit(classifier("logistic"))
+    applicants, expected = read_table(spark, odd_tables, "new_loans"), []
+    for row in model.with_inputs(applicants).collect():
+        products = row.scaled.toArray() * model.fitted.coefficients.toArray()
+        per_input = Counter()
+        for name, product in zip(slot_sources(model.dictionary), products, strict=True):
+            per_input[name] += float(product)
+        largest = enumerate(per_input.most_common(3), start=1)
+        expected += [(row.loan_id, position, name, x) for position, (name, x) in largest if x > 0]
+    assert_rows(risk_reasons(model, applicants), expected)
 
 
 def weighted_impurity(labels):
@@ -158,7 +176,7 @@ def test_following_the_tree_rules_reproduces_their_counts(spark, request, tables
     rules = {row.path: row for row in models.decision_tree_rules(spark, tables).collect()}
     vectors = f"SELECT * FROM ({features_sql.FEATURE_VECTORS}) WHERE is_default IN (0, 1)"
     reached, ranked = defaultdict(list), []
-    for _, label, features in duckdb_over(tables).sql(vectors).fetchall():
+    for _, label, features in fetch(tables, vectors):
         node = rules[""]
         reached[""].append(label)
         while node.slot is not None:
@@ -180,7 +198,7 @@ def test_the_coefficients_minimise_the_stated_objective(spark, request, tables):
     tables = request.getfixturevalue(tables)
     rows = {row.term: row for row in models.logistic_coefficients(spark, tables).collect()}
     inputs = f"SELECT is_default, {', '.join(map(filled, NUMERIC_INPUTS))} FROM {LABELLED}"
-    table = np.array(duckdb_over(tables).sql(inputs).fetchall())
+    table = np.array(fetch(tables, inputs))
     y, x = table[:, 0], table[:, 1:]
     x = (x - x.mean(axis=0)) / np.where(np.ptp(x, axis=0) > 0, x.std(axis=0, ddof=1), np.inf)
     weight = np.where(y == 1, 0.7, 0.3) / np.where(y == 1, 0.7, 0.3).sum()

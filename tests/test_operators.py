@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendlens.functions.buckets import Bands
 from lendlens.operators import counting, ordering, rows
-from lendlens.operators.lookup import lookup
+from lendlens.operators.lookup import filter_by_id, lookup
 from lendlens.operators.materialize import cached, collect_if_small, small_table, stored_by
 from tests.comparing import assert_rows
 
@@ -49,7 +49,8 @@ def test_ranking_breaks_ties_by_code_point_with_null_last(spark):
 
 
 def test_top_per_group_limits_before_the_shuffle(spark, capsys):
-    top = ordering.top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 2)
+    table = spark.range(100).withColumn("key", F.col("id") % 2)
+    top = ordering.top_per_group(table, ["key"], ["id"], 2)
     top.explain()
     assert "row_number(), 2, Partial" in capsys.readouterr().out
     assert_rows(top, [(0, 0, 1), (2, 0, 2), (1, 1, 1), (3, 1, 2)])
@@ -79,6 +80,17 @@ def test_lookup_spreads_the_copies_of_a_hot_key(spark, skewed):
     assert largest_partition_share(lookup(skewed, table, ["key"])) < 0.3
 
 
+@pytest.mark.parametrize(("max_broadcast", "is_broadcast"), [(3, True), (2, False)])
+def test_ids_are_broadcast_only_up_to_the_limit(spark, capsys, max_broadcast, is_broadcast):
+    kept, others = (
+        filter_by_id(spark.range(5), spark.range(3), keep, max_broadcast) for keep in (True, False)
+    )
+    kept.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert_rows(kept, zip([0, 1, 2]))
+    assert_rows(others, zip([3, 4]))
+
+
 def test_listed_values_keep_zeros_and_drop_the_rest(spark):
     table = small_table(spark, zip(["A", "A", "A", "C", "H", "a", None]), "x string")
     counts = counting.with_percentage(counting.count_listed(table, "x", ["A", "B", "C"]))

@@ -49,6 +49,7 @@ SQL_OF = {
     portfolio.preview_rows: portfolio_sql.FIRST_ROWS,
     portfolio.segment_extract: portfolio_sql.SEGMENT,
     portfolio.default_rate_by_category: portfolio_sql.DEFAULT_RATES,
+    portfolio.weight_of_evidence: portfolio_sql.EVIDENCE_WEIGHTS,
     portfolio.grade_amount_grid: portfolio_sql.GRADE_AMOUNT_GRID,
     portfolio.industry_employer_subtotals: portfolio_sql.SUBTOTALS,
     portfolio.borrower_interest_totals: portfolio_sql.BORROWER_TOTALS,
@@ -70,6 +71,7 @@ SQL_OF = {
     evaluation.classification_metrics: evaluation_sql.CLASSIFICATION_METRICS,
     evaluation.roc_auc: evaluation_sql.ROC_AUC,
     evaluation.roc_curve: evaluation_sql.ROC_CURVE,
+    evaluation.scorecard_separation: evaluation_sql.WIDEST_SEPARATION,
     evaluation.cost_optimal_threshold: evaluation_sql.CHEAPEST_CUTOFFS,
     evaluation.score_decile_lift: evaluation_sql.DECILE_LIFT,
     evaluation.score_calibration: evaluation_sql.CALIBRATION,
@@ -82,6 +84,7 @@ SQL_OF = {
     similarity.similar_past_loans: similarity_sql.PRECEDENTS,
     book.merge_loan_changes: book_sql.MERGED_BOOK,
     book.refresh_industry_counts: book_sql.INDUSTRY_MOVEMENTS,
+    book.grade_migration: book_sql.GRADE_MOVES,
     book.export_loan_files: book_sql.UNCHANGED_BOOK,
     streams.stream_industry_ranking: reports_sql.INDUSTRY_RANKING,
     streams.stream_amount_distribution: streams_sql.AMOUNT_COUNTS,

@@ -19,7 +19,9 @@ CROWDED_CELLS = Sizing(max_cells=2, points_per_task=500, queries_per_task=40)
 SHAPES = {
     "scattered": lambda rng: [rng.gauss(0, scale) for scale in (1, 10, 0.1)],
     "full_of_ties": lambda rng: [float(rng.randrange(7)) for _ in range(3)],
-    "one_hot_spot": lambda rng: [0.0] * 3 if rng.random() < 0.6 else [rng.expovariate(1) ** 5, 0.0, 1.0],
+    "one_hot_spot": lambda rng: (
+        [0.0] * 3 if rng.random() < 0.6 else [rng.expovariate(1) ** 5, 0.0, 1.0]
+    ),
 }
 
 
@@ -107,7 +109,8 @@ def test_without_a_usable_profile_loans_stay_unassigned(loans, kept_profiles):
 
 
 def test_unusable_profiles_are_reported(loans, kept_profiles, caplog):
-    expected = [(0, "no_traits"), (1, "wrong_length"), *[(i, "missing_value") for i in range(7, 11)]]
+    expected = [(0, "no_traits"), (1, "wrong_length")]
+    expected += [(profile_id, "missing_value") for profile_id in range(7, 11)]
     assert_rows(profiles.profile_defects(kept_profiles).drop("profile_name"), expected)
     profiles.assign_profiles(loans, kept_profiles)
     assert "0 (no_traits), 1 (wrong_length), 7 (missing_value)" in caplog.text

@@ -108,7 +108,8 @@ def test_every_positional_line_is_loaded_or_quarantined(spark, tmp_path):
 
 
 def test_loading_csv_quarantines_broken_quotes_and_reports_headers(spark, tmp_path):
-    write_text(tmp_path / "in" / "good.csv", [HEADER, line(1, industry='Rope, "Net"'), "", '2,"open'])
+    records = [line(1, industry='Rope, "Net"'), "", '2,"open']
+    write_text(tmp_path / "in" / "good.csv", [HEADER, *records])
     renamed = HEADER.replace("total_loan", "amount").replace("user_id", '"user_id"')
     write_text(tmp_path / "in" / "renamed.csv", [renamed + ",note", "3,,n/a"])
 

@@ -15,7 +15,7 @@ from lendlens.sources.folders import Folder
 from lendlens.sources.tables import read_table, table_path
 from lendlens.streaming import feed_reports as feed
 from lendlens.streaming import line_reports as lines
-from lendlens.streaming import models, scorecards
+from lendlens.streaming import retraining, scorecards, scoring
 from lendlens.streaming.runtime import StreamJob, stream_parquet
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.samples import change, frame, loan, write_parquet
@@ -104,12 +104,12 @@ def test_monthly_scorecard_metrics(spark, arrivals, odd_tables):
     assert_matches_sql(metrics, streams_sql.MONTHLY_METRICS, odd_tables)
 
 
-def test_every_new_loan_is_scored_once_by_the_saved_model(spark, arrivals, odd_tables, small_tables):
-    root = arrivals.feed("new_loans", models.start_scoring, table_path(small_tables, "loans"))
+def test_each_loan_is_scored_once_by_the_saved_model(spark, arrivals, odd_tables, small_tables):
+    root = arrivals.feed("new_loans", scoring.start_scoring, table_path(small_tables, "loans"))
     model = DefaultModel.load(spark, f"{root}/model")
     expected = default_risk(model, read_table(spark, odd_tables, "new_loans")).collect()
     assert all(0 <= row.probability <= 1 for row in expected)
-    assert_rows(models.read_scores(spark, root), expected)
+    assert_rows(scoring.read_scores(spark, root), expected)
 
 
 def test_a_retrained_model_serves_only_if_it_tests_better(spark, tmp_path):
@@ -121,14 +121,15 @@ def test_a_retrained_model_serves_only_if_it_tests_better(spark, tmp_path):
     for number, delivery in enumerate(deliveries):
         write_parquet(inbox / f"{number}.parquet", delivery, CHANGE_SCHEMA)
         changes = stream_parquet(spark, str(inbox), CHANGE_SCHEMA)
-        models.start_model_refresh(changes, job, book, min_new_outcomes=50).awaitTermination()
+        retraining.start_model_refresh(changes, job, book, min_new_outcomes=50).awaitTermination()
 
-    opening, too_few, better, no_better = sorted(models.read_decisions(spark, job.root).collect())
+    decisions = retraining.read_decisions(spark, job.root)
+    opening, too_few, better, no_better = sorted(decisions.collect())
     assert opening.promoted and opening.serving_auc is None
     assert not too_few.promoted and too_few.n_train is None
     assert better.promoted and better.n_new_outcomes == 200
     assert better.candidate_auc > 0.9 > better.serving_auc
     assert not no_better.promoted and no_better.candidate_auc == no_better.serving_auc
     applicants = frame(spark, [loan(1, f0=0.0), loan(2, f0=9.0)], NEW_LOAN_SCHEMA)
-    scored = models.serving_model(spark, job.root).score(applicants)
+    scored = retraining.serving_model(spark, job.root).score(applicants)
     assert_rows(scored.select("loan_id", "prediction"), [(1, 0), (2, 1)])
