@@ -4,6 +4,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from lendlens.cli import book, files, models, queries, streams
 from lendlens.session import build_session
 
@@ -26,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (OSError, ValueError) as refusal:
+    except (OSError, ValueError, AnalysisException) as refusal:
         logger.error("%s failed: %s", args.command, refusal)
         return 1
     except Exception:

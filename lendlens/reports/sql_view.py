@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructType, VariantType
 
 from lendlens.sources.csv_files import write_csv
 
@@ -16,7 +16,7 @@ def run_sql(table: DataFrame, statement: str, view: str = DEFAULT_VIEW) -> DataF
 
 
 def _as_csv_value(column: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, ArrayType | MapType | StructType):
+    if isinstance(data_type, ArrayType | MapType | StructType | VariantType):
         return F.to_json(column)
     return column.cast("string") if isinstance(data_type, NullType) else column
 
@@ -37,7 +37,11 @@ def fit_for_csv(answer: DataFrame) -> DataFrame:
 def save_answer(
     table: DataFrame, statement: str, output: str, view: str = DEFAULT_VIEW
 ) -> StructType:
-    """Save a statement's answer as CSV with a header; returns the schema to read it back with."""
+    """Save a statement's answer as CSV with a header; returns the schema to read it back with.
+
+    A statement without an answer, such as ``CREATE VIEW``, is run and nothing is saved.
+    """
     answer = fit_for_csv(run_sql(table, statement, view))
-    write_csv(answer, output, header=True)
+    if answer.columns:
+        write_csv(answer, output, header=True)
     return answer.schema

@@ -14,6 +14,9 @@ from lendlens.schema import TABLE_SCHEMAS
 from lendlens.sources.tables import table_path
 from lendlens.sources.versions import Versions
 
+# State is split as finely as its full size needs. A small batch shouldn't write that many files.
+_MIN_ROWS_PER_FILE = 25_000
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream
@@ -64,10 +67,10 @@ class StreamJob:
         def store(batch: DataFrame, number: int) -> None:
             with cached(batch):
                 # Spark saves a batch's state only as it is computed, so even a replay must run.
-                batch.count()
+                n_rows = batch.count()
                 if not versions.has(number):
                     with versions.adding(number) as folder:
-                        write(batch, folder)
+                        write(batch.coalesce(1 + n_rows // _MIN_ROWS_PER_FILE), folder)
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(store))
 

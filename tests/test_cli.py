@@ -124,6 +124,7 @@ def test_any_sql_answer_is_saved_as_csv(tmp_path, book):
     records = list(csv.reader(written_lines(tmp_path / "out")))
     assert records == [["x", "X_1", "a.b"], ["[1,2]", "2", ""]]
     assert run("sql", book, "SELECT nothing FROM loan", tmp_path / "bad") == 1
+    assert run("sql", book, "DROP VIEW b", tmp_path / "no-answer") == 0
 
 
 def test_an_export_is_what_the_csv_jobs_read(spark, tmp_path, book):
