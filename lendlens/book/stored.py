@@ -42,8 +42,8 @@ class Merge:
 class StoredBook:
     """An opening book that is never rewritten, and under ``root`` each loan's winning change.
 
-    A merge writes only the loans that it changes, so its cost follows the delivery and not the
-    book. Cancellations are stored too: without them a late amendment would revive the loan.
+    A merge doesn't read the opening book, and writes only the loans that it changes.
+    Cancellations are stored too: without them a late amendment would revive the loan.
     A job that needs only some ``columns`` of the book stores only those.
     """
 
@@ -62,19 +62,17 @@ class StoredBook:
 
     def read(self) -> DataFrame:
         """The book after all finished merges; ``change_id`` is null on unchanged rows."""
-        winners = self._winners.read()
-        if winners is None:
+        if not self._winners.exists():
             return self.opening.withColumn("change_id", F.lit(None).cast("bigint"))
-        return changes.apply_changes(self.opening, winners)
+        return changes.apply_changes(self.opening, self._winners.read())
 
     def plan(self, delivery: DataFrame) -> Merge:
         """Work out what a delivery would change, without storing anything."""
         offered = changes.winning_changes(delivery.select(*_CHANGE_COLUMNS, *self.opening.columns))
-        stored = self._winners.read(only=offered)
-        if stored is None:
+        if not self._winners.exists():
             winners = checkpoint(offered)
             return Merge(self.opening, winners, winners.where(F.lit(False)))
-        stored = checkpoint(stored)
+        stored = checkpoint(self._winners.read(only=offered))
         best = changes.winning_changes(offered.unionByName(stored))
         winners = checkpoint(best.join(stored, "change_id", "left_anti"))
         return Merge(self.opening, winners, stored.join(winners, "loan_id", "left_semi"))

@@ -14,6 +14,7 @@ from lendlens.cli.common import (
 from lendlens.quality.lines import defects_per_file
 from lendlens.reports.batch import REPORT_WRITERS, run_reports
 from lendlens.reports.profile import write_profile
+from lendlens.reports.text_reports import report_records
 from lendlens.schema import BIGINT, DOUBLE, INT, STRING
 from lendlens.sources import positional
 from lendlens.sources.headered import load_csv
@@ -26,7 +27,7 @@ _FIELD_TYPES = {kind.simpleString(): kind for kind in (STRING, INT, BIGINT, DOUB
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
-    args.write(read_lines(spark, args.input), args.output)
+    args.write(report_records(read_lines(spark, args.input)), args.output)
 
 
 def _report_batch(spark: SparkSession, args: Namespace) -> None:

@@ -1,7 +1,7 @@
 """Encoding the training rows once, and fitting any number of classifiers on them."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.ml import Estimator, Model
@@ -26,6 +26,8 @@ Candidate = tuple[Estimator, ClassWeights]
 _MIN_ROWS_PER_PARTITION = 20_000
 _MAX_ROWS_PER_PARTITION = 500_000
 
+_MAX_FITS_AT_ONCE = 8
+
 # Declares two classes even if the rows show only one. Logistic regression copes with one class by
 # itself, and would take that class for a default if it were told of two.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -99,8 +101,15 @@ class TrainingSet:
         fitted = fit_weighted(estimator, self.scaler.transform(self.vectors), SCALED, weights)
         return DefaultModel(self.dictionary, self.scaler, fitted)
 
+    def _fit_all(self, candidates: Iterable[Candidate]) -> list[DefaultModel]:
+        """Each fit caches its own copy of the rows, so fits overlap only while cores are idle."""
+        spark = self.vectors.sparkSession
+        spare = 4 * spark.sparkContext.defaultParallelism // self.vectors.rdd.getNumPartitions()
+        at_once = min(max(spare, 1), _MAX_FITS_AT_ONCE)
+        return in_parallel(spark, lambda candidate: self.fit(*candidate), candidates, at_once)
+
     def try_candidates(self, candidates: Mapping[str, Candidate], held_out: DataFrame) -> DataFrame:
-        """Train all candidates side by side and score the held-out loans, encoding them once.
+        """Train all candidates and score the held-out loans, encoding them once.
 
         Returns ``candidate``, the label, ``score`` and ``prediction`` per candidate and loan.
         """
@@ -108,9 +117,8 @@ class TrainingSet:
         if not self.n_rows:
             return unscored(held_out.select(F.explode(names).alias("candidate"), LABEL))
         scored = self.scaler.transform(as_vectors(with_features(held_out, self.dictionary)))
-        spark, columns = held_out.sparkSession, [f"verdict_{i}" for i in range(len(candidates))]
-        models = in_parallel(spark, lambda candidate: self.fit(*candidate), candidates.values())
-        for column, model in zip(columns, models, strict=True):
+        columns = [f"verdict_{number}" for number in range(len(candidates))]
+        for column, model in zip(columns, self._fit_all(candidates.values()), strict=True):
             scored = with_verdict(scored, model.fitted, column)
         verdicts = F.explode(F.map_from_arrays(names, F.array(columns)))
         stacked = scored.select(LABEL, verdicts.alias("candidate", "verdict"))

@@ -18,10 +18,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored_by(frame: DataFrame, column: str) -> DataFrame:
-    """Like `checkpoint`, but with a folder per value, so that a filter on it skips the others."""
-    path = scratch_path(frame.sparkSession, f"by-{column}")
-    frame.write.partitionBy(column).parquet(path)
+def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, for readers that need only some columns or partitions."""
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 

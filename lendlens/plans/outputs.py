@@ -4,32 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendlens.features.encoding import write_prepared
-from lendlens.reports import batch
+from lendlens.reports.batch import REPORT_WRITERS
+from lendlens.reports.text_reports import report_records
 from lendlens.session import scratch_path
 from lendlens.sources.csv_files import read_csv
 from lendlens.sources.tables import read_table
 from lendlens.sources.text_files import read_lines
 
 
+def _written(spark: SparkSession, tables: str, report: str) -> str:
+    output = scratch_path(spark, report)
+    REPORT_WRITERS[report](report_records(read_table(spark, tables, "loan_lines")), output)
+    return output
+
+
 def saved_interest_records(spark: SparkSession, tables: str) -> DataFrame:
     """The interest report as it reads back from its headerless CSV folder."""
-    output = scratch_path(spark, "interest")
-    batch.write_borrower_interest(read_table(spark, tables, "loan_lines"), output)
-    return read_csv(spark, output, StructType.fromDDL("user_id string, total_money double"))
+    schema = StructType.fromDDL("user_id string, total_money double")
+    return read_csv(spark, _written(spark, tables, "borrower_interest"), schema)
 
 
 def saved_ranking_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The tab-separated lines of the written industry ranking."""
-    output = scratch_path(spark, "ranking")
-    batch.write_industry_ranking(read_table(spark, tables, "loan_lines"), output)
-    return read_lines(spark, output)
+    return read_lines(spark, _written(spark, tables, "industry_ranking"))
 
 
 def saved_histogram_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The ((lo,hi),count) lines of the written amount histogram."""
-    output = scratch_path(spark, "histogram")
-    batch.write_amount_distribution(read_table(spark, tables, "loan_lines"), output)
-    return read_lines(spark, output)
+    return read_lines(spark, _written(spark, tables, "amount_distribution"))
 
 
 def saved_prepared_loans(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,34 +23,38 @@ DEFAULTS_PER_PURPOSE_AND_TERM = """
 """
 
 
+def _records(spark: SparkSession, tables: str) -> DataFrame:
+    return text_reports.report_records(read_table(spark, tables, "loan_lines"))
+
+
 def industry_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """Loan lines per lower-cased industry, numbered from the largest."""
-    return text_reports.rank_industries(read_table(spark, tables, "loan_lines"))
+    return text_reports.rank_industries(_records(spark, tables))
 
 
 def amount_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """Loan lines per 1,000-wide bucket of the amount."""
-    return text_reports.amount_histogram(read_table(spark, tables, "loan_lines"))
+    return text_reports.amount_histogram(_records(spark, tables))
 
 
 def employer_share(spark: SparkSession, tables: str) -> DataFrame:
     """Each employer type's share of the loan lines."""
-    return text_reports.employer_shares(read_table(spark, tables, "loan_lines"))
+    return text_reports.employer_shares(_records(spark, tables))
 
 
 def borrower_interest(spark: SparkSession, tables: str) -> DataFrame:
     """The total interest that the borrower pays, for every loan line."""
-    return text_reports.interest_per_line(read_table(spark, tables, "loan_lines"))
+    return text_reports.interest_per_line(_records(spark, tables))
 
 
 def tenured_borrowers(spark: SparkSession, tables: str) -> DataFrame:
     """The loan lines of borrowers with more than five years of work."""
-    return text_reports.tenured_lines(read_table(spark, tables, "loan_lines"))
+    return text_reports.tenured_lines(_records(spark, tables))
 
 
 def tenured_status_share(spark: SparkSession, tables: str) -> DataFrame:
     """How status codes are spread among borrowers with more than five years of work."""
-    return text_reports.tenured_status_shares(read_table(spark, tables, "loan_lines"))
+    return text_reports.tenured_status_shares(_records(spark, tables))
 
 
 def report_batch(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Writing the five text reports, each in its own format, one at a time or as a batch."""
+"""Writing the five text reports, each in its own format, one at a time or as a batch.
+
+The writers take `text_reports.report_records`. An existing output is refused unless ``replace``.
+"""
 
 import logging
 from collections.abc import Callable
@@ -6,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.operators.materialize import scratch_table
 from lendlens.operators.rows import union_all
 from lendlens.reports import text_reports
 from lendlens.sources.csv_files import write_csv
@@ -14,30 +18,32 @@ from lendlens.sources.text_files import read_lines, write_histogram, write_ranki
 
 logger = logging.getLogger(__name__)
 
+_LISTING = ("report", "n_lines", "n_rows")
+
 
-def write_industry_ranking(lines: DataFrame, output: str, replace: bool = False) -> None:
+def write_industry_ranking(records: DataFrame, output: str, replace: bool = False) -> None:
     """Write industry<TAB>count lines, largest industry first."""
-    write_ranking(text_reports.rank_industries(lines), "industry", output, replace)
+    write_ranking(text_reports.rank_industries(records), "industry", output, replace)
 
 
-def write_amount_distribution(lines: DataFrame, output: str, replace: bool = True) -> None:
+def write_amount_distribution(records: DataFrame, output: str, replace: bool = True) -> None:
     """Write a ((lo,hi),count) line per 1,000-wide amount bucket; a rerun replaces them."""
-    write_histogram(text_reports.count_amounts(lines), output, replace)
+    write_histogram(text_reports.count_amounts(records), output, replace)
 
 
-def write_employer_share(lines: DataFrame, output: str, replace: bool = False) -> None:
+def write_employer_share(records: DataFrame, output: str, replace: bool = False) -> None:
     """Write employer_type,share as CSV."""
-    write_csv(text_reports.employer_shares(lines), output, replace=replace)
+    write_csv(text_reports.employer_shares(records), output, replace=replace)
 
 
-def write_borrower_interest(lines: DataFrame, output: str, replace: bool = False) -> None:
+def write_borrower_interest(records: DataFrame, output: str, replace: bool = False) -> None:
     """Write user_id,total_money as CSV, one record per line."""
-    write_csv(text_reports.interest_per_line(lines), output, replace=replace)
+    write_csv(text_reports.interest_per_line(records), output, replace=replace)
 
 
-def write_tenured_borrowers(lines: DataFrame, output: str, replace: bool = False) -> None:
+def write_tenured_borrowers(records: DataFrame, output: str, replace: bool = False) -> None:
     """Write user_id,censor_status,work_year as CSV for more than five years of work."""
-    write_csv(text_reports.tenured_lines(lines), output, replace=replace)
+    write_csv(text_reports.tenured_lines(records), output, replace=replace)
 
 
 REPORT_WRITERS: dict[str, Callable[..., None]] = {
@@ -52,20 +58,21 @@ REPORT_WRITERS: dict[str, Callable[..., None]] = {
 def run_reports(lines: DataFrame, root: str) -> DataFrame:
     """Write every report that ``root`` doesn't hold yet, and list all five with their sizes.
 
-    A report counts as done only once its folder is marked finished, so running this again after a
-    stop keeps what is complete and writes the rest. ``n_rows`` is counted in the written files.
+    A report counts as done only once its folder is marked finished, so running this again on the
+    same lines keeps what is complete and writes the rest. The lines are read once, into a narrow
+    table from which each report takes its own columns. ``n_rows`` is counted in the written files.
     """
     spark = lines.sparkSession
-    for name, write in REPORT_WRITERS.items():
-        folder = Folder(spark, root).child(name)
-        if folder.is_finished():
-            logger.info("keeping the finished report %s", folder.path)
-        else:
-            write(lines, folder.path, replace=True)
-    sizes = union_all(
-        read_lines(spark, f"{root}/{name}").agg(
-            F.lit(name).alias("report"), F.count("*").alias("n_rows")
-        )
-        for name in REPORT_WRITERS
+    folders = {name: Folder(spark, root).child(name) for name in REPORT_WRITERS}
+    pending = [name for name, folder in folders.items() if not folder.is_finished()]
+    logger.info("reports still to write under %s: %s", root, ", ".join(pending) or "none")
+    records = text_reports.report_records(lines)
+    if pending:
+        records = scratch_table(records)
+    for name in pending:
+        REPORT_WRITERS[name](records, folders[name].path, replace=True)
+    n_lines = F.lit(records.count()).cast("bigint")
+    return union_all(
+        read_lines(spark, folder.path).agg(F.lit(name), n_lines, F.count("*")).toDF(*_LISTING)
+        for name, folder in folders.items()
     )
-    return sizes.select("report", F.lit(lines.count()).cast("bigint").alias("n_lines"), "n_rows")

@@ -1,4 +1,4 @@
-"""Reports over headerless loan lines.
+"""Reports over headerless loan lines. Each takes the `report_records` of the lines.
 
 They count what the files hold: repeated lines and stray headers stay, and a damaged line gives
 nulls instead of stopping the job. The functions that don't rank or share work on streams too.
@@ -13,64 +13,77 @@ from lendlens.functions.numbers import parse_decimal
 from lendlens.functions.text import fold_case
 from lendlens.operators.counting import count_by, sparse_histogram, with_share
 from lendlens.operators.ordering import rank_by_count
-from lendlens.operators.rows import where_above
+from lendlens.operators.rows import compute_once, where_above
 from lendlens.sources.positional import with_loan_fields
 
 AMOUNT_BUCKET_WIDTH = 1000
 TENURE_THRESHOLD_YEARS = 5
 
+_INTEREST_FIELDS = ("year_of_loan", "monthly_payment", "total_loan")
+_OTHER_FIELDS = ("user_id", "employer_type", "industry", "work_year", "censor_status")
 
-def count_industries(lines: DataFrame) -> DataFrame:
+
+def report_records(lines: DataFrame, *keep: str) -> DataFrame:
+    """The unchanged text of the fields that the reports use: '' if empty, null if absent."""
+    names = (*_INTEREST_FIELDS, *_OTHER_FIELDS)
+    return with_loan_fields(lines, *names).select(*keep, *names)
+
+
+def count_industries(records: DataFrame) -> DataFrame:
     """Lines per lower-cased industry. Lines too short to have one form the null group."""
-    industry = fold_case(F.col("industry")).alias("industry")
-    return count_by(with_loan_fields(lines, "industry"), industry)
+    return count_by(records, fold_case(F.col("industry")).alias("industry"))
 
 
-def rank_industries(lines: DataFrame) -> DataFrame:
+def rank_industries(records: DataFrame) -> DataFrame:
     """`count_industries` with each industry's ``position``, largest first."""
-    return rank_by_count(count_industries(lines), "industry")
+    return rank_by_count(count_industries(records), "industry")
 
 
-def count_amounts(lines: DataFrame, width: int = AMOUNT_BUCKET_WIDTH) -> DataFrame:
+def count_amounts(records: DataFrame, width: int = AMOUNT_BUCKET_WIDTH) -> DataFrame:
     """Lines per amount bucket. Lines without a readable amount are skipped."""
-    amount = parse_decimal(F.col("total_loan")).alias("amount")
-    return sparse_histogram(with_loan_fields(lines, "total_loan").select(amount), "amount", width)
+    amounts = compute_once(records, {"amount": parse_decimal(F.col("total_loan"))})
+    return sparse_histogram(amounts, "amount", width)
 
 
-def amount_histogram(lines: DataFrame, width: int = AMOUNT_BUCKET_WIDTH) -> DataFrame:
+def amount_histogram(records: DataFrame, width: int = AMOUNT_BUCKET_WIDTH) -> DataFrame:
     """`count_amounts` with a ``(lo,hi)`` label for each bucket."""
     label = interval_label(F.col("lo"), F.col("hi")).alias("label")
-    return count_amounts(lines, width).select("lo", "hi", label, "n")
+    return count_amounts(records, width).select("lo", "hi", label, "n")
 
 
-def employer_shares(lines: DataFrame) -> DataFrame:
+def employer_shares(records: DataFrame) -> DataFrame:
     """Each employer type's share of all lines. Types are compared exactly as written."""
-    counts = count_by(with_loan_fields(lines, "employer_type"), "employer_type")
-    return with_share(counts).drop("n")
+    return with_share(count_by(records, "employer_type")).drop("n")
 
 
-def interest_per_line(lines: DataFrame) -> DataFrame:
+def interest_per_line(records: DataFrame) -> DataFrame:
     """The borrower and total interest of every line; null where a figure is unreadable."""
-    figures = ("year_of_loan", "monthly_payment", "total_loan")
+    figures = records.withColumns({name: parse_decimal(F.col(name)) for name in _INTEREST_FIELDS})
+    return compute_once(figures, {"total_money": total_interest()}).select("user_id", "total_money")
+
+
+def interest_per_borrower(records: DataFrame) -> DataFrame:
+    """Per named borrower, the lines with readable figures and the sum of their interest."""
     return (
-        with_loan_fields(lines, "user_id", *figures)
-        .withColumns({name: parse_decimal(F.col(name)) for name in figures})
-        .select("user_id", total_interest().alias("total_money"))
+        interest_per_line(records)
+        .where((F.col("user_id") != "") & F.col("total_money").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n"), F.sum("total_money").alias("total_money"))
     )
 
 
 def tenured_lines(
-    lines: DataFrame, above: int = TENURE_THRESHOLD_YEARS, keep: tuple[str, ...] = ()
+    records: DataFrame, above: int = TENURE_THRESHOLD_YEARS, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Borrower, status code and tenure of the lines with more than ``above`` years of work."""
     tenure = parse_tenure(F.col("work_year")).alias("work_year")
-    fields = with_loan_fields(lines, "user_id", "censor_status", "work_year")
-    return where_above(fields.select(*keep, "user_id", "censor_status", tenure), "work_year", above)
+    parsed = records.select(*keep, "user_id", "censor_status", tenure)
+    return where_above(parsed, "work_year", above)
 
 
-def tenured_status_shares(lines: DataFrame, above: int = TENURE_THRESHOLD_YEARS) -> DataFrame:
+def tenured_status_shares(records: DataFrame, above: int = TENURE_THRESHOLD_YEARS) -> DataFrame:
     """Lines, share and distinct borrowers per status code among `tenured_lines`."""
-    per_user = count_by(tenured_lines(lines, above), "censor_status", "user_id")
+    per_user = count_by(tenured_lines(records, above), "censor_status", "user_id")
     per_status = per_user.groupBy("censor_status").agg(
         F.sum("n").alias("n"), F.count_if(F.col("user_id") != "").alias("n_users")
     )

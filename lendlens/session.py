@@ -15,7 +15,6 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_MAX_PARALLEL_CHAINS = 8
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -73,12 +72,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
     """Run independent chains of Spark jobs side by side, to keep the cluster busy.
 
     The threads inherit the caller's job group, so cancelling the caller cancels them too.
     """
-    with ThreadPoolExecutor(_MAX_PARALLEL_CHAINS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

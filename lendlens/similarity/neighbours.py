@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from lendlens import similarity
+from lendlens.operators.counting import count_by
 from lendlens.operators.materialize import checkpoint, small_table
 from lendlens.operators.ordering import top_per_group
 from lendlens.schema import BIGINT, DOUBLE
@@ -39,7 +40,7 @@ class Sizing:
     usual_cell: int = 100_000
     max_cells: int = 16_384
     points_per_task: int = 2_000_000
-    queries_per_task: int = 100_000
+    queries_per_task: int = 20_000
 
 
 DEFAULT_SIZING = Sizing()
@@ -98,13 +99,17 @@ def _blocks(
     """Cut a cell with too many points or queries into parts, and pair the parts up as blocks.
 
     Any k points give a valid radius, so the first pass needs only one part of a cell's points.
+    A part of the queries is never smaller than the part of the points that is copied for it.
     """
-
-    def parts(rows: DataFrame, per_task: int, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / per_task).alias(name))
-
-    one_row_per_cell = parts(points, sizing.points_per_task, "point_part").join(
-        parts(queries, sizing.queries_per_task, "query_part"), "cell"
+    n_points, n_queries = F.col("n_points"), F.col("n_queries")
+    point_parts = F.ceil(n_points / sizing.points_per_task)
+    queries_per_part = F.greatest(n_points / point_parts, F.lit(sizing.queries_per_task))
+    one_row_per_cell = (
+        count_by(points, "cell")
+        .toDF("cell", "n_points")
+        .join(count_by(queries, "cell").toDF("cell", "n_queries"), "cell")
+        .select("cell", point_parts, F.ceil(n_queries / queries_per_part))
+        .toDF(*_BLOCK)
     )
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:

@@ -4,6 +4,7 @@ Nothing here deletes. Output is written beside its destination and renamed into
 file system must rename a folder atomically, as HDFS and POSIX file systems do.
 """
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,8 +19,8 @@ class Folder:
     """A path, with the few Hadoop file system calls that DataFrame readers and writers lack."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        given = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(given)
 
@@ -29,13 +30,14 @@ class Folder:
         return self._path.toString()
 
     def child(self, name: str) -> "Folder":
-        """The entry of that name inside this folder."""
-        return Folder(self._spark, f"{self.path}/{name}")
+        """The path that a name gives relative to this folder."""
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     def hidden_sibling(self, purpose: str) -> "Folder":
         """An unused path beside this one, named so that readers of the parent skip it."""
-        name = f"_{self._path.getName()}.{purpose}-{uuid.uuid4().hex}"
-        return Folder(self._spark, self._path.getParent().toString()).child(name)
+        return self.child(f"../_{self._path.getName()}.{purpose}-{uuid.uuid4().hex}")
 
     def exists(self) -> bool:
         """Whether anything is at this path."""
@@ -45,7 +47,11 @@ class Folder:
         """The sorted names of the entries; none if the folder doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Joined in the JVM, since a call per entry is slow for a folder with many versions.
+        entries = self._files.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def holds_only_output(self) -> bool:
         """Whether this is a folder with nothing but Spark's part and marker files."""

@@ -20,14 +20,14 @@ class Versions:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._root = Folder(spark, root)
+        self.root = Folder(spark, root)
 
     def _folder(self, number: int) -> Folder:
-        return self._root.child(f"{_PREFIX}{number:010d}")
+        return self.root.child(f"{_PREFIX}{number:010d}")
 
     def numbers(self) -> list[int]:
         """The published versions, oldest first."""
-        names = self._root.names()
+        names = self.root.names()
         return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
 
     def has(self, number: int) -> bool:
@@ -56,7 +56,7 @@ class Versions:
         """Where the newest copy of the named table lies."""
         path = next(self._paths(name), None)
         if path is None:
-            raise FileNotFoundError(f"no version under {self._root.path} holds {name}")
+            raise FileNotFoundError(f"no version under {self.root.path} holds {name}")
         return path
 
     def latest(self, name: str) -> DataFrame:
@@ -66,7 +66,7 @@ class Versions:
     def appended(self, name: str) -> DataFrame:
         """The rows of the named table in all versions together."""
         reader = self.spark.read.schema(self.latest(name).schema)
-        return reader.parquet(f"{self._root.path}/{_PREFIX}*/{name}")
+        return reader.parquet(f"{self.root.path}/{_PREFIX}*/{name}")
 
 
 class UpsertTable:
@@ -101,11 +101,15 @@ class UpsertTable:
                 parts.append(version.child(self._changed).path)
         return parts
 
-    def read(self, only: DataFrame | None = None) -> DataFrame | None:
-        """The current rows, or those whose key is in ``only``. None before the first write."""
+    def exists(self) -> bool:
+        """Whether any version has written to the table."""
+        return bool(self._parts())
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose key is in ``only``."""
         parts = self._parts()
         if not parts:
-            return None
+            raise FileNotFoundError(f"nothing is stored under {self._versions.root.path} yet")
         rows = self._versions.spark.read.parquet(*parts)
         if only is not None:
             rows = rows.join(only.select(*self._keys), list(self._keys), "left_semi")

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lendlens.operators.materialize import small_table
 from lendlens.operators.ordering import rank_by_count
-from lendlens.operators.rows import compute_once
 from lendlens.reports import text_reports
+from lendlens.reports.text_reports import report_records
 from lendlens.sources.csv_files import CSV_WRITE_OPTIONS, read_csv
 from lendlens.sources.versions import UpsertTable, Versions
 from lendlens.streaming.runtime import StreamJob
@@ -20,7 +19,7 @@ def start_industry_ranking(lines: DataFrame, job: StreamJob) -> StreamingQuery:
     def write(counts: DataFrame, folder: str) -> None:
         rank_by_count(counts, "industry").write.parquet(f"{folder}/ranking")
 
-    return job.publish(text_reports.count_industries(lines), "complete", write)
+    return job.publish(text_reports.count_industries(report_records(lines)), "complete", write)
 
 
 def read_industry_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -36,37 +35,29 @@ def _running_counts(spark: SparkSession, root: str, key: str) -> UpsertTable:
 def start_amount_histogram(lines: DataFrame, job: StreamJob) -> StreamingQuery:
     """Upsert the amount buckets that each batch changes."""
     stored = _running_counts(lines.sparkSession, job.root, "lo")
-    return job.publish(text_reports.count_amounts(lines), "update", stored.write)
+    return job.publish(text_reports.count_amounts(report_records(lines)), "update", stored.write)
 
 
 def read_amount_histogram(spark: SparkSession, root: str) -> DataFrame:
     """The stored histogram."""
-    stored = _running_counts(spark, root, "lo").read()
-    return stored or small_table(spark, [], "lo bigint, hi bigint, n bigint")
+    return _running_counts(spark, root, "lo").read()
 
 
 def start_borrower_totals(lines: DataFrame, job: StreamJob) -> StreamingQuery:
     """Upsert the line count and total interest of the borrowers that each batch mentions."""
-    interest = text_reports.interest_per_line(lines)
-    totals = (
-        compute_once(interest, {"total_money": F.col("total_money")})
-        .where((F.col("user_id") != "") & F.col("total_money").isNotNull())
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n"), F.sum("total_money").alias("total_money"))
-    )
+    totals = text_reports.interest_per_borrower(report_records(lines))
     stored = _running_counts(lines.sparkSession, job.root, "user_id")
     return job.publish(totals, "update", stored.write)
 
 
 def read_borrower_totals(spark: SparkSession, root: str) -> DataFrame:
     """The stored totals, one row per borrower."""
-    stored = _running_counts(spark, root, "user_id").read()
-    return stored or small_table(spark, [], "user_id string, n bigint, total_money double")
+    return _running_counts(spark, root, "user_id").read()
 
 
 def start_tenured_borrowers(lines: DataFrame, job: StreamJob) -> StreamingQuery:
     """Append the lines with more than five years of work to the CSV folder ``tenured``."""
-    tenured = text_reports.tenured_lines(lines, keep=("line_id",))
+    tenured = text_reports.tenured_lines(report_records(lines, "line_id"), keep=("line_id",))
     writer = tenured.writeStream.format("csv")
     return job.start(writer.options(**CSV_WRITE_OPTIONS, path=f"{job.root}/tenured"))
 

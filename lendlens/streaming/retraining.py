@@ -21,15 +21,15 @@ from lendlens.streaming.runtime import StreamJob
 
 _TRAINING_COLUMNS = ("loan_id", LABEL, *INPUT_COLUMNS)
 _DECISION_SCHEMA = (
-    "version bigint, n_new_outcomes bigint, n_train bigint, serving_auc double, "
-    "candidate_auc double, promoted boolean"
+    "version bigint, n_new_outcomes bigint, retrained boolean, n_train bigint, "
+    "serving_auc double, candidate_auc double, promoted boolean"
 )
 
 
 class _Trial(NamedTuple):
-    """How a candidate fared. The defaults say that none was trained."""
+    """The size of the latest training set, and how the candidate fared if there was one."""
 
-    n_train: int | None = None
+    n_train: int
     serving_auc: float | None = None
     candidate_auc: float | None = None
     promoted: bool = False
@@ -38,20 +38,23 @@ class _Trial(NamedTuple):
 class ModelRefresh:
     """Retrains on the merged book, and lets the new model serve only if it tests better.
 
+    Training reads the whole book, so it waits until the outcomes that have arrived since the last
+    one amount to ``min_new_share`` of its rows.
+
     Both models are tested on the same held-out loans. The split goes by loan id, so no model has
     ever trained on them. Version 0 is the opening book's model, and version n + 1 follows batch n.
     A version holds the decision and, if it was a promotion, the model.
     """
 
-    def __init__(self, spark: SparkSession, book_path: str, root: str, min_new_outcomes: int):
-        self._spark, self._root, self._min_new_outcomes = spark, root, min_new_outcomes
+    def __init__(self, spark: SparkSession, book_path: str, root: str, min_new_share: float):
+        self._spark, self._root, self._min_new_share = spark, root, min_new_share
         self._book = StoredBook(spark, book_path, f"{root}/book", _TRAINING_COLUMNS)
         self._versions = Versions(spark, root)
 
     def open(self) -> None:
         """Train the first model, unless an earlier run has done so."""
         if not self._versions.has(0):
-            self._decide(0, n_new_outcomes=0, retrain=True)
+            self._decide(0, n_new_outcomes=0, last_n_train=0)
 
     def take_in(self, delivery: DataFrame, batch_number: int) -> None:
         """Merge a batch into the book, and retrain if enough outcomes have come since last time."""
@@ -60,14 +63,15 @@ class ModelRefresh:
         self._book.merge(delivery)
         n_new_outcomes = delivery.where(is_labelled()).select("loan_id").distinct().count()
         previous = self._versions.latest("decision").first()
-        if previous.n_train is None:
+        if not previous.retrained:
             n_new_outcomes += previous.n_new_outcomes
-        self._decide(batch_number + 1, n_new_outcomes, n_new_outcomes >= self._min_new_outcomes)
+        self._decide(batch_number + 1, n_new_outcomes, previous.n_train)
 
-    def _decide(self, version: int, n_new_outcomes: int, retrain: bool) -> None:
+    def _decide(self, version: int, n_new_outcomes: int, last_n_train: int) -> None:
+        retrain = n_new_outcomes >= self._min_new_share * last_n_train
         with self._versions.adding(version) as folder:
-            trial = self._try_new_model(f"{folder}/model") if retrain else _Trial()
-            decision = [(version, n_new_outcomes, *trial)]
+            trial = self._try_new_model(f"{folder}/model") if retrain else _Trial(last_n_train)
+            decision = [(version, n_new_outcomes, retrain, *trial)]
             small_table(self._spark, decision, _DECISION_SCHEMA).write.parquet(f"{folder}/decision")
 
     def _try_new_model(self, path: str) -> _Trial:
@@ -90,10 +94,10 @@ class ModelRefresh:
 
 
 def start_model_refresh(
-    changes: DataFrame, job: StreamJob, book_path: str, min_new_outcomes: int = 1
+    changes: DataFrame, job: StreamJob, book_path: str, min_new_share: float = 0.01
 ) -> StreamingQuery:
     """Keep retraining the default model from the change feed; see `ModelRefresh`."""
-    refresh = ModelRefresh(changes.sparkSession, book_path, job.root, min_new_outcomes)
+    refresh = ModelRefresh(changes.sparkSession, book_path, job.root, min_new_share)
     refresh.open()
     return job.start(changes.writeStream.foreachBatch(refresh.take_in))
 

@@ -10,6 +10,12 @@ from pyspark.sql import SparkSession
 from lendlens.session import CHECKPOINT_SETTING, build_session
 from tests import samples
 
+# These take away the shortcuts for small data: merged partitions and automatic broadcasts.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -31,15 +37,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Take away the shortcuts for small data: no merged partitions, no automatic broadcasts."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
+    for name, value in LARGE_DATA_SETTINGS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in LARGE_DATA_SETTINGS:
         spark.conf.unset(name)
 
 

@@ -72,7 +72,7 @@ def test_wrong_arguments_exit_with_two():
 def test_a_stopped_batch_keeps_finished_reports_and_completes_the_rest(tmp_path, text_file):
     root = tmp_path / "reports"
 
-    def stop_halfway(lines, output, replace):
+    def stop_halfway(records, output, replace):
         write_text(root / "employer_share" / "part-00000.csv", ["half,0.1"])
         raise OSError("stopped")
 

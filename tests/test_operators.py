@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendlens.functions.buckets import Bands
 from lendlens.operators import counting, ordering, rows
 from lendlens.operators.lookup import filter_by_id, lookup
-from lendlens.operators.materialize import cached, collect_if_small, small_table, stored_by
+from lendlens.operators.materialize import cached, collect_if_small, scratch_table, small_table
 from tests.comparing import assert_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -131,6 +131,6 @@ def test_a_cache_is_released_by_whoever_made_it(spark):
     assert table.storageLevel == StorageLevel.NONE
 
 
-def test_storing_by_a_column_keeps_rows_and_column_order(spark):
+def test_a_partitioned_scratch_table_keeps_rows_and_column_order(spark):
     records = [("A", 1), ("B", 2), ("B", 2)]
-    assert_rows(stored_by(small_table(spark, records, "key string, v int"), "key"), records)
+    assert_rows(scratch_table(small_table(spark, records, "key string, v int"), ["key"]), records)

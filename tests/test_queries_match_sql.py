@@ -24,7 +24,9 @@ from lendlens.plans import (
     streams,
     streams_sql,
 )
+from lendlens.session import in_parallel
 from tests.comparing import assert_matches_sql
+from tests.conftest import LARGE_DATA_SETTINGS
 
 SQL_OF = {
     reports.industry_ranking: reports_sql.INDUSTRY_RANKING,
@@ -122,20 +124,19 @@ SQL_OF = {
     steps.training_weights: steps_sql.TRAINING_WEIGHTS,
 }
 
-every_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def sessions(spark, small_tables, odd_tables, empty_tables):
+    """Each set of tables with a session of its own. The odd ones are planned as if large."""
+    as_if_large = spark.newSession()
+    for name, value in LARGE_DATA_SETTINGS.items():
+        as_if_large.conf.set(name, value)
+    return {small_tables: spark, odd_tables: as_if_large, empty_tables: spark.newSession()}
 
-@every_query
-def test_on_ordinary_tables(spark, small_tables, query):
-    assert_matches_sql(query(spark, small_tables), SQL_OF[query], small_tables)
 
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+def test_on_ordinary_odd_and_empty_tables(spark, sessions, query):
+    def compare(tables):
+        assert_matches_sql(query(sessions[tables], tables), SQL_OF[query], tables)
 
-@every_query
-@pytest.mark.usefixtures("as_if_large")
-def test_on_odd_tables(spark, odd_tables, query):
-    assert_matches_sql(query(spark, odd_tables), SQL_OF[query], odd_tables)
-
-
-@every_query
-def test_on_empty_tables(spark, empty_tables, query):
-    assert_matches_sql(query(spark, empty_tables), SQL_OF[query], empty_tables)
+    in_parallel(spark, compare, sessions)

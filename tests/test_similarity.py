@@ -14,7 +14,7 @@ from lendlens.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_rows
 
 MANY_CELLS = Sizing(smallest_cell=70, usual_cell=70)
-CROWDED_CELLS = Sizing(max_cells=2, points_per_task=500, queries_per_task=40)
+CROWDED_CELLS = Sizing(max_cells=2, points_per_task=40, queries_per_task=1)
 
 SHAPES = {
     "scattered": lambda rng: [rng.gauss(0, scale) for scale in (1, 10, 0.1)],

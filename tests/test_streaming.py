@@ -121,15 +121,16 @@ def test_a_retrained_model_serves_only_if_it_tests_better(spark, tmp_path):
     for number, delivery in enumerate(deliveries):
         write_parquet(inbox / f"{number}.parquet", delivery, CHANGE_SCHEMA)
         changes = stream_parquet(spark, str(inbox), CHANGE_SCHEMA)
-        retraining.start_model_refresh(changes, job, book, min_new_outcomes=50).awaitTermination()
+        retraining.start_model_refresh(changes, job, book, min_new_share=0.5).awaitTermination()
 
     decisions = retraining.read_decisions(spark, job.root)
     opening, too_few, better, no_better = sorted(decisions.collect())
     assert opening.promoted and opening.serving_auc is None
-    assert not too_few.promoted and too_few.n_train is None
+    assert not too_few.retrained and not too_few.promoted
     assert better.promoted and better.n_new_outcomes == 200
     assert better.candidate_auc > 0.9 > better.serving_auc
-    assert not no_better.promoted and no_better.candidate_auc == no_better.serving_auc
+    assert no_better.retrained and not no_better.promoted
+    assert no_better.candidate_auc == no_better.serving_auc
     applicants = frame(spark, [loan(1, f0=0.0), loan(2, f0=9.0)], NEW_LOAN_SCHEMA)
     scored = retraining.serving_model(spark, job.root).score(applicants)
     assert_rows(scored.select("loan_id", "prediction"), [(1, 0), (2, 1)])
