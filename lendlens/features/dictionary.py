@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlens.functions.text import category
 from lendlens.operators.counting import count_by
-from lendlens.operators.lookup import lookup
+from lendlens.operators.lookup import find_hot_keys, lookup
 from lendlens.operators.materialize import checkpoint, collect_if_small, small_table
 from lendlens.operators.ordering import with_position
 from lendlens.operators.rows import stack
@@ -65,20 +65,21 @@ class CategoryDictionary:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_index`` for every column. An unseen text gets the column's size."""
         if self._inline is None:
-            for name in self.sizes:
-                rows = self._join_index(rows, name)
-            return rows
+            return self._join_indexes(rows)
         indexes = {}
         for name, texts in self._inline.items():
             position = F.array_position(F.lit(texts).cast("array<string>"), category(F.col(name)))
             indexes[f"{name}_index"] = F.pmod(position - 1, len(texts) + 1).cast("int")
         return rows.withColumns(indexes)
 
-    def _join_index(self, rows: DataFrame, name: str) -> DataFrame:
-        index = f"{name}_index"
-        entries = self._entries.where(F.col("column_name") == name).select(
-            F.col("category").alias("_category"), F.col("category_index").alias(index)
-        )
-        keyed = rows.withColumn("_category", category(F.col(name)))
-        joined = lookup(keyed, entries, ["_category"])
-        return joined.drop("_category").fillna({index: self.sizes[name]})
+    def _join_indexes(self, rows: DataFrame) -> DataFrame:
+        encoded = rows
+        for name, size in self.sizes.items():
+            index, key = f"{name}_index", {"_category": category(F.col(name))}
+            entries = self._entries.where(F.col("column_name") == name).select(
+                F.col("category").alias("_category"), F.col("category_index").alias(index)
+            )
+            hot_keys = find_hot_keys(rows.withColumns(key), list(key))
+            joined = lookup(encoded.withColumns(key), entries, list(key), hot_keys=hot_keys)
+            encoded = joined.drop(*key).fillna({index: size})
+        return encoded

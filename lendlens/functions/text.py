@@ -30,12 +30,17 @@ def is_header(line: Column) -> Column:
     return line.startswith(f"{LOAN_COLUMNS[0]},")
 
 
+def split_fields(line: Column, separator: str, last_needed: int | None = None) -> Column:
+    """Split at every separator. What follows position ``last_needed`` is left in one piece."""
+    return F.split(line, separator, -1 if last_needed is None else last_needed + 2)
+
+
 def has_sound_quoting(line: Column) -> Column:
     """Whether a line follows the quoting rules of RFC 4180."""
     return ~line.contains('"') | matches(line, rf"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: Column, last_needed: int | None = None) -> Column:
     """The unquoted fields of a line whose quoting is sound.
 
     A line holds no line break, so one can stand in for the separating commas while the quotes
@@ -43,4 +48,5 @@ def csv_fields(line: Column) -> Column:
     """
     one_per_line = F.regexp_replace(F.concat(F.lit(","), line), f",{_CSV_FIELD}", "\n$1$2")
     unquoted = F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
+    fields = F.when(line.contains('"'), split_fields(unquoted, "\n", last_needed))
+    return fields.otherwise(split_fields(line, ",", last_needed))

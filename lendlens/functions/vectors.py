@@ -30,7 +30,8 @@ def distances_to(axes: Sequence[str], targets: Sequence[Sequence[float]]) -> Col
 
     def distance(target: Sequence[float]) -> str:
         pairs = zip(axes, target, strict=True)
-        return f"sqrt({' + '.join(f'pow(`{axis}` - {float(x)!r}D, 2)' for axis, x in pairs)})"
+        squares = " + ".join(f"pow(`{axis}` - double('{value}'), 2)" for axis, value in pairs)
+        return f"sqrt({squares})"
 
     distances = F.expr(f"array({', '.join(map(distance, targets))})").cast("array<double>")
     return distances if len(axes) * len(targets) <= _MAX_FUSED_TERMS else unfused(distances)

@@ -6,10 +6,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.reports import batch, sql_view, text_reports
-from lendlens.reports.profile import grade_and_amount_mix
+from lendlens.reports.profile import profile_csv
 from lendlens.session import scratch_path
 from lendlens.sources.csv_files import read_csv
-from lendlens.sources.headered import parse_loans
 from lendlens.sources.tables import read_table
 
 LOANS_PER_EMPLOYER_TYPE = """
@@ -65,7 +64,7 @@ def report_batch(spark: SparkSession, tables: str) -> DataFrame:
 
 def portfolio_profile(spark: SparkSession, tables: str) -> DataFrame:
     """The grade mix and the amount profile of the loans in the CSV files."""
-    return grade_and_amount_mix(parse_loans(read_table(spark, tables, "loan_csv_lines")))
+    return profile_csv(read_table(spark, tables, "loan_csv_lines"))
 
 
 def employer_counts_sql(spark: SparkSession, tables: str) -> DataFrame:

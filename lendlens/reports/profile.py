@@ -9,8 +9,9 @@ from lendlens.operators.counting import count_by, over_domain
 from lendlens.operators.materialize import small_table
 from lendlens.operators.rows import stack
 from lendlens.schema import GRADES
-from lendlens.sources.headered import read_loan_csv
+from lendlens.sources.headered import parse_loans
 from lendlens.sources.tables import write_table
+from lendlens.sources.text_files import read_lines
 
 
 def grade_and_amount_mix(loans: DataFrame, bands: Bands = AMOUNT_BANDS) -> DataFrame:
@@ -27,6 +28,11 @@ def grade_and_amount_mix(loans: DataFrame, bands: Bands = AMOUNT_BANDS) -> DataF
     return over_domain(counts, domain).withColumn("pct", pct)
 
 
+def profile_csv(lines: DataFrame) -> DataFrame:
+    """The `grade_and_amount_mix` of the lines of CSV files, parsing only the two columns."""
+    return grade_and_amount_mix(parse_loans(lines, ["total_loan", "class"]))
+
+
 def write_profile(spark: SparkSession, csv_path: str, output: str) -> None:
     """Profile CSV files with a header and store the result, replacing an earlier one."""
-    write_table(grade_and_amount_mix(read_loan_csv(spark, csv_path)), output, replace=True)
+    write_table(profile_csv(read_lines(spark, csv_path)), output, replace=True)

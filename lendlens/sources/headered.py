@@ -5,11 +5,10 @@ the lines with expressions lets a damaged line be set aside whole and unchanged.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from lendlens.functions.numbers import parse_as
 from lendlens.functions.text import csv_fields, has_sound_quoting, is_header
@@ -17,31 +16,30 @@ from lendlens.functions.wide import unfused
 from lendlens.operators.rows import compute_once
 from lendlens.schema import LOAN_COLUMNS, LOAN_TYPES, STRING
 from lendlens.sources.folders import publishing
+from lendlens.sources.positional import loan_field
 from lendlens.sources.text_files import read_first_lines, read_lines
 
 logger = logging.getLogger(__name__)
 
 
-def csv_records(lines: DataFrame) -> DataFrame:
+def csv_records(lines: DataFrame, last_needed: int | None = None) -> DataFrame:
     """The unquoted ``fields`` of every line that isn't empty, a header or wrongly quoted."""
     line = F.col("line")
     records = lines.where((line != "") & ~is_header(line) & has_sound_quoting(line))
-    return compute_once(records, {"fields": csv_fields(line)}).select("fields")
+    return compute_once(records, {"fields": csv_fields(line, last_needed)}).select("fields")
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
-    if data_type == STRING:
-        return F.nullif(text, F.lit(""))
-    return parse_as(text, data_type, allow_nan=True)
+def _typed(name: str) -> Column:
+    if LOAN_TYPES[name] == STRING:
+        return F.nullif(loan_field(name), F.lit(""))
+    return parse_as(loan_field(name), LOAN_TYPES[name], allow_nan=True)
 
 
-def parse_loans(lines: DataFrame, types: Mapping[str, DataType] = LOAN_TYPES) -> DataFrame:
+def parse_loans(lines: DataFrame, columns: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
     """A typed row per record. Absent, empty and unreadable fields are null; extras are ignored."""
-    *leading, last = (
-        _typed(F.get("fields", position), data_type)
-        for position, data_type in enumerate(types.values())
-    )
-    return csv_records(lines).select(*leading, unfused(last)).toDF(*types)
+    records = csv_records(lines, last_needed=max(map(LOAN_COLUMNS.index, columns)))
+    *leading, last = map(_typed, columns)
+    return records.select(*leading, unfused(last)).toDF(*columns)
 
 
 def wrongly_quoted(lines: DataFrame) -> DataFrame:

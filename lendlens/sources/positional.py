@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from lendlens.functions.numbers import parse_as, parse_integer
+from lendlens.functions.text import split_fields
 from lendlens.operators.rows import compute_once
 from lendlens.schema import LOAN_COLUMNS, LOAN_TYPES
 from lendlens.sources.folders import publishing
@@ -32,9 +33,8 @@ REPORT_LAYOUT: Layout = {
 
 
 def split_lines(lines: DataFrame, last_needed: int | None = None) -> DataFrame:
-    """Add the array ``fields``. What follows position ``last_needed`` is left in one piece."""
-    pieces = -1 if last_needed is None else last_needed + 2
-    return compute_once(lines, {"fields": F.split("line", ",", pieces)})
+    """Add the array ``fields``, split all the way or as far as position ``last_needed``."""
+    return compute_once(lines, {"fields": split_fields(F.col("line"), ",", last_needed)})
 
 
 def loan_field(name: str) -> Column:

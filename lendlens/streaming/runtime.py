@@ -14,13 +14,17 @@ from lendlens.schema import TABLE_SCHEMAS
 from lendlens.sources.tables import table_path
 from lendlens.sources.versions import Versions
 
+# A backlog is taken in batches of this size, so that a stop loses little work.
+_MAX_BYTES_PER_BATCH = 512 * 1024**3
+
 # State is split as finely as its full size needs. A small batch shouldn't write that many files.
 _MIN_ROWS_PER_FILE = 25_000
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", _MAX_BYTES_PER_BATCH)
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

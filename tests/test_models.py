@@ -99,6 +99,14 @@ def test_a_saved_model_scores_like_the_fresh_one(spark, small_tables, odd_tables
     assert DefaultModel.load(spark, f"{tmp_path}/model").score_name == "probability"
 
 
+def test_new_loans_get_nearly_the_scores_of_a_converged_model(spark, medium_tables):
+    training = TrainingSet(read_table(spark, medium_tables, "loans"))
+    converged = training.fit(classifier("logistic", maxIter=500, tol=1e-9))
+    expected = converged.score(read_table(spark, medium_tables, "new_loans"))
+    found = models.score_new_loans(spark, medium_tables).select("loan_id", "probability")
+    assert_rows(found, expected.select("loan_id", "score").collect(), tolerance=0.05)
+
+
 def test_each_grade_is_scored_by_its_own_model(spark):
     # High f0 means default in grade A and the opposite in grade B. Grade C has no defaults.
     outcomes = {"A": (0, 1), "B": (1, 0), "C": (0, 0), "a": (0, 1)}
