@@ -2,19 +2,12 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.book.export import export_book
 from lendlens.book.stored import StoredBook
 from lendlens.book.totals import IndustryCounts
-from lendlens.cli.common import (
-    LOAN_TABLE,
-    NEW_FOLDER,
-    Commands,
-    add_command,
-    add_optional_output,
-    store_or_show,
-)
+from lendlens.cli.common import LOAN_TABLE, NEW_FOLDER, Commands, add_command, add_question
 from lendlens.sources.tables import write_table
 
 
@@ -26,10 +19,10 @@ def _merge_changes(spark: SparkSession, args: Namespace) -> None:
         write_table(book.read(), args.snapshot)
 
 
-def _refresh_counts(spark: SparkSession, args: Namespace) -> None:
+def _refresh_counts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Update the stored industry counts from a delivery and show what moved."""
     counts = IndustryCounts(spark, args.book, args.root)
-    store_or_show(counts.refresh(spark.read.parquet(args.delivery)), args.output)
+    return counts.refresh(spark.read.parquet(args.delivery))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -46,5 +39,5 @@ def register(commands: Commands) -> None:
     }
     merge = add_command(commands, "merge-changes", _merge_changes, **paths)
     merge.add_argument("--snapshot", help="also store the merged book here as one Parquet table")
-    add_optional_output(add_command(commands, "refresh-counts", _refresh_counts, **paths))
+    add_question(commands, "refresh-counts", _refresh_counts, **paths)
     add_command(commands, "export", _export, input=LOAN_TABLE, output=NEW_FOLDER)

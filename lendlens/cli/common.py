@@ -5,10 +5,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlens.sources.folders import check_output
 from lendlens.sources.tables import write_table
 
 Commands = argparse._SubParsersAction
 Handler = Callable[[SparkSession, argparse.Namespace], None]
+Question = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 LOAN_TABLE = "Parquet table of loans"
 NEW_FOLDER = "folder to write"
@@ -28,14 +30,18 @@ def add_command(
     return parser
 
 
-def add_optional_output(parser: argparse.ArgumentParser) -> None:
-    """Let a command store its result instead of showing it."""
-    parser.add_argument("--output", help="store the whole result here as Parquet")
+def add_question(
+    commands: Commands, name: str, answer: Question, **paths: str
+) -> argparse.ArgumentParser:
+    """Add a command whose result is stored under ``--output``, or else shown."""
 
+    def run(spark: SparkSession, args: argparse.Namespace) -> None:
+        if args.output:
+            check_output(spark, args.output)
+            write_table(answer(spark, args), args.output)
+        else:
+            answer(spark, args).show(_SHOWN_ROWS, truncate=40)
 
-def store_or_show(result: DataFrame, output: str | None) -> None:
-    """Store a result if a path is given, or else print its first rows."""
-    if output:
-        write_table(result, output)
-    else:
-        result.show(_SHOWN_ROWS, truncate=40)
+    parser = add_command(commands, name, run, answer.__doc__, **paths)
+    parser.add_argument("--output", help="store the whole result here as Parquet")
+    return parser

@@ -2,15 +2,9 @@
 
 from argparse import ArgumentTypeError, Namespace
 
-from pyspark.sql import SparkSession
-
-from lendlens.cli.common import (
-    NEW_FOLDER,
-    Commands,
-    add_command,
-    add_optional_output,
-    store_or_show,
-)
+from pyspark.sql import DataFrame, SparkSession
+
+from lendlens.cli.common import NEW_FOLDER, Commands, add_command, add_question
 from lendlens.quality.lines import defects_per_file
 from lendlens.reports.batch import REPORT_WRITERS, run_reports
 from lendlens.reports.profile import write_profile
@@ -40,9 +34,9 @@ def _portfolio_profile(spark: SparkSession, args: Namespace) -> None:
     write_profile(spark, args.input, args.output)
 
 
-def _check_lines(spark: SparkSession, args: Namespace) -> None:
+def _check_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count each file's lines that would break or mislead the reports."""
-    store_or_show(defects_per_file(read_numbered_lines(spark, args.input)), args.output)
+    return defects_per_file(read_numbered_lines(spark, args.input))
 
 
 def _load_lines(spark: SparkSession, args: Namespace) -> None:
@@ -57,9 +51,9 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
         raise ValueError("header names differ from the declared schema")
 
 
-def _infer_schema(spark: SparkSession, args: Namespace) -> None:
+def _infer_schema(spark: SparkSession, args: Namespace) -> DataFrame:
     """Infer each CSV column's type from all records."""
-    store_or_show(infer_types(read_lines(spark, args.input)).orderBy("position"), args.output)
+    return infer_types(read_lines(spark, args.input)).orderBy("position")
 
 
 def _field(text: str) -> tuple[int, positional.Field]:
@@ -78,8 +72,8 @@ def register(commands: Commands) -> None:
         report.set_defaults(write=write)
     add_command(commands, "report-batch", _report_batch, **from_text)
     add_command(commands, "portfolio-profile", _portfolio_profile, **from_csv)
-    add_optional_output(add_command(commands, "check-lines", _check_lines, input=_TEXT_FILES))
-    add_optional_output(add_command(commands, "infer-schema", _infer_schema, input=_CSV_FILES))
+    add_question(commands, "check-lines", _check_lines, input=_TEXT_FILES)
+    add_question(commands, "infer-schema", _infer_schema, input=_CSV_FILES)
 
     lines = add_command(commands, "load-lines", _load_lines, **from_text)
     lines.add_argument(

@@ -3,16 +3,9 @@
 from argparse import ArgumentParser, Namespace
 from dataclasses import astuple
 
-from pyspark.sql import SparkSession
-
-from lendlens.cli.common import (
-    LOAN_TABLE,
-    NEW_FOLDER,
-    Commands,
-    add_command,
-    add_optional_output,
-    store_or_show,
-)
+from pyspark.sql import DataFrame, SparkSession
+
+from lendlens.cli.common import LOAN_TABLE, NEW_FOLDER, Commands, add_command, add_question
 from lendlens.features.encoding import write_prepared
 from lendlens.features.split import DEFAULT_SPLIT, DEFAULT_WEIGHTS, ClassWeights, Split
 from lendlens.models.classifiers import KINDS
@@ -26,10 +19,10 @@ def _prepare_loans(spark: SparkSession, args: Namespace) -> None:
     write_prepared(spark.read.parquet(args.input), args.output)
 
 
-def _compare_models(spark: SparkSession, args: Namespace) -> None:
+def _compare_models(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the four classifiers on CSV files and compare them on held-out loans."""
     split, weights = Split(args.seed, args.train_percent), ClassWeights(*args.weights)
-    store_or_show(compare_on_csv(read_lines(spark, args.input), weights, split), args.output)
+    return compare_on_csv(read_lines(spark, args.input), weights, split)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -58,11 +51,10 @@ def register(commands: Commands) -> None:
     """Add this group's commands."""
     add_command(commands, "prepare-loans", _prepare_loans, input=LOAN_TABLE, output=NEW_FOLDER)
 
-    compare = add_command(commands, "compare-models", _compare_models, input="CSV with a header")
+    compare = add_question(commands, "compare-models", _compare_models, input="CSV with a header")
     compare.add_argument("--seed", type=int, default=DEFAULT_SPLIT.seed, help="seed of the split")
     compare.add_argument("--train-percent", type=int, default=DEFAULT_SPLIT.train_percent)
     _add_weights(compare)
-    add_optional_output(compare)
 
     train = add_command(commands, "train", _train, input=LOAN_TABLE, model=NEW_FOLDER)
     train.add_argument("--kind", choices=KINDS, default="logistic")

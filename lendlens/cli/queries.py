@@ -2,23 +2,16 @@
 
 from argparse import Namespace, RawDescriptionHelpFormatter
 
-from pyspark.sql import SparkSession
-
-from lendlens.cli.common import (
-    LOAN_TABLE,
-    NEW_FOLDER,
-    Commands,
-    add_command,
-    add_optional_output,
-    store_or_show,
-)
+from pyspark.sql import DataFrame, SparkSession
+
+from lendlens.cli.common import LOAN_TABLE, NEW_FOLDER, Commands, add_command, add_question
 from lendlens.plans.catalog import QUERIES
 from lendlens.reports.sql_view import DEFAULT_VIEW, save_answer
 
 
-def _query(spark: SparkSession, args: Namespace) -> None:
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query over a folder of tables."""
-    store_or_show(QUERIES[args.name](spark, args.tables), args.output)
+    return QUERIES[args.name](spark, args.tables)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -28,10 +21,9 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def register(commands: Commands) -> None:
     """Add this group's commands."""
-    query = add_command(commands, "query", _query)
+    query = add_question(commands, "query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("tables", help="folder with one <table>.parquet per table")
-    add_optional_output(query)
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:30}{function.__doc__}" for name, function in QUERIES.items())
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lendlens.book.totals import read_grade_mix
-from lendlens.cli.common import Commands, add_command, add_optional_output, store_or_show
+from lendlens.cli.common import Commands, add_command, add_question
 from lendlens.schema import CHANGE_SCHEMA, LINE_SCHEMA, NEW_LOAN_SCHEMA, SCORE_SCHEMA
 from lendlens.streaming import feed_reports as feed
 from lendlens.streaming import line_reports as lines
@@ -60,9 +60,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     stream.start(source, StreamJob(args.root, args.interval), *book).awaitTermination()
 
 
-def _stream_result(spark: SparkSession, args: Namespace) -> None:
+def _stream_result(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read what a streaming job has published so far."""
-    store_or_show(_STREAMS[args.job].read(spark, args.root), args.output)
+    return _STREAMS[args.job].read(spark, args.root)
 
 
 def register(commands: Commands) -> None:
@@ -75,7 +75,6 @@ def register(commands: Commands) -> None:
     run.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
     run.add_argument("--files-per-batch", type=int)
 
-    result = add_command(commands, "stream-result", _stream_result)
+    result = add_question(commands, "stream-result", _stream_result)
     result.add_argument("job", choices=_STREAMS)
     result.add_argument("root", help="the job's folder")
-    add_optional_output(result)

@@ -13,6 +13,7 @@ from lendlens.functions.vectors import one_hot
 from lendlens.functions.wide import unfused
 from lendlens.operators.rows import fill_missing
 from lendlens.schema import CATEGORY_COLUMNS, INPUT_COLUMNS, MISSING_NUMBER, ONE_HOT_COLUMNS
+from lendlens.sources.folders import check_output
 from lendlens.sources.tables import write_table
 
 
@@ -44,6 +45,7 @@ def prepare(loans: DataFrame) -> DataFrame:
 
 def write_prepared(loans: DataFrame, output: str) -> None:
     """Store the prepared loans, so that later jobs start from the same types and values."""
+    check_output(loans.sparkSession, output)
     write_table(prepare(loans), output)
 
 

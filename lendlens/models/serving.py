@@ -7,6 +7,7 @@ from lendlens.features.split import DEFAULT_WEIGHTS, ClassWeights
 from lendlens.models.classifiers import classifier
 from lendlens.models.scoring import DefaultModel
 from lendlens.models.training import TrainingSet
+from lendlens.sources.folders import check_output
 from lendlens.sources.tables import write_table
 
 
@@ -14,6 +15,7 @@ def train_and_save(
     loans: DataFrame, path: str, kind: str = "logistic", weights: ClassWeights = DEFAULT_WEIGHTS
 ) -> None:
     """Train on all loans with a known outcome, and save the encodings, scaling and classifier."""
+    check_output(loans.sparkSession, path)
     TrainingSet(loans).fit(classifier(kind), weights).save(loans.sparkSession, path)
 
 

@@ -11,7 +11,8 @@ from lendlens.functions.dates import parse_date
 from lendlens.functions.lending import total_interest
 from lendlens.functions.numbers import finite, is_finite
 from lendlens.functions.text import fold_case
-from lendlens.operators.lookup import find_hot_keys, lookup
+from lendlens.operators.lookup import lookup
+from lendlens.operators.materialize import checkpoint
 from lendlens.operators.ordering import top_per_group
 from lendlens.operators.rows import compute_once
 
@@ -58,10 +59,13 @@ def loan_history(loans: DataFrame, recent_days: int = 360) -> DataFrame:
     """
     borrower_day = ["user_id", "issue_day"]
     dated = compute_once(loans, {"issue_day": parse_date(F.col("issue_date"))})
-    dated = dated.dropna(subset=borrower_day)
-    single_loans = dated.groupBy("user_id", "loan_id").agg(
-        F.min("issue_day").alias("issue_day"),
-        F.zeroifnull(F.max(finite(F.col("total_loan")))).alias("amount"),
+    single_loans = checkpoint(
+        dated.dropna(subset=borrower_day)
+        .groupBy("user_id", "loan_id")
+        .agg(
+            F.min("issue_day").alias("issue_day"),
+            F.zeroifnull(F.max(finite(F.col("total_loan")))).alias("amount"),
+        )
     )
     days = single_loans.groupBy(borrower_day).agg(
         F.count("*").alias("n"), F.sum("amount").alias("principal")
@@ -76,5 +80,4 @@ def loan_history(loans: DataFrame, recent_days: int = 360) -> DataFrame:
         F.zeroifnull(F.sum("n").over(recent)).alias("recent_loans"),
         (F.col("day_number") - F.lag("day_number").over(timeline)).alias("days_since_previous"),
     )
-    hot_days = find_hot_keys(dated, borrower_day)
-    return lookup(single_loans.drop("amount"), history, borrower_day, hot_keys=hot_days)
+    return lookup(single_loans.drop("amount"), history, borrower_day)

@@ -9,6 +9,7 @@ from lendlens.functions.lending import grade
 from lendlens.functions.numbers import is_finite
 from lendlens.functions.text import fold_case
 from lendlens.operators.counting import count_by, grand_total
+from lendlens.operators.materialize import checkpoint
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -54,7 +55,7 @@ def heavy_accounts(loans: DataFrame, min_share: float = 0.0035) -> DataFrame:
     users = loans.select("user_id").dropna()
     candidates = users.freqItems(["user_id"], support=min_share / 2).first()[0]
     candidate = F.when(F.col("user_id").isin(candidates), F.col("user_id")).alias("user_id")
-    counts = count_by(users, candidate)
+    counts = checkpoint(count_by(users, candidate))
     return (
         counts.withColumnRenamed("n", "n_estimate")
         .withColumn("n_total", grand_total(counts))

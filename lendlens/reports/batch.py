@@ -13,7 +13,7 @@ from lendlens.operators.materialize import scratch_table
 from lendlens.operators.rows import union_all
 from lendlens.reports import text_reports
 from lendlens.sources.csv_files import write_csv
-from lendlens.sources.folders import Folder
+from lendlens.sources.folders import Folder, check_output
 from lendlens.sources.text_files import read_lines, write_histogram, write_ranking
 
 logger = logging.getLogger(__name__)
@@ -23,6 +23,7 @@ _LISTING = ("report", "n_lines", "n_rows")
 
 def write_industry_ranking(records: DataFrame, output: str, replace: bool = False) -> None:
     """Write industry<TAB>count lines, largest industry first."""
+    check_output(records.sparkSession, output, replace)
     write_ranking(text_reports.rank_industries(records), "industry", output, replace)
 
 

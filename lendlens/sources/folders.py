@@ -74,19 +74,27 @@ class Folder:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
 
-@contextmanager
-def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
-    """Yield a staging path to write to, and rename it to ``path`` once the block succeeds.
+def check_output(spark: SparkSession, path: str, replace: bool = False) -> None:
+    """Refuse an existing path, unless ``replace`` is set and it holds only Spark output files.
 
-    Readers never see half an output. Every run stages under a name of its own, so what a stopped
-    run leaves behind blocks nothing. An existing ``path`` is refused unless ``replace`` is set and
-    it holds only Spark output files; the earlier output is then kept in a hidden sibling folder.
+    A job that works for long before it writes should call this first.
     """
     target = Folder(spark, path)
     if target.exists() and not replace:
         raise FileExistsError(f"output {path} already exists")
     if target.exists() and not target.holds_only_output():
         raise FileExistsError(f"{path} is not an earlier output, so it is not replaced")
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
+    """Yield a staging path to write to, and rename it to ``path`` once the block succeeds.
+
+    Readers never see half an output. Every run stages under a name of its own, so what a stopped
+    run leaves behind blocks nothing. An output that is replaced is kept in a hidden sibling folder.
+    """
+    check_output(spark, path, replace)
+    target = Folder(spark, path)
     staging = target.hidden_sibling("staging")
     yield staging.path
     staging.mark_finished()

@@ -64,6 +64,11 @@ def test_missing_input_is_reported_by_the_exit_status(tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_an_existing_output_is_refused_before_any_work(tmp_path, caplog):
+    assert run("compare-models", tmp_path / "absent", "--output", tmp_path) == 1
+    assert "already exists" in caplog.text
+
+
 def test_wrong_arguments_exit_with_two():
     with pytest.raises(SystemExit, match="2"):
         run("load-lines", "in", "out", "--field", "1:name:blob")
