@@ -57,7 +57,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     else:
         source = stream_parquet(spark, args.input, stream.schema, args.files_per_batch)
     book = [args.book] if stream.needs_book else []
-    stream.start(source, StreamJob(args.root, args.interval), *book).awaitTermination()
+    job = StreamJob(args.root, args.interval, args.state_partitions)
+    stream.start(source, job, *book).awaitTermination()
 
 
 def _stream_result(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -73,7 +74,8 @@ def register(commands: Commands) -> None:
     run.add_argument("root", help="folder for the job's progress and output")
     run.add_argument("--book", help="Parquet table of the opening book")
     run.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
-    run.add_argument("--files-per-batch", type=int)
+    run.add_argument("--files-per-batch", type=int, help="take in at most so many files at once")
+    run.add_argument("--state-partitions", type=int, help="fixed by the first start")
 
     result = add_question(commands, "stream-result", _stream_result)
     result.add_argument("job", choices=_STREAMS)

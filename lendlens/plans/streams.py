@@ -3,74 +3,78 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.book.totals import read_grade_mix
-from lendlens.session import scratch_path
-from lendlens.sources.tables import table_path
+from lendlens.session import scratch_path, shuffle_partitions
+from lendlens.sources.tables import read_table, table_path
 from lendlens.streaming import feed_reports, line_reports, retraining, scorecards, scoring
 from lendlens.streaming.runtime import StreamJob, stream_table
 
 
-def _fresh_job(spark: SparkSession) -> StreamJob:
-    return StreamJob(scratch_path(spark, "stream"))
+def _stream_and_job(spark: SparkSession, tables: str, name: str) -> tuple[DataFrame, StreamJob]:
+    """A table as a stream, and a new job whose state is split no finer than the table needs."""
+    splits = read_table(spark, tables, name).rdd.getNumPartitions()
+    partitions = min(max(splits, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+    job = StreamJob(scratch_path(spark, "stream"), state_partitions=partitions)
+    return stream_table(spark, tables, name), job
 
 
 def stream_industry_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """The industry ranking, kept current as loan lines arrive."""
-    lines, job = stream_table(spark, tables, "loan_lines"), _fresh_job(spark)
+    lines, job = _stream_and_job(spark, tables, "loan_lines")
     line_reports.start_industry_ranking(lines, job).awaitTermination()
     return line_reports.read_industry_ranking(spark, job.root)
 
 
 def stream_amount_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """The amount histogram, kept current as loan lines arrive."""
-    lines, job = stream_table(spark, tables, "loan_lines"), _fresh_job(spark)
+    lines, job = _stream_and_job(spark, tables, "loan_lines")
     line_reports.start_amount_histogram(lines, job).awaitTermination()
     return line_reports.read_amount_histogram(spark, job.root)
 
 
 def stream_borrower_interest(spark: SparkSession, tables: str) -> DataFrame:
     """Every borrower's total interest, kept current as loan lines arrive."""
-    lines, job = stream_table(spark, tables, "loan_lines"), _fresh_job(spark)
+    lines, job = _stream_and_job(spark, tables, "loan_lines")
     line_reports.start_borrower_totals(lines, job).awaitTermination()
     return line_reports.read_borrower_totals(spark, job.root)
 
 
 def stream_tenured_borrowers(spark: SparkSession, tables: str) -> DataFrame:
     """Borrowers with more than five years of work, appended to CSV as their lines arrive."""
-    lines, job = stream_table(spark, tables, "loan_lines"), _fresh_job(spark)
+    lines, job = _stream_and_job(spark, tables, "loan_lines")
     line_reports.start_tenured_borrowers(lines, job).awaitTermination()
     return line_reports.read_tenured_borrowers(spark, job.root)
 
 
 def stream_daily_employer_share(spark: SparkSession, tables: str) -> DataFrame:
     """Each day's new loans per employer type from the feed, with late arrivals apart."""
-    changes, job = stream_table(spark, tables, "loan_changes"), _fresh_job(spark)
+    changes, job = _stream_and_job(spark, tables, "loan_changes")
     feed_reports.start_daily_issues(changes, job).awaitTermination()
     return feed_reports.read_daily_issues(spark, job.root)
 
 
 def stream_current_grade_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The book's grade mix, kept current as loans are issued, regraded and cancelled."""
-    changes, job = stream_table(spark, tables, "loan_changes"), _fresh_job(spark)
+    changes, job = _stream_and_job(spark, tables, "loan_changes")
     feed_reports.start_grade_mix(changes, job, table_path(tables, "loans")).awaitTermination()
     return read_grade_mix(spark, job.root)
 
 
 def stream_scorecard_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Each scorecard's monthly precision, recall and accuracy, kept current from the log."""
-    log, job = stream_table(spark, tables, "risk_scores"), _fresh_job(spark)
+    log, job = _stream_and_job(spark, tables, "risk_scores")
     scorecards.start_monthly_metrics(log, job).awaitTermination()
     return scorecards.read_monthly_metrics(spark, job.root)
 
 
 def stream_score_new_loans(spark: SparkSession, tables: str) -> DataFrame:
     """New loans scored as they arrive, by a model trained beforehand on the book."""
-    new_loans, job = stream_table(spark, tables, "new_loans"), _fresh_job(spark)
+    new_loans, job = _stream_and_job(spark, tables, "new_loans")
     scoring.start_scoring(new_loans, job, table_path(tables, "loans")).awaitTermination()
     return scoring.read_scores(spark, job.root)
 
 
 def stream_model_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """The log of retraining as outcomes arrive: each candidate's test, and whether it took over."""
-    changes, job = stream_table(spark, tables, "loan_changes"), _fresh_job(spark)
+    changes, job = _stream_and_job(spark, tables, "loan_changes")
     retraining.start_model_refresh(changes, job, table_path(tables, "loans")).awaitTermination()
     return retraining.read_decisions(spark, job.root)

@@ -21,7 +21,6 @@ from lendlens.operators.counting import count_by
 from lendlens.operators.materialize import checkpoint, small_table
 from lendlens.operators.ordering import top_per_group
 from lendlens.schema import BIGINT, DOUBLE
-from lendlens.session import shuffle_partitions
 from lendlens.similarity.cells import Cells
 from lendlens.similarity.tasks import Search
 
@@ -111,6 +110,9 @@ def _blocks(
         .select("cell", point_parts, F.ceil(n_queries / queries_per_part))
         .toDF(*_BLOCK)
     )
+    # Blocks are small in bytes but heavy in work, so Spark must not merge their partitions.
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, points.rdd.getNumPartitions(), queries.rdd.getNumPartitions())
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -118,8 +120,7 @@ def _blocks(
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             .where(F.lit(every_point) | (F.col("point_part") == 0))
-            # Blocks are small in bytes but heavy in work, so Spark must not merge partitions.
-            .repartition(shuffle_partitions(rows.sparkSession), *_BLOCK)
+            .repartition(n_tasks, *_BLOCK)
         )
 
     return spread(queries, "query_part", "point_part"), spread(points, "point_part", "query_part")

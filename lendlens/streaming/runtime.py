@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from lendlens.operators.counting import sum_by
 from lendlens.operators.materialize import cached
 from lendlens.schema import TABLE_SCHEMAS
+from lendlens.session import shuffle_partitions, shuffling_into
 from lendlens.sources.tables import table_path
 from lendlens.sources.versions import Versions
 
@@ -49,10 +50,13 @@ class StreamJob:
     """Where a streaming job lives, and how often it looks for input.
 
     Without an ``interval`` such as ``1 minute``, it takes in what has arrived and then stops.
+    ``state_partitions`` defaults to the session's shuffle partitions and is fixed by the first
+    start. Every batch saves each of them, so a job with little state should have few.
     """
 
     root: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query whose progress and state are kept under the root."""
@@ -66,7 +70,8 @@ class StreamJob:
 
         The version is the batch's number, so a batch that is replayed after a stop is stored once.
         """
-        versions = Versions(stream.sparkSession, self.root)
+        spark = stream.sparkSession
+        versions = Versions(spark, self.root)
 
         def store(batch: DataFrame, number: int) -> None:
             with cached(batch):
@@ -76,7 +81,8 @@ class StreamJob:
                     with versions.adding(number) as folder:
                         write(batch.coalesce(1 + n_rows // _MIN_ROWS_PER_FILE), folder)
 
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(store))
+        with shuffling_into(spark, self.state_partitions or shuffle_partitions(spark)):
+            return self.start(stream.writeStream.outputMode(mode).foreachBatch(store))
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

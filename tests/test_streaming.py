@@ -11,14 +11,15 @@ from lendlens.models.scoring import DefaultModel
 from lendlens.models.serving import default_risk
 from lendlens.plans import reports_sql, streams_sql
 from lendlens.schema import CHANGE_SCHEMA, NEW_LOAN_SCHEMA, TABLE_SCHEMAS
+from lendlens.session import shuffle_partitions
 from lendlens.sources.folders import Folder
 from lendlens.sources.tables import read_table, table_path
 from lendlens.streaming import feed_reports as feed
 from lendlens.streaming import line_reports as lines
 from lendlens.streaming import retraining, scorecards, scoring
-from lendlens.streaming.runtime import StreamJob, stream_parquet
+from lendlens.streaming.runtime import StreamJob, stream_lines, stream_parquet
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.samples import change, frame, loan, write_parquet
+from tests.samples import change, frame, line, loan, write_parquet, write_text
 
 
 class Arrivals:
@@ -27,7 +28,7 @@ class Arrivals:
     def __init__(self, spark, tables, folder):
         self._spark, self._tables, self._inbox = spark, tables, folder / "inbox"
         self._inbox.mkdir()
-        self.job = StreamJob(str(folder / "job"))
+        self.job = StreamJob(str(folder / "job"), state_partitions=2)
 
     def feed(self, name, start, *arguments, crash=True):
         """With ``crash``, the job dies once after publishing a batch but before recording that."""
@@ -71,6 +72,15 @@ def test_amount_histogram(spark, arrivals, odd_tables):
     assert_matches_sql(histogram, streams_sql.AMOUNT_COUNTS, odd_tables)
 
 
+def test_state_has_the_partitions_of_the_job_and_the_session_keeps_its_own(spark, tmp_path):
+    inbox = Path(write_text(tmp_path / "inbox" / "book.txt", [line()])).parent
+    job = StreamJob(str(tmp_path / "job"), state_partitions=3)
+    query = lines.start_borrower_totals(stream_lines(spark, str(inbox)), job)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert shuffle_partitions(spark) == 8
+
+
 def test_borrower_totals(spark, arrivals, odd_tables):
     root = arrivals.feed("loan_lines", lines.start_borrower_totals)
     totals = lines.read_borrower_totals(spark, root)
