@@ -5,7 +5,7 @@ from argparse import ArgumentTypeError, Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.cli.common import NEW_FOLDER, Commands, add_command, add_question
-from lendlens.quality.lines import defects_per_file
+from lendlens.quality.lines import defects_in_files
 from lendlens.reports.batch import REPORT_WRITERS, run_reports
 from lendlens.reports.profile import write_profile
 from lendlens.reports.text_reports import report_records
@@ -13,7 +13,7 @@ from lendlens.schema import BIGINT, DOUBLE, INT, STRING
 from lendlens.sources import positional
 from lendlens.sources.headered import load_csv
 from lendlens.sources.inference import infer_types
-from lendlens.sources.text_files import read_lines, read_numbered_lines
+from lendlens.sources.text_files import read_lines
 
 _TEXT_FILES = "file, folder or glob of headerless UTF-8 loan lines"
 _CSV_FILES = "file, folder or glob of UTF-8 loan CSV with a header"
@@ -36,7 +36,7 @@ def _portfolio_profile(spark: SparkSession, args: Namespace) -> None:
 
 def _check_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count each file's lines that would break or mislead the reports."""
-    return defects_per_file(read_numbered_lines(spark, args.input))
+    return defects_in_files(spark, args.input)
 
 
 def _load_lines(spark: SparkSession, args: Namespace) -> None:

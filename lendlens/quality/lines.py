@@ -1,6 +1,6 @@
 """Checks on headerless loan lines: defects per file, and agreement with the typed book."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.lending import parse_tenure
@@ -9,6 +9,7 @@ from lendlens.functions.text import is_header, matches
 from lendlens.operators.lookup import lookup
 from lendlens.operators.materialize import checkpoint
 from lendlens.sources.positional import FIELDS_PER_LINE, loan_field, split_lines
+from lendlens.sources.text_files import read_located_lines
 
 
 def _verdict() -> Column:
@@ -30,17 +31,37 @@ def _verdict() -> Column:
     )
 
 
-def defects_per_file(lines: DataFrame) -> DataFrame:
-    """Per file and verdict: how many numbered lines, their share, and where the first one is."""
-    counts = (
-        split_lines(lines)
-        .groupBy("file_name", _verdict().alias("verdict"))
-        .agg(F.count("*").alias("n"), F.min("line_no").alias("first_line_no"))
+def _summed_per_file(verdicts: DataFrame) -> DataFrame:
+    """Combine rows that each stand for ``n`` lines, the first of which is at ``line_no``."""
+    counts = verdicts.groupBy("file_name", "verdict").agg(
+        F.sum("n").alias("n"), F.min("line_no").alias("first_line_no")
     )
     share = F.col("n") / F.sum("n").over(Window.partitionBy("file_name"))
     return counts.select("file_name", "verdict", "n", share.alias("share"), "first_line_no")
 
 
+def defects_per_file(lines: DataFrame) -> DataFrame:
+    """Per file and verdict: how many numbered lines, their share, and where the first one is."""
+    return _summed_per_file(split_lines(lines).withColumns({"verdict": _verdict(), "n": F.lit(1)}))
+
+
+def defects_in_files(spark: SparkSession, path: str) -> DataFrame:
+    """`defects_per_file` straight from text files, in one pass and without shuffling a line.
+
+    Many tasks can share a file, so none of them knows its line numbers. Those are worked out
+    afterwards, from how many lines the file's earlier splits held.
+    """
+    per_split = (
+        split_lines(read_located_lines(spark, path))
+        .groupBy("file_name", "split_start", _verdict().alias("verdict"))
+        .agg(F.count("*").alias("n"), F.min("order_in_split").alias("first"))
+    )
+    splits = Window.partitionBy("file_name").orderBy("split_start")
+    earlier = F.zeroifnull(F.sum("n").over(splits.rangeBetween(Window.unboundedPreceding, -1)))
+    in_split = F.col("first") - F.min("first").over(splits.rangeBetween(0, 0))
+    return _summed_per_file(per_split.withColumn("line_no", earlier + in_split + 1))
+
+
 def _compared_values(amount: Column, grade: Column, industry: Column) -> Column:
     """One join key for the compared values. Inside a struct, null equals null."""
     return F.struct(

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.operators.ordering import with_position
 from lendlens.sources.folders import publishing
 
 # Stands for null where an empty field could not be told from an empty text.
@@ -15,8 +14,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def _read_located_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their file, the byte at which their split starts, and their order in it."""
+def read_located_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their file, the byte at which their split starts, and their order in it.
+
+    The order rises by one from line to line within a split, but it can start anywhere.
+    """
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -25,16 +27,9 @@ def _read_located_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line_no, line)``, numbered from 1 even when many tasks share one file."""
-    located = _read_located_lines(spark, path)
-    numbered = with_position(located, ["file_name"], ["split_start", "order_in_split"])
-    return numbered.select("file_name", F.col("position").alias("line_no"), "line")
-
-
 def read_first_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line)`` for the first line of every file."""
-    first_splits = _read_located_lines(spark, path).where(F.col("split_start") == 0)
+    first_splits = read_located_lines(spark, path).where(F.col("split_start") == 0)
     return first_splits.groupBy("file_name").agg(F.min_by("line", "order_in_split").alias("line"))
 
 

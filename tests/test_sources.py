@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlens.operators.materialize import small_table
+from lendlens.quality.lines import defects_in_files
 from lendlens.schema import DOUBLE, LOAN_COLUMNS, STRING
 from lendlens.sources import headered, inference, positional, text_files
 from lendlens.sources.csv_files import read_csv, write_csv
@@ -82,15 +83,15 @@ def tiny_splits(spark):
 
 @pytest.mark.usefixtures("tiny_splits")
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
-    files = {name: [f"{name} {i}" if i % 9 else "" for i in range(1, 150)] for name in "ab"}
-    for name, lines in files.items():
-        write_text(tmp_path / name, lines)
+    write_text(tmp_path / "a", [line(1), *[line(2)] * 20, "", "", line(3), "cut,off", ""])
+    write_text(tmp_path / "b", ["cut,off", HEADER, line(4)])
     file_name = F.substring_index("file_name", "/", -1)
-    numbered = text_files.read_numbered_lines(spark, str(tmp_path))
-    expected = [(name, *entry) for name in files for entry in enumerate(files[name], start=1)]
-    assert_rows(numbered.withColumn("file_name", file_name), expected)
+    defects = defects_in_files(spark, str(tmp_path))
+    in_a = [("a", "ok", 22, 1), ("a", "empty", 3, 22), ("a", "too_few_fields", 1, 25)]
+    in_b = [("b", "too_few_fields", 1, 1), ("b", "header", 1, 2), ("b", "ok", 1, 3)]
+    assert_rows(defects.select(file_name, "verdict", "n", "first_line_no"), in_a + in_b)
     first = text_files.read_first_lines(spark, str(tmp_path))
-    assert_rows(first.withColumn("file_name", file_name), [("a", "a 1"), ("b", "b 1")])
+    assert_rows(first.select(file_name, "line"), [("a", line(1)), ("b", "cut,off")])
 
 
 def test_every_positional_line_is_loaded_or_quarantined(spark, tmp_path):
