@@ -42,3 +42,12 @@ def is_labelled() -> Column:
 def outcome() -> Column:
     """1 for a default, 0 for a repaid loan, otherwise null; its average is the default rate."""
     return F.when(is_labelled(), F.col(LABEL))
+
+
+def outcome_counts() -> list[Column]:
+    """Aggregates for a group's rows ``n``, its ``labelled`` rows and its ``defaults``."""
+    return [
+        F.count("*").alias("n"),
+        F.count_if(is_labelled()).alias("labelled"),
+        F.count_if(F.col(LABEL) == 1).alias("defaults"),
+    ]

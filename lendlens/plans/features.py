@@ -1,4 +1,7 @@
-"""The steps from the raw book to model inputs, and the screening of those inputs."""
+"""The steps from the raw book to model inputs, and the screening of those inputs.
+
+`encoding.write_prepared` and the command ``prepare-loans`` store the prepared loans for reuse.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

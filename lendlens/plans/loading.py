@@ -1,4 +1,8 @@
-"""Loading raw lines into typed tables, and checking lines and book for defects."""
+"""Loading raw lines into typed tables, and checking lines and book for defects.
+
+From files to stored tables with a quarantine, the loads are `positional.load_lines` and
+`headered.load_csv`, or the commands ``load-lines`` and ``load-csv``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

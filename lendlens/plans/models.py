@@ -1,4 +1,7 @@
-"""Training, comparing, explaining and applying the default models."""
+"""Training, comparing, explaining and applying the default models.
+
+The commands ``compare-models``, ``train`` and ``score`` take paths, seed and weights as arguments.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,6 +1,7 @@
 """The standing reports over raw files, and SQL questions over the book.
 
-`lendlens.reports.batch` and the command line run the same reports from files to files.
+From text files to output folders, each report is a command of the same name; see
+`lendlens.cli.files` and the writers in `lendlens.reports.batch`.
 """
 
 from pyspark.sql import DataFrame, SparkSession

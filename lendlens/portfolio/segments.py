@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.buckets import AMOUNT_BANDS, Bands
-from lendlens.functions.lending import filled_tenure, grade, outcome, total_interest
+from lendlens.functions.lending import filled_tenure, grade, outcome, outcome_counts, total_interest
 from lendlens.functions.numbers import finite
 from lendlens.functions.text import category, fold_case
 from lendlens.operators.counting import grand_total, over_domain
@@ -35,15 +35,8 @@ def _outcomes_by_category(loans: DataFrame) -> DataFrame:
     """Rows, labelled rows and defaults per ``factor`` and ``category``, from one pass."""
     factors = {name: category(F.col(name)) for name in CATEGORY_COLUMNS}
     factors["tenure"] = filled_tenure(F.col("work_year")).cast("string")
-    return (
-        stack(loans, factors, "factor", "category", keep=[LABEL])
-        .groupBy("factor", "category")
-        .agg(
-            F.count("*").alias("n"),
-            F.count(outcome()).alias("labelled"),
-            F.count_if(F.col(LABEL) == 1).alias("defaults"),
-        )
-    )
+    stacked = stack(loans, factors, "factor", "category", keep=[LABEL])
+    return stacked.groupBy("factor", "category").agg(*outcome_counts())
 
 
 def default_rates(loans: DataFrame) -> DataFrame:

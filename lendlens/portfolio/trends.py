@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlens.functions.buckets import AMOUNT_BANDS
 from lendlens.functions.dates import month_number, parse_date, parse_month_number, period_of
-from lendlens.functions.lending import outcome
+from lendlens.functions.lending import outcome_counts
 from lendlens.functions.numbers import finite
 from lendlens.functions.text import category
 from lendlens.operators.counting import grand_total
@@ -26,12 +26,7 @@ def period_trend(loans: DataFrame, trailing_periods: int = 12) -> DataFrame:
         compute_once(loans, {"period": period_of(parse_date(F.col("issue_date")))})
         .dropna(subset="period")
         .groupBy("period")
-        .agg(
-            F.count("*").alias("n"),
-            F.zeroifnull(F.sum(finite(F.col("total_loan")))).alias("principal"),
-            F.count(outcome()).alias("labelled"),
-            F.sum(outcome()).alias("defaults"),
-        )
+        .agg(*outcome_counts(), F.zeroifnull(F.sum(finite(F.col("total_loan")))).alias("principal"))
     )
     so_far = Window.orderBy("period")
     trailing = so_far.rangeBetween(1 - trailing_periods, Window.currentRow)

@@ -3,13 +3,14 @@
 Spark ML's k-means cannot start from given centres, and the clusters must keep their profile's id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.functions.lending import outcome
+from lendlens.functions.lending import outcome_counts
 from lendlens.operators.counting import over_domain
 from lendlens.operators.materialize import checkpoint, collect_if_small, small_table
 from lendlens.schema import BEHAVIOUR_COLUMNS as AXES
+from lendlens.schema import LABEL
 from lendlens.similarity.profiles import (
     MAX_INLINE_PROFILES,
     assign_nearest,
@@ -29,6 +30,10 @@ def _settled(per_centre: DataFrame, max_inline: int) -> DataFrame:
     return small_table(per_centre.sparkSession, few, per_centre.schema)
 
 
+def _mean_over_loans(column: str) -> Column:
+    return F.sum(F.col(column) * F.col("n")) / F.sum("n")
+
+
 def refine_profiles(
     loans: DataFrame,
     profiles: DataFrame,
@@ -37,24 +42,25 @@ def refine_profiles(
 ) -> DataFrame:
     """Move each usable profile to the middle of its loans; give its size, spread and default rate.
 
-    A centre that attracts no loan stays where it is.
+    A centre that attracts no loan stays where it is. Behaviour is made of small counts, so a large
+    book has far fewer distinct points than loans, and the iterations run over those.
     """
-    points = checkpoint(complete_behaviour(loans, outcome().alias("outcome")))
+    points = checkpoint(complete_behaviour(loans, LABEL).groupBy(*AXES).agg(*outcome_counts()))
     centres = _settled(usable_profiles(profiles), max_inline)
-    moved = [F.coalesce(F.avg(axis), F.max(old)).alias(axis) for axis, old in _CENTRE_AXES.items()]
+    moved = [F.coalesce(_mean_over_loans(axis), F.max(old)) for axis, old in _CENTRE_AXES.items()]
     for _ in range(iterations):
         with_old_centres = assign_nearest(points, centres, max_inline).unionByName(
             centres.withColumnsRenamed(_CENTRE_AXES), allowMissingColumns=True
         )
-        means = with_old_centres.groupBy("profile_id").agg(*moved)
+        means = with_old_centres.groupBy("profile_id").agg(*moved).toDF(*centres.columns)
         centres = _settled(means, max_inline).dropna(subset="profile_id")
     clusters = (
         assign_nearest(points, centres, max_inline)
         .groupBy("profile_id")
         .agg(
-            F.count("*").alias("n"),
-            F.avg("distance").alias("mean_distance"),
-            F.avg("outcome").alias("default_rate"),
+            F.sum("n").alias("n"),
+            _mean_over_loans("distance").alias("mean_distance"),
+            F.try_divide(F.sum("defaults"), F.sum("labelled")).alias("default_rate"),
         )
     )
     return over_domain(_settled(clusters, max_inline), centres.withColumnsRenamed(_CENTRE_AXES))
