@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.schema import LOAN_COLUMNS, LOAN_SCHEMA
+from lendlens.session import in_parallel
 from lendlens.sources.csv_files import read_csv, write_csv
 from lendlens.sources.folders import publishing
 
@@ -12,10 +13,13 @@ HEADERLESS = "headerless"
 
 def export_book(loans: DataFrame, output: str) -> None:
     """Publish the same records under ``with_header`` and ``headerless`` in a new folder."""
-    records = loans.select(*LOAN_COLUMNS)
-    with publishing(loans.sparkSession, output) as staging:
-        write_csv(records, f"{staging}/{WITH_HEADER}", header=True)
-        write_csv(records, f"{staging}/{HEADERLESS}")
+    spark, records = loans.sparkSession, loans.select(*LOAN_COLUMNS)
+    with publishing(spark, output) as staging:
+
+        def write(form: str) -> None:
+            write_csv(records, f"{staging}/{form}", header=form == WITH_HEADER)
+
+        in_parallel(spark, write, [WITH_HEADER, HEADERLESS])
 
 
 def read_export(spark: SparkSession, output: str) -> DataFrame:

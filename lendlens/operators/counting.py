@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lendlens.functions.buckets import Bands, bucket_start
 from lendlens.operators.materialize import small_table
 
+_MAX_SKETCHES = 2000
+
 
 def count_by(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """The number of rows ``n`` per key. Null is a key like any other."""
@@ -25,6 +27,17 @@ def count_values(frame: DataFrame, column: str) -> DataFrame:
     return frame.agg(F.count("*").alias("n_rows"), F.count(column).alias("n_values"))
 
 
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """Limit the partitions. Each makes a sketch, and a single task has to merge them all."""
+    return frame.coalesce(max(_MAX_SKETCHES, frame.sparkSession.sparkContext.defaultParallelism))
+
+
+def frequent_values(frame: DataFrame, value: Column, min_share: float) -> list:
+    """At most ``1 / min_share`` values, among them all with more than that share of the rows."""
+    values = for_sketching(frame.select(value.alias("value")))
+    return values.freqItems(["value"], support=min_share).first()[0]
+
+
 def grand_total(counts: DataFrame, column: str = "n") -> Column:
     """The sum of a column as a scalar subquery, to use beside the rows that it sums."""
     return counts.agg(F.sum(column)).scalar()

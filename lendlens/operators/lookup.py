@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.operators.counting import frequent_values
 from lendlens.operators.materialize import checkpoint
 from lendlens.session import shuffle_partitions
 
@@ -24,8 +25,7 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
 
     The list has at most two entries per salt. It can name keys that aren't hot, which is harmless.
     """
-    hashes = frame.select(F.xxhash64(*keys).alias("key"))
-    return hashes.freqItems(["key"], support=0.5 / _salts(frame)).first()[0]
+    return frequent_values(frame, F.xxhash64(*keys), min_share=0.5 / _salts(frame))
 
 
 def lookup(

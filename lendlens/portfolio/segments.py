@@ -39,10 +39,15 @@ def _outcomes_by_category(loans: DataFrame) -> DataFrame:
     return stacked.groupBy("factor", "category").agg(*outcome_counts())
 
 
+def _any_one_factor(counts: DataFrame) -> DataFrame:
+    """Every factor counts each loan once, so the categories of any one add up to the book."""
+    return counts.where(F.col("factor") == "tenure")
+
+
 def default_rates(loans: DataFrame) -> DataFrame:
     """Each category's share of the book, its default rate, and that rate over the book's."""
     counts = checkpoint(_outcomes_by_category(loans))
-    whole_book = counts.where(F.col("factor") == "tenure")
+    whole_book = _any_one_factor(counts)
     book_rate = whole_book.agg(F.try_divide(F.sum("defaults"), F.sum("labelled"))).scalar()
     rate = F.try_divide("defaults", "labelled")
     return counts.select(
@@ -64,7 +69,7 @@ def evidence_weights(loans: DataFrame) -> DataFrame:
     counts = checkpoint(_outcomes_by_category(loans)).select(
         "factor", "category", (F.col("labelled") - F.col("defaults")).alias("repaid"), "defaults"
     )
-    whole_book = counts.where(F.col("factor") == "tenure")
+    whole_book = _any_one_factor(counts)
     good, bad = (
         F.try_divide(F.col(name) + 0.5, grand_total(whole_book, name))
         for name in ("repaid", "defaults")

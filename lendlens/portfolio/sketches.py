@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendlens.functions.lending import grade
 from lendlens.functions.numbers import is_finite
 from lendlens.functions.text import fold_case
-from lendlens.operators.counting import count_by, grand_total
+from lendlens.operators.counting import count_by, for_sketching, frequent_values, grand_total
 from lendlens.operators.materialize import checkpoint
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -24,7 +24,8 @@ def amount_quantiles(
     fractions = [percentile / 100 for percentile in percentiles]
     groups = F.explode(F.array(F.lit("all"), grade(F.col("class")))).alias("grade")
     sketched = (
-        loans.where(is_finite(F.col("total_loan")))
+        for_sketching(loans)
+        .where(is_finite(F.col("total_loan")))
         .select(groups, "total_loan")
         .dropna(subset="grade")
         .groupBy("grade")
@@ -41,8 +42,10 @@ def amount_quantiles(
 def distinct_borrowers(loans: DataFrame) -> DataFrame:
     """Per lower-cased industry, the exact number of rows and an estimate of its borrowers."""
     sketch = F.hll_sketch_agg("user_id", _HLL_LOG2_REGISTERS)
-    return loans.groupBy(fold_case(F.col("industry")).alias("industry")).agg(
-        F.count("*").alias("n"), F.hll_sketch_estimate(sketch).alias("borrowers")
+    return (
+        for_sketching(loans)
+        .groupBy(fold_case(F.col("industry")).alias("industry"))
+        .agg(F.count("*").alias("n"), F.hll_sketch_estimate(sketch).alias("borrowers"))
     )
 
 
@@ -53,7 +56,7 @@ def heavy_accounts(loans: DataFrame, min_share: float = 0.0035) -> DataFrame:
     pass counts just those, with everyone else as one group, so the reported counts are exact.
     """
     users = loans.select("user_id").dropna()
-    candidates = users.freqItems(["user_id"], support=min_share / 2).first()[0]
+    candidates = frequent_values(users, F.col("user_id"), min_share / 2)
     candidate = F.when(F.col("user_id").isin(candidates), F.col("user_id")).alias("user_id")
     counts = checkpoint(count_by(users, candidate))
     return (

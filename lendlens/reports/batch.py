@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lendlens.operators.materialize import scratch_table
 from lendlens.operators.rows import union_all
 from lendlens.reports import text_reports
+from lendlens.session import in_parallel
 from lendlens.sources.csv_files import write_csv
 from lendlens.sources.folders import Folder, check_output
 from lendlens.sources.text_files import read_lines, write_histogram, write_ranking
@@ -70,8 +71,11 @@ def run_reports(lines: DataFrame, root: str) -> DataFrame:
     records = text_reports.report_records(lines)
     if pending:
         records = scratch_table(records)
-    for name in pending:
+
+    def write(name: str) -> None:
         REPORT_WRITERS[name](records, folders[name].path, replace=True)
+
+    in_parallel(spark, write, pending)
     n_lines = F.lit(records.count()).cast("bigint")
     return union_all(
         read_lines(spark, folder.path).agg(F.lit(name), n_lines, F.count("*")).toDF(*_LISTING)
