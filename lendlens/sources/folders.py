@@ -66,6 +66,22 @@ class Folder:
         """Mark the folder as complete."""
         self._files.createNewFile(self.child(_FINISHED_MARKER)._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at this path, which must still be free."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        """The content of the small UTF-8 file at this path."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def rename_to(self, target: "Folder") -> None:
         """Give the folder a path that is still free."""
         if target.exists():
