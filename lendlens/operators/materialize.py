@@ -22,7 +22,8 @@ def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFra
     """Like `checkpoint`, but as Parquet, for readers that need only some columns or partitions."""
     path = scratch_path(frame.sparkSession, "table")
     frame.write.partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stored.select(frame.columns) if partition_by else stored
 
 
 @contextmanager
