@@ -14,10 +14,11 @@ from lendlens.schema import CATEGORY_COLUMNS
 MAX_INLINE_CATEGORIES = 1000
 
 
-def count_categories(rows: DataFrame) -> DataFrame:
-    """The rows ``n`` per ``column_name`` and exact ``category``, from one pass."""
+def count_categories(rows: DataFrame, *by: str) -> DataFrame:
+    """The rows ``n`` per ``column_name``, exact ``category`` and further keys, from one pass."""
     texts = {name: category(F.col(name)) for name in CATEGORY_COLUMNS}
-    return count_by(stack(rows, texts, "column_name", "category"), "column_name", "category")
+    keys = ("column_name", "category")
+    return count_by(stack(rows, texts, *keys, keep=by), *by, *keys)
 
 
 def number_categories(counts: DataFrame) -> DataFrame:

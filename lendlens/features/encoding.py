@@ -1,5 +1,6 @@
 """Cleaned and encoded loans, as named columns or as one vector per loan."""
 
+from collections.abc import Mapping
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,13 @@ from lendlens.functions.numbers import filled
 from lendlens.functions.vectors import one_hot
 from lendlens.functions.wide import unfused
 from lendlens.operators.rows import fill_missing
-from lendlens.schema import CATEGORY_COLUMNS, INPUT_COLUMNS, MISSING_NUMBER, ONE_HOT_COLUMNS
+from lendlens.schema import (
+    CATEGORY_COLUMNS,
+    INPUT_COLUMNS,
+    MISSING_NUMBER,
+    NUMERIC_INPUTS,
+    ONE_HOT_COLUMNS,
+)
 from lendlens.sources.folders import check_output
 from lendlens.sources.tables import write_table
 
@@ -58,31 +65,41 @@ def encode_unseen(new_loans: DataFrame, dictionary: CategoryDictionary) -> DataF
     return encoded.select("loan_id", *added, n_unseen.alias("n_unseen"))
 
 
-def _single_slot(name: str) -> Column:
-    if name in CATEGORY_COLUMNS:
-        return F.col(f"{name}_index")
-    if name == "work_year":
-        return filled_tenure(F.col(name))
-    if name == "issue_date":
-        return F.coalesce(issue_period(F.col(name)), F.lit(MISSING_NUMBER))
-    return filled(name)
+def _assembled(tenure: Column, period: Column, one_hots: Mapping[str, Column]) -> Column:
+    """The inputs as one array, in the order of `INPUT_COLUMNS`."""
+    slots = {name: F.col(f"{name}_index") for name in CATEGORY_COLUMNS}
+    slots |= {name: filled(name) for name in NUMERIC_INPUTS}
+    slots |= {"work_year": tenure, "issue_date": F.coalesce(period, F.lit(MISSING_NUMBER))}
+    parts = []
+    for is_one_hot, names in groupby(INPUT_COLUMNS, key=lambda name: name in one_hots):
+        if is_one_hot:
+            parts += [one_hots[name] for name in names]
+        else:
+            parts.append(F.array([slots[name] for name in names]))
+    return unfused(F.concat(*parts))
 
 
 def with_features(loans: DataFrame, dictionary: CategoryDictionary) -> DataFrame:
-    """Add ``features``: the 38 inputs in table order, with three of them one-hot encoded.
+    """Add ``features``: the 38 inputs of raw loans, with three of them one-hot encoded.
 
     Every value is finite. An unseen category sets none of its one-hot slots.
     """
-    parts = []
-    for is_one_hot, names in groupby(INPUT_COLUMNS, key=lambda name: name in ONE_HOT_COLUMNS):
-        if is_one_hot:
-            parts += [_one_hot(name, dictionary) for name in names]
-        else:
-            parts.append(F.array(*map(_single_slot, names)))
-    encoded = dictionary.encode(loans).withColumn("features", unfused(F.concat(*parts)))
+    features = _assembled(
+        filled_tenure(F.col("work_year")),
+        issue_period(F.col("issue_date")),
+        {name: _one_hot(name, dictionary) for name in ONE_HOT_COLUMNS},
+    )
+    encoded = dictionary.encode(loans).withColumn("features", features)
     return encoded.drop(*[f"{name}_index" for name in CATEGORY_COLUMNS])
 
 
+def with_saved_features(prepared: DataFrame) -> DataFrame:
+    """Add ``features`` to a table made by `prepare`, taking every value as it was saved."""
+    one_hots = {name: F.col(f"{name}_onehot") for name in ONE_HOT_COLUMNS}
+    features = _assembled(F.col("work_year"), F.col("issue_date"), one_hots)
+    return prepared.withColumn("features", features)
+
+
 def slot_sources(dictionary: CategoryDictionary) -> list[str]:
     """The input column behind each slot of ``features``."""
     return [

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.features.dictionary import CategoryDictionary
-from lendlens.features.encoding import with_features
-from lendlens.features.scaling import as_vectors
-from lendlens.sources.folders import publishing
+from lendlens.features.encoding import slot_sources, with_features
+from lendlens.features.scaling import FEATURES, as_vectors
+from lendlens.sources.folders import Folder, publishing
 
 _CLASSIFIER_OUTPUTS = ("rawPrediction", "probability", "prediction")
+_SLOTS_FILE = "slots.txt"
 
 
 def _gives_probability(fitted: Model) -> bool:
@@ -58,17 +59,27 @@ class DefaultModel:
 
     def score(self, loans: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction`` to every row, whatever is missing or unseen in it."""
-        scored = with_verdict(self.with_inputs(loans), self.fitted, "verdict")
-        return scored.select(*loans.columns, "verdict.*")
+        scored = self.score_encoded(with_features(loans, self.dictionary))
+        return scored.select(*loans.columns, "score", "prediction")
+
+    def score_encoded(self, rows: DataFrame) -> DataFrame:
+        """Like `score`, for rows whose ``features`` were made with this model's dictionary."""
+        scored = with_verdict(self.scaler.transform(as_vectors(rows)), self.fitted, "verdict")
+        return scored.select(*rows.drop(FEATURES).columns, "verdict.*")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the model as one new folder."""
+        """Publish the model as one new folder, with the input that each of its slots expects."""
         with publishing(spark, path) as staging:
             self.dictionary.save(f"{staging}/categories")
             PipelineModel([self.scaler, self.fitted]).save(f"{staging}/pipeline")
+            slots = "\n".join(slot_sources(self.dictionary))
+            Folder(spark, staging).child(_SLOTS_FILE).write_bytes(slots.encode())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DefaultModel":
-        """Read a saved model."""
+        """Read a saved model. One that was trained on another order of inputs is refused."""
         dictionary = CategoryDictionary.load(spark, f"{path}/categories")
+        slots = Folder(spark, path).child(_SLOTS_FILE)
+        if not slots.exists() or slots.read_text().split() != slot_sources(dictionary):
+            raise ValueError(f"the model at {path} expects other feature slots; train it again")
         return cls(dictionary, *PipelineModel.load(f"{path}/pipeline").stages)

@@ -11,7 +11,6 @@ from lendlens.plans.shared_sql import (
 from lendlens.schema import (
     CATEGORY_COLUMNS,
     DOUBLE,
-    INPUT_COLUMNS,
     LABEL,
     LOAN_COLUMNS,
     LOAN_TYPES,
@@ -78,17 +77,25 @@ FROM {indexed("new_loans")}
 """
 
 
-def _slots(name: str) -> str:
-    if name in ONE_HOT_COLUMNS:
-        return _one_hot(name)
-    if name in CATEGORY_COLUMNS:
-        return f"[{name}_index::DOUBLE]"
-    parsed = {"work_year": _TENURE, "issue_date": f"coalesce({FILLED_PERIOD}, -1)"}
-    return f"[{parsed.get(name) or filled(name)}::DOUBLE]"
+def _numbers(names: str) -> str:
+    return f"[{', '.join(map(filled, names.split()))}]"
 
 
+_LATER_INPUTS = """house_exist house_loan_status censor_status marriage offsprings use post_code
+    region debt_loan_ratio del_in_18month scoring_low scoring_high pub_dero_bankrup early_return
+    early_return_amount early_return_amount_3mon recircle_b recircle_u initial_list_status title
+    policy_code f0 f1 f2 f3 f4 f5"""
+
 FEATURE_VECTORS = f"""
-SELECT loan_id, is_default, flatten([{", ".join(map(_slots, INPUT_COLUMNS))}]) AS features
+SELECT loan_id, is_default, flatten([
+    {_numbers("total_loan year_of_loan interest monthly_payment class_index sub_class_index")},
+    {_one_hot("work_type")},
+    [{_TENURE}::DOUBLE],
+    {_one_hot("employer_type")},
+    {_one_hot("industry")},
+    [coalesce({FILLED_PERIOD}, -1)::DOUBLE],
+    {_numbers(_LATER_INPUTS)}
+]) AS features
 FROM {indexed("loans")}
 """
 

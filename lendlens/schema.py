@@ -75,10 +75,18 @@ GRADES = ("A", "B", "C", "D", "E", "F", "G")
 CATEGORY_COLUMNS = ("class", "sub_class", "work_type", "employer_type", "industry")
 ONE_HOT_COLUMNS = ("work_type", "employer_type", "industry")
 BEHAVIOUR_COLUMNS = ("f0", "f1", "f2", "f3", "f4", "f5")
+
+# The model inputs in the order of a feature vector, which is not quite that of the table.
 INPUT_COLUMNS = tuple(
-    name for name in LOAN_COLUMNS if name not in ("loan_id", "user_id", "earlies_credit_mon", LABEL)
+    """total_loan year_of_loan interest monthly_payment class sub_class work_type work_year
+    employer_type industry issue_date house_exist house_loan_status censor_status marriage
+    offsprings use post_code region debt_loan_ratio del_in_18month scoring_low scoring_high
+    pub_dero_bankrup early_return early_return_amount early_return_amount_3mon recircle_b
+    recircle_u initial_list_status title policy_code f0 f1 f2 f3 f4 f5""".split()
+)
+NUMERIC_INPUTS = tuple(
+    name for name, kind in LOAN_TYPES.items() if name in INPUT_COLUMNS and kind != STRING
 )
-NUMERIC_INPUTS = tuple(name for name in INPUT_COLUMNS if LOAN_TYPES[name] != STRING)
 
 # What stands in for a missing number and a missing text once a table is filled.
 MISSING_NUMBER = -1
@@ -121,6 +129,7 @@ TABLE_SCHEMAS = {
     "new_loans": NEW_LOAN_SCHEMA,
     "loan_lines": LINE_SCHEMA,
     "loan_csv_lines": LINE_SCHEMA,
+    "branch_csv_lines": LINE_SCHEMA,
     "loan_changes": CHANGE_SCHEMA,
     "risk_scores": SCORE_SCHEMA,
     "loan_profiles": PROFILE_SCHEMA,

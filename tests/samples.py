@@ -183,6 +183,29 @@ def _odd_scores(rng: random.Random) -> list[dict]:
     return _with_copies(rng, [*entries, no_default], hot)
 
 
+def _odd_branch_lines(rng: random.Random, texts: list[str]) -> list[dict]:
+    """Files with every kind of header, and one that holds a third of the lines."""
+    openings = [
+        [HEADER],
+        ["", "\ufeff", "\ufeff" + HEADER.upper().replace(",", " , ")],
+        [",".join(f'"{name}"' for name in reversed(LOAN_COLUMNS))],
+        ["," + HEADER.replace("interest", "total_loan").replace("class", "Ｃlass") + ',"a ""b"""'],
+        ["user_id,LOAN_ID,wor\u212a_year,\ttotal_loan"],
+        [HEADER.removeprefix("loan_id,")],
+        [HEADER.replace(",", ";")],
+        ['loan_id,"open'],
+        [],
+    ]
+    files = [[*first, *rng.sample(texts, 40), "\ufeff" + texts[0], *first] for first in openings]
+    files += [[""], [HEADER], [HEADER, *texts[-200:]]]
+    rows = [
+        {"file_name": f"branch-{number}", "line_no": place // 2 + 1, "line": text}
+        for number, lines in enumerate(files)
+        for place, text in enumerate(lines)
+    ]
+    return [{"line_id": line_id, **row} for line_id, row in enumerate(rows)][::-1]
+
+
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     """All tables, full of missing values, edge cases, ties, repeats and hot keys."""
     rng = random.Random(seed)
@@ -214,4 +237,5 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "loan_changes": _with_copies(rng, changes, change(200, "issue", 0, loan_id=5)),
         "risk_scores": _odd_scores(rng),
         "loan_profiles": [{"profile_id": number, "traits": v} for number, v in enumerate(traits)],
+        "branch_csv_lines": _odd_branch_lines(rng, texts),
     }

@@ -10,9 +10,10 @@ from lendlens.features.scaling import standardize
 from lendlens.features.split import ClassWeights, Split, assign_subsets
 from lendlens.operators.materialize import small_table
 from lendlens.plans import features_sql
+from lendlens.sources.headered import parse_loans
 from lendlens.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.samples import frame, loan
+from tests.samples import frame, line, line_frame, loan
 
 
 def test_grades_are_numbered_by_frequency_and_null_merges_with_the_marker(spark):
@@ -32,6 +33,28 @@ def test_a_dictionary_too_large_to_inline_is_joined_and_can_be_saved(spark, odd_
         assert_matches_sql(encoded, features_sql.ENCODED_NEW_LOANS, odd_tables)
 
 
+def test_a_whole_feature_vector_written_out_by_hand(spark):
+    # The fields of one line of a loan file. Every input has a value of its own.
+    record = (
+        "900,901,100,101,102,103,C,C4,Cook,Mill,Salt,7 years,104,105,106,107,108,2008-07-01,109,"
+        "110,111,112,113,114,115,116,117,118,119,120,121,122,Mar-1999,123,124,125,126,127,128,129,"
+        "130,1"
+    )
+    others = [
+        line(1, grade="A", sub_class="A1", work_type="Baker", employer_type="Yard", industry="Ale"),
+        line(2, grade="B", sub_class="A2", work_type="Baker", employer_type="Mill", industry="Tin"),
+        line(3, grade="B", sub_class="A3", work_type="Baker", employer_type="Mill", industry="Ale"),
+    ]
+    amounts_and_grades, tenure, period = [100, 101, 102, 103, 2, 3], 7, 12
+    cook, mill, salt = [0, 1], [1, 0], [0, 1, 0]
+    expected = [*amounts_and_grades, *cook, tenure, *mill, *salt, period, *range(104, 131)]
+
+    loans = parse_loans(line_frame(spark, [record, *others]))
+    from_raw = encoding.with_features(loans, CategoryDictionary.fit(loans))
+    for encoded in (from_raw, encoding.with_saved_features(encoding.prepare(loans))):
+        assert encoded.where("loan_id = 900").first().features == expected
+
+
 def test_an_unseen_category_sets_no_slot_of_the_feature_vector(spark):
     dictionary = CategoryDictionary.fit(frame(spark, [loan(1), loan(2, industry="Other")]))
     unseen = frame(spark, [loan(3, industry="Unseen", grade="Z")])
