@@ -12,11 +12,19 @@ from lendlens.sources.tables import write_table
 
 
 def train_and_save(
-    loans: DataFrame, path: str, kind: str = "logistic", weights: ClassWeights = DEFAULT_WEIGHTS
+    loans: DataFrame,
+    path: str,
+    kind: str = "logistic",
+    weights: ClassWeights = DEFAULT_WEIGHTS,
+    prepared: bool = False,
 ) -> None:
-    """Train on all loans with a known outcome, and save the encodings, scaling and classifier."""
+    """Train on all loans with a known outcome, and save the encodings, scaling and classifier.
+
+    The loans are raw, or else a whole ``prepared`` table. Either way the model scores raw loans.
+    """
     check_output(loans.sparkSession, path)
-    TrainingSet(loans).fit(classifier(kind), weights).save(loans.sparkSession, path)
+    training = PreparedTrainingSet(loans) if prepared else TrainingSet(loans)
+    training.fit(classifier(kind), weights).save(loans.sparkSession, path)
 
 
 def default_risk(model: DefaultModel, new_loans: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from functools import cached_property
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScalerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.features.dictionary import CategoryDictionary
-from lendlens.features.encoding import with_features
+from lendlens.features.encoding import with_features, with_saved_features
 from lendlens.features.scaling import FEATURES, SCALED, as_vectors, fit_scaler
 from lendlens.features.split import DEFAULT_WEIGHTS, ClassWeights
 from lendlens.functions.lending import is_labelled
@@ -22,9 +22,10 @@ from lendlens.session import in_parallel
 
 Candidate = tuple[Estimator, ClassWeights]
 
-# Fewer rows than this aren't worth a task in every pass; more may not fit an executor's cache.
-_MIN_ROWS_PER_PARTITION = 20_000
+# More rows than this in a partition may not fit an executor's cache.
 _MAX_ROWS_PER_PARTITION = 500_000
+_ROWS_IN_ONE_PARTITION = 5_000
+_COPIES_PER_LOT = 1_000
 
 _MAX_FITS_AT_ONCE = 8
 
@@ -46,13 +47,27 @@ def fit_weighted(
     return estimator.fit(rows, {estimator.featuresCol: inputs, estimator.weightCol: "weight"})
 
 
-def _balanced(rows: DataFrame, n_rows: int, largest_partition: int) -> DataFrame:
-    """Repartition rows whose partitions are far from the size that suits the passes of a fit."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    suitable = min(max(n_rows / cores, _MIN_ROWS_PER_PARTITION), _MAX_ROWS_PER_PARTITION)
-    if suitable / 2 <= largest_partition <= suitable * 2:
-        return rows
-    return rows.repartition(max(1, math.ceil(n_rows / suitable)))
+def training_partitions(n_rows: int) -> int:
+    """How many partitions suit the many passes of a fit.
+
+    Their number and their size grow alike with the rows, until the size reaches its limit.
+    """
+    by_root = math.sqrt(n_rows / _ROWS_IN_ONE_PARTITION)
+    return math.ceil(max(by_root, n_rows / _MAX_ROWS_PER_PARTITION, 1))
+
+
+def _dealt_by_value(rows: DataFrame, partitions: int) -> DataFrame:
+    """The rows in partitions and an order that follow from their values alone.
+
+    A forest draws its samples per partition, so this is what makes it the same on every cluster.
+    The copies of one row are counted and dealt in lots, so that they too are spread evenly.
+    """
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    lots = counted.withColumn("_lot", F.expr(f"explode(sequence(1L, _copies, {_COPIES_PER_LOT}))"))
+    hashed = lots.withColumn("_order", F.xxhash64(*rows.columns, "_lot"))
+    dealt = hashed.repartition(partitions, "_order").sortWithinPartitions("_order")
+    copies = F.expr(f"explode(sequence(_lot, least(_lot + {_COPIES_PER_LOT - 1}, _copies)))")
+    return dealt.withColumn("_copy", copies).select(rows.columns)
 
 
 class TrainingSet:
@@ -61,17 +76,24 @@ class TrainingSet:
     Scaling, and the category numbers unless a ``dictionary`` is given, come from these rows alone,
     so nothing leaks from held-out loans. The vectors are checkpointed: a fit passes over them many
     times, and losing an executor then costs a read instead of encoding them again.
+
+    A model depends on the rows, its seed and the number of ``partitions``, which by default is
+    `training_partitions`. It doesn't depend on the cluster or on how the rows are stored. A caller
+    that knows the numbers of labelled rows and of defaults saves a pass by giving those ``sizes``.
     """
 
-    def __init__(self, loans: DataFrame, dictionary: CategoryDictionary | None = None):
-        self._labelled = loans.where(is_labelled()).select(LABEL, *INPUT_COLUMNS)
+    def __init__(
+        self,
+        loans: DataFrame,
+        dictionary: CategoryDictionary | None = None,
+        partitions: int | None = None,
+        sizes: tuple[int, int] | None = None,
+    ):
+        self.rows = loans.where(is_labelled())
         self._given_dictionary = dictionary
-        per_partition = self._labelled.groupBy(F.spark_partition_id()).agg(
-            F.count("*").alias("n"), F.sum(LABEL).alias("defaults")
-        )
-        counts = per_partition.agg(F.sum("n"), F.sum("defaults"), F.max("n")).fillna(0).first()
-        self.n_rows, self.n_defaults, largest_partition = counts
-        self.rows = _balanced(self._labelled, self.n_rows, largest_partition)
+        counts = F.count("*"), F.count_if(F.col(LABEL) == 1)
+        self.n_rows, self.n_defaults = sizes or self.rows.agg(*counts).first()
+        self._partitions = partitions or training_partitions(self.n_rows)
 
     @property
     def has_both_outcomes(self) -> bool:
@@ -81,15 +103,19 @@ class TrainingSet:
     @cached_property
     def dictionary(self) -> CategoryDictionary:
         """The category numbers."""
-        return self._given_dictionary or CategoryDictionary.fit(self._labelled)
+        return self._given_dictionary or CategoryDictionary.fit(self.rows)
+
+    def encode(self, loans: DataFrame) -> DataFrame:
+        """Add ``features`` to loans that are of the same form as the training rows."""
+        return with_features(loans, self.dictionary)
 
     @cached_property
     def vectors(self) -> DataFrame:
         """The label and the unscaled ``features`` of every row."""
         if not self.n_rows:
             raise ValueError("there are no loans with a known outcome to train on")
-        encoded = with_features(self.rows, self.dictionary)
-        return checkpoint(as_vectors(encoded.select(LABEL, FEATURES)))
+        encoded = self.encode(self.rows).select(LABEL, FEATURES)
+        return checkpoint(as_vectors(_dealt_by_value(encoded, self._partitions)))
 
     @cached_property
     def scaler(self) -> StandardScalerModel:
@@ -101,12 +127,17 @@ class TrainingSet:
         fitted = fit_weighted(estimator, self.scaler.transform(self.vectors), SCALED, weights)
         return DefaultModel(self.dictionary, self.scaler, fitted)
 
-    def _fit_all(self, candidates: Iterable[Candidate]) -> list[DefaultModel]:
+    def _fit_all(self, candidates: Iterable[Candidate]) -> list[Model]:
         """Each fit caches its own copy of the rows, so fits overlap only while cores are idle."""
-        spark = self.vectors.sparkSession
-        spare = 4 * spark.sparkContext.defaultParallelism // self.vectors.rdd.getNumPartitions()
-        at_once = min(max(spare, 1), _MAX_FITS_AT_ONCE)
-        return in_parallel(spark, lambda candidate: self.fit(*candidate), candidates, at_once)
+        spark = self.rows.sparkSession
+        scaled = checkpoint(self.scaler.transform(self.vectors).drop(FEATURES))
+        spare = 4 * spark.sparkContext.defaultParallelism // self._partitions
+
+        def fit(candidate: Candidate) -> Model:
+            estimator, weights = candidate
+            return fit_weighted(estimator, scaled, SCALED, weights)
+
+        return in_parallel(spark, fit, candidates, min(max(spare, 1), _MAX_FITS_AT_ONCE))
 
     def try_candidates(self, candidates: Mapping[str, Candidate], held_out: DataFrame) -> DataFrame:
         """Train all candidates and score the held-out loans, encoding them once.
@@ -116,10 +147,26 @@ class TrainingSet:
         names = F.lit(list(candidates))
         if not self.n_rows:
             return unscored(held_out.select(F.explode(names).alias("candidate"), LABEL))
-        scored = self.scaler.transform(as_vectors(with_features(held_out, self.dictionary)))
+        scored = self.scaler.transform(as_vectors(self.encode(held_out)))
         columns = [f"verdict_{number}" for number in range(len(candidates))]
-        for column, model in zip(columns, self._fit_all(candidates.values()), strict=True):
-            scored = with_verdict(scored, model.fitted, column)
+        for column, fitted in zip(columns, self._fit_all(candidates.values()), strict=True):
+            scored = with_verdict(scored, fitted, column)
         verdicts = F.explode(F.map_from_arrays(names, F.array(columns)))
         stacked = scored.select(LABEL, verdicts.alias("candidate", "verdict"))
         return stacked.select("candidate", LABEL, "verdict.*")
+
+
+class PreparedTrainingSet(TrainingSet):
+    """Training rows from a table made by `prepare`, whose saved encodings are used as they are.
+
+    The table keeps the category texts, so counting them over all its rows gives the dictionary
+    behind those encodings. With it, a model from here can score raw loans too.
+    """
+
+    def __init__(self, prepared: DataFrame, chosen: Column | None = None):
+        rows = prepared if chosen is None else prepared.where(chosen)
+        super().__init__(rows, CategoryDictionary.fit(prepared))
+
+    def encode(self, loans: DataFrame) -> DataFrame:
+        """Add ``features`` to rows of the same prepared table."""
+        return with_saved_features(loans)

@@ -1,16 +1,19 @@
 """Training, comparing, explaining and applying the default models.
 
-The commands ``compare-models``, ``train`` and ``score`` take paths, seed and weights as arguments.
+The commands ``compare-models``, ``train``, ``train-from-prepared`` and ``score`` take paths, seed
+and weights as arguments.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlens.features.encoding import write_prepared
 from lendlens.models import experiments, explain, holdout, reasons, serving
 from lendlens.models.classifiers import classifier
 from lendlens.models.training import TrainingSet
 from lendlens.schema import LABEL
 from lendlens.session import scratch_path
+from lendlens.sources.headered import parse_loans
 from lendlens.sources.tables import read_table
 
 
@@ -46,6 +49,16 @@ def per_grade_models(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select("loan_id", "class", LABEL, probability, "prediction")
 
 
+def train_from_prepared(spark: SparkSession, tables: str) -> DataFrame:
+    """The CSV loans prepared and saved, then held-out ones scored from the saved table alone."""
+    path = scratch_path(spark, "prepared")
+    loans = parse_loans(read_table(spark, tables, "loan_csv_lines"))
+    write_prepared(loans.dropna(subset="loan_id"), path)
+    scored = holdout.score_prepared(spark.read.parquet(path))
+    saved = ("loan_id", LABEL, "work_year", "issue_date", "industry_index")
+    return scored.select(*saved, F.col("score").alias("probability"), "prediction")
+
+
 def default_model_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """The four classifiers trained on the CSV files and compared on held-out loans."""
     return experiments.compare_on_csv(read_table(spark, tables, "loan_csv_lines"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlens.cli import main
-from lendlens.features.encoding import slot_sources
+from lendlens.features.encoding import prepare, slot_sources
 from lendlens.features.split import Split
 from lendlens.models import experiments, holdout
 from lendlens.models.classifiers import KINDS, classifier
@@ -19,7 +19,7 @@ from lendlens.plans.shared_sql import IS_TRAIN, ISSUE_DAY, filled
 from lendlens.schema import INPUT_COLUMNS, NUMERIC_INPUTS
 from lendlens.sources.tables import read_table, table_path
 from tests.comparing import assert_rows, duckdb_over, pairwise_auc
-from tests.samples import frame, loan, write_text
+from tests.samples import HEADER, frame, line, loan, write_parquet, write_tables, write_text
 
 LABELLED = "(SELECT * FROM loans WHERE is_default IN (0, 1))"
 
@@ -61,6 +61,110 @@ def test_held_out_labels_never_reach_the_model(spark, small_tables):
     assert_rows(after.select("loan_id", "score"), before.select("loan_id", "score").collect())
 
 
+def test_a_forest_does_not_depend_on_storage_or_on_the_cores(spark, small_tables, monkeypatch):
+    loans = read_table(spark, small_tables, "loans")
+
+    def scores(book, cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = TrainingSet(book, partitions=3).fit(classifier("forest"))
+        return model.score(loans).select("loan_id", "score")
+
+    assert_rows(scores(loans.repartition(5), 1000), scores(loans, 1).collect())
+
+
+def test_the_copies_of_one_row_are_all_kept_and_spread_over_the_partitions(spark):
+    copies = frame(spark, [loan(1)]).withColumn("copy", F.expr("explode(sequence(1, 40500))"))
+    vectors = TrainingSet(copies, partitions=4).vectors
+    sizes = [n for _, n in vectors.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_500 and max(sizes) < 20_000
+
+
+@pytest.mark.parametrize(
+    ("kind", "settings"),
+    [
+        ("logistic", {"maxIter": 10, "regParam": 0.01, "elasticNetParam": 0.8, "fitIntercept": 1}),
+        ("svm", {"maxIter": 100, "regParam": 0}),
+        ("tree", {"impurity": "gini", "maxDepth": 5, "maxBins": 32}),
+        ("forest", {"numTrees": 50, "impurity": "gini", "maxDepth": 5, "maxBins": 700}),
+    ],
+)
+def test_the_classifiers_have_their_documented_settings(spark, kind, settings):
+    assert {name: classifier(kind).getOrDefault(name) for name in settings} == settings
+
+
+def telling_values(count: int = 400) -> list[dict]:
+    """Made-up loans whose risk rises with the interest and falls with the tenure. f0 is noise."""
+    rng = np.random.default_rng(0)
+    return [
+        {
+            "interest": 12 + 3 * rate,
+            "work_year": f"{years} years",
+            "f0": noise,
+            "is_default": int(rate - (years - 5) / 2 + 0.3 * luck > 0),
+        }
+        for (rate, noise, luck), years in zip(
+            rng.normal(size=(count, 3)).tolist(), rng.integers(2, 9, count), strict=True
+        )
+    ]
+
+
+@pytest.mark.parametrize(
+    "query", [models.fitted_logistic, models.fitted_svm, models.fitted_tree, models.fitted_forest]
+)
+def test_a_fitted_model_shows_a_known_signal_in_the_right_slots(spark, tmp_path, query):
+    loans = [loan(number, **values) for number, values in enumerate(telling_values())]
+    rows = sorted(query(spark, write_tables(tmp_path, {"loans": loans})).collect())
+    assert [row.slot for row in rows] == list(range(38))
+    interest, tenure, noise = rows[2], rows[7], rows[32]
+    assert [row.column_name for row in (interest, tenure, noise)] == ["interest", "work_year", "f0"]
+    assert all(row.effect == 0 for row in rows if row not in (interest, tenure, noise))
+    assert min(interest.effect, abs(tenure.effect)) > 3 * abs(noise.effect)
+    if query in (models.fitted_logistic, models.fitted_svm):
+        assert tenure.effect < 0
+    else:
+        assert sum(row.effect for row in rows) == pytest.approx(1)
+
+
+def test_parquet_csv_and_the_prepared_table_train_the_same_model(spark, tmp_path):
+    values = [{"industry": "AAB"[n % 3], **own} for n, own in enumerate(telling_values())]
+    book = write_parquet(tmp_path / "book", [loan(n, **own) for n, own in enumerate(values)])
+    csv = write_text(tmp_path / "csv", [HEADER, *(line(n, **own) for n, own in enumerate(values))])
+    assert main(["prepare-loans", csv, f"{tmp_path}/prepared", "--form", "positional-csv"]) == 0
+    scores = []
+    for form, path in {"parquet": book, "csv": csv, "prepared": f"{tmp_path}/prepared"}.items():
+        assert main(["train", path, f"{tmp_path}/{form}-model", "--form", form]) == 0
+        model = DefaultModel.load(spark, f"{tmp_path}/{form}-model")
+        scores.append(model.score(spark.read.parquet(book)).select("loan_id", "score"))
+    for other in scores[1:]:
+        assert_rows(other, scores[0].collect(), tolerance=1e-6)
+    assert main(["train-from-prepared", f"{tmp_path}/prepared", "--output", f"{tmp_path}/o"]) == 0
+    assert pairwise_auc(spark.read.parquet(f"{tmp_path}/o")["score", "is_default"].collect()) > 0.9
+
+
+def test_held_out_loans_are_scored_from_the_prepared_table(spark, medium_tables):
+    rows = models.train_from_prepared(spark, medium_tables).collect()
+    held_out = f"""
+        WITH loans AS (SELECT * FROM ({loading_sql.CSV_LOANS}) WHERE loan_id IS NOT NULL)
+        SELECT loan_id, is_default, work_year, issue_date, industry_index
+        FROM ({features_sql.PREPARED_LOANS}) WHERE is_default IN (0, 1) AND NOT {IS_TRAIN}"""
+    assert Counter(row[:5] for row in rows) == Counter(fetch(medium_tables, held_out))
+    assert all(row.prediction == (row.probability > 0.5) for row in rows)
+    assert pairwise_auc((row.probability, row.is_default) for row in rows) > 0.78
+
+
+def test_a_prepared_table_with_one_outcome_gives_no_scores(spark):
+    scored = holdout.score_prepared(prepare(frame(spark, map(loan, range(30)))))
+    assert_rows(scored.select("score", "prediction").distinct(), [(None, None)])
+
+
+def test_a_model_with_other_slots_is_refused(spark, small_tables, tmp_path, monkeypatch):
+    model = TrainingSet(read_table(spark, small_tables, "loans")).fit(classifier("logistic"))
+    model.save(spark, f"{tmp_path}/model")
+    monkeypatch.setattr("lendlens.features.encoding.INPUT_COLUMNS", INPUT_COLUMNS[::-1])
+    with pytest.raises(ValueError, match="train it again"):
+        DefaultModel.load(spark, f"{tmp_path}/model")
+
+
 def test_heavier_defaults_raise_the_recall_of_every_model(spark, medium_tables):
     rows = models.class_weighting_comparison(spark, medium_tables).collect()
     recall = {(row.model, row.weighting): row.recall for row in rows}
@@ -120,6 +224,16 @@ def test_each_grade_is_scored_by_its_own_model(spark):
     assert_rows(scored.select("class", "is_default", "prediction").distinct(), expected)
 
 
+def test_the_grade_models_rank_well_overall_and_within_each_large_grade(spark, large_tables):
+    rows = models.per_grade_models(spark, large_tables).collect()
+    large = f"SELECT class FROM {LABELLED} WHERE {IS_TRAIN} GROUP BY 1 HAVING count(*) >= 5000"
+    groups = fetch(large_tables, large)
+    assert groups
+    for grades in [tuple("ABCDEFG"), *groups]:
+        own = [(row.probability, row.is_default) for row in rows if row["class"] in grades]
+        assert pairwise_auc(own) > 0.75
+
+
 def test_the_penalty_search_tests_only_its_winner(spark, medium_tables):
     rows = models.logistic_grid_search(spark, medium_tables).collect()
     (best,) = [row for row in rows if row.is_best]
