@@ -4,47 +4,36 @@ For each loan the change made last wins, whenever it arrives. That one rule make
 independent of the order of deliveries and harmless to repeat.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.lending import grade
 from lendlens.operators.counting import count_by
 from lendlens.operators.lookup import filter_by_id
 from lendlens.operators.ordering import first_per_group
-from lendlens.portfolio.segments import grade_per_loan
-
-
-def newest_change_first() -> list[Column]:
-    """The order in which a loan's changes take precedence."""
-    return [F.desc("changed_at"), F.desc("change_id")]
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
-    """The one change per loan that counts."""
-    return first_per_group(changes, ["loan_id"], newest_change_first())
-
-
-def uncancelled(winners: DataFrame) -> DataFrame:
-    """The winning changes that leave their loan in the book."""
-    return winners.where(F.col("change_type") != "cancel")
+    """The one change per loan that counts: the latest, and of those the one with the largest id."""
+    return first_per_group(changes, ["loan_id"], [F.desc("changed_at"), F.desc("change_id")])
 
 
-def apply_changes(book: DataFrame, winners: DataFrame) -> DataFrame:
-    """Replace all rows of each changed loan by its winning record and that ``change_id``."""
-    untouched = filter_by_id(book, winners.select("loan_id"), keep=False)
-    changed = uncancelled(winners).select(*book.columns, "change_id")
-    return untouched.unionByName(changed, allowMissingColumns=True)
+def uncancelled(records: DataFrame) -> DataFrame:
+    """The records that leave their loan in the book, among them those that no change made."""
+    return records.where(~F.col("change_type").eqNullSafe("cancel"))
 
 
 def grade_moves(book: DataFrame, changes: DataFrame) -> DataFrame:
     """How many changed loans went from each grade to each other, and their share of that grade's.
 
-    A loan that the book lacks or doesn't grade comes from ``none``. It can also go there, or to
-    ``cancelled``.
+    A loan that the book lacks comes from ``new``, and one can go to ``cancelled``. Without a valid
+    grade it is ``ungraded`` on either side. If a loan's rows in the book disagree, the best counts.
     """
-    kept_grade = F.coalesce(grade(F.col("class")), F.lit("none"))
+    kept_grade = F.coalesce(grade(F.col("class")), F.lit("ungraded"))
     to_grade = F.when(F.col("change_type") == "cancel", "cancelled").otherwise(kept_grade)
     after = winning_changes(changes).select("loan_id", to_grade.alias("to_grade"))
-    from_grade = F.coalesce("grade", F.lit("none")).alias("from_grade")
-    moves = count_by(after.join(grade_per_loan(book), "loan_id", "left"), from_grade, "to_grade")
+    booked = filter_by_id(book, changes.select("loan_id").distinct(), keep=True)
+    before = booked.groupBy("loan_id").agg(F.min(kept_grade).alias("grade"))
+    from_grade = F.coalesce("grade", F.lit("new")).alias("from_grade")
+    moves = count_by(after.join(before, "loan_id", "left"), from_grade, "to_grade")
     return moves.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("from_grade")))

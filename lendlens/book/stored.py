@@ -7,21 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.book import changes
+from lendlens.book.parts import ROWS_PER_PART, Excerpt, PartedTable
 from lendlens.operators.lookup import filter_by_id
 from lendlens.operators.materialize import checkpoint
-from lendlens.schema import LOAN_COLUMNS
-from lendlens.sources.versions import UpsertTable, Versions
+from lendlens.schema import CHANGE_SCHEMA, LOAN_COLUMNS
+from lendlens.sources.versions import Versions
 
 _CHANGE_COLUMNS = ("change_id", "change_type", "changed_at")
 
 
 @dataclass(frozen=True)
 class Merge:
-    """What a delivery changes: the ``winners`` that take effect and the ones they supersede."""
+    """What a delivery changes: the ``winners`` that take effect, and the parts that they touch."""
 
-    opening: DataFrame
     winners: DataFrame
-    superseded: DataFrame
+    touched: Excerpt
 
     def changes_nothing(self) -> bool:
         """Whether every change is known already or older than what is stored."""
@@ -29,22 +29,20 @@ class Merge:
 
     def movements(self) -> DataFrame:
         """The rows that enter the book (``direction`` 1) and those that leave it (-1)."""
-        first_changes = self.winners.join(self.superseded, "loan_id", "left_anti")
-        opening_rows = filter_by_id(self.opening, first_changes.select("loan_id"), keep=True)
-        earlier, later = (
-            changes.uncancelled(records).select(self.opening.columns)
-            for records in (self.superseded, self.winners)
+        leaving = filter_by_id(self.touched.rows, self.winners.select("loan_id"), keep=True)
+        moving = leaving.withColumn("direction", F.lit(-1)).unionByName(
+            self.winners.withColumn("direction", F.lit(1))
         )
-        leaving = opening_rows.unionByName(earlier).withColumn("direction", F.lit(-1))
-        return leaving.unionByName(later.withColumn("direction", F.lit(1)))
+        return changes.uncancelled(moving).drop(*_CHANGE_COLUMNS)
 
 
 class StoredBook:
-    """An opening book that is never rewritten, and under ``root`` each loan's winning change.
+    """The current book under ``root``, each row with the change that made it.
 
-    A merge doesn't read the opening book, and writes only the loans that it changes.
-    Cancellations are stored too: without them a late amendment would revive the loan.
-    A job that needs only some ``columns`` of the book stores only those.
+    The first merge copies the opening book into a `PartedTable`. Later ones read and rewrite only
+    the parts that hold their loans, and reading the book needs no join. Cancellations are stored
+    too: without them a late amendment would revive the loan. A job that needs only some ``columns``
+    of the book stores only those.
     """
 
     def __init__(
@@ -53,36 +51,35 @@ class StoredBook:
         opening_path: str,
         root: str,
         columns: Sequence[str] = LOAN_COLUMNS,
+        rows_per_part: int = ROWS_PER_PART,
     ):
         self.opening = spark.read.parquet(opening_path).select(*columns)
         self.versions = Versions(spark, root)
-        self._winners = UpsertTable(
-            self.versions, "loans", ["loan_id"], changes.newest_change_first()
+        unchanged = self.opening.withColumns(
+            {name: F.lit(None).cast(CHANGE_SCHEMA[name].dataType) for name in _CHANGE_COLUMNS}
         )
+        self._table = PartedTable(self.versions, unchanged, rows_per_part)
 
     def read(self) -> DataFrame:
         """The book after all finished merges; ``change_id`` is null on unchanged rows."""
-        if not self._winners.exists():
-            return self.opening.withColumn("change_id", F.lit(None).cast("bigint"))
-        return changes.apply_changes(self.opening, self._winners.read())
+        return changes.uncancelled(self._table.read()).select(*self.opening.columns, "change_id")
 
     def plan(self, delivery: DataFrame) -> Merge:
         """Work out what a delivery would change, without storing anything."""
-        offered = changes.winning_changes(delivery.select(*_CHANGE_COLUMNS, *self.opening.columns))
-        if not self._winners.exists():
-            winners = checkpoint(offered)
-            return Merge(self.opening, winners, winners.where(F.lit(False)))
-        stored = checkpoint(self._winners.read(only=offered))
-        best = changes.winning_changes(offered.unionByName(stored))
-        winners = checkpoint(best.join(stored, "change_id", "left_anti"))
-        return Merge(self.opening, winners, stored.join(winners, "loan_id", "left_semi"))
+        records = delivery.select(*self.opening.columns, *_CHANGE_COLUMNS)
+        offered = checkpoint(changes.winning_changes(records))
+        touched = self._table.around(offered)
+        rank = F.struct("changed_at", "change_id")
+        stored = touched.rows.dropna(subset="change_id").select("loan_id", rank.alias("_stored"))
+        rivals = filter_by_id(stored, offered.select("loan_id"), keep=True)
+        is_newer = F.coalesce(rank > F.col("_stored"), F.lit(True))
+        winners = offered.join(rivals, "loan_id", "left").where(is_newer).drop("_stored")
+        return Merge(checkpoint(winners), touched)
 
     def commit(self, merge: Merge, **derived: DataFrame) -> None:
         """Store a merge and the tables derived from it as one version, all or nothing."""
-        with self.versions.adding() as folder:
-            self._winners.write(merge.winners, folder)
-            for name, table in derived.items():
-                table.write.parquet(f"{folder}/{name}")
+        staying = filter_by_id(merge.touched.rows, merge.winners.select("loan_id"), keep=False)
+        self._table.replace(merge.touched, staying.unionByName(merge.winners), **derived)
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert, replace and delete loans as a delivery says. Repeating it stores nothing."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.book.changes import grade_moves
 from lendlens.book.export import export_book, read_export
+from lendlens.book.history import LoanHistory
 from lendlens.book.stored import StoredBook
 from lendlens.book.totals import IndustryCounts
 from lendlens.session import scratch_path
@@ -17,6 +18,13 @@ def merge_loan_changes(spark: SparkSession, tables: str) -> DataFrame:
     return book.read()
 
 
+def loan_version_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of every loan with the time span in which it held, from the stored history."""
+    history = LoanHistory(spark, table_path(tables, "loans"), scratch_path(spark, "history"))
+    history.record(read_table(spark, tables, "loan_changes"))
+    return history.read()
+
+
 def refresh_industry_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The stored industry counts brought up to date from the feed, and what moved."""
     counts = IndustryCounts(spark, table_path(tables, "loans"), scratch_path(spark, "industries"))

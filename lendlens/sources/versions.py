@@ -22,7 +22,8 @@ class Versions:
         self.spark = spark
         self.root = Folder(spark, root)
 
-    def _folder(self, number: int) -> Folder:
+    def folder(self, number: int) -> Folder:
+        """Where a version lies once it is published."""
         return self.root.child(f"{_PREFIX}{number:010d}")
 
     def numbers(self) -> list[int]:
@@ -32,17 +33,17 @@ class Versions:
 
     def has(self, number: int) -> bool:
         """Whether that version is published."""
-        return self._folder(number).exists()
+        return self.folder(number).exists()
 
     def adding(self, number: int | None = None) -> AbstractContextManager[str]:
         """Yield the folder in which to write a version's tables; by default the next version."""
         if number is None:
             number = max(self.numbers(), default=-1) + 1
-        return publishing(self.spark, self._folder(number).path)
+        return publishing(self.spark, self.folder(number).path)
 
     def newest_first(self) -> Iterator[Folder]:
         """The folders of the published versions."""
-        return map(self._folder, reversed(self.numbers()))
+        return map(self.folder, reversed(self.numbers()))
 
     def _paths(self, name: str) -> Iterator[str]:
         tables = (version.child(name) for version in self.newest_first())
@@ -105,14 +106,12 @@ class UpsertTable:
         """Whether any version has written to the table."""
         return bool(self._parts())
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose key is in ``only``."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         parts = self._parts()
         if not parts:
             raise FileNotFoundError(f"nothing is stored under {self._versions.root.path} yet")
         rows = self._versions.spark.read.parquet(*parts)
-        if only is not None:
-            rows = rows.join(only.select(*self._keys), list(self._keys), "left_semi")
         return rows if len(parts) == 1 else first_per_group(rows, self._keys, self._newest_first)
 
     def write(self, rows: DataFrame, version_folder: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lendlens.book.changes import uncancelled
 from lendlens.book.stored import StoredBook
 from lendlens.evaluation.curves import exact_auc
 from lendlens.features.split import DEFAULT_SPLIT
@@ -13,7 +14,7 @@ from lendlens.functions.lending import is_labelled
 from lendlens.models.classifiers import classifier
 from lendlens.models.scoring import DefaultModel
 from lendlens.models.training import TrainingSet
-from lendlens.operators.materialize import checkpoint, small_table
+from lendlens.operators.materialize import small_table
 from lendlens.operators.rows import union_all
 from lendlens.schema import INPUT_COLUMNS, LABEL
 from lendlens.sources.versions import Versions
@@ -38,45 +39,56 @@ class _Trial(NamedTuple):
 class ModelRefresh:
     """Retrains on the merged book, and lets the new model serve only if it tests better.
 
-    Training reads the whole book, so it waits until the outcomes that have arrived since the last
-    one amount to ``min_new_share`` of its rows.
+    Every batch that brings an outcome retrains, so the job's trigger interval sets the pace. A
+    change that is repeated or already superseded brings none.
 
     Both models are tested on the same held-out loans. The split goes by loan id, so no model has
     ever trained on them. Version 0 is the opening book's model, and version n + 1 follows batch n.
     A version holds the decision and, if it was a promotion, the model.
     """
 
-    def __init__(self, spark: SparkSession, book_path: str, root: str, min_new_share: float):
-        self._spark, self._root, self._min_new_share = spark, root, min_new_share
+    def __init__(self, spark: SparkSession, book_path: str, root: str):
+        self._spark, self._root = spark, root
         self._book = StoredBook(spark, book_path, f"{root}/book", _TRAINING_COLUMNS)
         self._versions = Versions(spark, root)
 
     def open(self) -> None:
         """Train the first model, unless an earlier run has done so."""
         if not self._versions.has(0):
-            self._decide(0, n_new_outcomes=0, last_n_train=0)
+            self._decide(0, n_new_outcomes=0)
 
     def take_in(self, delivery: DataFrame, batch_number: int) -> None:
-        """Merge a batch into the book, and retrain if enough outcomes have come since last time."""
-        if self._versions.has(batch_number + 1):
-            return
-        self._book.merge(delivery)
-        n_new_outcomes = delivery.where(is_labelled()).select("loan_id").distinct().count()
-        previous = self._versions.latest("decision").first()
-        if not previous.retrained:
-            n_new_outcomes += previous.n_new_outcomes
-        self._decide(batch_number + 1, n_new_outcomes, previous.n_train)
-
-    def _decide(self, version: int, n_new_outcomes: int, last_n_train: int) -> None:
-        retrain = n_new_outcomes >= self._min_new_share * last_n_train
+        """Merge a batch into the book, and retrain if it brought any outcome."""
+        if not self._versions.has(batch_number + 1):
+            self._decide(batch_number + 1, self._merge(delivery, batch_number))
+
+    def _merge(self, delivery: DataFrame, batch_number: int) -> int:
+        """Merge a batch, and count the changes with an outcome that took effect.
+
+        The count is stored with the merge, where a batch that is replayed after a crash finds it.
+        """
+        merge, merged = self._book.plan(delivery), self._book.versions
+        if merge.changes_nothing():
+            last = merged.latest("outcomes").first() if merged.holds("outcomes") else None
+            return last.n if last and last.batch == batch_number else 0
+        count = uncancelled(merge.winners).where(is_labelled()).count()
+        note = small_table(self._spark, [(batch_number, count)], "batch bigint, n bigint")
+        self._book.commit(merge, outcomes=note)
+        return count
+
+    def _decide(self, version: int, n_new_outcomes: int) -> None:
+        retrain = version == 0 or n_new_outcomes > 0
         with self._versions.adding(version) as folder:
-            trial = self._try_new_model(f"{folder}/model") if retrain else _Trial(last_n_train)
+            if retrain:
+                trial = self._try_new_model(f"{folder}/model")
+            else:
+                trial = _Trial(self._versions.latest("decision").first().n_train)
             decision = [(version, n_new_outcomes, retrain, *trial)]
             small_table(self._spark, decision, _DECISION_SCHEMA).write.parquet(f"{folder}/decision")
 
     def _try_new_model(self, path: str) -> _Trial:
         """Train a candidate, and save it if there is no serving model or it beats that one."""
-        train_rows, test_rows = DEFAULT_SPLIT.apply(checkpoint(self._book.read()))
+        train_rows, test_rows = DEFAULT_SPLIT.apply(self._book.read())
         training = TrainingSet(train_rows)
         if not training.has_both_outcomes:
             return _Trial(training.n_rows)
@@ -93,11 +105,9 @@ class ModelRefresh:
         return _Trial(training.n_rows, auc.get("serving"), auc.get("candidate"), promoted)
 
 
-def start_model_refresh(
-    changes: DataFrame, job: StreamJob, book_path: str, min_new_share: float = 0.01
-) -> StreamingQuery:
+def start_model_refresh(changes: DataFrame, job: StreamJob, book_path: str) -> StreamingQuery:
     """Keep retraining the default model from the change feed; see `ModelRefresh`."""
-    refresh = ModelRefresh(changes.sparkSession, book_path, job.root, min_new_share)
+    refresh = ModelRefresh(changes.sparkSession, book_path, job.root)
     refresh.open()
     return job.start(changes.writeStream.foreachBatch(refresh.take_in))
 

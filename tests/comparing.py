@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from lendlens.schema import TABLE_SCHEMAS
 
-_DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
+_DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 
 def _sort_key(value: object) -> tuple:

@@ -1,15 +1,17 @@
 """Merging deliveries of changes into the stored book and its totals."""
 
+import datetime
 import itertools
 
 import pytest
 
+from lendlens.book.history import LoanHistory
 from lendlens.book.stored import StoredBook
 from lendlens.book.totals import GradeTotals, IndustryCounts, read_grade_mix
 from lendlens.schema import CHANGE_SCHEMA
 from lendlens.sources.folders import Folder
 from tests.comparing import assert_rows
-from tests.samples import change, frame, loan, write_parquet
+from tests.samples import NEW_YEAR, change, frame, loan, write_parquet
 
 OPENING = [loan(1), loan(1), loan(2), loan(3), loan(4, industry=None), loan(4, industry=None)]
 
@@ -84,3 +86,47 @@ def test_a_huge_amount_that_is_taken_back_leaves_no_trace(spark, paths, deliveri
         GradeTotals(spark, *paths).refresh(frame(spark, delivery, CHANGE_SCHEMA))
     mix = read_grade_mix(spark, paths[1]).where("n > 0")
     assert_rows(mix, [("A", 3, 9000.0, 60.0), ("B", 2, 0.3, 40.0)], tolerance=0)
+
+
+def test_a_small_delivery_touches_one_part_and_the_book_reads_without_a_join(
+    spark, tmp_path, capsys
+):
+    opening = write_parquet(tmp_path / "opening.parquet", map(loan, range(400)))
+    book = StoredBook(spark, opening, str(tmp_path / "root"), rows_per_part=20)
+    book.merge(frame(spark, [change(1, "cancel", 0, loan_id=7)], CHANGE_SCHEMA))
+    merge = book.plan(frame(spark, [change(2, "amend", 0, 8, industry="New")], CHANGE_SCHEMA))
+    assert len(merge.touched.rows.inputFiles()) == 1 and merge.touched.rows.count() < 40
+    book.commit(merge)
+    assert len(list(tmp_path.glob("root/version-*1/rows/part=*"))) == 1
+
+    unchanged = [(loan_id, "Milling", None) for loan_id in range(400) if loan_id not in (7, 8)]
+    assert_rows(essentials(book), [*unchanged, (8, "New", 2)])
+    book.read().explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+@in_any_order
+def test_late_changes_correct_the_history_and_repeats_store_nothing(spark, paths, deliveries):
+    def hour(number):
+        return NEW_YEAR + datetime.timedelta(hours=number)
+
+    history = LoanHistory(spark, *paths, rows_per_part=1)
+    for delivery in [*deliveries, deliveries[0]]:
+        history.record(frame(spark, delivery, CHANGE_SCHEMA))
+    spans = [
+        *[(1, None, None, hour(1))] * 2,
+        (1, 10, hour(1), hour(2)),
+        (1, 13, hour(2), None),
+        (2, None, None, hour(4)),
+        (2, 14, hour(4), hour(5)),
+        (3, None, None, hour(5)),
+        (3, 15, hour(5), None),
+        *[(4, None, None, None)] * 2,
+        (5, 16, hour(6), None),
+    ]
+    assert_rows(history.read().select("loan_id", "change_id", "valid_from", "valid_to"), spans)
+    assert history.versions.numbers() == [0, 1]
+    at_four = [(1, 13), (2, 14), (3, None), (4, None), (4, None)]
+    assert_rows(history.as_of(hour(4)).select("loan_id", "change_id"), at_four)
+    assert_rows(history.as_of(hour(9)).select("loan_id", "industry", "change_id"), MERGED)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendlens.book.totals import read_grade_mix
+from lendlens.features.split import Split
 from lendlens.models.scoring import DefaultModel
 from lendlens.models.serving import default_risk
 from lendlens.plans import reports_sql, streams_sql
@@ -126,21 +127,38 @@ def test_a_retrained_model_serves_only_if_it_tests_better(spark, tmp_path):
     # Nothing predicts default in the opening book. In the loans that arrive later, f0 does.
     book = write_parquet(tmp_path / "book.parquet", [loan(i, is_default=i % 2) for i in range(60)])
     telling = [change(i, "amend", 0, i, is_default=i % 2, f0=i % 2 * 9.0) for i in range(100, 300)]
-    deliveries = [telling[:10], telling[10:], telling]
+    superseded = [change(1000, "amend", -1, 100, is_default=1)]
+    held_out_id = Split().apply(frame(spark, map(loan, range(300, 330))))[1].first().loan_id
+    one_outcome = [change(1001, "issue", 0, held_out_id), change(1002, "cancel", 0, 999)]
     job, inbox = StreamJob(str(tmp_path / "job")), tmp_path / "inbox"
-    for number, delivery in enumerate(deliveries):
+    for number, delivery in enumerate([telling, telling + superseded, one_outcome]):
         write_parquet(inbox / f"{number}.parquet", delivery, CHANGE_SCHEMA)
         changes = stream_parquet(spark, str(inbox), CHANGE_SCHEMA)
-        retraining.start_model_refresh(changes, job, book, min_new_share=0.5).awaitTermination()
+        retraining.start_model_refresh(changes, job, book).awaitTermination()
 
     decisions = retraining.read_decisions(spark, job.root)
-    opening, too_few, better, no_better = sorted(decisions.collect())
+    opening, better, repeated, no_better = sorted(decisions.collect())
     assert opening.promoted and opening.serving_auc is None
-    assert not too_few.retrained and not too_few.promoted
     assert better.promoted and better.n_new_outcomes == 200
     assert better.candidate_auc > 0.9 > better.serving_auc
-    assert no_better.retrained and not no_better.promoted
+    assert repeated.n_new_outcomes == 0 and not repeated.retrained and not repeated.promoted
+    assert no_better.n_new_outcomes == 1 and no_better.retrained and not no_better.promoted
     assert no_better.candidate_auc == no_better.serving_auc
     applicants = frame(spark, [loan(1, f0=0.0), loan(2, f0=9.0)], NEW_LOAN_SCHEMA)
     scored = retraining.serving_model(spark, job.root).score(applicants)
     assert_rows(scored.select("loan_id", "prediction"), [(1, 0), (2, 1)])
+
+
+def test_outcomes_merged_just_before_a_crash_are_still_trained_on(spark, tmp_path):
+    book = write_parquet(tmp_path / "book.parquet", [loan(1)])
+    refresh = retraining.ModelRefresh(spark, book, str(tmp_path / "job"))
+    refresh.open()
+    delivery = frame(spark, [change(1, "amend", 0, loan_id=2)], CHANGE_SCHEMA)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="crashed"):
+        patch.setattr(Folder, "rename_to", _crashing_after(Folder.rename_to))
+        refresh.take_in(delivery, 0)
+    refresh.take_in(delivery, 0)
+    refresh.take_in(delivery, 1)
+    decisions = retraining.read_decisions(spark, str(tmp_path / "job"))
+    expected = [(0, 0, True), (1, 1, True), (2, 0, False)]
+    assert_rows(decisions.select("version", "n_new_outcomes", "retrained"), expected)
