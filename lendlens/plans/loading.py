@@ -1,13 +1,14 @@
 """Loading raw lines into typed tables, and checking lines and book for defects.
 
-From files to stored tables with a quarantine, the loads are `positional.load_lines` and
-`headered.load_csv`, or the commands ``load-lines`` and ``load-csv``.
+From files to stored tables with a quarantine, the loads are `positional.load_lines`,
+`headered.load_csv` and `by_header.load_by_header`, or the commands ``load-lines``, ``load-csv`` and
+``load-by-header``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.quality import columns, lines, repeats
-from lendlens.sources import headered, inference, positional
+from lendlens.sources import by_header, headered, inference, positional
 from lendlens.sources.tables import read_table
 
 
@@ -26,6 +27,20 @@ def load_headered_csv(spark: SparkSession, tables: str) -> DataFrame:
     return headered.parse_loans(read_table(spark, tables, "loan_csv_lines"))
 
 
+def _branch_lines(spark: SparkSession, tables: str) -> DataFrame:
+    return by_header.placed_lines(read_table(spark, tables, "branch_csv_lines"))
+
+
+def csv_header_check(spark: SparkSession, tables: str) -> DataFrame:
+    """The branch files and positions at which a header differs from the declared loan schema."""
+    return by_header.header_differences(by_header.file_headers(_branch_lines(spark, tables)))
+
+
+def load_csv_by_header(spark: SparkSession, tables: str) -> DataFrame:
+    """The records of the branch files as one loan table, each bound by its own file's header."""
+    return by_header.parse_by_header(_branch_lines(spark, tables))
+
+
 def infer_csv_schema(spark: SparkSession, tables: str) -> DataFrame:
     """The narrowest type that fits every value of each CSV column."""
     return inference.infer_types(read_table(spark, tables, "loan_csv_lines"))

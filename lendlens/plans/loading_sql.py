@@ -3,7 +3,9 @@
 from lendlens.plans.shared_sql import (
     CSV_RECORDS,
     DECIMAL,
+    IS_SOUNDLY_QUOTED,
     SPLIT_LINES,
+    UNQUOTED_FIELDS,
     decimal,
     field,
     finite,
@@ -37,6 +39,42 @@ def _csv_value(name: str) -> str:
 
 CSV_LOANS = f"SELECT {', '.join(map(_csv_value, LOAN_COLUMNS))} FROM {CSV_RECORDS}"
 
+_BRANCH_FILES = f"""
+WITH lines AS (
+    SELECT * REPLACE (regexp_replace(line, '^' || chr(65279), '') AS line) FROM branch_csv_lines
+), firsts AS (
+    SELECT file_name, first(line ORDER BY line_no, line_id) FILTER (line <> '') AS line
+    FROM lines GROUP BY file_name
+), headers AS (
+    SELECT *, list_transform(names, lambda name: translate(
+               trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS keys
+    FROM (
+        SELECT file_name, line AS header, if({IS_SOUNDLY_QUOTED}, {UNQUOTED_FIELDS}, []) AS names
+        FROM firsts
+    )
+)"""
+
+HEADER_DIFFERENCES = f"""{_BRANCH_FILES}
+SELECT file_name, place::INT AS position, {quoted_list(LOAN_COLUMNS)}[place + 1] AS expected,
+       names[place + 1] AS found, (list_position(keys, expected) - 1)::INT AS found_at
+FROM (SELECT *, unnest(range(greatest(len(names), 42))) AS place FROM headers)
+WHERE expected IS DISTINCT FROM keys[place + 1]
+"""
+
+LOANS_BY_HEADER = f"""{_BRANCH_FILES}, records AS (
+    SELECT file_name, keys, {UNQUOTED_FIELDS} AS fields
+    FROM lines JOIN headers USING (file_name)
+    WHERE 'loan_id' IN keys AND line NOT IN ('', header) AND {IS_SOUNDLY_QUOTED}
+)
+SELECT file_name, {", ".join(map(_csv_value, LOAN_COLUMNS))}
+FROM (
+    SELECT file_name, list_transform(
+        {quoted_list(LOAN_COLUMNS)}, lambda name: nullif(fields[list_position(keys, name)], '')
+    ) AS f
+    FROM records
+)
+"""
+
 INFERRED_TYPES = f"""
 WITH fields AS (
     SELECT unnest(range(len(f))) AS position, unnest(f) AS x FROM {CSV_RECORDS}

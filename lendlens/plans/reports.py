@@ -5,11 +5,15 @@ From text files to output folders, each report is a command of the same name; se
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendlens.operators.rows import union_all
 from lendlens.reports import batch, sql_view, text_reports
 from lendlens.reports.profile import profile_csv
 from lendlens.session import scratch_path
+from lendlens.sources.by_header import parse_by_header, placed_lines
 from lendlens.sources.csv_files import read_csv
+from lendlens.sources.positional import loaded_rows, with_loan_fields
 from lendlens.sources.tables import read_table
 
 LOANS_PER_EMPLOYER_TYPE = """
@@ -21,25 +25,39 @@ DEFAULTS_PER_PURPOSE_AND_TERM = """
     FROM loan
     GROUP BY use, year_of_loan
 """
+TOTALS_PER_FILE = """
+    SELECT file_name, count(*) AS n, count(DISTINCT loan_id) AS n_loans,
+           count_if(is_priced) AS n_priced,
+           sum(if(is_priced, total_loan, NULL)) AS principal,
+           sum(if(is_priced, year_of_loan * monthly_payment * 12 - total_loan, NULL)) AS total_money
+    FROM (
+        SELECT *, year_of_loan IS NOT NULL AND abs(monthly_payment) < double('inf')
+                  AND abs(total_loan) < double('inf') AS is_priced
+        FROM loan
+    )
+    GROUP BY file_name
+"""
 
 
-def _records(spark: SparkSession, tables: str) -> DataFrame:
-    return text_reports.report_records(read_table(spark, tables, "loan_lines"))
+def _records(spark: SparkSession, tables: str, *fields: str) -> DataFrame:
+    """All report fields of the lines, or only the given ones: a line is split no further."""
+    lines = read_table(spark, tables, "loan_lines")
+    return with_loan_fields(lines, *fields) if fields else text_reports.report_records(lines)
 
 
 def industry_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """Loan lines per lower-cased industry, numbered from the largest."""
-    return text_reports.rank_industries(_records(spark, tables))
+    return text_reports.rank_industries(_records(spark, tables, "industry"))
 
 
 def amount_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """Loan lines per 1,000-wide bucket of the amount."""
-    return text_reports.amount_histogram(_records(spark, tables))
+    return text_reports.amount_histogram(_records(spark, tables, "total_loan"))
 
 
 def employer_share(spark: SparkSession, tables: str) -> DataFrame:
     """Each employer type's share of the loan lines."""
-    return text_reports.employer_shares(_records(spark, tables))
+    return text_reports.employer_shares(_records(spark, tables, "employer_type"))
 
 
 def borrower_interest(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,6 +91,19 @@ def employer_counts_sql(spark: SparkSession, tables: str) -> DataFrame:
     return sql_view.run_sql(read_table(spark, tables, "loans"), LOANS_PER_EMPLOYER_TYPE)
 
 
+def file_control_totals_sql(spark: SparkSession, tables: str) -> DataFrame:
+    """Each delivered file's counts, principal and interest, asked as SQL over its raw lines."""
+    branch_lines = placed_lines(read_table(spark, tables, "branch_csv_lines"))
+    views = {
+        "text": loaded_rows(read_table(spark, tables, "loan_lines"), keep=["file_name"]),
+        "csv": parse_by_header(branch_lines),
+    }
+    return union_all(
+        sql_view.run_sql(view, TOTALS_PER_FILE).select(F.lit(form).alias("form"), "*")
+        for form, view in views.items()
+    )
+
+
 def adhoc_loan_sql(
     spark: SparkSession, tables: str, statement: str = DEFAULTS_PER_PURPOSE_AND_TERM
 ) -> DataFrame:

@@ -1,10 +1,12 @@
 """DuckDB SQL for the queries in `lendlens.plans.reports`."""
 
+from lendlens.plans.loading_sql import LOANS_BY_HEADER, REPORT_FIELDS
 from lendlens.plans.shared_sql import (
     CSV_RECORDS,
     DEFAULT_RATE,
     EVERY_BAND,
     EVERY_GRADE,
+    INTEREST,
     SPLIT_LINES,
     bucket,
     decimal,
@@ -90,3 +92,20 @@ SELECT "use" AS purpose, year_of_loan, count(*) AS n, {DEFAULT_RATE} AS default_
 FROM loans
 GROUP BY ALL
 """
+
+FILE_CONTROL_TOTALS = f"""
+SELECT form, file_name, count(*) AS n, count(DISTINCT loan_id) AS n_loans,
+       count(*) FILTER (is_priced) AS n_priced, sum(total_loan) FILTER (is_priced) AS principal,
+       sum({INTEREST}) FILTER (is_priced) AS total_money
+FROM (
+    SELECT *, isfinite(year_of_loan) AND isfinite(monthly_payment) AND isfinite(total_loan)
+                  AS is_priced
+    FROM (
+        SELECT 'text' AS form, file_name, {REPORT_FIELDS} FROM {SPLIT_LINES}
+        WHERE len(f) = 42 AND loan_id IS NOT NULL
+        UNION ALL BY NAME
+        SELECT 'csv' AS form, * FROM ({LOANS_BY_HEADER})
+    )
+)
+GROUP BY form, file_name
+"""

@@ -77,14 +77,15 @@ GRADE_LIST = quoted_list(GRADES)
 EVERY_GRADE = f"(SELECT unnest({GRADE_LIST}) AS grade)"
 EVERY_BAND = "(SELECT range AS lo, range + 2000 AS hi FROM range(0, 40000, 2000))"
 SPLIT_LINES = "(SELECT *, string_split(line, ',') AS f FROM loan_lines)"
+IS_SOUNDLY_QUOTED = f"regexp_full_match(line, '({_CSV_FIELD})(,({_CSV_FIELD}))*')"
+UNQUOTED_FIELDS = f"""list_transform(
+    regexp_extract_all(',' || line, ',({_CSV_FIELD})', 1),
+    lambda x: CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END
+)"""
 CSV_RECORDS = f"""(
-    SELECT list_transform(
-        regexp_extract_all(',' || line, ',({_CSV_FIELD})', 1),
-        lambda x: nullif(CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END, '')
-    ) AS f
+    SELECT list_transform({UNQUOTED_FIELDS}, lambda x: nullif(x, '')) AS f
     FROM loan_csv_lines
-    WHERE line <> '' AND NOT starts_with(line, 'loan_id,')
-      AND regexp_full_match(line, '({_CSV_FIELD})(,({_CSV_FIELD}))*')
+    WHERE line <> '' AND NOT starts_with(line, 'loan_id,') AND {IS_SOUNDLY_QUOTED}
 )"""
 
 

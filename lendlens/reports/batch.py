@@ -6,7 +6,7 @@ The writers take `text_reports.report_records`. An existing output is refused un
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.operators.materialize import scratch_table
@@ -14,12 +14,13 @@ from lendlens.operators.rows import union_all
 from lendlens.reports import text_reports
 from lendlens.session import in_parallel
 from lendlens.sources.csv_files import write_csv
-from lendlens.sources.folders import Folder, check_output
+from lendlens.sources.folders import Folder, check_output, publishing
 from lendlens.sources.text_files import read_lines, write_histogram, write_ranking
 
 logger = logging.getLogger(__name__)
 
 _LISTING = ("report", "n_lines", "n_rows")
+_IDENTITY_FILE = "identity.txt"
 
 
 def write_industry_ranking(records: DataFrame, output: str, replace: bool = False) -> None:
@@ -57,26 +58,39 @@ REPORT_WRITERS: dict[str, Callable[..., None]] = {
 }
 
 
+def _claim(spark: SparkSession, root: str, identity: str, has_reports: bool) -> None:
+    """Record which input the reports under a root are made from, or refuse another one."""
+    record = Folder(spark, root).child("_input")
+    if not record.exists() and not has_reports:
+        with publishing(spark, record.path) as staging:
+            Folder(spark, staging).child(_IDENTITY_FILE).write_bytes(identity.encode())
+    if not record.exists() or record.child(_IDENTITY_FILE).read_text() != identity:
+        raise ValueError(f"the reports under {root} were begun from other input")
+
+
 def run_reports(lines: DataFrame, root: str) -> DataFrame:
     """Write every report that ``root`` doesn't hold yet, and list all five with their sizes.
 
     A report counts as done only once its folder is marked finished, so running this again on the
-    same lines keeps what is complete and writes the rest. The lines are read once, into a narrow
+    same lines keeps what is complete and writes the rest. Other lines are refused; they are known
+    by their number and a checksum that ignores their order. The lines are read once, into a narrow
     table from which each report takes its own columns. ``n_rows`` is counted in the written files.
     """
     spark = lines.sparkSession
     folders = {name: Folder(spark, root).child(name) for name in REPORT_WRITERS}
     pending = [name for name, folder in folders.items() if not folder.is_finished()]
     logger.info("reports still to write under %s: %s", root, ", ".join(pending) or "none")
-    records = text_reports.report_records(lines)
+    records = text_reports.report_records(lines.withColumn("digest", F.xxhash64("line")), "digest")
     if pending:
         records = scratch_table(records)
+    count, checksum = records.agg(F.count("*"), F.sum(F.col("digest").cast("decimal(28)"))).first()
+    _claim(spark, root, f"{count} lines, checksum {checksum}", len(pending) < len(folders))
 
     def write(name: str) -> None:
         REPORT_WRITERS[name](records, folders[name].path, replace=True)
 
     in_parallel(spark, write, pending)
-    n_lines = F.lit(records.count()).cast("bigint")
+    n_lines = F.lit(count).cast("bigint")
     return union_all(
         read_lines(spark, folder.path).agg(F.lit(name), n_lines, F.count("*")).toDF(*_LISTING)
         for name, folder in folders.items()

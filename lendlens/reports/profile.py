@@ -1,6 +1,6 @@
 """The portfolio's grade mix and amount profile, as a table ready for charting."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.buckets import AMOUNT_BANDS, Bands
@@ -11,7 +11,6 @@ from lendlens.operators.rows import stack
 from lendlens.schema import GRADES
 from lendlens.sources.headered import parse_loans
 from lendlens.sources.tables import write_table
-from lendlens.sources.text_files import read_lines
 
 
 def grade_and_amount_mix(loans: DataFrame, bands: Bands = AMOUNT_BANDS) -> DataFrame:
@@ -33,6 +32,6 @@ def profile_csv(lines: DataFrame) -> DataFrame:
     return grade_and_amount_mix(parse_loans(lines, ["total_loan", "class"]))
 
 
-def write_profile(spark: SparkSession, csv_path: str, output: str) -> None:
-    """Profile CSV files with a header and store the result, replacing an earlier one."""
-    write_table(profile_csv(read_lines(spark, csv_path)), output, replace=True)
+def write_profile(lines: DataFrame, output: str) -> None:
+    """Profile the lines of CSV files and store the result, replacing an earlier one."""
+    write_table(profile_csv(lines), output, replace=True)

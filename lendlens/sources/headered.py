@@ -35,11 +35,17 @@ def _typed(name: str) -> Column:
     return parse_as(loan_field(name), LOAN_TYPES[name], allow_nan=True)
 
 
-def parse_loans(lines: DataFrame, columns: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
-    """A typed row per record. Absent, empty and unreadable fields are null; extras are ignored."""
-    records = csv_records(lines, last_needed=max(map(LOAN_COLUMNS.index, columns)))
+def typed_loans(
+    records: DataFrame, columns: Sequence[str] = LOAN_COLUMNS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Type ``fields`` that are in table order. Absent, empty and unreadable ones are null."""
     *leading, last = map(_typed, columns)
-    return records.select(*leading, unfused(last)).toDF(*columns)
+    return records.select(*keep, *leading, unfused(last)).toDF(*keep, *columns)
+
+
+def parse_loans(lines: DataFrame, columns: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
+    """A typed row per record, with its fields taken by position. Extra fields are ignored."""
+    return typed_loans(csv_records(lines, max(map(LOAN_COLUMNS.index, columns))), columns)
 
 
 def wrongly_quoted(lines: DataFrame) -> DataFrame:
@@ -59,9 +65,22 @@ def header_mismatches(first_lines: DataFrame, names: Sequence[str] = LOAN_COLUMN
     )
 
 
-def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read UTF-8 CSV files with a header into the declared loan schema."""
-    return parse_loans(read_lines(spark, path))
+def read_csv_lines(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """The lines of CSV files that are to be read by position, after a check of their headers.
+
+    A header that differs from the declared schema gives a warning, or if ``strict`` an error.
+    """
+    if n_mismatches := header_mismatches(read_first_lines(spark, path)).count():
+        message = f"{n_mismatches} header names differ from the schema; check-headers lists them"
+        if strict:
+            raise ValueError(message)
+        logger.warning(message)
+    return read_lines(spark, path)
+
+
+def read_loan_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Read UTF-8 CSV files into the declared loan schema by position; see `read_csv_lines`."""
+    return parse_loans(read_csv_lines(spark, path, strict))
 
 
 def load_csv(spark: SparkSession, path: str, output: str) -> int:

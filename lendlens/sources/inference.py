@@ -9,10 +9,14 @@ from lendlens.functions.dates import parse_date
 from lendlens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from lendlens.functions.text import matches
 from lendlens.functions.wide import unfused
-from lendlens.operators.materialize import small_table
+from lendlens.operators.materialize import checkpoint, collect_if_small, small_table
 from lendlens.schema import LOAN_COLUMNS
+from lendlens.sources.by_header import bound_records, file_headers
 from lendlens.sources.headered import csv_records
 
+# More names than this are no schema: the files probably have no header.
+MAX_COLUMNS = 20_480
+
 # One bit per type, narrowest type first.
 _INT, _BIGINT, _DOUBLE, _DATE = 1, 2, 4, 8
 _TYPE_NAMES = {_INT: "int", _BIGINT: "bigint", _DOUBLE: "double", _DATE: "date"}
@@ -35,8 +39,12 @@ def _fitting_types(text: Column) -> Column:
 
 
 def infer_types(lines: DataFrame, names: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
-    """Per column, the narrowest type that fits all its non-empty values, and their number."""
-    values = csv_records(lines).select(F.posexplode("fields").alias("position", "text"))
+    """Per position, the narrowest type that fits all its non-empty values, and their number."""
+    return _types_of(csv_records(lines), names)
+
+
+def _types_of(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    values = records.select(F.posexplode("fields").alias("position", "text"))
     seen = (
         values.where((F.col("position") < len(names)) & (F.col("text") != ""))
         .select("position", _fitting_types(F.col("text")).alias("fits"))
@@ -44,7 +52,8 @@ def infer_types(lines: DataFrame, names: Sequence[str] = LOAN_COLUMNS) -> DataFr
         .agg(F.bit_and("fits").alias("fits"), F.count("*").alias("n_values"))
     )
     fitting = [F.when(F.col("fits").bitwiseAND(bit) > 0, name) for bit, name in _TYPE_NAMES.items()]
-    columns = small_table(lines.sparkSession, enumerate(names), "position int, column_name string")
+    schema = "position int, column_name string"
+    columns = small_table(records.sparkSession, enumerate(names), schema)
     return columns.join(seen, "position", "left").select(
         "position",
         "column_name",
@@ -53,11 +62,47 @@ def infer_types(lines: DataFrame, names: Sequence[str] = LOAN_COLUMNS) -> DataFr
     )
 
 
-def parse_inferred(lines: DataFrame, names: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
-    """One row per record, under the types that `infer_types` finds instead of declared ones."""
-    one_row_per_column = sorted(infer_types(lines, names).collect())
-    *leading, last = (
+def _named_records(lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The records of placed lines under all names that their headers have, and those names.
+
+    Names are in the order of the first file, then of the next. A column whose name is empty or
+    already taken in its file is called ``_c<position>``.
+    """
+
+    def usable(column: str) -> Column:
+        def choose(key: Column, position: Column) -> Column:
+            is_own = (key != "") & (F.array_position("keys", key) == position + 1)
+            invented = F.concat(F.lit("_c"), position.cast("string"))
+            return F.when(is_own, F.trim(F.get(column, position))).otherwise(invented)
+
+        return F.transform("keys", choose)
+
+    headers = file_headers(lines).where(F.size("names") > 0)
+    headers = checkpoint(headers.withColumns({name: usable(name) for name in ("names", "keys")}))
+    listed = headers.select("file_name", F.posexplode(F.arrays_zip("keys", "names")))
+    first_seen = F.min(F.struct("file_name", "pos", "col.names")).alias("seen")
+    columns = collect_if_small(listed.groupBy("col.keys").agg(first_seen), MAX_COLUMNS)
+    if columns is None:
+        raise ValueError(f"the headers name more than {MAX_COLUMNS} different columns")
+    columns.sort(key=lambda column: column.seen)
+    records = bound_records(lines, headers, [column["keys"] for column in columns])
+    return records, [column.seen.names for column in columns]
+
+
+def infer_named_types(lines: DataFrame) -> DataFrame:
+    """Like `infer_types`, for placed lines whose columns are those that their headers name."""
+    return _types_of(*_named_records(lines))
+
+
+def parse_inferred(lines: DataFrame) -> DataFrame:
+    """One row per record of any CSV files, named by their headers and typed by all their values.
+
+    The lines are placed, as in `lendlens.sources.by_header`. Files may order their columns
+    differently, and a column that a file lacks is null there.
+    """
+    records, names = _named_records(lines)
+    values = [
         F.nullif(F.get("fields", column.position), F.lit("")).cast(column.inferred_type)
-        for column in one_row_per_column
-    )
-    return csv_records(lines).select(*leading, unfused(last)).toDF(*names)
+        for column in sorted(_types_of(records, names).collect())
+    ]
+    return records.select(*values[:-1], *map(unfused, values[-1:])).toDF(*names)

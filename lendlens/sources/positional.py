@@ -1,6 +1,6 @@
 """Headerless loan lines, whose fields are known by position. Every comma separates."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -69,10 +69,14 @@ def _rejection(n_fields: int) -> Column:
 
 
 def loaded_rows(
-    lines: DataFrame, layout: Layout = REPORT_LAYOUT, n_fields: int = FIELDS_PER_LINE
+    lines: DataFrame,
+    layout: Layout = REPORT_LAYOUT,
+    n_fields: int = FIELDS_PER_LINE,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """A typed row for each line with the right number of fields and an integer in the first."""
-    return split_lines(lines).where(_rejection(n_fields).isNull()).select(_typed_fields(layout))
+    usable = split_lines(lines).where(_rejection(n_fields).isNull())
+    return usable.select(*keep, *_typed_fields(layout))
 
 
 def rejected_lines(lines: DataFrame, n_fields: int = FIELDS_PER_LINE) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendlens.operators.materialize import small_table
 from lendlens.quality.lines import defects_in_files
 from lendlens.schema import DOUBLE, LOAN_COLUMNS, STRING
-from lendlens.sources import headered, inference, positional, text_files
+from lendlens.sources import by_header, headered, inference, positional, text_files
 from lendlens.sources.csv_files import read_csv, write_csv
 from lendlens.sources.folders import publishing
 from lendlens.sources.tables import write_table
@@ -132,7 +132,7 @@ def test_needless_quotes_change_nothing(spark):
     assert first == second
 
 
-def test_one_odd_value_decides_an_inferred_type(spark):
+def test_one_odd_value_decides_an_inferred_type(spark, tmp_path):
     columns = {
         "int": ["1", "-2147483648", ""],
         "bigint": ["1", "2147483648", "1"],
@@ -142,16 +142,43 @@ def test_one_odd_value_decides_an_inferred_type(spark):
         "string of both kinds": ["2016-07-01", "1", "1"],
         "string of nothing": ["", '""', ""],
     }
-    lines = line_frame(spark, map(",".join, zip(*columns.values(), strict=True)))
-    inferred = sorted(inference.infer_types(lines, list(columns)).collect())
+    texts = list(map(",".join, zip(*columns.values(), strict=True)))
+    inferred = sorted(inference.infer_types(line_frame(spark, texts), list(columns)).collect())
     expected = [name.split()[0] for name in columns]
     assert [row.inferred_type for row in inferred] == expected
     assert [row.n_values for row in inferred] == [2, 3, 3, 2, 2, 3, 0]
-    typed = inference.parse_inferred(lines, list(columns))
+    path = write_text(tmp_path / "in.csv", [",".join(columns), *texts])
+    typed = inference.parse_inferred(by_header.read_placed_lines(spark, path))
     assert [kind for _, kind in typed.dtypes] == expected
     assert_rows(typed.select("int", "double"), [(1, 2.0**63), (-(2**31), 3.0), (None, -math.inf)])
 
 
+def test_any_csv_is_named_by_its_own_headers(spark, tmp_path):
+    write_text(tmp_path / "a.csv", ["id,Net.Amount", "1,2.5", "id,Net.Amount", "2,3"])
+    write_text(tmp_path / "b.csv", ['\ufeff"net.amount"," ID ",,id', '"4",3,x,2020-01-02'])
+    typed = inference.parse_inferred(by_header.read_placed_lines(spark, str(tmp_path)))
+    assert typed.schema.simpleString() == "struct<id:int,Net.Amount:double,_c2:string,_c3:date>"
+    assert_rows(typed.drop("_c3"), [(1, 2.5, None), (2, 3.0, None), (3, 4.0, "x")])
+
+
+@pytest.mark.usefixtures("tiny_splits")
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(by_header, "_MAX_BROADCAST_BYTES", broadcast_bytes)
+    header = 'Class ,amount,"LOAN_ID",class'
+    write_text(tmp_path / "in" / "a", [*[""] * 300, header, '"B,1",9,1,C', header, ",,x", '"open'])
+    write_text(tmp_path / "in" / "b", ["\ufeffloan_id,total_loan", "2,7.5,extra", "3"])
+    write_text(tmp_path / "in" / "c", ["id,class", "4,A"])
+    lines = by_header.read_placed_lines(spark, f"{tmp_path}/in")
+    by_header.load_by_header(lines, f"{tmp_path}/out")
+
+    loans = spark.read.parquet(f"{tmp_path}/out/loans").select("loan_id", "class", "total_loan")
+    assert_rows(loans, [(1, "B,1", None), (None, None, None), (2, None, 7.5), (3, None, None)])
+    rejected = [('"open', "broken_quoting")]
+    rejected += [(text, "no_loan_id_column") for text in ("id,class", "4,A")]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").drop("file_name"), rejected)
+
+
 def test_an_unfinished_version_is_never_read(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
