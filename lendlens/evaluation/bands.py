@@ -2,20 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlens.operators.ordering import with_position
+from lendlens.operators.materialize import scratch_table
+from lendlens.operators.ordering import running_totals, with_position
 from lendlens.schema import LABEL
 
 
-def decile_lift(scored: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
-    """Cut each group into exact tenths, riskiest first, and show the defaults that each catches."""
-    ranked = with_position(scored, keys, [F.desc("score"), tie_break])
-    decile = 1 + F.floor(10 * (F.col("position") - 1) / F.col("group_size")).cast("int")
-    deciles = ranked.groupBy(*keys, decile.alias("decile")).agg(
-        F.count("*").alias("n"), F.sum(LABEL).alias("defaults"), F.min("score").alias("min_score")
+def _decile(rank: str) -> Column:
+    """The decile of the row with that many rows before it."""
+    return F.expr(f"int(1 + 10 * ({rank}) div total_n)")
+
+
+def _decile_sums() -> list[Column]:
+    sums = [F.sum(name).alias(name) for name in ("n", "defaults")]
+    return [*sums, F.min("min_score").alias("min_score")]
+
+
+def _deciles(scored: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
+    """Rows, defaults and the lowest score per decile.
+
+    Rows of equal score are counted together. At most nine scores of a group lie on a boundary, and
+    only their rows are ranked one by one.
+    """
+    levels = scored.groupBy(*keys, F.col("score").alias("min_score")).agg(
+        F.count("*").alias("n"), F.sum(LABEL).alias("defaults")
+    )
+    levels = running_totals(levels, keys, [F.desc("min_score")], ["n"])
+    first, last = _decile("running_n - n"), _decile("running_n - 1")
+    rows_before = F.when(first != last, F.expr("running_n - n")).alias("rows_before")
+    parts = scratch_table(
+        levels.groupBy(*keys, first.alias("decile"), rows_before, "total_n").agg(*_decile_sums())
     )
+    on_boundary = parts.dropna(subset="rows_before").select(
+        *keys, F.col("min_score").alias("score"), "rows_before", "total_n"
+    )
+    level = [*keys, "score"]
+    tied = with_position(scored.join(on_boundary, level, "left_semi"), level, [tie_break])
+    single_rows = tied.join(on_boundary, level).select(
+        *keys, _decile("rows_before + position - 1"), F.lit(1), LABEL, "score"
+    )
+    whole = parts.where("rows_before IS NULL").select(*keys, "decile", "n", "defaults", "min_score")
+    return whole.union(single_rows).groupBy(*keys, "decile").agg(*_decile_sums())
+
+
+def decile_lift(scored: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
+    """Cut each group into exact tenths, riskiest first, and show the defaults that each catches.
+
+    The keys and scores must not be null.
+    """
+    deciles = _deciles(scored, keys, tie_break)
     group = Window.partitionBy(*keys)
     all_defaults = F.sum("defaults").over(group)
     group_rate = all_defaults / F.sum("n").over(group)

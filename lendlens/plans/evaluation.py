@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlens.evaluation import bands, confusion, curves, scorecards
+from lendlens.evaluation import bands, confusion, curves, isotonic, scorecards
 from lendlens.evaluation.scorecards import SCORECARD
 from lendlens.sources.tables import read_table
 
@@ -56,6 +56,11 @@ def score_calibration(spark: SparkSession, tables: str) -> DataFrame:
     return bands.calibration(_estimates(spark, tables), SCORECARD)
 
 
+def recalibrate_scorecards(spark: SparkSession, tables: str) -> DataFrame:
+    """Each scorecard's scores corrected to observed default rates, in the same order."""
+    return isotonic.recalibrate(_estimates(spark, tables), SCORECARD)
+
+
 def metrics_by_grade(spark: SparkSession, tables: str) -> DataFrame:
     """Each scorecard's precision, recall and AUC within each loan grade."""
     log = read_table(spark, tables, "risk_scores")

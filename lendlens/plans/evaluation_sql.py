@@ -58,7 +58,8 @@ SELECT scorecard, threshold, recall, false_positive_rate,
        recall - false_positive_rate AS separation
 FROM ({ROC_CURVE})
 WHERE separation IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY scorecard ORDER BY separation DESC, threshold DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY scorecard ORDER BY round(separation, 14) DESC, threshold DESC) = 1
 """
 
 CHEAPEST_CUTOFFS = f"""

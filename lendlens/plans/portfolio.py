@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.operators.ordering import first_rows
-from lendlens.portfolio import borrowers, pricing, segments, sketches, trends
+from lendlens.portfolio import borrowers, cash_flows, pricing, segments, sketches, trends
 from lendlens.schema import ONE_HOT_COLUMNS
 from lendlens.sources.tables import read_table
 
@@ -76,6 +76,11 @@ def implied_interest_rate(spark: SparkSession, tables: str) -> DataFrame:
     return solved.select("loan_id", "interest", "implied_rate")
 
 
+def portfolio_cash_flows(spark: SparkSession, tables: str) -> DataFrame:
+    """The book's scheduled interest, principal and outstanding balance for each calendar month."""
+    return cash_flows.monthly_cash_flows(read_table(spark, tables, "loans"))
+
+
 def approx_amount_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated percentiles of the amount, per grade and for the whole book."""
     return sketches.amount_quantiles(read_table(spark, tables, "loans"))

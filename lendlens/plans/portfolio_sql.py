@@ -44,10 +44,10 @@ EVIDENCE_WEIGHTS = f"""
 WITH shares AS (
     SELECT factor, category, count(*) FILTER (is_default = 0) AS repaid,
            count(*) FILTER (is_default = 1) AS defaults,
-           (repaid + 0.5) / nullif(sum(repaid) OVER (PARTITION BY factor), 0) AS good,
-           (defaults + 0.5) / nullif(sum(defaults) OVER (PARTITION BY factor), 0) AS bad
-    FROM {_FACTORS}
-    GROUP BY factor, category
+           (repaid + 1 - book_rate) / nullif(sum(repaid) OVER (PARTITION BY factor), 0) AS good,
+           (defaults + book_rate) / nullif(sum(defaults) OVER (PARTITION BY factor), 0) AS bad
+    FROM (SELECT *, (SELECT {DEFAULT_RATE} FROM loans) AS book_rate FROM {_FACTORS})
+    GROUP BY factor, category, book_rate
 )
 SELECT factor, category, repaid, defaults, ln(good / bad) AS weight,
        sum((good - bad) * ln(good / bad)) OVER (PARTITION BY factor) AS information_value
@@ -177,3 +177,30 @@ WHERE user_id IS NOT NULL
 GROUP BY user_id
 QUALIFY n_estimate >= 0.0035::DOUBLE * n_total
 """
+
+MONTHLY_CASH_FLOWS = f"""
+WITH RECURSIVE schedule AS (
+    SELECT interest, monthly_payment, 12 * year_of_loan AS months_left,
+           date_trunc('month', {ISSUE_DAY})::DATE AS due,
+           NULL::DOUBLE AS charge, NULL::DOUBLE AS payment, total_loan AS balance
+    FROM loans
+    WHERE isfinite(total_loan + monthly_payment + interest) AND due IS NOT NULL
+      AND total_loan BETWEEN 1 AND 1e9 AND monthly_payment BETWEEN 1 AND 1e9
+      AND year_of_loan BETWEEN 1 AND 100 AND interest BETWEEN 0 AND 100
+    UNION ALL
+    SELECT interest, monthly_payment, months_left - 1, (due + INTERVAL 1 MONTH)::DATE,
+           charged, paid, balance + charged - paid
+    FROM (
+        SELECT *, balance * interest / 1200 AS charged,
+               if(months_left = 1, balance + charged, least(monthly_payment, balance + charged))
+                   AS paid
+        FROM schedule WHERE months_left > 0
+    )
+)
+SELECT year(due)::INT AS due_year, month(due)::INT AS due_month, count(*) AS n,
+       sum(charge) AS interest_due, sum(payment - charge) AS principal_due,
+       sum(balance) AS outstanding
+FROM schedule
+WHERE charge IS NOT NULL
+GROUP BY due
+"""

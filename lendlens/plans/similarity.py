@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlens.session import scratch_path
 from lendlens.similarity import clusters, precedents, profiles
 from lendlens.sources.tables import read_table
 
@@ -16,8 +17,15 @@ def vector_distance(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def nearest_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Each loan's closest behaviour profile."""
-    return profiles.assign_profiles(*_loans_and_profiles(spark, tables))
+    """Each loan's closest behaviour profile. Unusable profiles are reported in a table."""
+    loans, kept = _loans_and_profiles(spark, tables)
+    profiles.report_defects(kept, scratch_path(spark, "unusable-profiles"))
+    return profiles.assign_profiles(loans, kept)
+
+
+def unusable_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Every behaviour profile that cannot be compared with a loan, and why."""
+    return profiles.profile_defects(read_table(spark, tables, "loan_profiles"))
 
 
 def profile_neighbours(spark: SparkSession, tables: str) -> DataFrame:

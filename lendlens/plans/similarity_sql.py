@@ -83,3 +83,13 @@ SELECT loan_id, position::INT AS position, found.id AS past_loan_id, found.label
        found.distance
 FROM (SELECT loan_id, generate_subscripts(five, 1) AS position, unnest(five) AS found FROM nearest)
 """
+
+PROFILE_DEFECTS = """
+SELECT profile_id, profile_name,
+       CASE WHEN traits IS NULL THEN 'no_traits'
+            WHEN len(traits) <> 6 THEN 'wrong_length'
+            WHEN len(list_filter(traits, lambda x: isfinite(x))) < 6 THEN 'missing_value'
+       END AS reason
+FROM loan_profiles
+WHERE reason IS NOT NULL
+"""

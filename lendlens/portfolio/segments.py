@@ -64,16 +64,17 @@ def evidence_weights(loans: DataFrame) -> DataFrame:
     """Each category's weight of evidence, and each factor's information value.
 
     The weight is the logarithm of the category's share of repaid loans over its share of defaults,
-    so it is negative for risky categories. Half a loan is added to each count to keep it finite.
+    so it is negative for risky categories. To keep it finite, each category is given one more loan
+    that defaults at the book's rate. One without any known outcome therefore weighs 0. Weights are
+    null unless the book has both outcomes.
     """
     counts = checkpoint(_outcomes_by_category(loans)).select(
         "factor", "category", (F.col("labelled") - F.col("defaults")).alias("repaid"), "defaults"
     )
     whole_book = _any_one_factor(counts)
-    good, bad = (
-        F.try_divide(F.col(name) + 0.5, grand_total(whole_book, name))
-        for name in ("repaid", "defaults")
-    )
+    totals = {name: grand_total(whole_book, name) for name in ("repaid", "defaults")}
+    one_loan = F.try_divide(F.lit(1), totals["repaid"] + totals["defaults"])
+    good, bad = (F.try_divide(name, total) + one_loan for name, total in totals.items())
     weighed = counts.withColumns({"weight": F.ln(good / bad), "gap": good - bad})
     information = F.sum(F.col("gap") * F.col("weight")).alias("information_value")
     one_row_per_factor = weighed.groupBy("factor").agg(information)

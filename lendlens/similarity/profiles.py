@@ -17,6 +17,7 @@ from lendlens.operators.ordering import top_per_group
 from lendlens.schema import BEHAVIOUR_COLUMNS as AXES
 from lendlens.similarity.neighbours import nearest_neighbours
 from lendlens.similarity.tasks import Search
+from lendlens.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +26,6 @@ MAX_INLINE_PROFILES = 100
 
 # The share of the loans from which `closest_loans` takes its provisional distances.
 _PILOT_SHARE = 0.01
-_DEFECTS_IN_WARNING = 20
 
 
 def behaviour(loans: DataFrame) -> DataFrame:
@@ -103,14 +103,17 @@ def assign_nearest(
 
 
 def assign_profiles(loans: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each loan's closest usable profile. A warning names unusable ones; see `profile_defects`."""
-    examples = profile_defects(profiles).orderBy("profile_id").take(_DEFECTS_IN_WARNING)
-    if examples:
-        named = ", ".join(f"{row.profile_id} ({row.reason})" for row in examples)
-        logger.warning("skipping unusable profiles, among them %s", named)
+    """Each loan's closest usable profile."""
     return assign_nearest(behaviour(loans), usable_profiles(profiles)).drop(*AXES)
 
 
+def report_defects(profiles: DataFrame, output: str) -> None:
+    """Publish all `profile_defects` as a table, and warn if there are any."""
+    write_table(profile_defects(profiles), output)
+    if count := profiles.sparkSession.read.parquet(output).count():
+        logger.warning("%d profiles are unusable; see %s", count, output)
+
+
 def closest_loans(
     loans: DataFrame, profiles: DataFrame, k: int = 20, max_inline: int = MAX_INLINE_PROFILES
 ) -> DataFrame:

@@ -39,9 +39,12 @@ SQL_OF = {
     reports.portfolio_profile: reports_sql.PORTFOLIO_PROFILE,
     reports.employer_counts_sql: reports_sql.EMPLOYER_COUNTS,
     reports.adhoc_loan_sql: reports_sql.DEFAULTS_PER_PURPOSE_AND_TERM,
+    reports.file_control_totals_sql: reports_sql.FILE_CONTROL_TOTALS,
     loading.load_positional_lines: loading_sql.LOADED_LINES,
     loading.quarantined_lines: loading_sql.QUARANTINED_LINES,
     loading.load_headered_csv: loading_sql.CSV_LOANS,
+    loading.csv_header_check: loading_sql.HEADER_DIFFERENCES,
+    loading.load_csv_by_header: loading_sql.LOANS_BY_HEADER,
     loading.infer_csv_schema: loading_sql.INFERRED_TYPES,
     loading.line_defect_report: loading_sql.LINE_DEFECTS,
     loading.reconcile_lines_with_loans: loading_sql.UNCONFIRMED_LINES,
@@ -60,6 +63,7 @@ SQL_OF = {
     portfolio.issue_period_trend: portfolio_sql.PERIOD_TREND,
     portfolio.calendar_month_offsets: portfolio_sql.MONTH_OFFSETS,
     portfolio.portfolio_drift: portfolio_sql.DRIFT,
+    portfolio.portfolio_cash_flows: portfolio_sql.MONTHLY_CASH_FLOWS,
     portfolio.frequent_borrowers: portfolio_sql.FREQUENT_BORROWERS,
     features.category_indexes: features_sql.CATEGORY_INDEXES,
     features.prepared_loans: features_sql.PREPARED_LOANS,
@@ -81,10 +85,12 @@ SQL_OF = {
     evaluation.scorecard_disagreement: evaluation_sql.DISAGREEMENT,
     similarity.vector_distance: similarity_sql.DISTANCES_TO_FIRST_PROFILE,
     similarity.nearest_profile: similarity_sql.NEAREST_PROFILES,
+    similarity.unusable_profiles: similarity_sql.PROFILE_DEFECTS,
     similarity.profile_neighbours: similarity_sql.PROFILE_NEIGHBOURS,
     similarity.loan_clusters: similarity_sql.CLUSTERS,
     similarity.similar_past_loans: similarity_sql.PRECEDENTS,
     book.merge_loan_changes: book_sql.MERGED_BOOK,
+    book.loan_version_history: book_sql.LOAN_VERSIONS,
     book.refresh_industry_counts: book_sql.INDUSTRY_MOVEMENTS,
     book.grade_migration: book_sql.GRADE_MOVES,
     book.export_loan_files: book_sql.UNCHANGED_BOOK,

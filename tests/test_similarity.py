@@ -108,9 +108,9 @@ def test_without_a_usable_profile_loans_stay_unassigned(loans, kept_profiles):
     assert_rows(clusters.refine_profiles(loans, unusable, iterations=2), [])
 
 
-def test_unusable_profiles_are_reported(loans, kept_profiles, caplog):
+def test_unusable_profiles_are_reported(spark, kept_profiles, tmp_path, caplog):
     expected = [(0, "no_traits"), (1, "wrong_length")]
     expected += [(profile_id, "missing_value") for profile_id in range(7, 11)]
-    assert_rows(profiles.profile_defects(kept_profiles).drop("profile_name"), expected)
-    profiles.assign_profiles(loans, kept_profiles)
-    assert "0 (no_traits), 1 (wrong_length), 7 (missing_value)" in caplog.text
+    profiles.report_defects(kept_profiles, f"{tmp_path}/out")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out").drop("profile_name"), expected)
+    assert "6 profiles are unusable" in caplog.text

@@ -2,14 +2,18 @@
 
 import datetime
 import math
+import random
 
-from lendlens.evaluation import bands, confusion, curves
+import pytest
+
+from lendlens.book.changes import grade_moves
+from lendlens.evaluation import bands, confusion, curves, isotonic
 from lendlens.operators.materialize import small_table
-from lendlens.portfolio import borrowers, trends
+from lendlens.portfolio import borrowers, cash_flows, segments, trends
 from lendlens.quality import columns, lines, repeats
-from lendlens.schema import LINE_SCHEMA
+from lendlens.schema import CHANGE_SCHEMA, LINE_SCHEMA
 from tests.comparing import assert_rows
-from tests.samples import frame, line, loan
+from tests.samples import change, frame, line, loan
 
 
 def scored(spark, *scores_and_labels):
@@ -34,6 +38,59 @@ def test_equal_scores_are_dealt_into_deciles_by_the_tie_break(spark):
     assert_rows(lift, [(1, 1.5, 0.5), (4, 0.0, 0.5), (7, 1.5, 1.0)])
 
 
+def test_the_widest_separation_is_at_the_highest_of_equally_good_thresholds(spark):
+    table = scored(spark, (0.9, 1), (0.8, 1), (0.7, 0), (0.6, 1), (0.5, 0), (0.4, 0))
+    assert_rows(curves.widest_separation(table, ["card"]), [("card", 0.8, 2 / 3, 0.0, 2 / 3)])
+
+
+@pytest.mark.parametrize("stretch", [2, 10_000])
+def test_recalibration_is_the_largest_of_the_smallest_rates_of_the_runs_around(spark, stretch):
+    rng = random.Random(0)
+    rows = [(step / 40, int(rng.random() < step / 40)) for step in rng.choices(range(40), k=300)]
+    levels = [[label for own, label in rows if own == score] for score in sorted(dict(rows))]
+
+    def rate(first, last):
+        labels = sum(levels[first : last + 1], [])
+        return sum(labels) / len(labels)
+
+    def corrected(at):
+        return max(min(rate(i, j) for j in range(at, len(levels))) for i in range(at + 1))
+
+    expected = [
+        ("card", score, len(levels[at]), sum(levels[at]), corrected(at))
+        for at, score in enumerate(sorted(dict(rows)))
+    ]
+    assert_rows(isotonic.recalibrate(scored(spark, *rows), ["card"], stretch), expected)
+    assert_rows(isotonic.recalibrate(scored(spark), ["card"], stretch), [])
+
+
+def test_no_evidence_weighs_nothing_and_no_default_speaks_for_repayment(spark):
+    outcomes = {"A": [0], "B": [0, 0, 0, 1], "C": [None, -1]}
+    loans = [loan(1, grade=name, is_default=y) for name, labels in outcomes.items() for y in labels]
+    weights = segments.evidence_weights(frame(spark, loans)).where("factor = 'class'")
+    expected = [("A", math.log(1.8 / 4 / 0.2)), ("B", math.log(3.8 / 4 / 1.2)), ("C", 0.0)]
+    assert_rows(weights.select("category", "weight"), expected)
+
+
+def test_new_and_ungraded_loans_move_in_rows_of_their_own(spark):
+    book = frame(spark, [loan(1, grade="?"), loan(2, grade=None), loan(2, grade="C"), loan(9)])
+    feed = [change(1, "amend", 0, 1), change(2, "cancel", 0, 2), change(3, "issue", 0, 3)]
+    feed.append(change(4, "issue", 0, 4, grade="a"))
+    moves = [("ungraded", "A", 1, 1.0), ("C", "cancelled", 1, 1.0)]
+    moves += [("new", "A", 1, 0.5), ("new", "ungraded", 1, 0.5)]
+    assert_rows(grade_moves(book, frame(spark, feed, CHANGE_SCHEMA)), moves)
+
+
+def test_a_schedule_ends_early_or_with_a_final_payment_of_all_that_is_left(spark):
+    terms = {"year_of_loan": 1, "total_loan": 1000.0, "issue_date": "2018-11-30"}
+    quick = loan(1, interest=12.0, monthly_payment=610.0, **terms)
+    slow = loan(2, interest=0.0, monthly_payment=10.0, **terms)
+    flows = cash_flows.monthly_cash_flows(frame(spark, [quick, slow, loan(3, interest=math.nan)]))
+    expected = [(2018, 12, 2, 10.0, 610.0, 1390.0), (2019, 1, 2, 4.0, 410.0, 980.0)]
+    expected += [(2019, month, 2, 0.0, 10.0, 990.0 - 10 * month) for month in range(2, 11)]
+    assert_rows(flows, [*expected, (2019, 11, 2, 0.0, 890.0, 0.0)])
+
+
 def test_without_any_flag_precision_and_f1_are_null(spark):
     counts = small_table(spark, [(0, 1, 3, 0)], "tp bigint, fn bigint, tn bigint, fp bigint")
     assert_rows(confusion.with_ratios(counts), [(0, 1, 3, 0, None, 0.0, None, 0.75)])
