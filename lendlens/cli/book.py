@@ -1,10 +1,12 @@
 """Commands that maintain and export the loan book."""
 
 from argparse import Namespace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.book.export import export_book
+from lendlens.book.history import LoanHistory
 from lendlens.book.stored import StoredBook
 from lendlens.book.totals import IndustryCounts
 from lendlens.cli.common import LOAN_TABLE, NEW_FOLDER, Commands, add_command, add_question
@@ -25,6 +27,17 @@ def _refresh_counts(spark: SparkSession, args: Namespace) -> DataFrame:
     return counts.refresh(spark.read.parquet(args.delivery))
 
 
+def _record_history(spark: SparkSession, args: Namespace) -> None:
+    """Add a delivery of changes to the stored history of loan versions."""
+    LoanHistory(spark, args.book, args.root).record(spark.read.parquet(args.delivery))
+
+
+def _read_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read all stored loan versions, or the book as it was at one time."""
+    history = LoanHistory(spark, args.book, args.root)
+    return history.as_of(args.as_of) if args.as_of else history.read()
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export loans as CSV, with and without a header."""
     export_book(spark.read.parquet(args.input), args.output)
@@ -40,4 +53,8 @@ def register(commands: Commands) -> None:
     merge = add_command(commands, "merge-changes", _merge_changes, **paths)
     merge.add_argument("--snapshot", help="also store the merged book here as one Parquet table")
     add_question(commands, "refresh-counts", _refresh_counts, **paths)
+    add_command(commands, "record-history", _record_history, **paths)
+    stored = {name: paths[name] for name in ("book", "root")}
+    history = add_question(commands, "read-history", _read_history, **stored)
+    history.add_argument("--as-of", type=datetime.fromisoformat, help="e.g. 2019-02-01T12:00 (UTC)")
     add_command(commands, "export", _export, input=LOAN_TABLE, output=NEW_FOLDER)

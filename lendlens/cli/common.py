@@ -5,17 +5,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlens.sources.by_header import read_loans_by_header
 from lendlens.sources.folders import check_output
+from lendlens.sources.headered import read_loan_csv
+from lendlens.sources.positional import loaded_rows
 from lendlens.sources.tables import write_table
+from lendlens.sources.text_files import read_located_lines
 
 Commands = argparse._SubParsersAction
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 Question = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 LOAN_TABLE = "Parquet table of loans"
+LOANS = "file, folder or glob of loans; see --form"
+CSV_FILES = "file, folder or glob of UTF-8 CSV with a header"
 NEW_FOLDER = "folder to write"
 
-_SHOWN_ROWS = 50
+_FORMS = {
+    "parquet": "a table (the default)",
+    "csv": "files bound by their headers",
+    "positional-csv": "files with a header, bound by position",
+    "text": "headerless lines",
+    "prepared": "the table that prepare-loans wrote",
+}
 
 
 def add_command(
@@ -33,15 +45,41 @@ def add_command(
 def add_question(
     commands: Commands, name: str, answer: Question, **paths: str
 ) -> argparse.ArgumentParser:
-    """Add a command whose result is stored under ``--output``, or else shown."""
+    """Add a command whose whole result is stored, unless only a preview is asked for."""
 
     def run(spark: SparkSession, args: argparse.Namespace) -> None:
         if args.output:
             check_output(spark, args.output)
             write_table(answer(spark, args), args.output)
         else:
-            answer(spark, args).show(_SHOWN_ROWS, truncate=40)
+            answer(spark, args).show(args.preview, truncate=False)
 
     parser = add_command(commands, name, run, answer.__doc__, **paths)
-    parser.add_argument("--output", help="store the whole result here as Parquet")
+    destination = parser.add_mutually_exclusive_group(required=True)
+    destination.add_argument("--output", help="store the whole result here as Parquet")
+    destination.add_argument("--preview", type=int, metavar="ROWS", help="show so many rows")
     return parser
+
+
+def add_strict(parser: argparse.ArgumentParser) -> None:
+    """Let a command that reads CSV by position refuse other headers than the declared one."""
+    parser.add_argument("--strict", action="store_true", help="exit with 1 if a header differs")
+
+
+def add_form(parser: argparse.ArgumentParser, *other_forms: str) -> None:
+    """Let a command's input come in several forms, for `read_loans`."""
+    forms = ("parquet", "csv", "positional-csv", *other_forms)
+    meanings = "; ".join(f"{form}: {_FORMS[form]}" for form in forms)
+    parser.add_argument("--form", choices=forms, default="parquet", help=meanings)
+
+
+def read_loans(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The loans of a command's ``input``, read as its ``--form`` says."""
+    match args.form:
+        case "csv":
+            return read_loans_by_header(spark, args.input)
+        case "positional-csv":
+            return read_loan_csv(spark, args.input)
+        case "text":
+            return loaded_rows(read_located_lines(spark, args.input), keep=["file_name"])
+    return spark.read.parquet(args.input)

@@ -4,19 +4,25 @@ from argparse import ArgumentTypeError, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlens.cli.common import NEW_FOLDER, Commands, add_command, add_question
+from lendlens.cli.common import (
+    CSV_FILES,
+    NEW_FOLDER,
+    Commands,
+    add_command,
+    add_question,
+    add_strict,
+)
 from lendlens.quality.lines import defects_in_files
 from lendlens.reports.batch import REPORT_WRITERS, run_reports
 from lendlens.reports.profile import write_profile
 from lendlens.reports.text_reports import report_records
 from lendlens.schema import BIGINT, DOUBLE, INT, STRING
-from lendlens.sources import positional
-from lendlens.sources.headered import load_csv
-from lendlens.sources.inference import infer_types
+from lendlens.sources import by_header, positional
+from lendlens.sources.headered import load_csv, read_csv_lines
+from lendlens.sources.inference import infer_named_types, infer_types
 from lendlens.sources.text_files import read_lines
 
 _TEXT_FILES = "file, folder or glob of headerless UTF-8 loan lines"
-_CSV_FILES = "file, folder or glob of UTF-8 loan CSV with a header"
 _FIELD_TYPES = {kind.simpleString(): kind for kind in (STRING, INT, BIGINT, DOUBLE)}
 
 
@@ -26,12 +32,12 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _report_batch(spark: SparkSession, args: Namespace) -> None:
     """Write all five text reports; run it again after a stop to complete them."""
-    run_reports(read_lines(spark, args.input), args.output).show()
+    run_reports(read_lines(spark, args.input), args.output).show(truncate=False)
 
 
 def _portfolio_profile(spark: SparkSession, args: Namespace) -> None:
     """Store the grade mix and amount profile; a rerun replaces them."""
-    write_profile(spark, args.input, args.output)
+    write_profile(read_csv_lines(spark, args.input, args.strict), args.output)
 
 
 def _check_lines(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -53,7 +59,22 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
 
 def _infer_schema(spark: SparkSession, args: Namespace) -> DataFrame:
     """Infer each CSV column's type from all records."""
-    return infer_types(read_lines(spark, args.input)).orderBy("position")
+    if args.by_header:
+        types = infer_named_types(by_header.read_placed_lines(spark, args.input))
+    else:
+        types = infer_types(read_csv_lines(spark, args.input, args.strict))
+    return types.orderBy("position")
+
+
+def _check_headers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the files and positions at which a header differs from the loan schema."""
+    headers = by_header.file_headers(by_header.read_placed_lines(spark, args.input))
+    return by_header.header_differences(headers)
+
+
+def _load_by_header(spark: SparkSession, args: Namespace) -> None:
+    """Load CSV files with differing headers into one typed table and a quarantine."""
+    by_header.load_by_header(by_header.read_placed_lines(spark, args.input), args.output)
 
 
 def _field(text: str) -> tuple[int, positional.Field]:
@@ -66,14 +87,18 @@ def _field(text: str) -> tuple[int, positional.Field]:
 def register(commands: Commands) -> None:
     """Add this group's commands."""
     from_text = {"input": _TEXT_FILES, "output": NEW_FOLDER}
-    from_csv = {"input": _CSV_FILES, "output": NEW_FOLDER}
+    from_csv = {"input": CSV_FILES, "output": NEW_FOLDER}
     for name, write in REPORT_WRITERS.items():
         report = add_command(commands, name.replace("_", "-"), _report, write.__doc__, **from_text)
         report.set_defaults(write=write)
     add_command(commands, "report-batch", _report_batch, **from_text)
-    add_command(commands, "portfolio-profile", _portfolio_profile, **from_csv)
+    add_strict(add_command(commands, "portfolio-profile", _portfolio_profile, **from_csv))
     add_question(commands, "check-lines", _check_lines, input=_TEXT_FILES)
-    add_question(commands, "infer-schema", _infer_schema, input=_CSV_FILES)
+    add_question(commands, "check-headers", _check_headers, input=CSV_FILES)
+
+    infer = add_question(commands, "infer-schema", _infer_schema, input=CSV_FILES)
+    infer.add_argument("--by-header", action="store_true", help="take the headers' own names")
+    add_strict(infer)
 
     lines = add_command(commands, "load-lines", _load_lines, **from_text)
     lines.add_argument(
@@ -81,5 +106,5 @@ def register(commands: Commands) -> None:
     )
     lines.add_argument("--fields-per-line", type=int, default=positional.FIELDS_PER_LINE)
 
-    csv = add_command(commands, "load-csv", _load_csv, **from_csv)
-    csv.add_argument("--strict", action="store_true", help="exit with 1 if a header differs")
+    add_strict(add_command(commands, "load-csv", _load_csv, **from_csv))
+    add_command(commands, "load-by-header", _load_by_header, **from_csv)

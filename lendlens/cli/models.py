@@ -5,35 +5,70 @@ from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlens.cli.common import LOAN_TABLE, NEW_FOLDER, Commands, add_command, add_question
+from lendlens.cli.common import (
+    CSV_FILES,
+    LOANS,
+    NEW_FOLDER,
+    Commands,
+    add_command,
+    add_form,
+    add_question,
+    add_strict,
+    read_loans,
+)
 from lendlens.features.encoding import write_prepared
 from lendlens.features.split import DEFAULT_SPLIT, DEFAULT_WEIGHTS, ClassWeights, Split
 from lendlens.models.classifiers import KINDS
 from lendlens.models.experiments import compare_on_csv
+from lendlens.models.holdout import score_prepared
 from lendlens.models.serving import train_and_save, write_scores
-from lendlens.sources.text_files import read_lines
+from lendlens.similarity.profiles import assign_profiles, report_defects
+from lendlens.sources.folders import check_output
+from lendlens.sources.headered import read_csv_lines
+from lendlens.sources.tables import write_table
+
+
+def _book(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The input's records that have a loan id, without the name of their file."""
+    return read_loans(spark, args).drop("file_name").dropna(subset="loan_id")
 
 
 def _prepare_loans(spark: SparkSession, args: Namespace) -> None:
-    """Clean and encode loans for modelling, and store them."""
-    write_prepared(spark.read.parquet(args.input), args.output)
+    """Clean and encode the loans that have an id for modelling, and store them."""
+    check_output(spark, args.output)
+    write_prepared(_book(spark, args), args.output)
 
 
 def _compare_models(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the four classifiers on CSV files and compare them on held-out loans."""
     split, weights = Split(args.seed, args.train_percent), ClassWeights(*args.weights)
-    return compare_on_csv(read_lines(spark, args.input), weights, split)
+    return compare_on_csv(read_csv_lines(spark, args.input, args.strict), weights, split)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
-    """Train a default model on all labelled loans and save it."""
-    loans = spark.read.parquet(args.input)
-    train_and_save(loans, args.model, args.kind, ClassWeights(*args.weights))
+    """Train a default model on all loans with an id and an outcome, and save it."""
+    check_output(spark, args.model)
+    weights, prepared = ClassWeights(*args.weights), args.form == "prepared"
+    train_and_save(_book(spark, args), args.model, args.kind, weights, prepared)
+
+
+def _train_from_prepared(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train on one side of a prepared table and score the other, from that table alone."""
+    split, weights = Split(args.seed, args.train_percent), ClassWeights(*args.weights)
+    return score_prepared(spark.read.parquet(args.input), args.kind, split, weights)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score loans with a saved model and store the scores."""
-    write_scores(spark.read.parquet(args.input), args.model, args.output)
+    write_scores(read_loans(spark, args), args.model, args.output)
+
+
+def _assign_profiles(spark: SparkSession, args: Namespace) -> None:
+    """Store each loan's closest behaviour profile, and all profiles that are unusable."""
+    check_output(spark, args.output)
+    profiles = spark.read.parquet(args.profiles)
+    report_defects(profiles, args.unusable)
+    write_table(assign_profiles(read_loans(spark, args), profiles), args.output)
 
 
 def _add_weights(parser: ArgumentParser) -> None:
@@ -47,17 +82,29 @@ def _add_weights(parser: ArgumentParser) -> None:
     )
 
 
+def _add_split(parser: ArgumentParser) -> None:
+    parser.add_argument("--seed", type=int, default=DEFAULT_SPLIT.seed, help="seed of the split")
+    parser.add_argument("--train-percent", type=int, default=DEFAULT_SPLIT.train_percent)
+
+
 def register(commands: Commands) -> None:
     """Add this group's commands."""
-    add_command(commands, "prepare-loans", _prepare_loans, input=LOAN_TABLE, output=NEW_FOLDER)
+    add_form(add_command(commands, "prepare-loans", _prepare_loans, input=LOANS, output=NEW_FOLDER))
 
-    compare = add_question(commands, "compare-models", _compare_models, input="CSV with a header")
-    compare.add_argument("--seed", type=int, default=DEFAULT_SPLIT.seed, help="seed of the split")
-    compare.add_argument("--train-percent", type=int, default=DEFAULT_SPLIT.train_percent)
+    compare = add_question(commands, "compare-models", _compare_models, input=CSV_FILES)
+    add_strict(compare)
+    _add_split(compare)
     _add_weights(compare)
 
-    train = add_command(commands, "train", _train, input=LOAN_TABLE, model=NEW_FOLDER)
-    train.add_argument("--kind", choices=KINDS, default="logistic")
-    _add_weights(train)
-
-    add_command(commands, "score", _score, input=LOAN_TABLE, model="saved model", output=NEW_FOLDER)
+    train = add_command(commands, "train", _train, input=LOANS, model=NEW_FOLDER)
+    add_form(train, "prepared")
+    test = add_question(commands, "train-from-prepared", _train_from_prepared, input="saved table")
+    _add_split(test)
+    for parser in (train, test):
+        parser.add_argument("--kind", choices=KINDS, default="logistic")
+        _add_weights(parser)
+
+    paths = {"input": LOANS, "model": "saved model", "output": NEW_FOLDER}
+    add_form(add_command(commands, "score", _score, **paths))
+    paths = {"profiles": "Parquet table of profiles", "output": NEW_FOLDER, "unusable": NEW_FOLDER}
+    add_form(add_command(commands, "assign-profiles", _assign_profiles, input=LOANS, **paths))

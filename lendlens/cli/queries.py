@@ -4,7 +4,15 @@ from argparse import Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlens.cli.common import LOAN_TABLE, NEW_FOLDER, Commands, add_command, add_question
+from lendlens.cli.common import (
+    LOANS,
+    NEW_FOLDER,
+    Commands,
+    add_command,
+    add_form,
+    add_question,
+    read_loans,
+)
 from lendlens.plans.catalog import QUERIES
 from lendlens.reports.sql_view import DEFAULT_VIEW, save_answer
 
@@ -16,7 +24,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement over the loans and save the answer as CSV."""
-    save_answer(spark.read.parquet(args.input), args.statement, args.output, args.view)
+    save_answer(read_loans(spark, args), args.statement, args.output, args.view)
 
 
 def register(commands: Commands) -> None:
@@ -31,8 +39,9 @@ def register(commands: Commands) -> None:
         commands,
         "sql",
         _sql,
-        input=LOAN_TABLE,
+        input=LOANS,
         statement="Spark SQL over the view",
         output=NEW_FOLDER,
     )
+    add_form(sql, "text")
     sql.add_argument("--view", default=DEFAULT_VIEW, help="the table's name (default: %(default)s)")

@@ -9,7 +9,7 @@ from lendlens.book.export import read_export
 from lendlens.cli import main
 from lendlens.plans.catalog import QUERIES
 from lendlens.reports import batch
-from lendlens.schema import CHANGE_SCHEMA
+from lendlens.schema import CHANGE_SCHEMA, PROFILE_SCHEMA
 from lendlens.sources.headered import read_loan_csv
 from tests.comparing import assert_rows
 from tests.samples import HEADER, change, line, loan, write_parquet, write_text, written_lines
@@ -92,6 +92,76 @@ def test_a_stopped_batch_keeps_finished_reports_and_completes_the_rest(tmp_path,
         assert_report(root / report, report)
 
 
+def test_a_batch_is_tied_to_its_input(tmp_path, text_file, caplog):
+    root = tmp_path / "reports"
+    assert run("report-batch", text_file, root) == 0
+    written = sorted(root.rglob("*"))
+    assert run("report-batch", write_text(tmp_path / "reordered.txt", LINES[::-1]), root) == 0
+    assert run("report-batch", write_text(tmp_path / "other.txt", [*LINES[:3], "cut"]), root) == 1
+    assert "other input" in caplog.text and sorted(root.rglob("*")) == written
+
+
+def test_no_answer_is_cut_unless_that_is_asked_for(tmp_path, text_file, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("check-lines", text_file)
+    assert run("check-lines", text_file, "--preview", 1) == 0
+    assert text_file in capsys.readouterr().out
+
+
+def test_all_unusable_profiles_reach_a_table(spark, tmp_path, book):
+    rows = [{"profile_id": n, "traits": [1.0] * (5 if n else 6)} for n in range(31)]
+    profiles = write_parquet(tmp_path / "profiles.parquet", rows, PROFILE_SCHEMA)
+    assert run("assign-profiles", book, profiles, tmp_path / "out", tmp_path / "unusable") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(1, 0, 0.0), (2, None, None)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/unusable").select("profile_id"), zip(range(1, 31)))
+
+
+@pytest.fixture
+def swapped_csv(tmp_path):
+    header = HEADER.replace("total_loan,year_of_loan", "year_of_loan,total_loan")
+    return write_text(tmp_path / "swapped.csv", [header, line(total_loan=5, year_of_loan=7000)])
+
+
+@pytest.mark.parametrize(
+    "command", ["portfolio-profile", "compare-models --output", "infer-schema --output"]
+)
+def test_positional_commands_report_another_header(tmp_path, swapped_csv, command, caplog):
+    name, *option = command.split()
+    assert run(name, swapped_csv, *option, tmp_path / "out", "--strict") == 1
+    assert "2 header names differ" in caplog.text and not (tmp_path / "out").exists()
+
+
+def test_reading_by_position_warns_of_another_header(spark, swapped_csv, caplog):
+    read_loan_csv(spark, swapped_csv)
+    assert "2 header names differ" in caplog.text
+
+
+def test_headers_are_checked_and_honoured(spark, tmp_path, swapped_csv):
+    assert run("check-headers", swapped_csv, "--output", tmp_path / "check") == 0
+    found = spark.read.parquet(f"{tmp_path}/check").select("position", "expected", "found_at")
+    assert_rows(found, [(2, "total_loan", 3), (3, "year_of_loan", 2)])
+    assert run("load-by-header", swapped_csv, tmp_path / "out") == 0
+    assert spark.read.parquet(f"{tmp_path}/out/loans").first().total_loan == 7000
+    assert run("infer-schema", swapped_csv, "--by-header", "--output", tmp_path / "types") == 0
+    assert sorted(spark.read.parquet(f"{tmp_path}/types").collect())[2][1] == "year_of_loan"
+
+
+def test_sql_runs_straight_over_files(tmp_path, text_file, swapped_csv):
+    statement = "SELECT count(DISTINCT file_name) AS files, sum(total_loan) AS lent FROM loan"
+    for form, source, lent in [("text", text_file, 15999.5), ("csv", swapped_csv, 7000.0)]:
+        assert run("sql", source, statement, tmp_path / form, "--form", form) == 0
+        assert written_lines(tmp_path / form) == ["files,lent", f"1,{lent}"]
+
+
+def test_the_history_shows_the_book_as_it_was(spark, tmp_path, book):
+    delivery = write_parquet(tmp_path / "d.parquet", [change(1, "cancel", 5, 2)], CHANGE_SCHEMA)
+    root, output = tmp_path / "history", tmp_path / "out"
+    assert run("record-history", book, delivery, root) == 0
+    five_utc = "2019-01-01T04:00-01:00"
+    assert run("read-history", book, root, "--as-of", five_utc, "--output", output) == 0
+    assert_rows(spark.read.parquet(str(output)).select("loan_id"), [(1,)])
+
+
 def test_a_rerun_replaces_the_profile(spark, tmp_path):
     for grade in "AB":
         source = write_text(tmp_path / f"{grade}.csv", [HEADER, line(grade=grade)])
@@ -119,7 +189,8 @@ def test_a_wrong_header_fails_only_a_strict_load(tmp_path, text_file):
 
 
 def test_an_inferred_schema_is_shown(tmp_path, capsys):
-    assert run("infer-schema", write_text(tmp_path / "in.csv", [HEADER, line()])) == 0
+    source = write_text(tmp_path / "in.csv", [HEADER, line()])
+    assert run("infer-schema", source, "--preview", 42) == 0
     assert "|issue_date|date|" in capsys.readouterr().out.replace(" ", "")
 
 
