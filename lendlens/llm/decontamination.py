@@ -103,20 +103,14 @@ def _leaks(passages: DataFrame, matching: Matching) -> DataFrame:
     def covered(words: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(words))))
 
-    def is_enough(count: Column) -> Column:
-        return (count >= matching.min_words) | (count / F.col("n_words") >= matching.min_share)
-
     totals = passages.groupBy(*KEY, "item_id", "item_digest", "n_words").agg(
         covered(F.col("words")).alias("matched_words"),
         covered(F.when(F.col("reading") == 0, F.col("words"))).alias("verbatim_words"),
     )
-    return totals.where(is_enough(F.col("matched_words"))).select(
-        *KEY,
-        "item_id",
-        "matched_words",
-        (F.col("matched_words") / F.col("n_words")).alias("share"),
-        is_enough(F.col("verbatim_words")).alias("verbatim"),
-    )
+    matched = F.col("matched_words")
+    share, verbatim = matched / F.col("n_words"), matched == F.col("verbatim_words")
+    leaks = totals.where((matched >= matching.min_words) | (share >= matching.min_share))
+    return leaks.select(*KEY, "item_id", matched, share.alias("share"), verbatim.alias("verbatim"))
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

@@ -11,6 +11,9 @@ _STEPS = 400
 _RATE = 0.1
 _PENALTY = 1e-4
 
+# The chance that the confidence bound on the prior fails.
+_DOUBT = 0.001
+
 
 def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of positives among the unlabelled, by best-bin estimation (Garg et al., 2021).
@@ -29,7 +32,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     cuts = np.sort(positives @ weights)
     of_positives = 1 - np.searchsorted(cuts, cuts) / len(cuts)
     of_unlabelled = 1 - np.searchsorted(np.sort(unlabelled @ weights), cuts) / len(unlabelled)
-    margin = sum(np.sqrt(np.log(40) / (2 * len(rows))) for rows in (positives, unlabelled))
+    margin = np.sqrt(np.log(4 / _DOUBT) / 2) * (len(positives) ** -0.5 + len(unlabelled) ** -0.5)
     best = np.argmin((of_unlabelled + margin) / of_positives)
     return float(min(of_unlabelled[best] / of_positives[best], 1))
 

@@ -44,13 +44,14 @@ WITH checked AS (
     SELECT (sum(n * (rate - mean) ^ 2 / nullif(mean * (1 - mean), 0)) - (count(*) - 1))
            / nullif(sum(n) - sum(n * n) / sum(n) - (count(*) - 1), 0) AS correlation
     FROM hosts
+), weighted AS (
+    SELECT *, (SELECT CASE WHEN correlation > 0 THEN least(greatest(1 / correlation - 1, 2), 1000)
+                           ELSE 1000 END FROM likeness) AS weight
+    FROM hosts
 ), shrunk AS (
-    SELECT host, mean,
-           (SELECT CASE WHEN correlation > 0 THEN least(greatest(1 / correlation - 1, 2), 1000)
-                        ELSE 1000 END FROM likeness) AS weight,
-           (n * rate + weight * mean) / (n + weight) AS host_failure_rate,
+    SELECT host, (n * rate + weight * mean) / (n + weight) AS host_failure_rate,
            round(host_failure_rate - greatest(0.5, mean), 12) > 0 AS rejected
-    FROM hosts
+    FROM weighted
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
        NOT failed AND NOT coalesce(rejected, false) AS kept, failed, host, host_failure_rate,

@@ -13,7 +13,7 @@ WIDTHS = (1, 2, 3)
 
 _FILTERS_PER_WIDTH = 8
 _DIMENSIONS = 8
-_STEM_LETTERS = 4
+_STEM_LETTERS = (4, 6)
 _PADDING = max(WIDTHS)
 
 # A hash bucket gets an embedding if this many training texts have it. All others share zeros.
@@ -27,10 +27,10 @@ _WORD_DROPOUT = 0.1
 _POSITIONS_AT_ONCE = 1 << 16
 
 
-def _buckets(words: Words) -> np.ndarray:
-    """Two hash buckets per word: its own, and its stem's, which its other forms share."""
-    hashes = np.stack([words.hashes, ~words.stem_hashes(_STEM_LETTERS)], axis=1)
-    return (hashes >> 32).astype(np.uint32)
+def hash_buckets(words: Words) -> np.ndarray:
+    """Each word's hash buckets: its own, and those of its stems, which its other forms share."""
+    stems = [words.stem_hashes(letters) + letters for letters in _STEM_LETTERS]
+    return np.stack([words.hashes, *stems], axis=1).astype(np.uint32)
 
 
 class TextCnn:
@@ -57,7 +57,7 @@ class TextCnn:
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """The chance of label 1 for each UTF-8 text."""
         words = Words(texts)
-        inputs, starts = self._embed(self.rows_of(_buckets(words)), np.diff(words.bounds))
+        inputs, starts = self._embed(self.rows_of(hash_buckets(words)), np.diff(words.bounds))
         n_positions = len(inputs) - _PADDING + 1
         peaks = np.zeros((len(texts), len(self.weights)), np.float32)
         for first in range(0, n_positions, _POSITIONS_AT_ONCE):
@@ -81,8 +81,7 @@ class TextCnn:
 
     def _embed(self, rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         padded, starts = self._padded(rows, lengths)
-        own, stems = (self.embeddings.take(column, axis=0, mode="wrap") for column in padded.T)
-        return own + stems, starts
+        return sum(self.embeddings.take(column, axis=0, mode="wrap") for column in padded.T), starts
 
     def _convolve(self, inputs: np.ndarray) -> np.ndarray:
         """Each filter's response at each position."""
@@ -102,8 +101,8 @@ class TextCnn:
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The gradient of a batch's mean log loss.
 
-        It is given for the `dense_parameters`, and as pairs of embedding rows with one gradient for
-        both. Only the words under a filter's maximum have one.
+        It is given for the `dense_parameters`, and as the embedding rows of words with one gradient
+        for each word. Only the words under a filter's maximum have one.
         """
         inputs, starts = self._embed(rows, lengths)
         responses = self._convolve(inputs)
@@ -130,7 +129,7 @@ def train(texts: Sequence[bytes], labels: Sequence[int], steps: int, seed: int =
     rng, labels = np.random.default_rng(seed), np.asarray(labels)
     buckets = []
     for words in map(Words, batched(texts, _BATCH_TEXTS)):
-        buckets += np.split(_buckets(words), words.bounds[1:-1])
+        buckets += np.split(hash_buckets(words), words.bounds[1:-1])
     network = TextCnn(*_vocabulary(buckets, labels), rng)
     rows = [network.rows_of(own).astype(np.int32) for own in buckets]
 
