@@ -43,8 +43,8 @@ class Matching:
     Attributes:
         window: the tokens in a window. A shorter item is one window.
         min_item_tokens: an item with fewer tokens is too common a phrase to be a leak.
-        min_words, min_share: matching windows must cover this many words of the item, or this
-            share of them.
+        min_words, min_share: matching windows must cover this many consecutive words of the item,
+            or this share of all its words.
     """
 
     window: int = 8
@@ -75,6 +75,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     return _leaks(_consistent_passages(joined), matching)
 
 
+def _union(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
 def _consistent_passages(joined: DataFrame) -> DataFrame:
     """Merge the windows that line an item up with the same place, and check their slots.
 
@@ -84,33 +88,33 @@ def _consistent_passages(joined: DataFrame) -> DataFrame:
     def filling(item: Column, doc: Column) -> Column:
         return item.withField("replacement", doc["value"])
 
-    def union(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(arrays)))
-
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
     place = F.col("doc.token") - F.col("item.token")
     passages = joined.groupBy(*KEY, "item_id", "item_digest", "item.n_words", "reading", place).agg(
-        union(F.sequence("item.first_word", F.col("item.end_word") - 1)).alias("words"),
-        union(F.zip_with("item.slots", "doc.slots", filling)).alias("fillings"),
+        _union(F.sequence("item.first_word", F.col("item.end_word") - 1)).alias("words"),
+        _union(F.zip_with("item.slots", "doc.slots", filling)).alias("fillings"),
     )
     names = F.filter("fillings", lambda slot: slot["type"] == Slot.NAME.value)
     return passages.where(all_differ(F.col("fillings.value")) & all_differ(names["replacement"]))
 
 
 def _leaks(passages: DataFrame, matching: Matching) -> DataFrame:
-    def covered(words: Column) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_set(words))))
-
     totals = passages.groupBy(*KEY, "item_id", "item_digest", "n_words").agg(
-        covered(F.col("words")).alias("matched_words"),
-        covered(F.when(F.col("reading") == 0, F.col("words"))).alias("verbatim_words"),
+        F.array_sort(_union(F.col("words"))).alias("words"),
+        F.size(_union(F.when(F.col("reading") == 0, F.col("words")))).alias("n_verbatim"),
+    )
+    matched, ahead = F.size("words"), matching.min_words - 1
+    share = matched / F.col("n_words")
+    begins_run = F.transform("words", lambda word, i: F.get("words", i + ahead) == word + ahead)
+    return totals.where(F.array_contains(begins_run, True) | (share >= matching.min_share)).select(
+        *KEY,
+        "item_id",
+        matched.alias("matched_words"),
+        share.alias("share"),
+        (matched == F.col("n_verbatim")).alias("verbatim"),
     )
-    matched = F.col("matched_words")
-    share, verbatim = matched / F.col("n_words"), matched == F.col("verbatim_words")
-    leaks = totals.where((matched >= matching.min_words) | (share >= matching.min_share))
-    return leaks.select(*KEY, "item_id", matched, share.alias("share"), verbatim.alias("verbatim"))
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
