@@ -13,7 +13,7 @@ from lendlens.llm.sharding import assign_shards
 from lendlens.llm.simhash import near_duplicate_groups
 from lendlens.llm.substring_dedup import remove_repeats
 from lendlens.llm.tokenizing import tokenizer_file
-from lendlens.llm.toxicity import screen_toxicity
+from lendlens.llm.toxicity import ToxicityModel, fit_toxicity
 from lendlens.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -91,8 +91,14 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     return _predictions(scored, quality_held_out(), 0.7)
 
 
-def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's toxicity score, learnt from the labels outside the held-out fifth."""
+def toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
+    """The model that the labelled documents outside the held-out fifth give."""
     labels = read_table(spark, tables, "labels").where(~toxicity_held_out())
-    scored = screen_toxicity(read_table(spark, tables, "documents"), labels)
+    return fit_toxicity(read_table(spark, tables, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity score, and whether its language's threshold rejects it."""
+    screened = toxicity_model(spark, tables).screen(read_table(spark, tables, "documents"))
+    scored = screened.select("doc_id", "score", "lang", "threshold", "rejected")
     return _predictions(scored, toxicity_held_out(), 0.5)

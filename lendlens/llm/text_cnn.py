@@ -67,7 +67,7 @@ class TextCnn:
             cuts = np.maximum(starts[low:high] - first, 0)
             found = np.maximum.reduceat(responses, cuts, axis=1).T
             peaks[low:high] = np.maximum(peaks[low:high], found)
-        return sigmoid(self._hidden(peaks).astype(float) @ self.weights + self.bias)
+        return sigmoid((self._hidden(peaks).astype(float) * self.weights).sum(axis=1) + self.bias)
 
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
         """The rows of the embedding table for hash buckets; -1, the zero row, for unknown ones."""

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from lendlens.llm import text_cnn
 from lendlens.llm.learning import known_labels, random_order
-from lendlens.llm.rows import KEY, annotate, row_key, text_bytes, without
-from lendlens.operators.lookup import lookup
+from lendlens.llm.rows import KEY, annotate, free_name, row_key, text_bytes
 from lendlens.operators.materialize import checkpoint, scratch_table, small_table
 
 DEFAULT_THRESHOLD = 0.5
@@ -102,34 +101,45 @@ def language_thresholds(examples: DataFrame, min_rows: int) -> DataFrame:
     return results.where("enough").groupBy("lang").agg(best)
 
 
-def _screened(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    labels = known_labels(labels, "toxic")
-    network = fit_network(docs, labels.where(~training.calibrates()), training)
-    scored = score_toxicity(docs.select("doc_id", "text", "lang"), network)
-    scored = scratch_table(scored.select(*row_key(), "doc_id", "lang", "score"))
-    examples = scored.where(training.calibrates()).distinct().join(labels, "doc_id")
-    thresholds = checkpoint(language_thresholds(examples, training.min_calibration_rows))
-    judged = lookup(scored, thresholds, ["lang"]).fillna(DEFAULT_THRESHOLD, ["threshold"])
-    return judged.withColumn("rejected", F.col("score") >= F.col("threshold"))
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A network, and a table of the ``threshold`` at which it rejects texts of each ``lang``."""
 
+    network: text_cnn.TextCnn | None
+    thresholds: DataFrame
 
-def screen_toxicity(
-    docs: DataFrame, labels: DataFrame, training: Training = Training()
-) -> DataFrame:
-    """Each row's ``doc_id``, ``score``, ``lang``, ``threshold`` and whether it is ``rejected``.
+    def screen(self, docs: DataFrame) -> DataFrame:
+        """Add each row's ``score``, its language's ``threshold`` and whether it is ``rejected``.
 
-    The network learns from ``labels`` of ``(doc_id, toxic)``. A document is rejected if its score
-    reaches the threshold of its language, which `language_thresholds` sets on labels that the
-    network has not seen.
+        Every row gets a score, also for a null or empty text, and one that equals the threshold is
+        rejected. A null or unknown language has the default threshold. Spark broadcasts the stored
+        thresholds unless they are very many, so the documents aren't shuffled.
+        """
+        lang, own = free_name(docs, "_lang"), free_name(docs, "_threshold")
+        scored = score_toxicity(docs, self.network)
+        joined = scored.join(self.thresholds.toDF(lang, own), F.col("lang") == F.col(lang), "left")
+        threshold = F.coalesce(own, F.lit(DEFAULT_THRESHOLD))
+        verdict = {"threshold": threshold, "rejected": F.col("score") >= threshold}
+        return joined.withColumns(verdict).drop(lang, own)
 
-    Every row gets a score, also for a null or empty text. A null language has the default
-    threshold. Null and contradictory labels are ignored, and repeated rows teach once. Without
-    examples of both kinds nothing is known to be toxic, and all scores are 0.
-    """
-    columns = ["doc_id", "score", "lang", "threshold", "rejected"]
-    return _screened(docs, labels, training).select(columns)
+    def drop_rejected(self, docs: DataFrame) -> DataFrame:
+        """The documents that `screen` accepts, unchanged."""
+        wrapped = docs.select("text", "lang", F.struct("*").alias("row"))
+        return self.screen(wrapped).where("NOT rejected").select("row.*")
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
-    """The documents that `screen_toxicity` accepts. Rows equal in id and text go if one must."""
-    return without(docs, _screened(docs, labels, training).where("rejected"))
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
+    """Learn from documents with ``labels`` of ``(doc_id, toxic)``.
+
+    The `language_thresholds` are set on labels that the network has not seen. Null and
+    contradictory labels are ignored, and repeated rows teach once. Without examples of both kinds
+    nothing is known to be toxic, and the model scores every text 0.
+    """
+    labels = known_labels(labels, "toxic")
+    network = fit_network(docs, labels.where(~training.calibrates()), training)
+    unseen = docs.where(training.calibrates()).select("doc_id", "text", "lang")
+    examples = score_toxicity(unseen, network).drop("text").distinct().join(labels, "doc_id")
+    thresholds = language_thresholds(examples, training.min_calibration_rows)
+    return ToxicityModel(network, scratch_table(thresholds))

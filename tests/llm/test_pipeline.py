@@ -35,6 +35,7 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tables):
     ]
 
     docs = with_clashing_columns(documents(spark, rows))
+    docs.write.parquet(f"{tables}/documents.parquet")
     *filters, (_, pack_sequences) = corpus_pipeline.STAGES
     for (_, stage), (removed, added) in zip(filters, removed_and_added, strict=True):
         result = scratch_table(stage(spark, docs, tables))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendlens.llm import queries, text_cnn
 from lendlens.llm.learning import known_labels
-from lendlens.llm.toxicity import drop_toxic, language_thresholds, screen_toxicity
+from lendlens.llm.toxicity import ToxicityModel, fit_toxicity, language_thresholds
 from lendlens.llm.words import Words
 from lendlens.operators.materialize import small_table
 from tests.comparing import assert_rows, pairwise_auc
@@ -95,15 +95,25 @@ def test_toxic_documents_go_and_odd_clean_ones_stay(spark):
     clean = odd_rows() + [row for row in rows if row[0] % 5]
     unlabelled = [(None, rude(1)), (7, rude(2))]
     docs = with_clashing_columns(documents(spark, odd_rows() + rows + unlabelled))
-    kept = drop_toxic(docs, label_table(spark, labels))
+    kept = fit_toxicity(docs, label_table(spark, labels)).drop_rejected(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
 def test_without_documents_or_toxic_examples(spark):
-    assert_rows(screen_toxicity(documents(spark, []), label_table(spark, [])), [])
-    screened = screen_toxicity(documents(spark, [(1, rude(1))]), label_table(spark, [(1, 0)]))
-    assert_rows(screened, [(1, 0.0, None, 0.5, False)])
+    nothing, one = documents(spark, []), documents(spark, [(1, rude(1))])
+    assert_rows(fit_toxicity(nothing, label_table(spark, [])).screen(nothing), [])
+    screened = fit_toxicity(one, label_table(spark, [(1, 0)])).screen(one)
+    assert_rows(screened.select("score", "threshold", "rejected"), [(0.0, 0.5, False)])
+
+
+def test_the_language_changes_the_verdict_but_not_the_score(spark, network):
+    strict = small_table(spark, [("strict", 0.0)], "lang string, threshold double")
+    docs = documents(spark, [(1, prose(1), lang) for lang in ("strict", "other", None)])
+    screened = ToxicityModel(network, strict).screen(docs)
+    expected = [("strict", True), ("other", False), (None, False)]
+    assert_rows(screened.select("lang", "rejected"), expected)
+    assert screened.select("score").distinct().count() == 1
 
 
 def test_the_query_is_accurate_and_never_sees_held_out_labels(spark, medium_tables, tmp_path):
