@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from lendlens.llm.decontamination import drop_leaks
 from lendlens.llm.packing import cut_into_pieces, pack
-from lendlens.llm.queries import TOKENIZER, toxicity_held_out
+from lendlens.llm.queries import TOKENIZER, toxicity_model
 from lendlens.llm.simhash import drop_near_duplicates
 from lendlens.llm.substring_dedup import drop_repeats
 from lendlens.llm.tokenizing import tokenizer_file
-from lendlens.llm.toxicity import drop_toxic
 from lendlens.operators.materialize import scratch_table
 from lendlens.session import build_session
 from lendlens.sources.folders import check_output
@@ -28,9 +27,10 @@ from lendlens.sources.tables import read_table, write_table
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose toxicity reaches their language's threshold.
 
-    A null text is scored as an empty one. Without labels of both kinds, all documents stay.
+    The classifier learns from the folder's labelled documents; without labels of both kinds, all
+    documents stay. A null text is scored as an empty one.
     """
-    return drop_toxic(docs, read_table(spark, sf_dir, "labels").where(~toxicity_held_out()))
+    return toxicity_model(spark, sf_dir).drop_rejected(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
