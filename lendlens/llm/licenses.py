@@ -5,7 +5,7 @@ up among those of the notices' windows, and a notice that is retrieved is verifi
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import OrderedDict, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -189,20 +189,23 @@ class NoticeIndex:
         return candidates
 
     def _verify(self, words: Words, shingles: np.ndarray, text: int, notice: int) -> Match | None:
-        """The shortest stretch of the text with the most shingles of the notice, if enough."""
+        """The first stretch of the text with the most shingles of the notice, if enough."""
         wanted = self._shingles[notice]
         first, end = words.bounds[text], words.bounds[text + 1] - self._shingle_words + 1
         places = first + np.flatnonzero(np.isin(shingles[first:end], list(wanted.values())))
-        hits = [(at, spelled) for at in places if (spelled := self._spelled(words, at)) in wanted]
         reach = _SLACK * self._sizes[notice]
-        inside, left, best = Counter(), 0, (0, 0, 0)
-        for at, spelled in hits:
-            inside[spelled] += 1
-            while at - hits[left][0] >= reach or inside[hits[left][1]] > 1:
-                inside -= {hits[left][1]: 1}
-                left += 1
-            best = max(best, (len(inside), hits[left][0] - at, -at))
-        count, first_word, last_word = best[0], best[1] - best[2], -best[2]
+        last_seen, count, first_word, last_word = OrderedDict(), 0, 0, 0
+        for at in places:
+            if (spelled := self._spelled(words, at)) not in wanted:
+                continue
+            last_seen[spelled] = at
+            last_seen.move_to_end(spelled)
+            while at - (oldest := next(iter(last_seen.values()))) >= reach:
+                last_seen.popitem(last=False)
+            if len(last_seen) > count:
+                count, first_word, last_word = len(last_seen), oldest, at
+            if count == len(wanted):
+                break
         if count < _required(len(wanted), self._min_containment):
             return None
         origin = words.text_starts[text]
