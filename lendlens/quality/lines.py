@@ -7,7 +7,7 @@ from lendlens.functions.lending import parse_tenure
 from lendlens.functions.numbers import finite, parse_decimal
 from lendlens.functions.text import is_header, matches
 from lendlens.operators.lookup import lookup
-from lendlens.operators.materialize import checkpoint
+from lendlens.operators.materialize import checkpoint, scratch_table
 from lendlens.sources.positional import FIELDS_PER_LINE, loan_field, split_lines
 from lendlens.sources.text_files import read_located_lines
 
@@ -90,7 +90,8 @@ def reconcile(lines: DataFrame, loans: DataFrame) -> DataFrame:
     booked = loans.select(
         "loan_id", _compared_values(finite(F.col("total_loan")), F.col("class"), F.col("industry"))
     )
-    unmatched = lookup(claimed, booked.distinct(), ["loan_id", "values"], "left_anti")
+    parsed_once = scratch_table(claimed)
+    unmatched = lookup(parsed_once, booked.distinct(), ["loan_id", "values"], "left_anti")
     known_ids = loans.select("loan_id", F.lit(True).alias("in_book")).distinct()
     status = (
         F.when(F.col("loan_id").isNull(), "unreadable")

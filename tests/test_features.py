@@ -10,6 +10,7 @@ from lendlens.features.scaling import standardize
 from lendlens.features.split import ClassWeights, Split, assign_subsets
 from lendlens.operators.materialize import small_table
 from lendlens.plans import features_sql
+from lendlens.schema import LOAN_SCHEMA, NUMERIC_INPUTS
 from lendlens.sources.headered import parse_loans
 from lendlens.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_rows
@@ -33,6 +34,12 @@ def test_a_dictionary_too_large_to_inline_is_joined_and_can_be_saved(spark, odd_
         assert_matches_sql(encoded, features_sql.ENCODED_NEW_LOANS, odd_tables)
 
 
+def test_the_declared_columns_are_those_of_the_book(spark, small_tables):
+    loans = read_table(spark, small_tables, "loans")
+    assert loans.schema == LOAN_SCHEMA
+    assert list(NUMERIC_INPUTS) == [name for name, kind in loans.dtypes[2:-1] if kind != "string"]
+
+
 def test_a_whole_feature_vector_written_out_by_hand(spark):
     # The fields of one line of a loan file. Every input has a value of its own.
     record = (
