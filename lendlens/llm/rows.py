@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,6 +22,9 @@ KEY = ["row_id", "row_digest"]
 # Texts are worked on in slices of this size, whose arrays fit the processor's cache.
 _SLICE_BYTES = 1 << 18
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 
 def row_key() -> list[Column]:
     """The two `KEY` columns of a document."""
@@ -53,9 +56,20 @@ def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
         first = last
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the code, and limit the bytes of an Arrow batch unless the session does so itself.
+
+    Spark sizes batches for narrow rows. With documents, each of a batch's several copies in the JVM
+    and in the worker would take tens of megabytes.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run a function of this library over the Arrow batches of each partition."""
-    ship_library(frame.sparkSession)
+    _prepare_workers(frame.sparkSession)
     return frame.mapInArrow(work, schema)
 
 
@@ -67,7 +81,7 @@ def annotate(
     ``measure`` takes a list of UTF-8 texts, and one more list for each of ``inputs``. It returns a
     tuple per text. No other column passes through Python.
     """
-    ship_library(docs.sparkSession)
+    _prepare_workers(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
