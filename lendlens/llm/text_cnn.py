@@ -1,7 +1,7 @@
 """A small convolutional text classifier (Kim, EMNLP 2014) on hashed word embeddings, in NumPy."""
 
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, compress, pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,7 @@ _POSITIONS_AT_ONCE = 1 << 16
 def hash_buckets(words: Words) -> np.ndarray:
     """Each word's hash buckets: its own, and those of its stems, which its other forms share."""
     stems = [words.stem_hashes(letters) + letters for letters in _STEM_LETTERS]
-    return np.stack([words.hashes, *stems], axis=1).astype(np.uint32)
+    return np.stack([words.hashes, *stems], axis=1).astype(np.int32)
 
 
 class TextCnn:
@@ -127,11 +127,10 @@ def train(texts: Sequence[bytes], labels: Sequence[int], steps: int, seed: int =
     few texts, a network that starts at random learns their rare words by heart instead.
     """
     rng, labels = np.random.default_rng(seed), np.asarray(labels)
-    buckets = []
-    for words in map(Words, batched(texts, _BATCH_TEXTS)):
-        buckets += np.split(hash_buckets(words), words.bounds[1:-1])
-    network = TextCnn(*_vocabulary(buckets, labels), rng)
-    rows = [network.rows_of(own).astype(np.int32) for own in buckets]
+    rows = _bucketed(texts)
+    network = TextCnn(*_vocabulary(rows, labels), rng)
+    for own in rows:
+        own[:] = network.rows_of(own)
 
     optimiser = Adam(network.dense_parameters(), _RATE)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
@@ -149,27 +148,46 @@ def train(texts: Sequence[bytes], labels: Sequence[int], steps: int, seed: int =
     return network
 
 
+def _bucketed(texts: Sequence[bytes]) -> list[np.ndarray]:
+    """The `hash_buckets` of each text, as views of one array that is freed in one piece."""
+    most_words = sum(len(text) // 2 + 1 for text in texts)
+    buckets, bounds = np.empty((most_words, 1 + len(_STEM_LETTERS)), np.int32), [0]
+    for words in map(Words, batched(texts, _BATCH_TEXTS)):
+        buckets[bounds[-1] :][: len(words.hashes)] = hash_buckets(words)
+        bounds += (bounds[-1] + words.bounds[1:]).tolist()
+    return [buckets[start:end] for start, end in pairwise(bounds)]
+
+
+def _text_counts(buckets: Sequence[np.ndarray]) -> pd.Series:
+    """For each bucket that enough of the texts have, how many do."""
+    present, end = np.empty(sum(own.size for own in buckets), np.int32), 0
+    for own in map(np.unique, buckets):
+        present[end : end + len(own)] = own
+        end += len(own)
+    present = present[:end]
+    present.sort()
+    later = present[_MIN_TEXTS - 1 :]
+    known = np.unique(later[later == present[: len(later)]])
+    return pd.Series(present.searchsorted(known, "right") - present.searchsorted(known), known)
+
+
 def _vocabulary(buckets: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that get an embedding, and how strongly each one speaks for label 1.
 
     Each text of that label credits only its most telling bucket. Otherwise every rare word of a
     much-copied text would look as telling as the word that earned it the label.
     """
-    present = [np.unique(own) for own in buckets]
-    sizes = [len(own) for own in present]
-    known, rows, counts = np.unique(
-        np.concatenate(present), return_inverse=True, return_counts=True
-    )
-    shares = _cautious_shares(np.bincount(rows, np.repeat(labels, sizes), len(known)), counts)
-    credits = np.zeros(len(known))
-    for own, label in zip(np.split(rows, np.cumsum(sizes)[:-1]), labels, strict=True):
-        if label and len(own):
-            best = own[shares[own] == shares[own].max()]
-            credits[best] += 1 / len(best)
+    positives = list(compress(buckets, labels))
+    known = _text_counts(buckets)
+    counts, hits = known.to_numpy(), _text_counts(positives).reindex(known.index, fill_value=0)
+    shares, credits = _cautious_shares(hits.to_numpy(), counts), np.zeros(len(known))
+    for text in positives:
+        own = np.setdiff1d(known.index.get_indexer(text.ravel()), -1)
+        best = own[shares[own] == shares[own].max(initial=0)]
+        credits[best] += 1 / max(len(best), 1)
     evidence = np.sqrt(shares) * credits / (credits + 1)
     kept = np.lexsort([-counts, -credits])[:_MAX_EMBEDDINGS]
-    kept = kept[counts[kept] >= _MIN_TEXTS]
-    return known[kept], evidence[kept]
+    return known.index.to_numpy()[kept], evidence[kept]
 
 
 def _cautious_shares(hits: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -1,15 +1,17 @@
 """Screening documents for toxicity with a convolutional classifier and a threshold per language."""
 
+import pickle
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.llm import text_cnn
 from lendlens.llm.learning import known_labels, random_order
-from lendlens.llm.rows import KEY, annotate, free_name, row_key, text_bytes
+from lendlens.llm.rows import KEY, Batches, annotate, free_name, map_batches, row_key, text_bytes
 from lendlens.operators.materialize import checkpoint, scratch_table, small_table
 
 DEFAULT_THRESHOLD = 0.5
@@ -24,7 +26,7 @@ class Training:
 
     Attributes:
         max_rows, max_bytes: the bounds, for each label, of the random sample that the network is
-            fitted to. Only that sample is collected.
+            fitted to. One task holds that sample.
         steps: the batches that the network is shown.
         calibration_parts: one in this many labels is kept from the network. All of those set the
             thresholds.
@@ -60,9 +62,16 @@ def fit_network(
         return None
     wanted = small_table(docs.sparkSession, chosen, "row_id long, row_digest long, label int")
     texts = docs.select(*row_key(), text_bytes().alias("text"))
-    sample = texts.join(F.broadcast(wanted), KEY).dropDuplicates(KEY).toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in KEY])
-    return text_cnn.train(sample["text"].to_pylist(), sample["label"].to_pylist(), training.steps)
+    sample = texts.join(F.broadcast(wanted), KEY).dropDuplicates(KEY).repartition(1)
+    trained = map_batches(sample, partial(_train, steps=training.steps), "network binary")
+    ((pickled,),) = trained.collect()
+    return pickle.loads(pickled)
+
+
+def _train(batches: Batches, steps: int) -> Batches:
+    rows = sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+    *_, texts, labels = zip(*rows, strict=True)
+    yield pa.record_batch({"network": [pickle.dumps(text_cnn.train(texts, labels, steps))]})
 
 
 def score_toxicity(docs: DataFrame, network: text_cnn.TextCnn | None) -> DataFrame:
