@@ -1,8 +1,9 @@
 """Turning texts into token ids with a tokenizer file of the `tokenizers` library."""
 
 import os
-from functools import lru_cache
-from itertools import batched
+from collections.abc import Callable, Sequence
+from functools import lru_cache, reduce
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -12,16 +13,23 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from lendlens.llm.words import scramble
+
 ID_TYPE = np.dtype("<u4")
 
 # How much text to pass to `Encoder.encode` at once. More makes more use of repeated words.
 BATCH_BYTES = 1 << 21
 
-# About 150 MB in a worker.
-_MAX_CACHED_WORDS = 1_000_000
-_MAX_CACHED_WORD_BYTES = 48
-_WORDS_AT_ONCE = 2048
-_PROBE = "It's  a\ttest, of 12 \n words . (Größe!)"
+# The word cache has 2 ** 20 slots of 64 bytes. Nearly all words fit one; others aren't cached.
+_CACHE_BITS = 20
+_WORD_BYTES, _WORD_IDS = 24, 9
+_SLOT = np.dtype(
+    [("word", f"S{_WORD_BYTES}"), ("size", "u2"), ("count", "u2"), ("ids", ID_TYPE, _WORD_IDS)]
+)
+
+_WORDS_AT_ONCE = 256
+_MARKER = b" ~ "
+_PROBE = "It's  a\ttest, of 12 \n words . (Größe!)".encode()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,6 +42,49 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+def _id_lists(ids: np.ndarray, counts: np.ndarray) -> pa.LargeListArray:
+    return pa.LargeListArray.from_arrays(np.append(0, np.cumsum(counts, dtype=np.int64)), ids)
+
+
+class _WordCache:
+    """The ids of recent words, in a table of fixed size where a word replaces another in its slot.
+
+    A slot holds the whole word, so a collision costs time but never gives wrong ids.
+    """
+
+    def __init__(self, tokenize: Callable[[tuple[bytes, ...]], pa.LargeListArray]):
+        self._tokenize = tokenize
+        self._slots = np.zeros(1 << _CACHE_BITS, _SLOT)
+
+    def ids_of(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
+        """The ids of distinct words, from the cache or else from the tokenizer."""
+        spellings, sizes = words.to_numpy(zero_copy_only=False), pc.binary_length(words).to_numpy()
+        keys = spellings.astype(_SLOT["word"])
+        parts = keys.view(np.uint64).reshape(len(keys), _WORD_BYTES // 8).T
+        hashes = reduce(lambda mixed, part: scramble(mixed + part), parts, np.uint64(0))
+        places = (hashes >> (64 - _CACHE_BITS)).astype(np.intp)
+        slots = self._slots.take(places)
+        known = (slots["word"] == keys) & (slots["size"] == sizes)
+
+        hits, misses = np.flatnonzero(known), np.flatnonzero(~known)
+        counts = slots["count"][hits]
+        recalled = _id_lists(slots["ids"][hits][np.arange(_WORD_IDS) < counts[:, None]], counts)
+        learnt = map(self._tokenize, batched(spellings[misses], _WORDS_AT_ONCE))
+        found = pa.concat_arrays([recalled, *learnt])
+        self._store(places[misses], keys[misses], sizes[misses], found[len(hits) :])
+        return found.take(np.argsort(np.append(hits, misses), kind="stable"))
+
+    def _store(
+        self, places: np.ndarray, keys: np.ndarray, sizes: np.ndarray, ids: pa.LargeListArray
+    ) -> None:
+        counts = ids.value_lengths().to_numpy()
+        fits = (sizes <= _WORD_BYTES) & (counts <= _WORD_IDS)
+        slots = np.zeros(fits.sum(), _SLOT)
+        slots["word"], slots["size"], slots["count"] = keys[fits], sizes[fits], counts[fits]
+        slots["ids"][np.arange(_WORD_IDS) < counts[fits, None]] = ids.filter(fits).flatten()
+        self._slots.put(places[fits], slots)
+
+
 class Encoder:
     """Gives exactly the tokenizer's ids, without adding special tokens.
 
@@ -49,50 +100,37 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._known: dict[bytes, bytes] = {}
-        whole, *words = self._tokenize([_PROBE.encode(), *_PROBE.encode().split()])
-        self._ignores_spacing = whole == b"".join(words)
+        self._cache = _WordCache(self._tokenize_words)
+        self._marker, whole, *words = self._tokenize([_MARKER, _PROBE, *_PROBE.split()]).to_pylist()
+        self._ignores_spacing = len(self._marker) == 1 and whole == list(chain(*words))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts end to end, each closed by ``end_id``, and each text's count."""
         if self._ignores_spacing:
-            ids, bounds = self._encode_words(texts)
+            split = pc.ascii_split_whitespace(texts.cast(pa.large_binary()).view(pa.large_string()))
+            words = split.flatten().view(pa.large_binary()).dictionary_encode()
+            ids = self._cache.ids_of(words.dictionary).take(words.indices)
+            bounds = ids.offsets.to_numpy()[split.offsets.to_numpy()]
         else:
-            ids, bounds = _flatten(pa.array(self._tokenize(texts.to_pylist()), pa.large_binary()))
-        return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
-
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_binary()).view(pa.large_string()))
-        words = split.flatten().view(pa.large_binary()).dictionary_encode()
-        encoded = pa.array(self._recall(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_bounds = _flatten(encoded.take(words.indices))
-        return ids, word_bounds[split.offsets.to_numpy()]
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(unknown) > _MAX_CACHED_WORDS:
-            self._known.clear()
-        for index, ids in zip(unknown, self._tokenize([words[i] for i in unknown]), strict=True):
-            encoded[index] = ids
-            if len(words[index]) <= _MAX_CACHED_WORD_BYTES:
-                self._known[words[index]] = ids
-        return encoded
-
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
-        encoded = []
-        for batch in batched(texts, _WORDS_AT_ONCE):
-            decoded = [text.decode(errors="replace") for text in batch]
-            results = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            encoded += [np.array(result.ids, ID_TYPE).tobytes() for result in results]
-        return encoded
-
-
-def _flatten(encoded: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a newly built array, and the index at which each element's ids begin."""
-    _, offsets, data = encoded.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(encoded) + 1) // ID_TYPE.itemsize
-    return np.frombuffer(data, ID_TYPE, bounds[-1]), bounds
+            ids = self._tokenize(texts.to_pylist())
+            bounds = ids.offsets.to_numpy()
+        return np.insert(ids.flatten().to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
+
+    def _tokenize_words(self, words: Sequence[bytes]) -> pa.LargeListArray:
+        """Tokenize words as one text with a marker between them, which costs much less.
+
+        If the marker's id turns up anywhere else, they are tokenized one by one after all.
+        """
+        ids = self._tokenize([_MARKER.join(words)]).flatten().to_numpy()
+        markers = np.flatnonzero(ids == self._marker[0])
+        if len(markers) != len(words) - 1:
+            return self._tokenize(words)
+        return _id_lists(np.delete(ids, markers), np.diff(markers, prepend=-1, append=len(ids)) - 1)
+
+    def _tokenize(self, texts: Sequence[bytes]) -> pa.LargeListArray:
+        decoded = [text.decode(errors="replace") for text in texts]
+        results = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return pa.array([result.ids for result in results], pa.large_list(pa.uint32()))
 
 
 @lru_cache(maxsize=1)

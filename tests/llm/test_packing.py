@@ -17,7 +17,7 @@ from lendlens.llm.packing import assemble_sequences, cut_into_pieces, pack
 from lendlens.llm.tokenizing import Encoder, tokenizer_file
 from lendlens.operators.materialize import small_table
 from tests.comparing import assert_rows
-from tests.llm.corpus import documents, given_rows, odd_rows, with_clashing_columns
+from tests.llm.corpus import documents, given_rows, odd_rows, prose, with_clashing_columns
 
 
 def plain_bins(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -90,6 +90,15 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name):
     check()
 
 
+def test_words_that_collide_in_the_cache_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr("lendlens.llm.tokenizing._CACHE_BITS", 2)
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoder, stem = Encoder(tokenizer.to_str()), "internationalisationness"
+    for text in [f"{prose(1)} a a\0 {stem} {stem}es", f"{stem}es", "a\0", "a"] * 2:
+        ids, _ = encoder.encode(pa.array([text.encode()]), end_id=0)
+        assert ids.tolist() == [*tokenizer.encode(text).ids, 0]
+
+
 def test_odd_rows_come_back_whole_from_their_sequences(spark, as_if_large):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     packed = pack(cut_into_pieces(docs, tokenizer_file("word_bpe_49k.json"), 100), 100)
