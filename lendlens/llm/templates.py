@@ -50,7 +50,10 @@ def _is_among(hashes: np.ndarray, vocabulary: str) -> np.ndarray:
 
 
 class Template:
-    """Texts as tokens. Neighbouring words of one placeholder type, as in "1,500", are one token.
+    """Texts as tokens.
+
+    Words of one placeholder type with a single character between them, as in "1,500" or "Ann Lee",
+    are one token.
 
     Attributes:
         slots: the `Slot` of each token.
@@ -58,12 +61,13 @@ class Template:
         bounds: the first token of each text, and the number of all tokens.
     """
 
-    def __init__(self, hashes: np.ndarray, slots: np.ndarray, word_bounds: np.ndarray):
+    def __init__(self, words: Words, hashes: np.ndarray, slots: np.ndarray):
+        apart = words.starts[1:] - words.ends[:-1] > 1
         begins = np.ones(len(slots) + 1, bool)
-        begins[1:-1] = (slots[1:] != slots[:-1]) | (slots[1:] == Slot.LITERAL.value)
-        begins[word_bounds] = True
+        begins[1:-1] = apart | (slots[1:] != slots[:-1]) | (slots[1:] == Slot.LITERAL.value)
+        begins[words.bounds] = True
         self.first_words = np.flatnonzero(begins)
-        self.bounds = np.searchsorted(self.first_words, word_bounds)
+        self.bounds = np.searchsorted(self.first_words, words.bounds)
         self.slots = slots[self.first_words[:-1]]
         self._hashes = hashes
         is_slot = self.slots != Slot.LITERAL.value
@@ -85,14 +89,14 @@ def templates(words: Words) -> Iterator[Template]:
     A name is recognised by its capital, so only the first two survive a change of case.
     """
     slots = np.zeros(len(words.hashes), np.uint8)
-    yield Template(words.hashes, slots, words.bounds)
+    yield Template(words, words.hashes, slots)
 
     initials = words.kinds[words.starts]
     slots[_is_among(words.hashes, _UNITS)] = Slot.UNIT
     slots[_is_among(words.hashes, _NUMBERS) | (initials == Kind.DIGIT.value)] = Slot.NUMBER
-    yield Template(words.hashes, slots, words.bounds)
+    yield Template(words, words.hashes, slots)
 
     capitalised = np.flatnonzero((initials == Kind.CAPITAL.value) & (slots == Slot.LITERAL.value))
     slots[capitalised[~_is_among(words.hashes[capitalised], _OPENERS)]] = Slot.NAME
     neutral = np.where(_is_among(words.hashes, _PRONOUNS), _hashes_of(_PRONOUNS)[0], words.hashes)
-    yield Template(neutral, slots, words.bounds)
+    yield Template(words, neutral, slots)

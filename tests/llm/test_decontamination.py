@@ -8,9 +8,10 @@ from lendlens.operators.materialize import small_table
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
+# The passages between its names are too short to count as a leak by themselves.
 QUESTION = (
     "{a} walks along the river for {n} {u} and then meets {b}, who has cycled {m} {u} to get "
-    "there. If {c} goes back the same {k} {u} alone, how far has {b} come in all?"
+    "there. If {c} goes back the same {k} {u} alone, how far has {b} come before {c} stops?"
 )
 ORIGINAL = {"a": "Tom", "b": "Ann", "c": "Tom", "n": "5", "m": "12", "k": "5", "u": "miles"}
 
@@ -28,7 +29,7 @@ def test_questions_posed_anew_are_caught_only_if_their_slots_are_consistent(spar
     texts_and_verbatim = [
         (posed(), [True]),
         (posed().upper().replace(" ", "!!\n"), [True]),
-        (posed(**anew, m="nine", u="km"), [False]),
+        ("Problem: " + posed(**anew, m="nine", u="km"), [False]),
         (posed(n="7", k="7", m="3").lower(), [False]),
         (posed(a="Sam", b="Lee", c="Sam", n="7", k="7"), [False]),
         (posed(a="Sam", b="Lee", c="Sam", n="7", k="8"), []),
