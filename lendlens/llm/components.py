@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendlens.operators.materialize import checkpoint
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, max_broadcast: int = 250_000) -> DataFrame:
     """Give every ``node`` of the undirected links ``(a, b)`` one node of its ``component``.
 
     In each pass a node merges into whichever of itself and its neighbours has the lowest hash.
@@ -16,17 +16,26 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes are 64-bit integers. A node that is linked only to itself is left out.
     """
+
+    def join_side(nodes: DataFrame, n_links: int) -> DataFrame:
+        """A link has two nodes, so a table of nodes is broadcast once few links are left."""
+        return F.broadcast(nodes) if 2 * n_links <= max_broadcast else nodes
+
     links = checkpoint(_distinct_links(links, F.col("a"), F.col("b")))
-    merges = []
-    while not links.isEmpty():
-        merges.append(checkpoint(_merge_targets(links, seed=len(merges))))
+    n_links = links.count()
+    passes = []
+    while n_links:
+        merge = checkpoint(_merge_targets(links, seed=len(passes)))
         for end in ("a", "b"):
-            links = links.join(merges[-1].toDF(end, f"merged_{end}"), end)
+            links = links.join(join_side(merge, n_links).toDF(end, f"merged_{end}"), end)
         links = checkpoint(_distinct_links(links, F.col("merged_a"), F.col("merged_b")))
+        n_links = links.count()
+        passes.append((merge, n_links))
 
-    labels = (merges.pop() if merges else links).toDF("node", "component")
-    for merge in reversed(merges):
-        followed = merge.join(labels.toDF("target", "component"), "target", "left")
+    labels = links.toDF("node", "component").limit(0)
+    for merge, n_links_left in reversed(passes):
+        later = join_side(labels, n_links_left).toDF("target", "component")
+        followed = merge.join(later, "target", "left")
         labels = followed.select("node", F.coalesce("component", "target").alias("component"))
     return checkpoint(labels)
 

@@ -89,7 +89,9 @@ def close_pairs(prints: DataFrame, distance: int, max_bucket: int = 128) -> Data
         entries = entries.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
         buckets = entries.groupBy(_BUCKET).count().where("count > 1")
         crowded = ((F.col("count") > max_bucket) & refinable).alias("crowded")
-        shared = checkpoint(lookup(entries, buckets.select(*_BUCKET, crowded), _BUCKET, "inner"))
+        sizes = buckets.select(*_BUCKET, crowded)
+        # Copies are gone, so no key is salted. Adaptive execution splits a bucket that is large.
+        shared = checkpoint(lookup(entries, sizes, _BUCKET, "inner", hot_keys=[]))
         found = _verified_pairs(shared.where("NOT crowded"), distance)
         pairs = found if pairs is None else pairs.union(found)
         finer_masks = F.array_distinct(covering_masks(F.col("mask"), distance))

@@ -64,9 +64,10 @@ def test_no_close_pair_is_lost_in_crowded_buckets(spark, max_bucket):
     assert_rows(close_pairs(table, 2, max_bucket).distinct(), expected)
 
 
-def test_chains_and_hubs_become_one_component_each(spark):
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_chains_and_hubs_become_one_component_each(spark, max_broadcast):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 400)] + [(500, 500)]
-    labels = connected_components(small_table(spark, links, "a long, b long"))
+    labels = connected_components(small_table(spark, links, "a long, b long"), max_broadcast)
     members = labels.groupBy("component").agg(F.array_sort(F.collect_list("node")))
     assert_rows(members.drop("component"), [(list(range(61)),), (list(range(100, 400)),)])
 
