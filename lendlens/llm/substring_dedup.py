@@ -22,8 +22,9 @@ from lendlens.llm import suffix_buckets
 from lendlens.llm.rows import KEY, annotate, attach, map_batches, row_key, text_bytes
 from lendlens.llm.suffix_buckets import MAX_WIDTH, Keying
 from lendlens.llm.suffix_sort import WORD
+from lendlens.operators.counting import count_by
 from lendlens.operators.materialize import scratch_table
-from lendlens.operators.ordering import with_position
+from lendlens.operators.ordering import running_totals
 from lendlens.session import shuffle_partitions
 
 # Bounds the splitters that are collected and broadcast. Beyond it the buckets grow instead.
@@ -115,9 +116,10 @@ def _splitters(passages: DataFrame, keying: Keying, bucket_bytes: int) -> np.nda
         heads = F.transform(places, lambda at: F.substring("content", at + 1, F.lit(keying.width)))
         sample = phased.where(F.col("phase") < count).select(F.explode(heads))
         keys = map_batches(sample, partial(suffix_buckets.sample_keys, keying=keying), "key binary")
-        ranked = with_position(scratch_table(keys), [], ["key"])
-        cuts = ranked.where(F.col("position") % _SAMPLES_PER_BUCKET == 0).select("key")
-        chosen = cuts.toArrow()["key"].to_pylist()
+        ranked = running_totals(count_by(keys, "key"), [], ["key"], ["n"])
+        step = _SAMPLES_PER_BUCKET
+        n_cuts = F.expr(f"int(running_n div {step} - (running_n - n) div {step})")
+        chosen = ranked.select(F.explode(F.array_repeat("key", n_cuts))).toArrow()[0].to_pylist()
     return np.sort(np.array(chosen, f"S{keying.key_length}"))
 
 
