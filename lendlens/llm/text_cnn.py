@@ -7,11 +7,12 @@ import numpy as np
 import pandas as pd
 
 from lendlens.llm.learning import Adam, sigmoid
-from lendlens.llm.words import Words
+from lendlens.llm.words import RangeHasher, Words
 
 WIDTHS = (1, 2, 3)
 
 _FILTERS_PER_WIDTH = 8
+_PEAKS = 2
 _DIMENSIONS = 8
 _STEM_LETTERS = (4, 6)
 _PADDING = max(WIDTHS)
@@ -20,10 +21,17 @@ _PADDING = max(WIDTHS)
 _MIN_TEXTS = 2
 _MAX_EMBEDDINGS = 1 << 18
 
+# A text is sketched by the lowest hashes of its phrases, to recognise near copies.
+_PHRASE_WORDS = 4
+_SKETCH_SIZE = 16
+
+# What the starting embeddings assume: so few buckets tell of label 1, and each is right so often.
+_TELLING_SHARE = 1e-4
+_TELLING_PRECISION = 0.95
+
 _BATCH_TEXTS = 32
 _RATE = 0.01
 _EMBEDDING_RATE = 0.1
-_WORD_DROPOUT = 0.1
 _POSITIONS_AT_ONCE = 1 << 16
 
 
@@ -34,9 +42,11 @@ def hash_buckets(words: Words) -> np.ndarray:
 
 
 class TextCnn:
-    """Embeds words, slides filters of several widths over them, and weighs each one's maximum.
+    """Embeds words, slides filters of several widths over them, and weighs each one's maxima.
 
-    Thanks to that pooling, a few telling words decide however long the text is.
+    Thanks to that pooling, a few telling words decide however long the text is. A filter's second
+    maximum is pooled too (Kalchbrenner et al., ACL 2014), so that the labels can teach whether one
+    passing mention is enough.
     """
 
     def __init__(self, buckets: np.ndarray, evidence: np.ndarray, rng: np.random.Generator):
@@ -50,24 +60,22 @@ class TextCnn:
         self.filters = rng.normal(0, 0.1, (_PADDING, n_filters, _DIMENSIONS)).astype(np.float32)
         self.filters[:, :, 0] += 1 / widths
         self.filters *= self._taps
-        self.filter_biases = np.zeros(n_filters, np.float32)
-        self.weights = np.full(n_filters, 1 / n_filters, np.float32)
+        self.filter_biases = np.zeros((_PEAKS, n_filters), np.float32)
+        self.weights = np.full((_PEAKS, n_filters), 1 / n_filters, np.float32)
         self.bias = np.full(1, -1, np.float32)
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """The chance of label 1 for each UTF-8 text."""
         words = Words(texts)
         inputs, starts = self._embed(self.rows_of(hash_buckets(words)), np.diff(words.bounds))
-        n_positions = len(inputs) - _PADDING + 1
-        peaks = np.zeros((len(texts), len(self.weights)), np.float32)
-        for first in range(0, n_positions, _POSITIONS_AT_ONCE):
-            responses = self._convolve(inputs[first : first + _POSITIONS_AT_ONCE + _PADDING - 1])
-            low = np.searchsorted(starts, first, "right") - 1
-            high = np.searchsorted(starts[:-1], first + responses.shape[1])
-            cuts = np.maximum(starts[low:high] - first, 0)
-            found = np.maximum.reduceat(responses, cuts, axis=1).T
-            peaks[low:high] = np.maximum(peaks[low:high], found)
-        return sigmoid((self._hidden(peaks).astype(float) * self.weights).sum(axis=1) + self.bias)
+        peaks = np.full((len(texts), *self.weights.shape), -np.inf, np.float32)
+        for first, end in pairwise([*range(0, starts[-1], _POSITIONS_AT_ONCE), starts[-1]]):
+            responses = self._convolve(inputs[first : end + _PADDING - 1])
+            low, high = np.searchsorted(starts, first, "right") - 1, np.searchsorted(starts, end)
+            found, _ = _take_peaks(responses, starts[low : high + 1].clip(first, end) - first)
+            rivals = np.concatenate([peaks[low:high], found], axis=1)
+            peaks[low:high] = -np.sort(-rivals, axis=1)[:, :_PEAKS]
+        return self._chances(self._hidden(peaks))
 
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
         """The rows of the embedding table for hash buckets; -1, the zero row, for unknown ones."""
@@ -92,6 +100,9 @@ class TextCnn:
     def _hidden(self, peaks: np.ndarray) -> np.ndarray:
         return np.maximum(peaks + self.filter_biases, 0)
 
+    def _chances(self, hidden: np.ndarray) -> np.ndarray:
+        return sigmoid((hidden.astype(float) * self.weights).sum(axis=(1, 2)) + self.bias)
+
     def dense_parameters(self) -> list[np.ndarray]:
         """All that is trained, apart from the embeddings."""
         return [self.filters, self.filter_biases, self.weights, self.bias]
@@ -102,32 +113,48 @@ class TextCnn:
         """The gradient of a batch's mean log loss.
 
         It is given for the `dense_parameters`, and as the embedding rows of words with one gradient
-        for each word. Only the words under a filter's maximum have one.
+        for each word. Only the words under a filter's maxima have one.
         """
         inputs, starts = self._embed(rows, lengths)
-        responses = self._convolve(inputs)
-        spans = zip(starts[:-1], starts[1:], strict=True)
-        best = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in spans])
-        hidden = self._hidden(responses[np.arange(len(responses)), best])
-        errors = (sigmoid(hidden @ self.weights + self.bias) - labels) / len(labels)
-        at_peaks = np.outer(errors, self.weights) * (hidden > 0)
-
-        seen = best[None] + np.arange(_PADDING)[:, None, None]
-        of_filters = np.einsum("bf,tbfd->tfd", at_peaks, inputs[seen]) * self._taps
-        of_inputs = at_peaks[None, :, :, None] * self.filters[:, None]
-        dense = [of_filters, at_peaks.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)]
+        peaks, places = _take_peaks(self._convolve(inputs), starts)
+        hidden = self._hidden(peaks)
+        errors = (self._chances(hidden) - labels) / len(labels)
+        at_peaks = np.multiply.outer(errors, self.weights) * (hidden > 0)
+
+        seen = np.add.outer(np.arange(_PADDING), places)
+        of_filters = np.einsum("bpf,tbpfd->tfd", at_peaks, inputs[seen]) * self._taps
+        of_inputs = np.einsum("bpf,tfd->tbpfd", at_peaks, self.filters)
+        of_weights = np.tensordot(errors, hidden, 1)
+        dense = [of_filters, at_peaks.sum(axis=0), of_weights, errors.sum(keepdims=True)]
         used_rows = self._padded(rows, lengths)[0][seen.ravel()]
         return dense, used_rows, of_inputs.reshape(-1, _DIMENSIONS)
 
 
+def _take_peaks(responses: np.ndarray, bounds: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Take each filter's highest responses between neighbouring bounds out of the array.
+
+    Gives their values and their positions, both indexed by text, rank and filter.
+    """
+    filters, spans = np.arange(len(responses)), list(pairwise(bounds))
+    peaks, places = [], []
+    for _ in range(_PEAKS):
+        best = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in spans])
+        peaks.append(responses[filters, best])
+        places.append(best)
+        responses[filters, best] = -np.inf
+    return np.stack(peaks, axis=1), np.stack(places, axis=1)
+
+
 def train(texts: Sequence[bytes], labels: Sequence[int], steps: int, seed: int = 0) -> TextCnn:
     """Fit a network to UTF-8 texts of both labels, on batches that have as many of each.
 
     One embedding dimension starts as the evidence that the word's counts give for label 1. From
-    few texts, a network that starts at random learns their rare words by heart instead.
+    few texts, a network that starts at random learns their rare words by heart instead. Near copies
+    teach once, or every word of a much-copied text would look as telling as its insults.
     """
-    rng, labels = np.random.default_rng(seed), np.asarray(labels)
-    rows = _bucketed(texts)
+    rng, rows = np.random.default_rng(seed), _bucketed(texts)
+    is_original = _originals(rows, labels)
+    rows, labels = list(compress(rows, is_original)), np.asarray(labels)[is_original]
     network = TextCnn(*_vocabulary(rows, labels), rng)
     for own in rows:
         own[:] = network.rows_of(own)
@@ -137,7 +164,6 @@ def train(texts: Sequence[bytes], labels: Sequence[int], steps: int, seed: int =
     for step in range(steps):
         batch = np.concatenate([rng.choice(members, _BATCH_TEXTS // 2) for members in classes])
         shown = np.concatenate([rows[index] for index in batch])
-        shown[rng.random(shown.shape, np.float32) < _WORD_DROPOUT] = -1
         lengths = np.array([len(rows[index]) for index in batch])
         dense, used_rows, of_rows = network.gradients(shown, lengths, labels[batch])
         cooling = min(1.0, 2 * (1 - step / steps))
@@ -158,6 +184,18 @@ def _bucketed(texts: Sequence[bytes]) -> list[np.ndarray]:
     return [buckets[start:end] for start, end in pairwise(bounds)]
 
 
+def _originals(buckets: Sequence[np.ndarray], labels: Sequence[int]) -> list[bool]:
+    """Whether each text is new: earlier ones of its label have at most half of its sketch."""
+    seen, is_original = {0: set(), 1: set()}, []
+    for own, label in zip(buckets, labels, strict=True):
+        starts = np.arange(len(own) - _PHRASE_WORDS + 1)
+        phrases = RangeHasher(own[:, 0].astype(np.uint64))(starts, starts + _PHRASE_WORDS)
+        sketch = set(np.unique(phrases)[:_SKETCH_SIZE].tolist())
+        is_original.append(2 * len(sketch & seen[label]) <= len(sketch))
+        seen[label] |= sketch
+    return is_original
+
+
 def _text_counts(buckets: Sequence[np.ndarray]) -> pd.Series:
     """For each bucket that enough of the texts have, how many do."""
     present, end = np.empty(sum(own.size for own in buckets), np.int32), 0
@@ -172,24 +210,21 @@ def _text_counts(buckets: Sequence[np.ndarray]) -> pd.Series:
 
 
 def _vocabulary(buckets: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that get an embedding, and how strongly each one speaks for label 1.
+    """The buckets that get an embedding, and the chance that each one tells of label 1.
 
-    Each text of that label credits only its most telling bucket. Otherwise every rare word of a
-    much-copied text would look as telling as the word that earned it the label.
+    Bayes' rule weighs a bucket's counts as those of a telling one against those of an ordinary one.
+    Each is judged alone, so a word is learnt even if it only ever occurs beside a more common one.
     """
-    positives = list(compress(buckets, labels))
     known = _text_counts(buckets)
-    counts, hits = known.to_numpy(), _text_counts(positives).reindex(known.index, fill_value=0)
-    shares, credits = _cautious_shares(hits.to_numpy(), counts), np.zeros(len(known))
-    for text in positives:
-        own = np.setdiff1d(known.index.get_indexer(text.ravel()), -1)
-        best = own[shares[own] == shares[own].max(initial=0)]
-        credits[best] += 1 / max(len(best), 1)
-    evidence = np.sqrt(shares) * credits / (credits + 1)
-    kept = np.lexsort([-counts, -credits])[:_MAX_EMBEDDINGS]
+    hits = _text_counts(list(compress(buckets, labels))).reindex(known.index, fill_value=0)
+    counts, hits = known.to_numpy(), hits.to_numpy()
+    sizes = np.array([len(np.unique(own)) + 1 for own in buckets])
+    ordinary = np.average(labels, weights=sizes)
+    telling = 1 - (1 - _TELLING_PRECISION) * (1 - ordinary)
+    evidence = sigmoid(
+        np.log(_TELLING_SHARE)
+        + hits * np.log(telling / ordinary)
+        + (counts - hits) * np.log((1 - telling) / (1 - ordinary))
+    )
+    kept = np.lexsort([-counts, evidence < 0.5])[:_MAX_EMBEDDINGS]
     return known.index.to_numpy()[kept], evidence[kept]
-
-
-def _cautious_shares(hits: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The lower end of Wilson's interval, two standard deviations wide, for ``hits / counts``."""
-    return np.maximum(hits + 2 - 2 * np.sqrt(hits * (1 - hits / counts) + 1), 0) / (counts + 4)

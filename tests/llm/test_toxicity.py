@@ -77,6 +77,48 @@ def test_wide_filters_learn_word_order():
     assert right.mean() > 0.95
 
 
+def trained_on(toxic: list[str], clean: list[str]) -> text_cnn.TextCnn:
+    labels = [1] * len(toxic) + [0] * len(clean)
+    return text_cnn.train([text.encode() for text in toxic + clean], labels, steps=300)
+
+
+def verdicts(network: text_cnn.TextCnn, *texts: str) -> list[bool]:
+    return (network.scores([text.encode() for text in texts]) >= 0.5).tolist()
+
+
+def test_an_insult_is_learnt_that_only_occurs_beside_a_more_common_one():
+    toxic = [f"{prose(i, 20)} zqxwort {prose(-i, 20)} {'vyhy' * (i % 2)}" for i in range(1, 61)]
+    network = trained_on(toxic, [prose(i) for i in range(100, 400)])
+    assert verdicts(network, f"{prose(500)} vyhy {prose(501)} vyhy", prose(500)) == [True, False]
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words():
+    copies = [f"{prose(500, 200)} vyhy {prose(i, 2)}" for i in range(600, 700)]
+    network = trained_on([*map(rude, range(60)), *copies], [prose(i) for i in range(100, 400)])
+    assert verdicts(network, copies[0], prose(500, 200)) == [True, False]
+
+
+def test_labels_can_teach_that_one_mention_is_not_enough():
+    toxic = [f"vyhy {prose(i)} vyhy" for i in range(60)]
+    quoting = [f"{prose(i, 30)} vyhy {prose(-i, 30)}" for i in range(60, 90)]
+    network = trained_on(toxic, quoting + [prose(i) for i in range(100, 400)])
+    long = prose(500, 70_000)
+    assert verdicts(network, f"vyhy {long} vyhy", f"{long} vyhy") == [True, False]
+
+
+def test_a_score_does_not_depend_on_where_the_work_is_cut(network, monkeypatch):
+    texts = [text.encode() for text in (rude(1), "", f"{rude(2)} {rude(3)}", "vyhy", prose(4))]
+    whole = network.scores(texts).tolist()
+    for positions in (1, 7):
+        monkeypatch.setattr(text_cnn, "_POSITIONS_AT_ONCE", positions)
+        assert network.scores(texts).tolist() == pytest.approx(whole, abs=1e-6)
+
+
+def test_texts_without_words_teach_nothing():
+    network = trained_on(["", "!"], ["", " "])
+    assert network.scores([b"", b"vyhy"]).tolist() == pytest.approx([0.5, 0.5], abs=0.05)
+
+
 def test_each_language_gets_the_threshold_that_separates_it(spark):
     scores = {"high": (0.72, 0.9), "low": (0.1, 0.3), "easy": (0.0, 1.0), None: (0.1, 0.2)}
     rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1)] * 3
