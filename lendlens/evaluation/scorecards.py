@@ -29,7 +29,7 @@ def distinct_estimates(log: DataFrame, *keep: str) -> DataFrame:
 
 def quality_by_grade(log: DataFrame, loans: DataFrame) -> DataFrame:
     """Precision, recall and AUC per scorecard and grade. Loans without a grade form a group."""
-    graded = lookup(usable_entries(log), grade_per_loan(loans), ["loan_id"])
+    graded = lookup(usable_entries(log), grade_per_loan(loans), ["loan_id"], spread_by=["score_id"])
     return assess(distinct_estimates(graded, "grade"), ["scorecard", "grade"]).select(
         "scorecard",
         "grade",

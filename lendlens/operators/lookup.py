@@ -34,6 +34,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     hot_keys: Sequence[int] | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to ``table`` (inner, left, left_semi or left_anti) with hot keys spread out.
 
@@ -43,12 +44,15 @@ def lookup(
     needs in order to split a partition that is still too large. No broadcast is forced: Spark
     picks one by itself if it measures the table to be small.
 
-    Pass ``hot_keys`` from `find_hot_keys` where a cheaper table than ``rows`` shows them.
+    Pass ``hot_keys`` from `find_hot_keys` where a cheaper table than ``rows`` shows them. Columns
+    that tell a key's rows apart go into the salt as ``spread_by``, which also spreads a key that
+    arrives in a single partition.
     """
     if hot_keys is None:
         hot_keys = find_hot_keys(rows, keys)
     salts = F.when(F.xxhash64(*keys).isin(list(hot_keys)), _salts(rows)).otherwise(1)
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    shift = F.hash(*spread_by).cast("long") if spread_by else 0
+    salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id() + shift, salts))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = salted.join(repeated, [*keys, _SALT], how)
     added = [name for name in joined.columns if name not in salted.columns]

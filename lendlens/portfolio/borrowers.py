@@ -80,4 +80,4 @@ def loan_history(loans: DataFrame, recent_days: int = 360) -> DataFrame:
         F.zeroifnull(F.sum("n").over(recent)).alias("recent_loans"),
         (F.col("day_number") - F.lag("day_number").over(timeline)).alias("days_since_previous"),
     )
-    return lookup(single_loans.drop("amount"), history, borrower_day)
+    return lookup(single_loans.drop("amount"), history, borrower_day, spread_by=["loan_id"])

@@ -91,13 +91,16 @@ def reconcile(lines: DataFrame, loans: DataFrame) -> DataFrame:
         "loan_id", _compared_values(finite(F.col("total_loan")), F.col("class"), F.col("industry"))
     )
     parsed_once = scratch_table(claimed)
-    unmatched = lookup(parsed_once, booked.distinct(), ["loan_id", "values"], "left_anti")
+    unmatched = lookup(
+        parsed_once, booked.distinct(), ["loan_id", "values"], "left_anti", spread_by=["line_id"]
+    )
+    unmatched = checkpoint(unmatched.drop("values"))
     known_ids = loans.select("loan_id", F.lit(True).alias("in_book")).distinct()
     status = (
         F.when(F.col("loan_id").isNull(), "unreadable")
         .when(F.col("in_book"), "differs")
         .otherwise("not_in_book")
     )
-    return lookup(checkpoint(unmatched.drop("values")), known_ids, ["loan_id"]).select(
+    return lookup(unmatched, known_ids, ["loan_id"], spread_by=["line_id"]).select(
         "line_id", "file_name", "loan_id", status.alias("status")
     )

@@ -86,7 +86,7 @@ def _with_bindings(lines: DataFrame, headers: DataFrame, keys: Sequence[str]) ->
     size = F.octet_length("file_name") + F.octet_length("header") + 8 * len(keys)
     if (bindings.agg(F.sum(size)).first()[0] or 0) <= _MAX_BROADCAST_BYTES:
         return lines.join(F.broadcast(bindings), "file_name", "left")
-    return lookup(lines.drop("place"), bindings, ["file_name"])
+    return lookup(lines.drop("place"), bindings, ["file_name"], spread_by=["line"])
 
 
 def bound_records(lines: DataFrame, headers: DataFrame, keys: Sequence[str]) -> DataFrame:

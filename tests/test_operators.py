@@ -80,6 +80,14 @@ def test_lookup_spreads_the_copies_of_a_hot_key(spark, skewed):
     assert largest_partition_share(lookup(skewed, table, ["key"])) < 0.3
 
 
+def test_lookup_spreads_a_key_that_arrives_in_one_partition(spark):
+    clustered = spark.range(4000, numPartitions=1).withColumn("key", F.expr("id div 3900"))
+    table = spark.range(2).select(F.col("id").alias("key"), (F.col("id") + 7).alias("value"))
+    joined = lookup(clustered, table, ["key"], spread_by=["id"])
+    assert_rows(joined, [(i, i // 3900, i // 3900 + 7) for i in range(4000)])
+    assert largest_partition_share(joined) < 0.4
+
+
 @pytest.mark.parametrize(("max_broadcast", "is_broadcast"), [(3, True), (2, False)])
 def test_ids_are_broadcast_only_up_to_the_limit(spark, capsys, max_broadcast, is_broadcast):
     kept, others = (
