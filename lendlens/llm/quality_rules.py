@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.llm.rows import annotate, row_key, without
+from lendlens.llm.rows import KEY, annotate, row_key, without
 from lendlens.operators.lookup import lookup
 from lendlens.operators.materialize import checkpoint, scratch_table
 
@@ -123,7 +123,7 @@ def _judged(docs: DataFrame, source: str, rules: Rules) -> DataFrame:
     measured = annotate(located, _measure_all, ", ".join(f"{name} long" for name in MEASURES))
     checked = scratch_table(measured.select(*row_key(), "doc_id", *MEASURES, "host"))
     checked = checked.withColumns({"base_failed": rules.base_failed(), "failed": rules.failed()})
-    judged = lookup(checked, host_verdicts(checked, rules), ["host"])
+    judged = lookup(checked, host_verdicts(checked, rules), ["host"], spread_by=KEY)
     judged = judged.fillna(False, ["host_rejected"])
     return judged.withColumn("kept", ~F.col("failed") & ~F.col("host_rejected"))
 

@@ -116,7 +116,7 @@ def _grouped(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
     measured = annotate(docs.select("doc_id", "text"), measure, "fingerprint long")
     prints = scratch_table(measured.select(*row_key(), "doc_id", "fingerprint"))
     labels = connected_components(close_pairs(prints, distance)).toDF("fingerprint", "component")
-    labelled = lookup(prints, labels, ["fingerprint"])
+    labelled = lookup(prints, labels, ["fingerprint"], spread_by=KEY)
     return checkpoint(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
 
 
@@ -131,7 +131,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
     grouped = _grouped(docs, shingle_words, distance)
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
-    return lookup(grouped, smallest, ["component"]).select("doc_id", digits, "component_id")
+    named = lookup(grouped, smallest, ["component"], spread_by=["doc_id"])
+    return named.select("doc_id", digits, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
