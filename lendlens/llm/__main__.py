@@ -3,7 +3,10 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from lendlens.llm import queries
+from lendlens.llm.token_counts import count_tokens
 from lendlens.session import build_session
 from lendlens.sources.folders import check_output
 from lendlens.sources.tables import write_table
@@ -21,6 +24,15 @@ _QUERIES = (
 )
 
 
+def _table_query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return arguments.query(spark, arguments.tables)
+
+
+def _token_counts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Where every document of some flat token files starts, and how many tokens it has."""
+    return count_tokens(spark, arguments.files, arguments.separator, arguments.id_bytes)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Publish the chosen query's whole result as Parquet."""
     parser = argparse.ArgumentParser("lendlens.llm", description="Prepare a text corpus.")
@@ -28,12 +40,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     for query in _QUERIES:
         command = commands.add_parser(query.__name__.replace("_", "-"), help=query.__doc__)
         command.add_argument("tables", help="the folder of documents, labels and benchmark")
+        command.set_defaults(run=_table_query, query=query)
+    command = commands.add_parser("token-counts", help=_token_counts.__doc__)
+    command.add_argument("files", help="a file, folder or glob of little-endian token ids")
+    command.add_argument("--separator", type=int, required=True, help="the end-of-document id")
+    command.add_argument("--id-bytes", type=int, choices=(1, 2, 4), default=2, help="an id's size")
+    command.set_defaults(run=_token_counts)
+    for command in commands.choices.values():
         command.add_argument("output", help="the folder to write, which must not exist")
-        command.set_defaults(query=query)
     arguments = parser.parse_args(argv)
     spark = build_session()
     check_output(spark, arguments.output)
-    write_table(arguments.query(spark, arguments.tables), arguments.output)
+    write_table(arguments.run(spark, arguments), arguments.output)
 
 
 if __name__ == "__main__":

@@ -15,3 +15,10 @@ def test_a_result_is_published_once(spark, tmp_path):
     assert_rows(found, [(1, ["LicenseRef-All-Rights-Reserved"])])
     with pytest.raises(FileExistsError):
         main(arguments)
+
+
+def test_token_files_are_indexed(spark, tmp_path):
+    (tmp_path / "tokens.bin").write_bytes(bytes([5, 6, 0, 7]))
+    paths = [f"{tmp_path}/tokens.bin", f"{tmp_path}/out"]
+    main(["token-counts", *paths, "--separator", "0", "--id-bytes", "1"])
+    assert_rows(spark.read.parquet(paths[1]).drop("file"), [(0, 0, 2, True), (1, 3, 1, False)])
