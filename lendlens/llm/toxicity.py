@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from lendlens.llm import text_cnn
 from lendlens.llm.learning import known_labels, random_order
 from lendlens.llm.rows import KEY, Batches, annotate, free_name, map_batches, row_key, text_bytes
+from lendlens.operators.lookup import filter_by_id
 from lendlens.operators.materialize import checkpoint, scratch_table, small_table
+from lendlens.operators.rows import union_all
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -146,9 +148,29 @@ def fit_toxicity(
     contradictory labels are ignored, and repeated rows teach once. Without examples of both kinds
     nothing is known to be toxic, and the model scores every text 0.
     """
-    labels = known_labels(labels, "toxic")
+    docs, labels = _examples(docs, known_labels(labels, "toxic"), training)
     network = fit_network(docs, labels.where(~training.calibrates()), training)
     unseen = docs.where(training.calibrates()).select("doc_id", "text", "lang")
     examples = score_toxicity(unseen, network).drop("text").distinct().join(labels, "doc_id")
     thresholds = language_thresholds(examples, training.min_calibration_rows)
     return ToxicityModel(network, scratch_table(thresholds))
+
+
+def _examples(
+    docs: DataFrame, labels: DataFrame, training: Training
+) -> tuple[DataFrame, DataFrame]:
+    """Store the documents that calibrate or are drawn for the network, and their labels.
+
+    They are chosen by id alone. So all learning costs one scan of the texts, and no unlabelled
+    text is scored for it.
+    """
+    present = checkpoint(labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    shuffled = present.where(~training.calibrates()).orderBy(F.xxhash64("doc_id"), "doc_id")
+    drawn = union_all(
+        shuffled.where(F.col("label") == label).limit(training.max_rows) for label in (0, 1)
+    )
+    used = scratch_table(present.where(training.calibrates()).union(drawn))
+    drawn = F.broadcast(used.where(~training.calibrates()))
+    marked = docs.select("doc_id", "text", "lang").join(drawn, "doc_id", "left")
+    eligible = marked.where(F.col("label").isNotNull() | training.calibrates()).drop("label")
+    return scratch_table(filter_by_id(eligible, used.select("doc_id"), keep=True)), used
