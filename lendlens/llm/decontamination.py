@@ -3,13 +3,19 @@
 Documents and items are reduced to `templates`, and their windows of tokens are joined by hash. A
 matching passage counts only if it fills the item's slots consistently, which tells a question that
 was posed anew from an unrelated text in the same words.
+
+A document enters the join only as its *excerpt*: the windows that the benchmark may have, without
+their place in the text or the values in their slots. Copies, and documents that share nothing but a
+stock phrase, have the same excerpt. It is judged once, so a phrase that is common in both corpus
+and benchmark doesn't pair each of those documents with each of those items.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -28,6 +34,7 @@ from lendlens.llm.rows import (
 )
 from lendlens.llm.templates import Slot, Template, templates
 from lendlens.llm.words import Words, ranges, windows
+from lendlens.operators.lookup import lookup
 from lendlens.operators.materialize import scratch_table
 
 _WINDOW_SCHEMA = (
@@ -35,6 +42,9 @@ _WINDOW_SCHEMA = (
     "slots array<struct<type: int, value: long>>, width long"
 )
 
+# The two halves of an excerpt's 128-bit digest.
+_EXCERPT = ["excerpt_high", "excerpt_low"]
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -54,11 +64,11 @@ class Matching:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One row per document `KEY` and ``item_id`` of the benchmark ``(item_id, text)`` in it.
+    """The `KEY` of each document that holds items of ``(item_id, text)``, and a list of ``leaks``.
 
-    It has the item's ``matched_words``, their ``share``, and whether the match is ``verbatim``
-    (apart from case and punctuation) or needs changed slots. The benchmark can have any size: a
-    filter of bounded size lets only windows that it may have leave the corpus scan.
+    A leak has the ``item_id``, the item's ``matched_words``, their ``share``, and whether the match
+    is ``verbatim`` (apart from case and punctuation) or needs changed slots. The benchmark can have
+    any size: a filter of bounded size lets only windows that it may have leave the corpus scan.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.xxhash64("text"), text_bytes())
     work = partial(_windows, matching=matching, widths=None, wanted=None)
@@ -70,9 +80,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     work = partial(_windows, matching=matching, widths=widths, wanted=wanted)
     schema = f"row_id long, row_digest long, {_WINDOW_SCHEMA}"
     doc_windows = map_batches(docs.select(*row_key(), text_bytes()), work, schema)
+    excerpts = scratch_table(_excerpts(doc_windows))
+
+    distinct = excerpts.drop(*KEY).distinct().select(*_EXCERPT, F.inline("windows"))
+    joined = distinct.alias("doc").join(item_windows.alias("item"), ["reading", "hash"])
+    leaks = scratch_table(_leaks(_consistent_passages(joined), matching))
+    return lookup(excerpts.drop("windows"), leaks, _EXCERPT, "inner", spread_by=KEY).drop(*_EXCERPT)
 
-    joined = doc_windows.alias("doc").join(item_windows.alias("item"), ["reading", "hash"])
-    return _leaks(_consistent_passages(joined), matching)
+
+def _excerpts(doc_windows: DataFrame) -> DataFrame:
+    """Each document's ``windows`` as one list, with its digest."""
+    window = F.struct("reading", "token", "hash", "slots")
+    lists = doc_windows.groupBy(KEY).agg(F.sort_array(F.collect_set(window)).alias("windows"))
+    return lists.withColumns({half: F.xxhash64(F.lit(half), "windows") for half in _EXCERPT})
 
 
 def _union(arrays: Column) -> Column:
@@ -92,7 +112,8 @@ def _consistent_passages(joined: DataFrame) -> DataFrame:
         return F.size(F.array_distinct(values)) == F.size(values)
 
     place = F.col("doc.token") - F.col("item.token")
-    passages = joined.groupBy(*KEY, "item_id", "item_digest", "item.n_words", "reading", place).agg(
+    aligned = joined.groupBy(*_EXCERPT, "item_id", "item_digest", "n_words", "reading", place)
+    passages = aligned.agg(
         _union(F.sequence("item.first_word", F.col("item.end_word") - 1)).alias("words"),
         _union(F.zip_with("item.slots", "doc.slots", filling)).alias("fillings"),
     )
@@ -101,32 +122,32 @@ def _consistent_passages(joined: DataFrame) -> DataFrame:
 
 
 def _leaks(passages: DataFrame, matching: Matching) -> DataFrame:
-    totals = passages.groupBy(*KEY, "item_id", "item_digest", "n_words").agg(
+    """The ``leaks`` of each excerpt whose passages cover enough of some item."""
+    totals = passages.groupBy(*_EXCERPT, "item_id", "item_digest", "n_words").agg(
         F.array_sort(_union(F.col("words"))).alias("words"),
         F.size(_union(F.when(F.col("reading") == 0, F.col("words")))).alias("n_verbatim"),
     )
     matched, ahead = F.size("words"), matching.min_words - 1
     share = matched / F.col("n_words")
     begins_run = F.transform("words", lambda word, i: F.get("words", i + ahead) == word + ahead)
-    return totals.where(F.array_contains(begins_run, True) | (share >= matching.min_share)).select(
-        *KEY,
+    held = totals.where(F.array_contains(begins_run, True) | (share >= matching.min_share))
+    leak = F.struct(
         "item_id",
         matched.alias("matched_words"),
         share.alias("share"),
         (matched == F.col("n_verbatim")).alias("verbatim"),
     )
+    return held.groupBy(_EXCERPT).agg(F.array_sort(F.collect_list(leak)).alias("leaks"))
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Add ``contaminated``, and the document's rows of `find_leaks` as a list ``leaks``.
+    """Add ``contaminated``, and the ``leaks`` of `find_leaks`, which are empty for a clean text.
 
     Every row is returned, and rows with equal texts get equal verdicts. A null or empty text holds
     nothing, and such an item is in nothing. An item that is listed twice counts once, and one with
     a null id is reported under null. With an empty benchmark every document is clean.
     """
-    leak = F.struct("item_id", "matched_words", "share", "verbatim")
-    per_doc = find_leaks(docs, benchmark, matching).groupBy(KEY)
-    found = scratch_table(per_doc.agg(F.array_sort(F.collect_list(leak)).alias("leaks")))
+    found = scratch_table(find_leaks(docs, benchmark, matching))
     return attach(docs, found).withColumns(
         {"contaminated": F.col("leaks").isNotNull(), "leaks": F.coalesce("leaks", F.array())}
     )
@@ -150,16 +171,15 @@ def _windows(
             words = Words(texts[rows].to_pylist())
             for reading, template in enumerate(templates(words)):
                 if wanted is None:
-                    found = [_item_windows(template, matching)]
+                    owners, starts, ends = _item_windows(template, matching)
                 else:
-                    found = _document_windows(template, widths, wanted.value)
-                for owners, starts, ends in found:
-                    # An open reading adds only windows with slots, which literals must outweigh.
-                    n_slots = template.count_slots(starts, ends)
-                    telling = (reading == 0) | ((n_slots > 0) & (2 * n_slots <= ends - starts))
-                    if telling.any():
-                        chosen = owners[telling], starts[telling], ends[telling]
-                        yield _describe([key[rows] for key in keys], template, reading, *chosen)
+                    owners, starts, ends = _document_windows(template, widths, wanted.value)
+                # An open reading adds only windows with slots, which literals must outweigh.
+                n_slots = template.count_slots(starts, ends)
+                telling = (reading == 0) | ((n_slots > 0) & (2 * n_slots <= ends - starts))
+                if telling.any():
+                    chosen = owners[telling], starts[telling], ends[telling]
+                    yield _describe([key[rows] for key in keys], template, reading, *chosen)
 
 
 def _item_windows(template: Template, matching: Matching) -> tuple[np.ndarray, ...]:
@@ -170,13 +190,13 @@ def _item_windows(template: Template, matching: Matching) -> tuple[np.ndarray, .
     return owners, starts, starts + widths[owners]
 
 
-def _document_windows(
-    template: Template, widths: Sequence[int], wanted: BloomFilter
-) -> Iterator[tuple[np.ndarray, ...]]:
+def _document_windows(template: Template, widths: Sequence[int], wanted: BloomFilter) -> np.ndarray:
+    found = [np.empty((3, 0), np.int64)]
     for width in widths:
         owners, starts = windows(template.bounds, width)
         passing = wanted.passing(template.hash_range(starts, starts + width))
-        yield owners[passing], starts[passing], starts[passing] + width
+        found.append(np.stack([owners[passing], starts[passing], starts[passing] + width]))
+    return np.hstack(found)
 
 
 def _describe(
@@ -187,16 +207,24 @@ def _describe(
     starts: np.ndarray,
     ends: np.ndarray,
 ) -> pa.RecordBatch:
-    _, tokens = ranges(starts, ends - starts)
-    tokens = tokens[template.slots[tokens] != Slot.LITERAL.value]
-    fields = [template.slots[tokens].astype(np.int32), template.values(tokens).view(np.int64)]
+    """Windows as rows, whose tokens are counted from the first window of their text.
+
+    Only the equality of slot values matters, so a value is given as the first token that has it.
+    """
+    origins = template.bounds[1:].copy()
+    np.minimum.at(origins, owners, starts)
+    holders, tokens = ranges(starts, ends - starts)
+    is_slot = template.slots[tokens] != Slot.LITERAL.value
+    texts, tokens = owners[holders[is_slot]], tokens[is_slot]
+    alike = pd.Series(tokens - origins[texts]).groupby([texts, template.values(tokens)])
+    fields = [template.slots[tokens].astype(np.int32), alike.transform("min").to_numpy(np.int64)]
     offsets = np.append(0, np.cumsum(template.count_slots(starts, ends))).astype(np.int32)
     word_bounds = template.first_words[template.bounds]
     columns = {f"key_{index}": key.take(owners) for index, key in enumerate(keys)} | {
         "n_words": np.diff(word_bounds)[owners],
         "reading": np.full(len(owners), reading, np.int32),
         "hash": template.hash_range(starts, ends).view(np.int64),
-        "token": starts - template.bounds[owners],
+        "token": starts - origins[owners],
         "first_word": template.first_words[starts] - word_bounds[owners],
         "end_word": template.first_words[ends] - word_bounds[owners],
         "slots": pa.ListArray.from_arrays(

@@ -2,7 +2,7 @@
 
 import re
 
-from lendlens.llm import queries
+from lendlens.llm import decontamination, queries
 from lendlens.llm.decontamination import drop_leaks, flag_leaks
 from lendlens.operators.materialize import small_table
 from tests.comparing import assert_rows
@@ -64,6 +64,27 @@ def test_odd_rows_parts_of_items_and_short_items(spark):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(
+    spark, monkeypatch, as_if_large
+):
+    phrase = "choose the best of the {} answers that are listed below"
+    questions = [prose(seed, 20) for seed in range(1000, 1050)]
+    items = benchmark(spark, enumerate(f"{phrase.format(4)} {text}" for text in questions))
+    check_slots, n_joined = decontamination._consistent_passages, []
+
+    def counting(joined):
+        n_joined.append(joined.count())
+        return check_slots(joined)
+
+    monkeypatch.setattr(decontamination, "_consistent_passages", counting)
+    for n_docs in (10, 500):
+        clean = [(i, f"{prose(i, i)} now {phrase.format(i)} here") for i in range(n_docs)]
+        leaks = [(-i, f"{prose(i, i)} now {phrase.format(i)} {questions[7]}") for i, _ in clean]
+        kept = drop_leaks(documents(spark, clean + leaks), items)
+        assert_rows(kept.select("doc_id", "text"), clean)
+    assert n_joined[0] == n_joined[1]
+
+
 def test_empty_tables(spark):
     assert_rows(flag_leaks(documents(spark, []), benchmark(spark, [(1, posed())])), [])
     flagged = flag_leaks(documents(spark, [(1, posed())]), benchmark(spark, []))
