@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 
 from lendlens.llm.rows import KEY, Batches
 from lendlens.llm.suffix_sort import WORD, SortedRuns, Text
@@ -97,16 +97,15 @@ def deal(batches: Batches, keying: Keying, splitters: Broadcast) -> Batches:
     """Cut passages into runs, and wrap those of each key range into compressed parcels.
 
     A key that several splitters share is too frequent for one bucket. Its runs are spread over all
-    the buckets between those splitters, by a hash that a retried task finds again.
+    the buckets between those splitters, by their `_salts`.
     """
     runs, buckets, contents, size = [], [], [], 0
     for new_runs, keys, new_contents in (part for batch in batches for part in _cut(batch, keying)):
         lowest = np.searchsorted(splitters.value, keys, "left")
         n_equal = np.searchsorted(splitters.value, keys, "right") - lowest
         new_runs["straddles"] = n_equal > 1
-        salts = scramble((new_runs["row_id"] + size + np.arange(len(keys))).view(np.uint64))
         runs.append(new_runs)
-        buckets.append(lowest + (salts >> 1).astype(np.int64) % np.maximum(n_equal, 1))
+        buckets.append(lowest + _salts(new_runs) % np.maximum(n_equal, 1))
         contents += new_contents
         size += int(new_runs["length"].sum())
         if size >= _PARCEL_BYTES:
@@ -116,6 +115,19 @@ def deal(batches: Batches, keying: Keying, splitters: Broadcast) -> Batches:
         yield _parcels(np.concatenate(runs), np.concatenate(buckets), contents)
 
 
+def _salts(runs: np.ndarray) -> np.ndarray:
+    """A hash of each run's row and partition; the latter tells repeated rows apart.
+
+    A retried task may get its rows in another order, and so cut them into other runs. It must
+    still send every suffix to the same bucket, or one that arrived twice would match itself.
+    """
+    task = TaskContext.get()
+    salts = np.full(len(runs), task.partitionId() if task else 0, np.uint64)
+    for name in KEY:
+        salts = scramble(scramble(salts) + runs[name].view(np.uint64))
+    return (salts >> 1).astype(np.int64)
+
+
 def _cut(batch: pa.RecordBatch, keying: Keying) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
     """The runs of a batch of passages with their keys and contents, a bounded number at a time."""
     passages = batch["content"].cast(pa.large_binary())

@@ -69,6 +69,24 @@ def test_a_bucket_finds_exactly_the_repeated_windows(rng, key_length):
     assert marks == plain_marks(texts, 24)
 
 
+def test_a_retried_task_deals_alike_although_its_rows_come_in_another_order():
+    text, keying = prose(0).encode()[:200], Keying(200, 33)
+    splitters = SimpleNamespace(value=np.repeat(keying.keys(text, keying.anchors(text)), 4))
+
+    def rows_per_bucket(ids: range) -> list[set[int]]:
+        zeros, found = [0] * len(ids), []
+        batch = {"row_id": ids, "row_digest": zeros, "start": zeros, "content": [text] * len(ids)}
+        (parcels,) = deal([pa.record_batch(batch)], keying, splitters)
+        for bucket in range(len(parcels)):
+            findings = pa.Table.from_batches(search_bucket([parcels.slice(bucket, 1)], keying))
+            found.append(set(findings["row_id"].to_pylist()))
+        return found
+
+    first_attempt = rows_per_bucket(range(400))
+    assert [60 < len(rows) < 140 for rows in first_attempt] == [True] * 4
+    assert rows_per_bucket(range(399, -1, -1)) == first_attempt
+
+
 def test_odd_rows_and_the_edges_of_the_width(spark):
     letters = "".join(random.Random(0).choices("abcdefgh", k=1000))
     rows = odd_rows() + [
