@@ -201,10 +201,10 @@ def search_bucket(batches: Batches, keying: Keying) -> Batches:
         contents += map(zstandard.decompress, batch["content"].to_pylist())
     if not headers:
         return
-    runs, content = np.frombuffer(b"".join(headers), _RUN), b"".join(contents)
+    runs, text = np.frombuffer(b"".join(headers), _RUN), Text(*contents)
     contents.clear()
     lengths, leads = runs["length"].astype(np.int64), runs["lead"].astype(np.int64)
-    ordered = SortedRuns(content, lengths, leads, keying.width, keying.key_length)
+    ordered = SortedRuns(text, lengths, leads, keying.width, keying.key_length)
 
     periodic = runs[runs["periodic"] > 0]
     yield _findings(periodic, periodic["start"], periodic["start"] + periodic["periodic"])
@@ -216,7 +216,7 @@ def search_bucket(batches: Batches, keying: Keying) -> Batches:
     distinct = ordered.distinct()
     undecided = distinct[runs["straddles"][distinct]]
     bounds = np.append(0, np.cumsum(lengths))
-    passages = [content[bounds[run] : bounds[run + 1]] for run in undecided]
+    passages = [bytes(text.content[bounds[run] : bounds[run + 1]]) for run in undecided]
     starts = runs["start"][undecided]
     yield _findings(runs[undecided], starts, starts + lengths[undecided], passages)
 

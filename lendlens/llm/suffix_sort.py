@@ -1,6 +1,8 @@
 """Sorting and comparing the suffixes of one bucket, eight bytes at a time."""
 
 from collections.abc import Iterator
+from copy import copy
+from typing import Self
 
 import numpy as np
 
@@ -17,9 +19,18 @@ Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
 class Text:
     """A byte string in which the eight bytes at any place can be read as one number."""
 
-    def __init__(self, content: bytes):
-        self.content = content
-        self._words = np.ndarray(len(content) + 1, "<u8", content + bytes(WORD), strides=(1,))
+    def __init__(self, *parts: bytes):
+        """Lay the parts end to end."""
+        self._padded = b"".join([bytes(WORD), *parts, bytes(WORD)])
+        self.content = memoryview(self._padded)[WORD:-WORD]
+        self._words = np.ndarray(len(self.content) + 1, "<u8", self._padded, WORD, strides=(1,))
+
+    def backwards(self) -> Self:
+        """The parts read from their end, without copying them."""
+        mirror, size = copy(self), len(self.content)
+        mirror.content = self.content[::-1]
+        mirror._words = np.ndarray(size + 1, ">u8", self._padded, size, strides=(-1,))
+        return mirror
 
     def words(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Numbers that sort as the bytes from ``starts`` do. Bytes from ``ends`` on read as 0."""
@@ -88,10 +99,10 @@ class SortedRuns:
     """
 
     def __init__(
-        self, content: bytes, lengths: np.ndarray, leads: np.ndarray, width: int, key_length: int
+        self, text: Text, lengths: np.ndarray, leads: np.ndarray, width: int, key_length: int
     ):
-        """The runs lie end to end in ``content``, with ``leads`` bytes before their anchors."""
-        self._text, self._width = Text(content), width
+        """The runs lie end to end in the text, with ``leads`` bytes before their anchors."""
+        self._text, self._width = text, width
         ends = np.cumsum(lengths)
         anchors = ends - lengths + leads
         self._order = np.argsort(multikey_quicksort(self._text, anchors, ends), kind="stable")
@@ -106,8 +117,8 @@ class SortedRuns:
         self._families = np.cumsum(padded[:-1] < key_length) - 1
 
         kin = np.flatnonzero(padded >= key_length)
-        mirrored = len(content) - anchors
-        backwards = Text(content[::-1]).common_prefixes(mirrored, mirrored + leads, kin - 1, kin)
+        mirrored = len(text.content) - anchors
+        backwards = text.backwards().common_prefixes(mirrored, mirrored + leads, kin - 1, kin)
         self._before[kin] = np.minimum.reduce([backwards, leads[kin - 1], leads[kin]])
         self._after[kin] = np.minimum.reduce([padded[kin], self._tails[kin - 1], self._tails[kin]])
 
