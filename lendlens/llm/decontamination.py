@@ -2,7 +2,8 @@
 
 Documents and items are reduced to `templates`, and their windows of tokens are joined by hash. A
 matching passage counts only if it fills the item's slots consistently, which tells a question that
-was posed anew from an unrelated text in the same words.
+was posed anew from an unrelated text in the same words. It must also hold enough literal words,
+in whichever of its windows they lie, because placeholders alone fit any list of numbers or names.
 
 A document enters the join only as its *excerpt*: the windows that the benchmark may have, without
 their place in the text or the values in their slots. Copies, and documents that share nothing but a
@@ -39,19 +40,27 @@ from lendlens.operators.materialize import scratch_table
 
 _WINDOW_SCHEMA = (
     "n_words long, reading int, hash long, token long, first_word long, end_word long, "
-    "slots array<struct<type: int, value: long>>, width long"
+    "slots array<struct<type: int, value: long>>, width long, literals array<long>, n_literals long"
 )
 
 # The two halves of an excerpt's 128-bit digest.
 _EXCERPT = ["excerpt_high", "excerpt_low"]
 
+# One reading of one item.
+_TEMPLATE = ["item_id", "item_digest", "reading"]
+
+# A single word among placeholders, as in "3, 5, 7, 9 and 11", still fits any enumeration.
+_FEWEST_LITERALS = 2
+
 
 @dataclass(frozen=True)
 class Matching:
     """When a document holds an item.
 
     Attributes:
-        window: the tokens in a window. A shorter item is one window.
+        window: the tokens in a window. A shorter item is one window. A passage with changed slots
+            needs half as many literal words, or all those of an item that has fewer. An item with
+            just one, or none, is only found word for word.
         min_item_tokens: an item with fewer tokens is too common a phrase to be a leak.
         min_words, min_share: matching windows must cover this many consecutive words of the item,
             or this share of all its words.
@@ -83,18 +92,38 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     excerpts = scratch_table(_excerpts(doc_windows))
 
     distinct = excerpts.drop(*KEY).distinct().select(*_EXCERPT, F.inline("windows"))
-    joined = distinct.alias("doc").join(item_windows.alias("item"), ["reading", "hash"])
-    leaks = scratch_table(_leaks(_consistent_passages(joined), matching))
+    passages = _consistent_passages(_matching_windows(distinct, item_windows))
+    leaks = scratch_table(_leaks(passages.where(_has_enough_literals(matching)), matching))
     return lookup(excerpts.drop("windows"), leaks, _EXCERPT, "inner", spread_by=KEY).drop(*_EXCERPT)
 
 
 def _excerpts(doc_windows: DataFrame) -> DataFrame:
     """Each document's ``windows`` as one list, with its digest."""
-    window = F.struct("reading", "token", "hash", "slots")
+    window = F.struct("reading", "token", "hash", "slots", (F.size("literals") > 0).alias("worded"))
     lists = doc_windows.groupBy(KEY).agg(F.sort_array(F.collect_set(window)).alias("windows"))
     return lists.withColumns({half: F.xxhash64(F.lit(half), "windows") for half in _EXCERPT})
 
 
+def _matching_windows(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The item windows that excerpts have, with the item's ``place`` there and the ``doc_slots``.
+
+    Windows of nothing but placeholders are compared at the places that other windows give. A join
+    by hash alone would pair every row of numbers in the corpus with every one in the benchmark.
+    """
+    docs = doc_windows.withColumnsRenamed({"token": "doc_token", "slots": "doc_slots"})
+    worded = docs.where("worded").join(item_windows, ["reading", "hash"])
+    worded = worded.withColumn("place", F.col("doc_token") - F.col("token"))
+
+    # As a struct, the key also matches where the item's id is null.
+    template = F.struct(*_TEMPLATE).alias("template")
+    bare_items = item_windows.where(F.size("literals") == 0).select("*", template)
+    places = worded.select(*_EXCERPT, template, "place").distinct()
+    expected = places.join(bare_items, "template").drop("template")
+    expected = expected.withColumn("doc_token", F.col("place") + F.col("token"))
+    bare = expected.join(docs.where("NOT worded"), [*_EXCERPT, "reading", "hash", "doc_token"])
+    return worded.unionByName(bare)
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
@@ -111,16 +140,23 @@ def _consistent_passages(joined: DataFrame) -> DataFrame:
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
-    place = F.col("doc.token") - F.col("item.token")
-    aligned = joined.groupBy(*_EXCERPT, "item_id", "item_digest", "n_words", "reading", place)
+    aligned = joined.groupBy(*_EXCERPT, *_TEMPLATE, "n_words", "n_literals", "place")
     passages = aligned.agg(
-        _union(F.sequence("item.first_word", F.col("item.end_word") - 1)).alias("words"),
-        _union(F.zip_with("item.slots", "doc.slots", filling)).alias("fillings"),
+        _union(F.sequence("first_word", F.col("end_word") - 1)).alias("words"),
+        _union(F.zip_with("slots", "doc_slots", filling)).alias("fillings"),
+        _union(F.col("literals")).alias("literals"),
     )
     names = F.filter("fillings", lambda slot: slot["type"] == Slot.NAME.value)
     return passages.where(all_differ(F.col("fillings.value")) & all_differ(names["replacement"]))
 
 
+def _has_enough_literals(matching: Matching) -> Column:
+    """Whether a passage shares enough of the item's own words to be more than a like pattern."""
+    of_item = F.greatest("n_literals", F.lit(_FEWEST_LITERALS))
+    needed = F.least(of_item, F.lit(matching.window / 2))
+    return (F.col("reading") == 0) | (F.size("literals") >= needed)
+
+
 def _leaks(passages: DataFrame, matching: Matching) -> DataFrame:
     """The ``leaks`` of each excerpt whose passages cover enough of some item."""
     totals = passages.groupBy(*_EXCERPT, "item_id", "item_digest", "n_words").agg(
@@ -174,9 +210,8 @@ def _windows(
                     owners, starts, ends = _item_windows(template, matching)
                 else:
                     owners, starts, ends = _document_windows(template, widths, wanted.value)
-                # An open reading adds only windows with slots, which literals must outweigh.
-                n_slots = template.count_slots(starts, ends)
-                telling = (reading == 0) | ((n_slots > 0) & (2 * n_slots <= ends - starts))
+                # An open reading adds only windows with slots.
+                telling = (reading == 0) | (template.count_slots(starts, ends) > 0)
                 if telling.any():
                     chosen = owners[telling], starts[telling], ends[telling]
                     yield _describe([key[rows] for key in keys], template, reading, *chosen)
@@ -210,15 +245,19 @@ def _describe(
     """Windows as rows, whose tokens are counted from the first window of their text.
 
     Only the equality of slot values matters, so a value is given as the first token that has it.
+    ``literals`` are the window's other tokens, of which its whole text has ``n_literals``.
     """
     origins = template.bounds[1:].copy()
     np.minimum.at(origins, owners, starts)
     holders, tokens = ranges(starts, ends - starts)
     is_slot = template.slots[tokens] != Slot.LITERAL.value
+    literals = (tokens - origins[owners[holders]])[~is_slot]
     texts, tokens = owners[holders[is_slot]], tokens[is_slot]
     alike = pd.Series(tokens - origins[texts]).groupby([texts, template.values(tokens)])
     fields = [template.slots[tokens].astype(np.int32), alike.transform("min").to_numpy(np.int64)]
     offsets = np.append(0, np.cumsum(template.count_slots(starts, ends))).astype(np.int32)
+    literal_offsets = (np.append(0, np.cumsum(ends - starts)) - offsets).astype(np.int32)
+    text_starts, text_ends = template.bounds[owners], template.bounds[owners + 1]
     word_bounds = template.first_words[template.bounds]
     columns = {f"key_{index}": key.take(owners) for index, key in enumerate(keys)} | {
         "n_words": np.diff(word_bounds)[owners],
@@ -231,5 +270,7 @@ def _describe(
             offsets, pa.StructArray.from_arrays(fields, ["type", "value"])
         ),
         "width": ends - starts,
+        "literals": pa.ListArray.from_arrays(literal_offsets, literals),
+        "n_literals": text_ends - text_starts - template.count_slots(text_starts, text_ends),
     }
     return pa.record_batch(columns)

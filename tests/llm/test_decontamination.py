@@ -43,6 +43,50 @@ def test_questions_posed_anew_are_caught_only_if_their_slots_are_consistent(spar
     assert_rows(flagged.select("doc_id", "contaminated", "leaks.verbatim"), expected)
 
 
+def numbers(first: int, count: int) -> str:
+    return ", ".join(map(str, range(first, first + count)))
+
+
+def test_questions_dense_in_names_numbers_and_units_are_caught_when_posed_anew(spark):
+    race = "{} drove {} miles in {} hours and {} drove {} miles in {} hours. Who drove faster?"
+    items = [
+        (1, race.format("Tom", 120, 3, "Ann", 90, 2)),
+        (2, "Tom paid Ann 5 dollars, Bob paid Eve 7 dollars, Joe paid Liz 9 dollars."),
+        (3, "Convert 120 miles to km."),
+        (None, f"Find the mean of {numbers(1, 30)}."),
+        (5, numbers(1, 14)),
+        (6, f"{numbers(1, 5)} and 9"),
+    ]
+    texts_and_leaks = [
+        (race.format("Sam", 150, 4, "Lee", 80, 5), [1], [18]),
+        (race.format("Sam", 150, 4, "Sam", 80, 5), [], []),
+        ("Sam paid Lee 2 euros, Kim paid Max 3 euros, Wei paid Ida 4 euros.", [2], [15]),
+        ("Sam paid Lee 2 euros, Kim paid Max 3 yen, Wei paid Ida 4 euros.", [], []),
+        ("Convert 7 pounds to kg.", [3], [5]),
+        (f"Find the mean of {numbers(101, 30)}.", [None], [34]),
+        (f"{numbers(101, 40)} and 200", [], []),
+    ]
+    rows = [(i, f"{prose(i)} {text} {prose(i)}") for i, (text, *_) in enumerate(texts_and_leaks)]
+    flagged = flag_leaks(documents(spark, rows), benchmark(spark, items))
+    expected = [(i, *leaks) for i, (_, *leaks) in enumerate(texts_and_leaks)]
+    assert_rows(flagged.select("doc_id", "leaks.item_id", "leaks.matched_words"), expected)
+
+
+def test_a_table_of_numbers_is_not_paired_with_the_numbers_of_every_item(spark, monkeypatch):
+    items = benchmark(spark, [(i, f"{prose(i, 6)} {numbers(i, 20)}") for i in range(20)])
+    check_slots, paired = decontamination._consistent_passages, set()
+
+    def recording(joined):
+        paired.update(item_id for (item_id,) in joined.select("item_id").collect())
+        return check_slots(joined)
+
+    monkeypatch.setattr(decontamination, "_consistent_passages", recording)
+    docs = documents(spark, [(1, numbers(100, 500)), (2, f"{prose(7, 6)} {numbers(100, 500)}")])
+    flagged = flag_leaks(docs, items)
+    assert_rows(flagged.select("doc_id", "leaks.matched_words"), [(1, []), (2, [26])])
+    assert paired == {7}
+
+
 def test_odd_rows_parts_of_items_and_short_items(spark):
     words, sums = prose(100, 40).split(), "12 + 34 * 56 - 78 / 90 + 11 - 3 + 4 = ?"
     items = [(1, prose(100, 40)), (1, prose(100, 40)), (None, prose(8)), (2, None), (3, "")]
