@@ -30,9 +30,10 @@ class Training:
         max_rows, max_bytes: the bounds, for each label, of the random sample that the network is
             fitted to. One task holds that sample.
         steps: the batches that the network is shown.
-        calibration_parts: one in this many labels is kept from the network. All of those set the
-            thresholds.
-        min_calibration_rows: a language with fewer of either label keeps the default threshold.
+        calibration_parts: one in this many labels is kept from the network even if its sample has
+            room. Those and all other labels outside the sample set the thresholds.
+        min_calibration_rows: a language with fewer of either label outside the sample keeps the
+            default threshold.
     """
 
     max_rows: int = 4000
@@ -42,16 +43,18 @@ class Training:
     min_calibration_rows: int = 20
 
     def calibrates(self) -> Column:
-        """Whether a labelled document is kept for calibration."""
+        """Whether a labelled document is kept for calibration however few labels there are."""
         return F.pmod(F.xxhash64("doc_id"), F.lit(self.calibration_parts)) == 0
 
 
-def fit_network(
-    docs: DataFrame, labels: DataFrame, training: Training = Training()
-) -> text_cnn.TextCnn | None:
-    """Train on documents with a ``(doc_id, label)``. None if either label has no example."""
+def _draw_sample(docs: DataFrame, labels: DataFrame, training: Training) -> list[tuple]:
+    """The `KEY` and label of each text that the network is fitted to."""
+    shuffled = labels.where(~training.calibrates()).orderBy(F.xxhash64("doc_id"), "doc_id")
+    drawn = union_all(
+        shuffled.where(F.col("label") == label).limit(training.max_rows) for label in (0, 1)
+    )
     sized = docs.select(*row_key(), "doc_id", F.octet_length(text_bytes()).alias("size"))
-    labelled = checkpoint(sized.distinct().join(labels, "doc_id"))
+    labelled = checkpoint(sized.join(F.broadcast(drawn), "doc_id").distinct())
     chosen = []
     for label in (0, 1):
         room = training.max_bytes
@@ -60,12 +63,17 @@ def fit_network(
             if row["size"] <= room:
                 room -= row["size"]
                 chosen.append((row[KEY[0]], row[KEY[1]], label))
+    return chosen
+
+
+def _fit_network(docs: DataFrame, chosen: list[tuple], steps: int) -> text_cnn.TextCnn | None:
+    """Train on the texts that `_draw_sample` chose. None if either label has no example."""
     if len({label for *_, label in chosen}) < 2:
         return None
     wanted = small_table(docs.sparkSession, chosen, "row_id long, row_digest long, label int")
     texts = docs.select(*row_key(), text_bytes().alias("text"))
     sample = texts.join(F.broadcast(wanted), KEY).dropDuplicates(KEY).repartition(1)
-    trained = map_batches(sample, partial(_train, steps=training.steps), "network binary")
+    trained = map_batches(sample, partial(_train, steps=steps), "network binary")
     ((pickled,),) = trained.collect()
     return pickle.loads(pickled)
 
@@ -144,33 +152,26 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from documents with ``labels`` of ``(doc_id, toxic)``.
 
-    The `language_thresholds` are set on labels that the network has not seen. Null and
+    The `language_thresholds` are set on every label that the network has not seen. Null and
     contradictory labels are ignored, and repeated rows teach once. Without examples of both kinds
     nothing is known to be toxic, and the model scores every text 0.
     """
-    docs, labels = _examples(docs, known_labels(labels, "toxic"), training)
-    network = fit_network(docs, labels.where(~training.calibrates()), training)
-    unseen = docs.where(training.calibrates()).select("doc_id", "text", "lang")
+    docs, labels = _examples(docs, known_labels(labels, "toxic"))
+    chosen = _draw_sample(docs, labels, training)
+    network = _fit_network(docs, chosen, training.steps)
+    seen = small_table(docs.sparkSession, [(doc_id,) for doc_id, *_ in chosen], "doc_id long")
+    unseen = docs.join(F.broadcast(seen), "doc_id", "left_anti")
     examples = score_toxicity(unseen, network).drop("text").distinct().join(labels, "doc_id")
     thresholds = language_thresholds(examples, training.min_calibration_rows)
     return ToxicityModel(network, scratch_table(thresholds))
 
 
-def _examples(
-    docs: DataFrame, labels: DataFrame, training: Training
-) -> tuple[DataFrame, DataFrame]:
-    """Store the documents that calibrate or are drawn for the network, and their labels.
+def _examples(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the labelled documents, and their labels.
 
-    They are chosen by id alone. So all learning costs one scan of the texts, and no unlabelled
+    They are chosen by id alone. So all learning costs one scan of the corpus, and no unlabelled
     text is scored for it.
     """
-    present = checkpoint(labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-    shuffled = present.where(~training.calibrates()).orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = union_all(
-        shuffled.where(F.col("label") == label).limit(training.max_rows) for label in (0, 1)
-    )
-    used = scratch_table(present.where(training.calibrates()).union(drawn))
-    drawn = F.broadcast(used.where(~training.calibrates()))
-    marked = docs.select("doc_id", "text", "lang").join(drawn, "doc_id", "left")
-    eligible = marked.where(F.col("label").isNotNull() | training.calibrates()).drop("label")
-    return scratch_table(filter_by_id(eligible, used.select("doc_id"), keep=True)), used
+    present = scratch_table(labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    texts = docs.select("doc_id", "text", "lang")
+    return scratch_table(filter_by_id(texts, present.select("doc_id"), keep=True)), present

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendlens.llm import queries, text_cnn
+from lendlens.llm import queries, text_cnn, toxicity
 from lendlens.llm.learning import known_labels
-from lendlens.llm.toxicity import ToxicityModel, fit_toxicity, language_thresholds
+from lendlens.llm.toxicity import ToxicityModel, Training, fit_toxicity, language_thresholds
 from lendlens.llm.words import Words
 from lendlens.operators.materialize import small_table
 from tests.comparing import assert_rows, pairwise_auc
@@ -127,6 +127,22 @@ def test_each_language_gets_the_threshold_that_separates_it(spark):
     assert_rows(language_thresholds(examples, 3), [("high", 0.75), ("low", 0.3), ("easy", 0.5)])
 
 
+@pytest.mark.parametrize("bound", [{"max_rows": 10}, {"max_bytes": 10_000}])
+def test_every_label_outside_the_networks_sample_sets_the_thresholds(spark, monkeypatch, bound):
+    rows, labels = labelled_rows()
+    docs = documents(spark, [(i, text.encode().ljust(1000).decode(), "rare") for i, text in rows])
+    used = []
+
+    def recording(examples, min_rows):
+        used.append(examples)
+        return language_thresholds(examples, min_rows)
+
+    monkeypatch.setattr(toxicity, "language_thresholds", recording)
+    model = fit_toxicity(docs, label_table(spark, labels), Training(**bound))
+    assert_rows(model.thresholds.select("lang"), [("rare",)])
+    assert_rows(used[0].groupBy("label").count(), [(0, 240 - 10), (1, 60 - 10)])
+
+
 def test_only_agreeing_labels_of_zero_or_one_count(spark):
     rows = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, -1), (None, 1), (5, 0), (5, None)]
     assert_rows(known_labels(label_table(spark, rows), "toxic"), [(1, 1), (5, 0)])
