@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from lendlens.cli import main
 from lendlens.features.encoding import prepare, slot_sources
-from lendlens.features.split import Split
+from lendlens.features.split import DEFAULT_WEIGHTS, Split
 from lendlens.models import experiments, holdout
 from lendlens.models.classifiers import KINDS, classifier
 from lendlens.models.reasons import risk_reasons
 from lendlens.models.scoring import DefaultModel
-from lendlens.models.training import TrainingSet
+from lendlens.models.training import TrainingSet, fit_weighted
 from lendlens.plans import features_sql, loading_sql, models
 from lendlens.plans.shared_sql import IS_TRAIN, ISSUE_DAY, filled
 from lendlens.schema import INPUT_COLUMNS, NUMERIC_INPUTS
@@ -125,6 +125,23 @@ def test_a_fitted_model_shows_a_known_signal_in_the_right_slots(spark, tmp_path,
         assert sum(row.effect for row in rows) == pytest.approx(1)
 
 
+def test_a_logistic_fit_takes_no_zeros_and_learns_the_standardized_model(spark, monkeypatch):
+    values = [{"industry": "ABCDEFGH"[n % 8], **own} for n, own in enumerate(telling_values())]
+    training = TrainingSet(frame(spark, [loan(n, **own) for n, own in enumerate(values)]))
+    given = []
+
+    def recording(estimator, vectors, inputs, weights):
+        given.append(vectors.first()[inputs])
+        return fit_weighted(estimator, vectors, inputs, weights)
+
+    monkeypatch.setattr("lendlens.models.training.fit_weighted", recording)
+    fitted = training.fit(classifier("logistic")).fitted
+    assert len(given[0].values) <= len(given[0]) - 7
+    centred = training.scaler.transform(training.vectors)
+    expected = fit_weighted(classifier("logistic"), centred, "scaled", DEFAULT_WEIGHTS)
+    assert fitted.coefficients.toArray() == pytest.approx(expected.coefficients.toArray(), abs=1e-9)
+
+
 def test_parquet_csv_and_the_prepared_table_train_the_same_model(spark, tmp_path):
     values = [{"industry": "AAB"[n % 3], **own} for n, own in enumerate(telling_values())]
     book = write_parquet(tmp_path / "book", [loan(n, **own) for n, own in enumerate(values)])
