@@ -140,6 +140,17 @@ class TrainingSet:
         """The scaling of these rows."""
         return fit_scaler(self.vectors)
 
+    @cached_property
+    def _in_any_order(self) -> tuple[DataFrame, StandardScalerModel]:
+        vectors = checkpoint(self._as_vectors(self._encoded_rows()).repartition(self._partitions))
+        return vectors, fit_scaler(vectors)
+
+    def _inputs(self, *estimators: Estimator) -> tuple[DataFrame, StandardScalerModel]:
+        """Vectors and their scaling. Logistic fits only sum over the rows, so any order will do."""
+        if all(map(centres_its_inputs, estimators)):
+            return self._in_any_order
+        return self.vectors, self.scaler
+
     def fit(self, estimator: Estimator, weights: ClassWeights = DEFAULT_WEIGHTS) -> DefaultModel:
         """Train one classifier on the standardized vectors."""
         if centres_its_inputs(estimator):
@@ -157,7 +168,7 @@ class TrainingSet:
         Each fit caches its own copy of the rows, so fits overlap only while cores are idle.
         """
         spark = self.rows.sparkSession
-        vectors, scaler = self.vectors, self.scaler
+        vectors, scaler = self._inputs(*(estimator for estimator, _ in candidates))
         own = [_scaler_for(estimator, scaler) for estimator, _ in candidates]
         scalers = {each.getOutputCol(): each for each in own}
         scaled = {

@@ -149,6 +149,18 @@ def test_a_retrained_model_serves_only_if_it_tests_better(spark, tmp_path):
     assert_rows(scored.select("loan_id", "prediction"), [(1, 0), (2, 1)])
 
 
+def test_retraining_does_not_group_and_sort_the_book(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        pytest.fail("a logistic fit needs its rows in no particular order")
+
+    monkeypatch.setattr("lendlens.models.training._dealt_by_value", refuse)
+    loans = [loan(i, is_default=i % 2, f0=i % 2 * 9.0) for i in range(60)]
+    book, root = write_parquet(tmp_path / "book.parquet", loans), str(tmp_path / "job")
+    retraining.ModelRefresh(spark, book, root).open()
+    decisions = retraining.read_decisions(spark, root)
+    assert_rows(decisions.select("candidate_auc", "promoted"), [(1.0, True)])
+
+
 def test_outcomes_merged_just_before_a_crash_are_still_trained_on(spark, tmp_path):
     book = write_parquet(tmp_path / "book.parquet", [loan(1)])
     refresh = retraining.ModelRefresh(spark, book, str(tmp_path / "job"))
