@@ -260,6 +260,11 @@ def test_the_penalty_search_tests_only_its_winner(spark, medium_tables):
     assert best.test_auc > 0.8
 
 
+@pytest.mark.parametrize(("n_train", "expected"), [(0, 8), (8_000_000, 3), (48_000_000, 1)])
+def test_folds_overlap_only_while_their_rows_fit_the_cache(n_train, expected):
+    assert experiments._folds_at_once(n_train, folds=3, cores=12) == expected
+
+
 def test_without_any_auc_the_strongest_penalty_wins(spark, empty_tables):
     best = models.logistic_grid_search(spark, empty_tables).where("is_best")
     assert_rows(best, [(0.1, 0.8, 0, None, True, None)])
