@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.schema import LOAN_COLUMNS, LOAN_SCHEMA
-from lendlens.session import in_parallel
-from lendlens.sources.csv_files import read_csv, write_csv
+from lendlens.sources.csv_files import copy_without_header, read_csv, write_csv
 from lendlens.sources.folders import publishing
 
 WITH_HEADER = "with_header"
@@ -12,14 +11,14 @@ HEADERLESS = "headerless"
 
 
 def export_book(loans: DataFrame, output: str) -> None:
-    """Publish the same records under ``with_header`` and ``headerless`` in a new folder."""
+    """Publish the same records under ``with_header`` and ``headerless`` in a new folder.
+
+    The loans are read and encoded once. The second form is copied from the files of the first.
+    """
     spark, records = loans.sparkSession, loans.select(*LOAN_COLUMNS)
     with publishing(spark, output) as staging:
-
-        def write(form: str) -> None:
-            write_csv(records, f"{staging}/{form}", header=form == WITH_HEADER)
-
-        in_parallel(spark, write, [WITH_HEADER, HEADERLESS])
+        write_csv(records, f"{staging}/{WITH_HEADER}", header=True)
+        copy_without_header(spark, f"{staging}/{WITH_HEADER}", f"{staging}/{HEADERLESS}")
 
 
 def read_export(spark: SparkSession, output: str) -> DataFrame:

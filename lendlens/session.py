@@ -61,6 +61,16 @@ def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
         spark.conf.set(_PARTITIONS_SETTING, before)
 
 
+def whole_file_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which each task of a scan reads exactly one file, unsplit."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    # No file reaches this size, so none is split, and opening one already fills its partition.
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1t")
+    session.conf.set("spark.sql.files.openCostInBytes", "1t")
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure checkpoints go there.
 

@@ -4,12 +4,15 @@ Null is an empty field and an empty text is ``""``. Spark's defaults would trim
 quotes with a backslash and read both kinds of empty field as null.
 """
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlens.sources.folders import publishing
+from lendlens.session import in_parallel, whole_file_session
+from lendlens.sources.folders import Folder, publishing
 from lendlens.sources.text_files import NULL_TOKEN
 
 _DIALECT = {
@@ -24,6 +27,9 @@ _DIALECT = {
 # A file whose texts may hold line breaks is read by one task, so no file may grow large.
 CSV_WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": "500000"}
 
+# The increasing ids of a task's rows start at a multiple of this.
+_IDS_PER_TASK = 2**33
+
 
 def write_csv(frame: DataFrame, path: str, header: bool = False, replace: bool = False) -> None:
     """Publish a CSV folder. With ``header``, every file starts with the column names."""
@@ -34,6 +40,30 @@ def write_csv(frame: DataFrame, path: str, header: bool = False, replace: bool =
         writer.csv(staging, header=header, nullValue=null_value)
 
 
+def copy_without_header(spark: SparkSession, source: str, path: str) -> None:
+    """Publish a copy of what `write_csv` wrote with a header, less the first line of every file.
+
+    Copying lines costs a fraction of encoding the records again. A task streams one whole file
+    into one new file, so the lines of a record that holds line breaks stay together.
+    """
+    no_wildcards = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", source)
+    lines = whole_file_session(spark).read.text(no_wildcards, lineSep=_DIALECT["lineSep"])
+    after_header = lines.where(F.monotonically_increasing_id() % _IDS_PER_TASK > 0)
+    with publishing(spark, path) as staging:
+        after_header.write.option("maxRecordsPerFile", 0).text(staging, lineSep=_DIALECT["lineSep"])
+        _name_as_csv(spark, staging)
+
+
+def _name_as_csv(spark: SparkSession, path: str) -> None:
+    """Rename a folder's text files. Spark's text writer has no option for their extension."""
+    folder = Folder(spark, path)
+
+    def rename(name: str) -> None:
+        folder.child(name).rename_to(folder.child(name.replace(".txt", ".csv")))
+
+    in_parallel(spark, rename, [name for name in folder.names() if ".txt" in name])
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
     """Read what `write_csv` wrote. A record or header that doesn't fit the schema is an error."""
     # Empty fields are null in any case. A marker that no text equals keeps "" an empty text.
