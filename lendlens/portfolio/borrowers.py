borrower_loan_history: join back only the largest borrowers' loans

Symptom: Loan histories shuffled nearly twice as many bytes as the whole loan table holds.
Evidence: On 1 million loans, five full-size shuffles moved 71 MB. Grouping by borrower and day only shrank 969,328 loans to 856,186 days, which were then joined back.
Fix: Run the windows straight over the loans of ordinary borrowers. Only accounts that could overload a task keep the per-day totals and the salted lookup, which hashes their few days. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 288 -> 286 s, shuffle 0.74 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 185 -> 101 MB; at 6 GB of input CPU 852 -> 653 s, shuffle 4.49 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 334 -> 284 s, shuffle 0.74 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 185 -> 101 MB.

@@ -1,24 +1,29 @@
 """What each borrower owes and has borrowed before.
 
-One account, such as a broker's, can hold a large part of the book. Every job here aggregates a
+One account, such as a broker's, can hold a large part of the book. Every job here aggregates such a
 borrower's rows inside each task before anything is sorted or joined.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.dates import parse_date
 from lendlens.functions.lending import total_interest
 from lendlens.functions.numbers import finite, is_finite
 from lendlens.functions.text import fold_case
+from lendlens.operators.counting import frequent_values
 from lendlens.operators.lookup import lookup
 from lendlens.operators.materialize import checkpoint
 from lendlens.operators.ordering import top_per_group
 from lendlens.operators.rows import compute_once
+from lendlens.session import shuffle_partitions
 
 # Interest of this size or more can only be a data error.
 _IMPLAUSIBLE_INTEREST = 1e9
 
+# The smallest share of the rows that Spark's sketch of frequent values accepts.
+_FINEST_SHARE = 1e-4
+
 
 def interest_totals(loans: DataFrame) -> DataFrame:
     """Per borrower: all rows, the rows with usable figures, and their principal and interest."""
@@ -54,8 +59,9 @@ def top_payers(loans: DataFrame, k: int = 10) -> DataFrame:
 def loan_history(loans: DataFrame, recent_days: int = 360) -> DataFrame:
     """For each loan, what its borrower had borrowed on earlier days.
 
-    The windows run over one row per borrower and day, which the calendar bounds however many loans
-    a borrower has. Each loan then looks up its day.
+    For most borrowers the windows run straight over their loans. For those who might overload a
+    task they run over one row per day, which the calendar bounds however many loans a borrower
+    has. Each of their loans then looks up its day.
     """
     borrower_day = ["user_id", "issue_day"]
     dated = compute_once(loans, {"issue_day": parse_date(F.col("issue_date"))})
@@ -67,17 +73,36 @@ def loan_history(loans: DataFrame, recent_days: int = 360) -> DataFrame:
             F.zeroifnull(F.max(finite(F.col("total_loan")))).alias("amount"),
         )
     )
-    days = single_loans.groupBy(borrower_day).agg(
-        F.count("*").alias("n"), F.sum("amount").alias("principal")
+    busy_share = max(0.5 / shuffle_partitions(loans.sparkSession), _FINEST_SHARE)
+    is_busy = F.col("user_id").isin(frequent_values(single_loans, F.col("user_id"), busy_share))
+
+    ordinary_loans = single_loans.where(~is_busy)
+    ordinary = _earlier_borrowing(ordinary_loans, ["user_id", "loan_id"], F.lit(1), recent_days)
+
+    busy_loans = checkpoint(single_loans.where(is_busy))
+    days = busy_loans.groupBy(borrower_day).agg(
+        F.count("*").alias("n"), F.sum("amount").alias("amount")
     )
+    # There are at most twice as many busy borrowers as partitions, so a task's days stay few
+    # enough to hash, and their loans need no sorting.
+    history = _earlier_borrowing(days, ["user_id"], F.col("n"), recent_days).hint("shuffle_hash")
+    busy = lookup(busy_loans.drop("amount"), history, borrower_day, spread_by=["loan_id"])
+    return ordinary.unionByName(busy)
+
+
+def _earlier_borrowing(rows: DataFrame, keys: list[str], n: Column, recent_days: int) -> DataFrame:
+    """Each row's keys, day and history. A row stands for ``n`` loans that sum to ``amount``."""
     timeline = Window.partitionBy("user_id").orderBy("day_number")
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    recent = timeline.rangeBetween(-recent_days, -1)
-    history = days.withColumn("day_number", F.unix_date("issue_day")).select(
-        *borrower_day,
-        F.zeroifnull(F.sum("n").over(earlier)).alias("prior_loans"),
-        F.zeroifnull(F.sum("principal").over(earlier)).alias("prior_principal"),
-        F.zeroifnull(F.sum("n").over(recent)).alias("recent_loans"),
-        (F.col("day_number") - F.lag("day_number").over(timeline)).alias("days_since_previous"),
-    )
-    return lookup(single_loans.drop("amount"), history, borrower_day, spread_by=["loan_id"])
+    earlier = timeline.rangeBetween(Window.unboundedPreceding, -1)
+    # Spark sums a sliding frame anew at every step, so two growing frames are subtracted instead.
+    long_ago = timeline.rangeBetween(Window.unboundedPreceding, -recent_days - 1)
+    prior_loans = F.zeroifnull(F.sum(n).over(earlier))
+    figures = {
+        "prior_loans": prior_loans,
+        "prior_principal": F.zeroifnull(F.sum("amount").over(earlier)),
+        "recent_loans": prior_loans - F.zeroifnull(F.sum(n).over(long_ago)),
+        "days_since_previous": F.col("day_number") - F.max("day_number").over(earlier),
+    }
+    history = rows.withColumn("day_number", F.unix_date("issue_day")).withColumns(figures)
+    # The date is restored after the windows, so that only its number is shuffled.
+    return history.select(*keys, F.date_from_unix_date("day_number").alias("issue_day"), *figures)
