feature_correlations: pass over the vectors twice, not four times

Symptom: After its one scan of the loans, the job went over the cached vectors four times and worked out the column means twice.
Evidence: On 1 million loans it ran 15 stages with 57 tasks and read 1,330 MB of cache: a count, the scaler, and two passes and two probes inside Spark's correlation.
Fix: Sum the products of the standard scores in one pass, as they are centred already, and test for no rows instead of counting. A column that varies only in its last digits still gets the second centring.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 248 -> 229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.32 -> 6.52 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 800 -> 699 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 44.98 -> 23.51 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 267 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.32 -> 6.52 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,6 +6,8 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.ml.stat import Correlation
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from lendlens.operators.ordering import first_per_group, running_totals
 from lendlens.operators.rows import stack
 from lendlens.schema import LABEL, NUMERIC_INPUTS
 
+# Where a deviation is under this share of its mean, the mean's rounding error can show in scores.
+_NARROW_SPREAD = 1e-6
+
 
 def numeric_vectors(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The label of each labelled loan, and the filled columns as the vector ``features``."""
@@ -25,6 +30,24 @@ def numeric_vectors(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
     return as_vectors(loans.where(is_labelled()).select(LABEL, values))
 
 
+def _correlation_matrix(vectors: DataFrame) -> np.ndarray:
+    """The correlation of every two slots of one or more vectors; NaN where one is constant.
+
+    Standard scores are centred already, so one pass that sums their products is enough. Only if
+    a slot varies in its last digits alone does it take the further pass that centres them again.
+    """
+    scaler = fit_scaler(vectors)
+    scaled = scaler.transform(vectors).select(SCALED)
+    means, deviations = scaler.mean.toArray(), scaler.std.toArray()
+    if np.any((deviations > 0) & (deviations < _NARROW_SPREAD * np.abs(means))):
+        return Correlation.corr(scaled, SCALED).first()[0].toArray()
+    scores = RowMatrix(MLUtils.convertVectorColumnsFromML(scaled), numCols=len(means))
+    products = scores.computeGramianMatrix().toArray()
+    norms = np.sqrt(products.diagonal())
+    with np.errstate(invalid="ignore"):
+        return products / np.outer(norms, norms)
+
+
 def correlations(loans: DataFrame, columns: Sequence[str] = (*NUMERIC_INPUTS, LABEL)) -> DataFrame:
     """The Pearson correlation of every two filled columns; null where one is constant.
 
@@ -32,9 +55,8 @@ def correlations(loans: DataFrame, columns: Sequence[str] = (*NUMERIC_INPUTS, LA
     """
     matrix = np.full((len(columns), len(columns)), math.nan)
     with cached(numeric_vectors(loans, columns)) as vectors:
-        if vectors.count() > 1:
-            scaled = fit_scaler(vectors).transform(vectors)
-            matrix = Correlation.corr(scaled, SCALED).first()[0].toArray()
+        if not vectors.isEmpty():
+            matrix = _correlation_matrix(vectors)
     pairs = [
         (columns[a], columns[b], None if math.isnan(matrix[a, b]) else matrix[a, b])
         for a, b in combinations(range(len(columns)), 2)

@@ -1,8 +1,12 @@
 """Category numbers, scaling, the split and input screening on hand-made loans."""
 
 import hashlib
+import math
+import statistics
+from contextlib import nullcontext
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendlens.features import encoding, screening
 from lendlens.features.dictionary import CategoryDictionary, count_categories
@@ -117,3 +121,38 @@ def test_a_tiny_spread_still_correlates(spark):
     loans = frame(spark, [loan(1, f0=x * 1e-9, f1=-x) for x in (1.0, 2.0, 4.0)])
     expected = [("f0", "f1", -1.0), ("f0", "f2", None), ("f1", "f2", None)]
     assert_rows(screening.correlations(loans, ["f0", "f1", "f2"]), expected)
+
+
+def test_a_spread_in_the_last_digit_still_correlates(spark):
+    values = [(0.3, 0.0), (0.3, 0.0), (0.1 + 0.2, 1.0)]
+    loans = frame(spark, [loan(1, f0=x, f1=y) for x, y in values])
+    assert_rows(screening.correlations(loans, ["f0", "f1"]), [("f0", "f1", 1.0)])
+
+
+def test_correlations_pass_over_the_vectors_twice(spark, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        reads.add(1)
+        return True
+
+    monkeypatch.setattr(screening, "cached", lambda rows: nullcontext(rows.where(counted())))
+    loans = spark.range(800, numPartitions=8).selectExpr("id f0", "-id f1", "id % 2 is_default")
+    assert_rows(screening.correlations(loans, ["f0", "f1"]), [("f0", "f1", -1.0)])
+    assert reads.value // 800 == 2
+
+
+def test_correlations_fill_gaps_keep_copies_and_skip_unlabelled_loans(spark):
+    gaps = [loan(1, f0=x, is_default=1) for x in (None, math.nan, math.inf)]
+    unlabelled = [loan(3, f0=9.0, is_default=label) for label in (None, -1)]
+    loans = frame(spark, [*gaps, *[loan(2, f0=4.0)] * 2, loan(None, f0=-3.0), *unlabelled])
+    expected = statistics.correlation([-1, -1, -1, 4, 4, -3], [1, 1, 1, 0, 0, 0])
+    found = screening.correlations(loans, ["f0", "is_default"])
+    assert_rows(found, [("f0", "is_default", expected)])
+
+
+@pytest.mark.parametrize("labels", [[], [None], [1, None]])
+def test_fewer_than_two_labelled_loans_have_no_correlation(spark, labels):
+    loans = frame(spark, [loan(i, f0=float(i), is_default=y) for i, y in enumerate(labels)])
+    assert_rows(screening.correlations(loans, ["f0", "is_default"]), [("f0", "is_default", None)])
